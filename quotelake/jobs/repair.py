@@ -6,10 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from quotelake.functions.columns import TIME_ORDER
 from quotelake.jobs.load import extend_history, rebuild_changes
 from quotelake.operators import gold as rules
 from quotelake.runtime import materialize
-from quotelake.sources.gold import Gold
+from quotelake.sources.gold import COMPACTED_THROUGH, HISTORY_REWRITES, Gold
+from quotelake.sources.tables import Update
 
 
 def backfill(quotes: DataFrame, gold: Gold, batch: str, loaded_at: datetime) -> None:
@@ -37,5 +39,24 @@ def remove_copies(gold: Gold, batch: str) -> None:
     def write(update: Update) -> None:
         repaired = rules.without_copies(update.stored("history").drop("n_copies"))
         rebuild_changes(update, update.replace("history", repaired))
+        update.counters[HISTORY_REWRITES] = update.counters.get(HISTORY_REWRITES, 0) + 1
+        update.counters[COMPACTED_THROUGH] = update.number
+
+    gold.apply(batch, write)
+
+
+def compact_history(gold: Gold, batch: str) -> None:
+    """Merge the parts loaded since the last compaction into one, sorted by pair and time.
+
+    Every load adds a part, so this is worth running about daily. The sort order lets a filter on
+    a pair skip nearly all of the files.
+    """
+
+    def write(update: Update) -> None:
+        recent = update.base.batches[update.counters.get(COMPACTED_THROUGH, 0) :]
+        order = ("pair", *TIME_ORDER)
+        rows = update.stored("history", recent).repartitionByRange(*order)
+        update.replace("history", rows.sortWithinPartitions(*order), recent)
+        update.counters[COMPACTED_THROUGH] = update.number
 
     gold.apply(batch, write)

@@ -80,7 +80,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         merged = relabel(relabel(links, labels, "a"), labels, "b")
         links = materialize(merged.where(F.col("a") != F.col("b")).distinct())
         merges.append(labels)
-    return reduce(lambda later, earlier: relabel(earlier, later, "label"), reversed(merges))
+    final = reduce(lambda later, earlier: relabel(earlier, later, "label"), reversed(merges))
+    return final.select("node", "label")
 
 
 def daily_markets(history: DataFrame) -> DataFrame:

@@ -10,6 +10,11 @@ from quotelake.schemas import PRICE
 from quotelake.sources.lake import SKIPPED_PAIRS
 from quotelake.sources.tables import TableSet, Version
 
+# The counters that Gold keeps with each version.
+LAST_ID = "last_id"
+HISTORY_REWRITES = "history_rewrites"  # how often stored rows were removed
+COMPACTED_THROUGH = "compacted_through"  # the history of later versions lies in small parts
+
 _CHANGE = f"pair string, current_price {PRICE}, previous_price {PRICE}"
 
 GOLD_TABLES = {

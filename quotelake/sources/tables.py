@@ -56,9 +56,6 @@ class TableSet:
             return Version()
         return Version(**json.loads(self._commits.read_text(_commit_name(number))))
 
-    def has_batch(self, batch: str) -> bool:
-        return batch in self.version().batches
-
     def read(
         self, table: str, version: Version | None = None, parts: Iterable[str] | None = None
     ) -> DataFrame:
@@ -72,12 +69,14 @@ class TableSet:
             return empty_table(self.spark, self.schemas[table])
         return self.spark.read.schema(self.schemas[table]).parquet(*folders)
 
-    def apply(self, batch: str, write: Callable[[Update], object]) -> None:
-        """Run a batch's writes and commit them, unless a batch of that name is finished."""
+    def apply(self, batch: str, write: Callable[[Update], object]) -> bool:
+        """Run a batch's writes and commit them. Return False, and do nothing, if it is finished."""
         update = self.begin(batch)
-        if batch not in update.base.batches:
-            write(update)
-            update.commit()
+        if batch in update.base.batches:
+            return False
+        write(update)
+        update.commit()
+        return True
 
     def begin(self, batch: str) -> Update:
         return Update(self, self.version(), batch)
@@ -127,8 +126,9 @@ class Update:
         rows.select(*self._columns(table)).write.parquet(folder)
         return self.adopt(table, folder)
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        self._parts[table] = {}
+    def replace(self, table: str, rows: DataFrame, parts: list[str] | None = None) -> DataFrame:
+        """Write rows in the place of a whole table, or of some of its parts."""
+        self._forget(table, list(self._parts[table]) if parts is None else parts)
         return self.append(table, rows)
 
     def replace_days(self, table: str, days: list[str], rows: DataFrame, day: Column) -> None:
@@ -136,16 +136,19 @@ class Update:
         folder = self.new_folder(table)
         by_day = rows.select(*self._columns(table), day.alias("day")).hint("rebalance", "day")
         by_day.write.partitionBy("day").parquet(folder)
-        parts = {name: part for name, part in self._parts[table].items() if name not in days}
+        self._forget(table, days)
         for name in Folder(self.tables.spark, folder).subfolders():
-            parts[name.removeprefix("day=")] = f"{folder}/{name}"
-        self._parts[table] = parts
+            self._parts[table][name.removeprefix("day=")] = f"{folder}/{name}"
 
     def commit(self) -> Version:
         version = Version(self.number, [*self.base.batches, self.batch], self._parts, self.counters)
         self.tables.commit(version)
         return version
 
+    def _forget(self, table: str, parts: list[str]) -> None:
+        for name in parts:
+            self._parts[table].pop(name, None)
+
     def _columns(self, table: str) -> list[Column]:
         schema = StructType.fromDDL(self.tables.schemas[table])
         return [F.col(each.name).cast(each.dataType) for each in schema]

@@ -34,8 +34,8 @@ class Trades(TableSet):
         )
         super().__init__(spark, root, {"trades": trades})
 
-    def add(self, trades: DataFrame, batch: str) -> None:
-        self.apply(batch, lambda update: update.append("trades", trades))
+    def add(self, trades: DataFrame, batch: str) -> bool:
+        return self.apply(batch, lambda update: update.append("trades", trades))
 
 
 def follow_trades(

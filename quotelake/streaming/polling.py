@@ -74,8 +74,8 @@ class ErrorRates(TableSet):
         sums = ", ".join(f"{name} bigint" for name in self.SUMS)
         super().__init__(spark, root, {"windows": f"window_start timestamp, {sums}"})
 
-    def add(self, requests: DataFrame, batch: str) -> None:
-        self.apply(batch, lambda update: self._add(update, requests))
+    def add(self, requests: DataFrame, batch: str) -> bool:
+        return self.apply(batch, lambda update: self._add(update, requests))
 
     def _add(self, update: Update, requests: DataFrame) -> None:
         status = F.col("http_status")

@@ -18,7 +18,7 @@ def start_first_sightings(
     stream: DataFrame,
     key: list[str],
     order: str,
-    handle: Callable[[DataFrame, str], None],
+    handle: Callable[[DataFrame, str], bool],
     progress: str,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -26,7 +26,14 @@ def start_first_sightings(
 
     ``dropDuplicates`` would keep an arbitrary row and shuffle every copy. This aggregation
     reduces copies before the shuffle and knows a new key by having seen it at just one batch time.
+    ``handle`` returns whether it has read the rows; it need not for a batch that it already has.
     """
+
+    def handle_and_remember(rows: DataFrame, batch: str) -> None:
+        if not handle(rows, batch):
+            # The state advances only when a batch is computed.
+            rows.write.format("noop").mode("append").save()
+
     sightings = (
         stream.withColumn("batch_time", F.current_timestamp())
         .groupBy(*key)
@@ -43,7 +50,7 @@ def start_first_sightings(
         settings.set(_PROVIDER_SETTING, _ROCKSDB)
     try:
         new_rows = sightings.where("is_new").select(*key, "first.*")
-        return start_batches(new_rows, handle, progress, every, output_mode="update")
+        return start_batches(new_rows, handle_and_remember, progress, every, output_mode="update")
     finally:
         if not is_chosen:
             settings.unset(_PROVIDER_SETTING)
