@@ -19,6 +19,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def record(**fields: ColumnOrName) -> Column:
+    """A struct of named fields. Structs compare field by field, in the order given."""
+    return F.struct(*(column(value).alias(name) for name, value in fields.items()))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 

@@ -29,7 +29,7 @@ class HourlyPrices(TableSet):
         self.apply(batch, lambda update: self._merge(update, history))
 
     def _merge(self, update: Update, history: DataFrame) -> None:
-        hours = history.groupBy("pair", hour_start("extracted_at").alias("hour_start")).agg(
+        hours = history.groupBy(hour_start("extracted_at").alias("hour_start"), "pair").agg(
             F.count("*").alias("n_rows"),
             exact_sum("price").alias("price_sum"),
             F.min("price").alias("min_price"),
@@ -41,7 +41,7 @@ class HourlyPrices(TableSet):
         days = days_in(history, utc_date("extracted_at"))
         merged = (
             hours.unionByName(update.stored("hours", days))
-            .groupBy("pair", "hour_start")
+            .groupBy("hour_start", "pair")
             .agg(
                 *(F.sum(name).alias(name) for name in ("n_rows", "price_sum")),
                 *(F.min(name).alias(name) for name in ("min_price", "created_in")),

@@ -1,9 +1,9 @@
 """Scores for how unusual an incoming Silver quote is for its pair.
 
-A quote is described by four measures. For each, a pair's profile holds the median and the
-distances from it to the 10th and 90th percentile, which the outliers themselves barely move. A
-pair with little data leans on the profile of the whole market. A measure's score is its distance
-from the median in standard deviations, as implied by the percentile on its side.
+A quote is described by four measures. For each, a pair's profile holds the median and the 10th
+and 90th percentile, which the outliers themselves barely move. A pair with little data leans on
+the profile of the whole market. A measure's score is its distance from the median in standard
+deviations, as implied by the percentile on its side.
 """
 
 from __future__ import annotations
@@ -12,81 +12,65 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import SECOND, SLOT, micros_between, period_of
-from quotelake.functions.columns import computed_once, latest
+from quotelake.functions.columns import any_of, record
 from quotelake.functions.numbers import AMOUNT_LIMIT, spread_bps
 from quotelake.operators.gold import with_instants
 from quotelake.operators.returns import by_slot
+from quotelake.runtime import materialize
 
 # Each measure, and the least standard deviation it is granted, so that a pair that never moves
 # does not turn its first tick into an alarm.
 MIN_SCALES = {"price_move": 5e-4, "volume_move": 1e-2, "spread": 0.25, "clock_lag": 0.5}
 SIGMAS_TO_90TH_PERCENTILE = 1.2816
 MARKET_WEIGHT = 20  # the market's profile counts like this many rows of a pair
-MAX_SCORE = 1000.0
+UNUSABLE_SCORE = 1000.0
+
+_LEVELS = {"price_move": "log_price", "volume_move": "log_volume"}
 
 
 def measure_quotes(quotes: DataFrame, history: DataFrame) -> DataFrame:
-    """The measures of Silver quotes, and of history rows as far as they have them (null load_seq).
+    """The measures of each Silver quote and, under a null ``load_seq``, the history's slot moves.
 
-    Moves are log ratios to the median of the pair's last three filled slots, so that the good
-    quote after a bad one is not blamed, and shrink with the root of the time since the last.
+    A move is the log ratio to the median of the pair's last three filled slots, so that the good
+    quote after a bad one is not blamed. It shrinks with the root of the time since the last slot.
     """
-    incoming = with_instants(quotes).select(
-        "load_seq",
-        "pair",
-        computed_once(F.col("polled_at")).alias("extracted_at"),
-        _usable("price").alias("price"),
-        _usable("volume_24h").alias("volume"),
-        F.asinh(spread_bps(_usable("bid"), _usable("ask"))).alias("spread"),
-        F.asinh(micros_between("traded_at", "polled_at") / SECOND).alias("clock_lag"),
-    )
-    stored = history.select(
-        "pair", "extracted_at", _usable("price").alias("price"), _usable("volume_24h").alias("volume")
-    )
-    rows = incoming.unionByName(stored, allowMissingColumns=True).withColumn(
-        "slot", period_of("extracted_at", SLOT)
-    )
-
-    def usual(name: str) -> Column:
-        recent = F.array(*(F.lag(name, k).over(by_slot()) for k in (1, 2, 3)))
-        return F.sort_array(F.array_compact(recent))
-
-    def move(name: str) -> Column:
-        median = F.get(f"recent_{name}", F.shiftright(F.size(f"recent_{name}"), 1))
-        return F.log(F.col(name) / median) / F.sqrt("slots_passed")
-
-    levels = (
-        rows.where(F.isnotnull("slot"))
-        .groupBy("pair", "slot")
-        .agg(*(latest(name, (F.isnotnull(name), "extracted_at", name)).alias(name) for name in ("price", "volume")))
+    logs = {"log_price": F.log(_usable("price")), "log_volume": F.log(_usable("volume_24h"))}
+    incoming = materialize(
+        with_instants(quotes)
+        .withColumns(logs)
         .select(
+            "load_seq",
             "pair",
-            "slot",
-            usual("price").alias("recent_price"),
-            usual("volume").alias("recent_volume"),
-            (F.col("slot") - F.lag("slot").over(by_slot())).alias("slots_passed"),
+            *logs,
+            period_of("polled_at", SLOT).alias("slot"),
+            F.asinh(spread_bps(_usable("bid"), _usable("ask"))).alias("spread"),
+            F.asinh(micros_between("traded_at", "polled_at") / SECOND).alias("clock_lag"),
         )
     )
-    is_unusable = F.isnull("slot") | F.isnull("price") | F.isnull("volume") | F.isnull("spread")
-    return rows.join(levels, ["pair", "slot"], "left").select(
-        "load_seq",
-        "pair",
-        move("price").alias("price_move"),
-        move("volume").alias("volume_move"),
-        "spread",
-        "clock_lag",
-        is_unusable.alias("is_unusable"),
+    stored = history.withColumns({**logs, "slot": period_of("extracted_at", SLOT)})
+    timed = incoming.where(F.isnotnull("slot")).unionByName(stored, allowMissingColumns=True)
+    slots = materialize(_slot_levels(timed))
+    moves = {
+        move: (F.col(level) - F.col(f"usual_{level}")) / F.sqrt("slots_passed")
+        for move, level in _LEVELS.items()
+    }
+    return (
+        incoming.join(slots.drop(*logs), ["pair", "slot"], "left")
+        .unionByName(slots.where("is_stored"), allowMissingColumns=True)
+        .withColumns(moves)
+        .withColumn("is_unusable", any_of(map(F.isnull, ["slot", *logs, "spread"])))
+        .select("load_seq", "pair", *MIN_SCALES, "is_unusable")
     )
 
 
 def learn_profiles(measures: DataFrame) -> DataFrame:
-    """One row per pair with (centre, below, above) for each measure; a null pair is the market."""
-    deciles = [
-        F.struct(F.count(name).alias("n"), F.percentile_approx(name, [0.1, 0.5, 0.9], 500).alias("at"))
-        .alias(name)
-        for name in MIN_SCALES
-    ]
-    return measures.rollup("pair").agg(*deciles)
+    """One row per pair, with the count ``n`` and the three percentiles ``at`` of each measure."""
+    return measures.groupBy("pair").agg(
+        *(
+            record(n=F.count(name), at=F.percentile_approx(name, [0.1, 0.5, 0.9], 500)).alias(name)
+            for name in MIN_SCALES
+        )
+    )
 
 
 def score_quotes(measures: DataFrame, profiles: DataFrame, threshold: float = 8.0) -> DataFrame:
@@ -95,18 +79,16 @@ def score_quotes(measures: DataFrame, profiles: DataFrame, threshold: float = 8.
     A quote with an unreadable poll time, or an amount that is not positive and storable, is
     'unusable' and gets the highest score.
     """
-    profile = F.struct(*MIN_SCALES)
-    market = profiles.where(F.isnull("pair")).select(profile).scalar()
     scores = {f"{name}_score": _deviation(name) for name in MIN_SCALES}
     worst = F.greatest(
-        F.struct(F.when(F.col("is_unusable"), MAX_SCORE).otherwise(0.0).alias("score"), F.lit("unusable").alias("measure")),
-        *(F.struct(F.abs(f"{name}_score").alias("score"), F.lit(name).alias("measure")) for name in MIN_SCALES),
+        record(score=F.col("is_unusable").cast("int") * UNUSABLE_SCORE, measure=F.lit("unusable")),
+        *(record(score=F.abs(f"{name}_score"), measure=F.lit(name)) for name in MIN_SCALES),
     )
     is_anomaly = F.col("worst.score") >= threshold
     return (
         measures.where(F.isnotnull("load_seq"))
-        .join(profiles.select("pair", profile.alias("own")), "pair", "left")
-        .withColumn("market", market)
+        .join(profiles.select("pair", F.struct(*MIN_SCALES).alias("own")), "pair", "left")
+        .withColumn("market", _market_profile(profiles))
         .withColumns(scores)
         .withColumn("worst", worst)
         .select(
@@ -125,15 +107,41 @@ def _usable(name: str) -> Column:
     return F.when((amount > 0) & (amount < AMOUNT_LIMIT), amount)
 
 
+def _slot_levels(rows: DataFrame) -> DataFrame:
+    """Per pair and filled slot, the mean log price and volume, and their usual levels before it."""
+
+    def usual(level: str) -> Column:
+        a, b, c = (F.lag(level, k).over(by_slot()) for k in (1, 2, 3))
+        return F.greatest(F.least(a, b), F.least(F.greatest(a, b), c)).alias(f"usual_{level}")
+
+    means = [F.avg(level).alias(level) for level in _LEVELS.values()]
+    slots_passed = F.col("slot") - F.lag("slot").over(by_slot())
+    return (
+        rows.groupBy("pair", "slot")
+        .agg(*means, (F.count("load_seq") == 0).alias("is_stored"))
+        .select("*", *map(usual, _LEVELS.values()), slots_passed.alias("slots_passed"))
+    )
+
+
+def _market_profile(profiles: DataFrame) -> Column:
+    """The percentiles of the median pair, which a densely polled pair cannot dominate."""
+    typical = {
+        name: F.array(*(F.percentile_approx(F.col(f"{name}.at")[k], 0.5) for k in range(3)))
+        for name in MIN_SCALES
+    }
+    return profiles.select(record(**typical)).scalar()
+
+
 def _deviation(name: str) -> Column:
     n_own = F.coalesce(F.col(f"own.{name}.n"), F.lit(0))
     trust = n_own / (n_own + MARKET_WEIGHT)
 
-    def decile(index: int) -> Column:
-        own, market = F.col(f"own.{name}.at")[index], F.col(f"market.{name}.at")[index]
+    def blended(index: int) -> Column:
+        own, market = F.col(f"own.{name}.at")[index], F.col(f"market.{name}")[index]
         return market + trust * (F.coalesce(own, market) - market)
 
-    distance = F.col(name) - decile(1)
-    reach = F.when(distance < 0, decile(1) - decile(0)).otherwise(decile(2) - decile(1))
+    low, median, high = map(blended, range(3))
+    distance = F.col(name) - median
+    reach = F.when(distance < 0, median - low).otherwise(high - median)
     score = distance / F.greatest(reach / SIGMAS_TO_90TH_PERCENTILE, F.lit(MIN_SCALES[name]))
-    return F.signum(score) * F.least(F.abs(score), F.lit(MAX_SCORE - 1))
+    return F.signum(distance) * F.least(F.abs(score), F.lit(UNUSABLE_SCORE - 1))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.columns import record
 from quotelake.models.saved import SavedAsJson
-from quotelake.operators.series import Series, total
+from quotelake.operators.series import with_position
 
 FEATURES = ("mean_abs_return", "zero_share", "jump_share")
 JUMP = 0.01
@@ -37,7 +39,7 @@ class BehaviourClusters(SavedAsJson):
     means: list[list[float]]
 
     @classmethod
-    def fit(cls, features: DataFrame, k: int = 4, tolerance: float = 0.005) -> BehaviourClusters:
+    def fit(cls, features: DataFrame, k: int = 4, tolerance: float = 0.01) -> BehaviourClusters:
         """Run k-means until at most the share ``tolerance`` of pairs would change cluster.
 
         It starts from equal groups by mean move, not from random points. So the fit is
@@ -49,10 +51,11 @@ class BehaviourClusters(SavedAsJson):
         scales = [1 / deviation if deviation else 0.0 for deviation in deviations]
         if n_pairs == 0:
             return cls(scales, [[0.0] * len(FEATURES)])
-        ranked = Series.of(features, keys=(), order=(FEATURES[0], "pair")).so_far(n=total(F.lit(1)))
+        ranked = with_position(features, [FEATURES[0], "pair"])
         size, remainder = divmod(n_pairs, k)
-        group = sum((F.col("n") > g * size + min(g, remainder)).cast("int") for g in range(1, k + 1))
-        model = cls(scales, [row.mean for row in _summarize(ranked.rows, group, group)])
+        group_ends = [number * size + min(number, remainder) for number in range(1, k + 1)]
+        group = sum((F.col("position") > end).cast("int") for end in group_ends)
+        model = cls(scales, [row.mean for row in _summarize(ranked, group, group)])
         previous = None
         while True:
             clusters = _summarize(features, model._nearest(), (previous or model)._nearest())
@@ -65,12 +68,14 @@ class BehaviourClusters(SavedAsJson):
         return features.withColumn("cluster_id", self._nearest())
 
     def _nearest(self) -> Column:
-        def distance(mean: list[float]) -> str:
-            terms = zip(FEATURES, mean, self.scales)
-            return " + ".join(f"pow(({name} - {at!r}D) * {scale!r}D, 2)" for name, at, scale in terms)
+        # As one array constant, the means can change without Spark compiling the plan anew.
+        means = F.from_json(F.lit(json.dumps(self.means)), "array<array<double>>")
 
-        choices = (f"struct({distance(mean)} AS d, {i} AS id)" for i, mean in enumerate(self.means))
-        return F.array_min(F.array(*map(F.expr, choices)))["id"]
+        def choice(mean: Column, number: Column) -> Column:
+            gaps = [(F.col(name) - mean[i]) * self.scales[i] for i, name in enumerate(FEATURES)]
+            return record(distance=sum(gap * gap for gap in gaps), id=number)
+
+        return F.array_min(F.transform(means, choice))["id"]
 
 
 def _summarize(features: DataFrame, cluster: Column, cluster_before: Column) -> list:

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.operators.returns import return_series
-from quotelake.runtime import materialize, ship_package
+from quotelake.runtime import materialize, send_to_workers
+
+send_to_workers(__name__)
 
 SLOTS_PER_PRODUCT = 4096
 
@@ -34,7 +36,6 @@ def comoving_pairs(
     A couple that is just similar enough is missed with probability ``miss_rate``, and a more
     similar one less often. A slot without a return counts as 0.
     """
-    ship_package(returns.sparkSession)
     moving = return_series(returns, min_returns).where(F.exists("returns", lambda value: value != 0))
     series = materialize(moving.withColumn("content", F.xxhash64("slots", "returns")))
     # Pairs with the very same returns are interchangeable as neighbours. A few of them take part

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.clock import SLOT, period_start
 from quotelake.operators.returns import by_slot, return_series
-from quotelake.runtime import ship_package
+from quotelake.runtime import send_to_workers
+
+send_to_workers(__name__)
 
 EM_PASSES = 12
 CELLS_PER_FIT = 500_000  # pairs times slots in one NumPy array
@@ -32,7 +34,6 @@ def regime_episodes(returns: DataFrame) -> DataFrame:
     ``confidence`` the mean probability of the named regime. A pair for which two regimes explain
     no more than one has a single calm episode.
     """
-    ship_package(returns.sparkSession)
     turbulence = F.pandas_udf(_turbulence, "array<double>")
     is_turbulent = F.col("turbulence") > 0.5
     switches = ~F.lag("regime").over(by_slot()).eqNullSafe(F.col("regime"))

@@ -11,6 +11,7 @@ from quotelake.functions.clock import MINUTE, micros_between
 from quotelake.functions.columns import TIME_ORDER, earliest, floor_div
 from quotelake.functions.numbers import pct_change
 from quotelake.operators.series import Series, highest, nearest, total
+from quotelake.runtime import materialize
 
 
 def current_prices(current: DataFrame) -> DataFrame:
@@ -34,11 +35,13 @@ def change_series(history: DataFrame) -> DataFrame:
 
 def sharpest_moves(history: DataFrame, top: int = 10) -> DataFrame:
     """Each pair's greatest changes from one positive price to the next; ties go to the earlier."""
-    sharpest_first = Window.partitionBy("pair").orderBy(F.abs("pct_change").desc(), *TIME_ORDER)
-    moves = change_series(positive_points(history)).where(F.col("pct_change") != 0)
+    size = F.abs("pct_change")
+    # Doubles compare much faster than wide decimals, which then only have to break ties.
+    sharpest_first = Window.partitionBy("pair").orderBy(size.cast("double").desc(), size.desc(), *TIME_ORDER)
+    moves = change_series(positive_points(history))
     return (
         moves.withColumn("peak_rank", F.row_number().over(sharpest_first))
-        .where(F.col("peak_rank") <= top)
+        .where((F.col("peak_rank") <= top) & (size > 0))
         .select("pair", "peak_rank", *moves.drop("pair").columns)
     )
 
@@ -83,7 +86,7 @@ def downsample(history: DataFrame, width: int = 200) -> DataFrame:
     )
     return (
         Series.of(points)
-        .join(spans)
+        .join(materialize(spans))
         .rows.groupBy("pair", pixel.cast("int").alias("pixel"))
         .agg(kept.alias("kept"))
         .select("pair", "pixel", F.inline(F.array_distinct("kept")))

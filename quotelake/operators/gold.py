@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.clock import parse_iso
 from quotelake.functions.columns import TIME_ORDER, computed_once, one_row_each
 from quotelake.functions.numbers import AMOUNT_LIMIT, CHANGE_LIMIT, is_finite, pct_change
-from quotelake.operators.series import Series, total
+from quotelake.operators.series import with_position
 from quotelake.operators.silver import AMOUNTS
 from quotelake.schemas import PRICE
 
@@ -111,8 +111,8 @@ def with_history_ids(records: DataFrame, last_id: int | None) -> tuple[DataFrame
     if high - low < (MAX_ID - last_id) // 10_000:
         shifted = F.col("load_seq") - F.lit(low) + F.lit(last_id + 1)
         return records.withColumn("id", shifted), last_id + 1 + high - low
-    counted = Series.of(records, keys=(), order=("load_seq",)).so_far(id=total(F.lit(1))).rows
-    return counted.withColumn("id", F.col("id") + F.lit(last_id)), last_id + n_rows
+    counted = with_position(records, ["load_seq"]).withColumn("id", F.col("position") + last_id)
+    return counted.drop("position"), last_id + n_rows
 
 
 def last_per_pair(records: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import utc_date
-from quotelake.functions.columns import column
+from quotelake.functions.columns import computed_once, record
 from quotelake.operators.currencies import with_currencies
 from quotelake.runtime import materialize
 
@@ -26,25 +26,28 @@ def conversion_routes(current: DataFrame, target: str) -> DataFrame:
     """
     price = F.col("price").cast("double")
     both_ways = F.array(
-        _row(currency="base", next_currency="quote", inverse=F.lit(False), worth=price),
-        _row(currency="quote", next_currency="base", inverse=F.lit(True), worth=1 / price),
+        record(currency="base", next_currency="quote", inverse=F.lit(False), worth=price),
+        record(currency="quote", next_currency="base", inverse=F.lit(True), worth=1 / price),
     )
     steps = materialize(with_currencies(current.where(price > 0)).select(F.inline(both_ways)))
     currencies = steps.select("currency").distinct()
     start = currencies.where(F.col("currency") == target).withColumns(
         {"hops": F.lit(0), "next_currency": F.lit(None).cast("string"), "rate": F.lit(1.0)}
     )
-    best = F.min(_row(via="next_currency", inverse="inverse", rate=F.col("worth") * F.col("rate")))
+    route = F.struct("hops", "next_currency", "inverse", "rate")
     rings = [materialize(start)]
     while not rings[-1].isEmpty():
         frontier = rings[-1].select(F.col("currency").alias("next_currency"), "hops", "rate")
+        offers = steps.join(frontier, "next_currency").withColumns(
+            {"hops": F.col("hops") + 1, "rate": F.col("worth") * F.col("rate")}
+        )
         # Links go both ways, so a neighbour that is not new lies in one of the last two rings.
         ring = (
-            steps.join(frontier, "next_currency")
+            offers.unionByName(_union(rings[-2:]), allowMissingColumns=True)
             .groupBy("currency")
-            .agg((F.min("hops") + 1).alias("hops"), best.alias("best"))
-            .join(_union(rings[-2:]), "currency", "left_anti")
-            .select("currency", "hops", F.col("best.via").alias("next_currency"), "best.rate")
+            .agg(F.min(route).alias("best"), F.every(F.isnotnull("worth")).alias("is_new"))
+            .where("is_new")
+            .select("currency", "best.hops", "best.next_currency", "best.rate")
         )
         rings.append(materialize(ring))
     return currencies.join(_union(rings), "currency", "left")
@@ -59,7 +62,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
 
     def both_ways(rows: DataFrame) -> DataFrame:
-        ends = F.array(_row(node="a", other="b"), _row(node="b", other="a"))
+        ends = F.array(record(node="a", other="b"), record(node="b", other="a"))
         return rows.select(F.inline(ends))
 
     def relabel(rows: DataFrame, labels: DataFrame, end: str) -> DataFrame:
@@ -69,7 +72,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     links = materialize(links)
     while not merges or not links.isEmpty():
-        drawn = _row(lot=F.xxhash64("other", F.lit(len(merges))), node="other")
+        drawn = record(lot=F.xxhash64("other", F.lit(len(merges))), node="other")
         pointers = materialize(both_ways(links).groupBy("node").agg(F.min(drawn).alias("first")))
         onward = pointers.select(F.col("node").alias("via"), F.col("first").alias("second"))
         labels = materialize(
@@ -88,8 +91,8 @@ def daily_markets(history: DataFrame) -> DataFrame:
     """Group each day's currencies into markets, the sets that the day's pairs connect."""
     priced = history.where(F.col("price") > 0).select("pair", utc_date("extracted_at").alias("day"))
     links = with_currencies(priced.distinct()).select(
-        _row(quote_date="day", currency="base").alias("a"),
-        _row(quote_date="day", currency="quote").alias("b"),
+        record(quote_date="day", currency="base").alias("a"),
+        record(quote_date="day", currency="quote").alias("b"),
     )
     members = materialize(connected_components(links).select("node.*", "label"))
     markets = members.groupBy("label").agg(
@@ -112,72 +115,64 @@ def arbitrage_loops(current: DataFrame, fee: float = 0.0, min_gain: float = 1e-9
     with a reported one, and an empty result proves that there is none.
     """
     trades = materialize(_best_trades(current, fee))
-    leg = F.struct(*trades.columns)
     no_legs = F.array().cast(f"array<{trades.schema.simpleString()}>")
     paths = trades.select(F.col("source").alias("currency")).distinct()
-    paths = paths.withColumns({"worth": F.lit(0.0), "legs": no_legs, "state": F.lit("new")})
+    paths = paths.withColumns({"worth": F.lit(0.0), "legs": no_legs, "is_new": F.lit(True)})
     found = []
-    while not found or not paths.where(F.col("state") == "new").isEmpty():
-        extended = (
-            paths.where(F.col("state") == "new")
-            .withColumnRenamed("currency", "source")
-            .join(trades, "source")
-            .select(
-                F.col("target").alias("currency"),
-                (F.col("worth") + F.log("rate")).alias("worth"),
-                F.array_append("legs", leg).alias("legs"),
-            )
-        )
-        step = materialize(_relax(paths, extended, min_gain))
-        paths = step.where(F.col("state") != "loop")
-        found.append(step.where(F.col("state") == "loop").select("legs"))
+    while not found or not paths.where("is_new").isEmpty():
+        step = materialize(_extend_paths(paths, trades, min_gain))
+        paths = step.where(F.isnull("closed_by"))
+        found.append(step.where(F.isnotnull("closed_by")).select("legs"))
     sources, size = F.col("legs.source"), F.size("legs")
     start = F.array_position(sources, F.array_min(sources)).cast("int")
     loops = _union(found).select(F.slice(F.concat("legs", "legs"), start, size).alias("legs"))
-    return loops.distinct().withColumn("gain", F.expm1(_log_gain(F.col("legs"))))
+    gain = F.expm1(F.aggregate("legs", F.lit(0.0), lambda so_far, leg: so_far + F.log(leg.rate)))
+    return loops.distinct().withColumn("gain", computed_once(gain)).where(F.col("gain") > min_gain)
 
 
 def _best_trades(current: DataFrame, fee: float) -> DataFrame:
     """For each conversion from ``source`` to ``target``, the trade with the best rate."""
     bid, ask = F.col("bid").cast("double"), F.col("ask").cast("double")
     sides = F.array(
-        _row(source="base", target="quote", rate=bid, side=F.lit("sell")),
-        _row(source="quote", target="base", rate=F.try_divide(F.lit(1), ask), side=F.lit("buy")),
+        record(source="base", target="quote", rate=bid, side=F.lit("sell")),
+        record(source="quote", target="base", rate=F.try_divide(F.lit(1), ask), side=F.lit("buy")),
     )
     return (
         with_currencies(current)
         .select("pair", F.inline(sides))
         .where((F.col("rate") > 0) & (F.col("source") != F.col("target")))
         .groupBy("source", "target")
-        .agg(F.max(_row(rate=F.col("rate") * (1 - fee), side="side", pair="pair")).alias("best"))
+        .agg(F.max(record(rate=F.col("rate") * (1 - fee), side="side", pair="pair")).alias("best"))
         .select("source", "target", "best.*")
     )
 
 
-def _relax(paths: DataFrame, extended: DataFrame, min_gain: float) -> DataFrame:
-    """Keep each currency's best path, 'new' or 'old', and cut each profitable 'loop' out of the rest."""
-    entry = F.array_position(F.col("legs.source"), F.col("currency")).cast("int")
-    loops = (
-        extended.where(entry > 0)
-        .withColumns({"legs": F.slice("legs", entry, F.size("legs")), "state": F.lit("loop")})
-        .where(_log_gain(F.col("legs")) > min_gain)
-    )
-    rivals = paths.withColumn("state", F.lit("old")).unionByName(
-        extended.where(entry == 0).withColumn("state", F.lit("new"))
+def _extend_paths(paths: DataFrame, trades: DataFrame, min_gain: float) -> DataFrame:
+    """Try every trade from the end of each new path, and keep each currency's best path.
+
+    A trade back into its own path gives an extra row with just the loop, marked by ``closed_by``.
+    """
+    entry = F.array_position(F.col("legs.source"), F.col("target")).cast("int")
+    kept_legs = F.slice("legs", F.greatest(entry, F.lit(1)), F.size("legs"))
+    extended = (
+        paths.where("is_new")
+        .join(trades, F.col("currency") == F.col("source"))
+        .select(
+            F.col("target").alias("currency"),
+            (F.col("worth") + F.log("rate")).alias("worth"),
+            F.array_append(kept_legs, F.struct(*trades.columns)).alias("legs"),
+            "is_new",
+            F.when(entry > 0, F.col("source")).alias("closed_by"),
+        )
     )
     # An old path keeps its place against a gain that is mere floating-point noise.
-    merit = F.col("worth") + F.when(F.col("state") == "old", min_gain).otherwise(0.0)
-    best = F.max(_row(merit=merit, worth="worth", legs="legs", state="state"))
-    winners = rivals.groupBy("currency").agg(best.alias("best")).select("currency", "best.*")
-    return winners.drop("merit").unionByName(loops)
-
-
-def _log_gain(legs: Column) -> Column:
-    return F.aggregate(legs, F.lit(0.0), lambda so_far, leg: so_far + F.log(leg.rate))
-
-
-def _row(**fields: Column | str) -> Column:
-    return F.struct(*(column(value).alias(name) for name, value in fields.items()))
+    merit = F.col("worth") + F.when(F.col("is_new"), 0.0).otherwise(min_gain)
+    return (
+        extended.unionByName(paths.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+        .groupBy("currency", "closed_by")
+        .agg(F.max(F.struct(merit, "worth", "legs", "is_new")).alias("best"))
+        .select("currency", "closed_by", "best.worth", "best.legs", "best.is_new")
+    )
 
 
 def _union(tables: list[DataFrame]) -> DataFrame:

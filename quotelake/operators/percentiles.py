@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.runtime import materialize
+
 # A histogram bin spans 2**20 values, about one second of microseconds.
 BIN_BITS = 20
 
@@ -13,20 +15,15 @@ def exact_percentiles(rows: DataFrame, key: str, value: str, **percentiles: int)
     """Per key, the integer value at position ``ceil(p * n / 100)`` for each named percentile.
 
     A coarse histogram locates the bin that holds each position, and only those bins are then
-    ordered. Both steps work on counts of distinct values, so their size depends on the range of
-    the values and not on the number of rows. Null values are ignored.
+    ordered. Both windows run over counts, so their size depends on the range of the values and
+    not on the number of rows. Null values are ignored.
     """
-    counts = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(key, value)
-        .agg(F.count("*").alias("n"))
-        .withColumn("bin", F.shiftright(value, BIN_BITS))
-    )
+    binned = rows.where(F.isnotnull(value)).select(key, value, F.shiftright(value, BIN_BITS).alias("bin"))
     whole = Window.partitionBy(key)
     position = F.call_function("div", F.col("percentile") * F.col("n_all") + 99, F.lit(100))
-    targets = (
-        counts.groupBy(key, "bin")
-        .agg(F.sum("n").alias("n_bin"))
+    targets = materialize(
+        binned.groupBy(key, "bin")
+        .agg(F.count("*").alias("n_bin"))
         .withColumn("n_all", F.sum("n_bin").over(whole))
         .withColumn("n_below", F.sum("n_bin").over(whole.orderBy("bin")) - F.col("n_bin"))
         .withColumn("percentile", F.explode(F.lit(sorted(set(percentiles.values())))))
@@ -35,7 +32,9 @@ def exact_percentiles(rows: DataFrame, key: str, value: str, **percentiles: int)
     )
     in_bin = Window.partitionBy(key, "percentile").orderBy(value)
     reached = (
-        counts.join(targets, [key, "bin"])
+        binned.join(targets, [key, "bin"])
+        .groupBy(key, "percentile", "position_in_bin", value)
+        .agg(F.count("*").alias("n"))
         .withColumn("n_so_far", F.sum("n").over(in_bin))
         .where(F.col("n_so_far") >= F.col("position_in_bin"))
     )

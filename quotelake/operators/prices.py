@@ -33,7 +33,7 @@ def candles(history: DataFrame) -> DataFrame:
     row = F.struct(*TIME_ORDER, "price", "volume_24h")
     hours = (
         history.where(F.col("price") > 0)
-        .groupBy("pair", hour_start("extracted_at").alias("hour"))
+        .groupBy(hour_start("extracted_at").alias("hour"), "pair")
         .agg(
             F.min(row).alias("first"),
             F.max(row).alias("last"),
@@ -64,7 +64,7 @@ def price_grid(history: DataFrame, max_age_slots: int = SLOTS_PER_DAY) -> DataFr
     empty_after = F.coalesce(next_filled - F.col("slot") - 1, F.lit(0))
     return (
         positive_points(history)
-        .groupBy("pair", period_of("extracted_at", SLOT).alias("slot"))
+        .groupBy(period_of("extracted_at", SLOT).alias("slot"), "pair")
         .agg(F.max(F.struct(*TIME_ORDER, "price")).alias("last"))
         .withColumn("carried", F.least(empty_after, F.lit(max_age_slots)).cast("int"))
         .withColumn("age_slots", F.explode(F.sequence(F.lit(0), "carried")))
@@ -111,6 +111,7 @@ def trailing_stats(history: DataFrame, length: int = DAY) -> DataFrame:
     return (
         Series.of(events, keys=("pair", "block"), order=("offset", "role", "id"))
         .before(**folds("head", own))
+        .where(role != own)
         .after(**folds("tail", carried))
         .rows.where(role == asking)
         .select(
@@ -173,27 +174,39 @@ def top_movers(history: DataFrame, top: int = 10) -> DataFrame:
 
 def max_drawdown(history: DataFrame) -> DataFrame:
     """Each pair's deepest fall from an earlier peak, and when the price was back at that peak."""
-    # Of equal prices the earliest is the peak, hence the negated time.
-    height = F.struct("price", (-F.unix_micros("extracted_at")).alias("earliness"))
-    at_peak = F.col("price") == F.col("peak.price")
-    falls = (
-        Series.of(positive_points(history))
-        .so_far(peak=highest(height))
-        .after(recovered_at=lowest(F.when(at_peak, F.col("extracted_at"))))
-        .rows.withColumn("drawdown", pct_change("price", "peak.price").cast("decimal(10,4)"))
-    )
-    trough = F.min(F.struct("drawdown", *TIME_ORDER, "price", "peak", "recovered_at"))
-    return (
-        falls.groupBy("pair")
-        .agg(trough.alias("trough"))
+    points = Series.of(positive_points(history))
+    drawdown = pct_change("price", "peak").cast("decimal(10,4)").alias("drawdown")
+    troughs = (
+        points.so_far(peak=highest("price"))
+        .rows.groupBy("pair")
+        .agg(F.min(F.struct(drawdown, *TIME_ORDER, "price", "peak")).alias("trough"))
         .select(
             "pair",
             F.col("trough.drawdown").alias("drawdown_pct"),
-            F.col("trough.peak.price").alias("peak_price"),
-            F.timestamp_micros(-F.col("trough.peak.earliness")).alias("peak_at"),
+            F.col("trough.peak").alias("peak_price"),
             F.col("trough.price").alias("trough_price"),
             F.col("trough.extracted_at").alias("trough_at"),
-            "trough.recovered_at",
+            F.col("trough.id").alias("trough_id"),
+        )
+    )
+    time, trough_time = F.col("extracted_at"), F.col("trough_at")
+    is_later = (time > trough_time) | ((time == trough_time) & (F.col("id") > F.col("trough_id")))
+    return (
+        points.join(materialize(troughs))
+        .rows.where(F.col("price") >= F.col("peak_price"))
+        .groupBy(*troughs.columns)
+        .agg(
+            F.min(F.when(F.col("price") == F.col("peak_price"), time)).alias("peak_at"),
+            F.min(F.when(is_later, time)).alias("recovered_at"),
+        )
+        .select(
+            "pair",
+            "drawdown_pct",
+            "peak_price",
+            "peak_at",
+            "trough_price",
+            "trough_at",
+            "recovered_at",
         )
     )
 
@@ -211,7 +224,7 @@ def crossovers(history: DataFrame, short: int = 6, long: int = 24) -> DataFrame:
     running = F.col("running_sum")
     return (
         positive_points(history)
-        .groupBy("pair", period_of("extracted_at", HOUR).alias("hour"))
+        .groupBy(period_of("extracted_at", HOUR).alias("hour"), "pair")
         .agg(latest("price").alias("close_price"))
         .withColumn("n_closes", F.row_number().over(by_hour))
         .withColumn("running_sum", F.sum("close_price").over(by_hour))

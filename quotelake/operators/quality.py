@@ -13,6 +13,7 @@ from quotelake.operators.gold import MAX_PAIR_LENGTH, with_instants
 from quotelake.operators.percentiles import exact_percentiles
 from quotelake.operators.series import Series, highest, nearest
 from quotelake.operators.silver import AMOUNTS, NUMBER_KEYS, read_payloads
+from quotelake.runtime import materialize
 
 
 def rule_report(objects: DataFrame) -> DataFrame:
@@ -131,17 +132,17 @@ def bad_ticks(history: DataFrame, reach: int = 5, min_neighbours: int = 4) -> Da
 def clock_lag(quotes: DataFrame, stale_micros: int = SLOT) -> DataFrame:
     """Per pair, how old the last trade was when it was polled."""
     lag = F.col("lag")
-    lags = with_instants(quotes).select(
-        "pair", computed_once(micros_between("traded_at", "polled_at")).alias("lag")
-    )
+    lags = with_instants(quotes).select("pair", micros_between("traded_at", "polled_at").alias("lag"))
+    lags = materialize(lags)
     summary = lags.groupBy("pair").agg(
         F.count(lag).alias("n_timed"),
         F.count_if(lag.isNull()).alias("n_untimed"),
         F.count_if(lag < 0).alias("n_ahead"),
         F.count_if(lag > stale_micros).alias("n_stale"),
+        F.max(lag).alias("longest"),
     )
-    ranks = exact_percentiles(lags, "pair", "lag", median_lag_micros=50, max_lag_micros=100)
-    return summary.join(ranks, "pair", "left")
+    medians = exact_percentiles(lags, "pair", "lag", median_lag_micros=50)
+    return summary.join(medians, "pair", "left").withColumn("max_lag_micros", F.col("longest")).drop("longest")
 
 
 def hourly_spreads(quotes: DataFrame) -> DataFrame:

@@ -28,23 +28,21 @@ def by_slot(*more_keys: str) -> WindowSpec:
 def slot_prices(history: DataFrame) -> DataFrame:
     """Each pair's first positive price in each slot: (pair, slot, price)."""
     slot = period_of("extracted_at", SLOT).alias("slot")
-    return positive_points(history).groupBy("pair", slot).agg(earliest("price").alias("price"))
+    return positive_points(history).groupBy(slot, "pair").agg(earliest("price").alias("price"))
 
 
 def slot_returns(history: DataFrame, max_return: float = MAX_RETURN) -> DataFrame:
     """The ``log_return`` and price ``move`` of each slot that directly follows a priced one."""
-    previous = F.when(
-        F.lag("slot").over(by_slot()) == F.col("slot") - 1, F.lag("price").over(by_slot())
-    )
-    price, before = F.col("price"), F.col("previous_price")
+    log_return = F.log(F.col("level") / F.lag("level").over(by_slot()))
+    follows = F.lag("slot").over(by_slot()) == F.col("slot") - 1
     return (
         slot_prices(history)
-        .withColumn("previous_price", previous)
+        .withColumn("level", F.col("price").cast("double"))
         .select(
             "pair",
             "slot",
-            F.log(price.cast("double") / before.cast("double")).alias("log_return"),
-            (price - before).alias("move"),
+            F.when(follows, log_return).alias("log_return"),
+            (F.col("price") - F.lag("price").over(by_slot())).alias("move"),
         )
         .where(F.abs("log_return") <= max_return)
     )

@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.columns import TIME_ORDER, ColumnOrName, column
 
-SEGMENT_ROWS_SETTING = "spark.quotelake.segmentRows"
-DEFAULT_SEGMENT_ROWS = 1_000_000
+# A key is hot if it has more rows than this, or more than one core's share of the table.
+HOT_ROWS_SETTING = "spark.quotelake.hotKeyRows"
+DEFAULT_HOT_ROWS = 2_000_000
+# Segments are this many times smaller, so that it does no harm when several meet in one task.
+MIN_CUTS_PER_KEY = 8
+SAMPLES_PER_SEGMENT = 16
 # Segments grow rather than exceed this number, which bounds everything broadcast below.
 MAX_CUTS = 100_000
-SAMPLES_PER_SEGMENT = 32
 
 _SEGMENT = "_segment"
 _N_CUTS = "_n_cuts"
@@ -92,8 +95,9 @@ class Series:
     def rows(self) -> DataFrame:
         return self.segmented.drop(_SEGMENT, _N_CUTS)
 
-    def with_columns(self, **columns: Column) -> Series:
-        return replace(self, segmented=self.segmented.withColumns(columns))
+    def where(self, condition: Column) -> Series:
+        """Drop rows before the next fold. Do not follow this by ``nearby``."""
+        return replace(self, segmented=self.segmented.where(condition))
 
     def so_far(self, **folds: Fold) -> Series:
         """Add columns that fold each row and all rows before it."""
@@ -135,8 +139,9 @@ class Series:
         return self.segmented.where(F.col(_N_CUTS) > 0)
 
     def _window(self, forwards: bool) -> WindowSpec:
-        direction = F.asc if forwards else F.desc
-        return Window.partitionBy(*self.keys, _SEGMENT).orderBy(*map(direction, self.order))
+        """The window of one segment. Naming _N_CUTS lets Spark push a filter on it below."""
+        order = map(F.asc if forwards else F.desc, self.order)
+        return Window.partitionBy(*self.keys, _SEGMENT, _N_CUTS).orderBy(*order)
 
     def _edge_rows(self, reach: int, forwards: bool) -> DataFrame:
         """Copies of each segment's first (or last) rows for the segments before (or after) it."""
@@ -188,20 +193,25 @@ class Series:
         )
 
 
+def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` in the whole table, from 1, without one task sorting it all."""
+    return Series.of(rows, (), order).so_far(position=total(F.lit(1))).rows
+
+
 def _attach(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join, without moving the join columns to the front."""
     return rows.join(other, list(on), how).select(*rows.columns, *other.drop(*on).columns)
 
 
 def _segment_rows(rows: DataFrame) -> int:
-    """How many rows a segment should hold: no more than one core's share of the table."""
     spark, n_rows = rows.sparkSession, rows.count()
-    wanted = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
-    share = max(n_rows // spark.sparkContext.defaultParallelism, SAMPLES_PER_SEGMENT)
-    return max(min(wanted, share), n_rows // MAX_CUTS + 1)
+    limit = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    share = n_rows // spark.sparkContext.defaultParallelism
+    hot_rows = min(limit, max(share, MIN_CUTS_PER_KEY * SAMPLES_PER_SEGMENT))
+    return max(hot_rows // MIN_CUTS_PER_KEY, n_rows // MAX_CUTS + 1)
 
 
-def _choose_cuts(rows: DataFrame, keys: tuple, order: tuple) -> tuple[DataFrame, int]:
+def _choose_cuts(rows: DataFrame, keys: tuple, order: tuple) -> tuple[DataFrame | None, int]:
     """The sorted cut positions of each hot key, and the length of the longest such list.
 
     The at most MAX_CUTS positions are fetched and passed on as constants, so that every branch
@@ -217,7 +227,9 @@ def _choose_cuts(rows: DataFrame, keys: tuple, order: tuple) -> tuple[DataFrame,
         .where(F.col("_rank") % stride == 0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+        .where(F.size("_cuts") >= MIN_CUTS_PER_KEY)
     )
     fetched = cuts.toArrow()
-    most_cuts = max(map(len, fetched["_cuts"]), default=0)
-    return rows.sparkSession.createDataFrame(fetched, cuts.schema) if most_cuts else cuts, most_cuts
+    if fetched.num_rows == 0:
+        return None, 0
+    return rows.sparkSession.createDataFrame(fetched, cuts.schema), max(map(len, fetched["_cuts"]))

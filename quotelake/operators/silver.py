@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.columns import computed_once
+from quotelake.functions.columns import computed_once, record
 from quotelake.functions.naming import silver_path
 from quotelake.functions.numbers import parse_integer, parse_number
 from quotelake.functions.payload import member, parse_object
@@ -81,5 +81,5 @@ def first_row_per_file(quotes: DataFrame) -> DataFrame:
     )
 
 
-def _refusal(reason, key: str | None):
-    return F.struct(reason.alias("reason"), F.lit(key).cast("string").alias("bad_key"))
+def _refusal(reason: Column, key: str | None) -> Column:
+    return record(reason=reason, bad_key=F.lit(key).cast("string"))

@@ -1,22 +1,18 @@
-"""What jobs need from the cluster: a shared work folder, this package, parallel actions."""
+"""What jobs need from the cluster: a shared work folder, caching and parallel actions."""
 
 from __future__ import annotations
 
 import re
-import shutil
+import sys
 import tempfile
 import uuid
-import weakref
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from pathlib import Path
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-_contexts_with_package = weakref.WeakSet()
-
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
@@ -69,12 +65,6 @@ def concurrently(spark: SparkSession, *actions: Callable) -> list:
     return [future.result() for future in futures]
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let Python workers import this package, even where executors do not have it installed."""
-    context, package = spark.sparkContext, Path(__file__).parent
-    if context in _contexts_with_package or not package.is_dir():
-        return
-    # Spark itself hands the archive out to the executors, so it needs no shared folder.
-    target = Path(tempfile.mkdtemp(prefix="quotelake-")) / f"{package.name}-{uuid.uuid4().hex}"
-    context.addPyFile(shutil.make_archive(str(target), "zip", package.parent, package.name))
-    _contexts_with_package.add(context)
+def send_to_workers(module_name: str) -> None:
+    """Have a module's functions travel with the tasks, so executors need not have this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

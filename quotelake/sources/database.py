@@ -15,7 +15,7 @@ from quotelake.runtime import is_local
 # Some databases ignore trailing spaces when they compare text. Keying on the pair and its
 # length keeps 'A-B' and 'A-B ' apart everywhere.
 PAIR_KEY = ("pair", "pair_length")
-_PAIR = {"pair": "{pair} NOT NULL", "pair_length": "INTEGER NOT NULL CHECK (pair_length <= 20)"}
+_PAIR = {"pair": "{pair} NOT NULL", "pair_length": "INTEGER NOT NULL"}
 _AMOUNT = "NUMERIC(20, 8)"
 
 # Each table's primary key and columns.
@@ -56,8 +56,9 @@ TABLES = {
     "published_versions": (("replaces",), {"replaces": "INTEGER NOT NULL", "gold_version": "INTEGER NOT NULL"}),
 }
 
-# Derby has no zoned timestamps, and counts a character outside the basic plane as two.
-_DERBY_TYPES = {"pair": "VARCHAR(40)", "instant": "TIMESTAMP"}
+# Derby has no zoned timestamps and does not measure text in characters, so there the limit on a
+# pair's length is left to the load.
+_DERBY_TYPES = {"pair": "VARCHAR(255)", "instant": "TIMESTAMP"}
 _STANDARD_TYPES = {"pair": "VARCHAR(20)", "instant": "TIMESTAMP WITH TIME ZONE"}
 
 

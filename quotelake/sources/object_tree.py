@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.clock import SLOT, parse_iso, period_of
 from quotelake.functions.naming import PATH_PREFIX
-from quotelake.operators.series import Series, total
+from quotelake.operators.series import with_position
+from quotelake.runtime import materialize
 from quotelake.sources.lake import decode_uri
 
 _QUOTE_FILE = (
@@ -21,9 +22,8 @@ def read_bronze_tree(
     spark: SparkSession, root: str, prefix: str = PATH_PREFIX, first_id: int = 1
 ) -> DataFrame:
     """The JSON files under ``root`` as Bronze objects, each with its exact text."""
-    files = _tree(spark, "*.json").load(root, "binaryFile")
-    # The binary reader is used because the text reader skips empty files and drops a byte order mark.
-    objects = _with_lineage(files.withColumn("payload", F.col("content").cast("string")), prefix)
+    files = _tree(spark, "*.json").text(root, wholetext=True)
+    objects = _with_lineage(files, prefix).withColumnRenamed("value", "payload")
     return _numbered(objects, "object_id", first_id).select(
         "object_id", "run_id", F.col("folder_pair").alias("pair"), "object_path", "payload"
     )
@@ -61,5 +61,6 @@ def _with_lineage(files: DataFrame, prefix: str) -> DataFrame:
 
 
 def _numbered(files: DataFrame, name: str, first_id: int) -> DataFrame:
-    counted = Series.of(files, keys=(), order=("polled_at", "uri")).so_far(n=total(F.lit(1)))
-    return counted.rows.withColumn(name, F.col("n") + (first_id - 1))
+    """Number the files in poll order. Their content is stored first, so each is opened once."""
+    counted = with_position(materialize(files), ["polled_at", "uri"])
+    return counted.withColumn(name, F.col("position") + (first_id - 1))

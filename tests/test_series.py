@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import series as module
 from quotelake.operators.percentiles import exact_percentiles
-from quotelake.operators.series import SEGMENT_ROWS_SETTING, Series, highest, lowest, nearest, total
+from quotelake.operators.series import HOT_ROWS_SETTING, Series, highest, lowest, nearest, total
 from tests.builders import rows_of, table
 
 ORDER = ("t", "id")
@@ -24,10 +24,10 @@ def rows(spark):
     return table(spark, dice.sample(data, len(data)), "key string, t int, id int, v bigint")
 
 
-@pytest.fixture(params=[(1, ("key",)), (3, ("key",)), (40, ("key",)), (7, ())], ids=str)
+@pytest.fixture(params=[(1, ("key",)), (24, ("key",)), (200, ("key",)), (60, ())], ids=str)
 def series(request, setting, rows):
-    segment_rows, keys = request.param
-    setting(SEGMENT_ROWS_SETTING, segment_rows)
+    hot_rows, keys = request.param
+    setting(HOT_ROWS_SETTING, hot_rows)
     series = Series.of(rows, keys, ORDER)
     assert series.is_cut
     return series
@@ -65,9 +65,9 @@ def test_a_hot_key_of_equal_times_is_spread_evenly(spark):
 
 
 def test_the_number_of_cuts_is_bounded(setting, monkeypatch, rows):
-    setting(SEGMENT_ROWS_SETTING, 1)
-    monkeypatch.setattr(module, "MAX_CUTS", 10)
-    assert Series.of(rows, (), ORDER).segmented.select("_segment").distinct().count() <= 11
+    setting(HOT_ROWS_SETTING, 1)
+    monkeypatch.setattr(module, "MAX_CUTS", 20)
+    assert 1 < Series.of(rows, (), ORDER).segmented.select("_segment").distinct().count() <= 21
 
 
 def test_exact_percentiles_pick_the_ranked_value(spark):
