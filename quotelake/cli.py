@@ -21,7 +21,7 @@ from quotelake.plans import catalog
 from quotelake.session import build_session
 from quotelake.sources.database import Database
 from quotelake.sources.ticker import Endpoint, ReplayTransport
-from quotelake.streaming.gold import follow_bronze, wall_clock
+from quotelake.streaming.gold import follow_bronze, follow_extracts, wall_clock
 from quotelake.streaming.runner import POLL_INTERVAL, Inbox
 
 
@@ -48,13 +48,16 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _follow(options: argparse.Namespace) -> None:
-    """Move Bronze JSON files through Silver into Gold as they arrive in a folder."""
+    """Move new Bronze data, from the lake or from an inbox, through Silver into Gold."""
     spark = build_session()
-    lake, progress = Lake.at(spark, options.lake), f"{options.lake}/progress"
-    objects = Inbox(options.inbox, schemas.BRONZE_OBJECTS, "json").stream(spark)
+    lake, pairs = Lake.at(spark, options.lake), _pairs(spark, options)
     every = None if options.drain else options.every
-    pairs = _pairs(spark, options)
-    follow_bronze(objects, progress, pairs, lake.silver, lake.gold, every=every).awaitTermination()
+    if options.inbox:
+        objects = Inbox(options.inbox, schemas.BRONZE_OBJECTS, "json").stream(spark)
+        query = follow_bronze(objects, f"{options.lake}/progress/inbox", pairs, lake, every=every)
+    else:
+        query = follow_extracts(f"{options.lake}/progress/extracts", pairs, lake, every=every)
+    query.awaitTermination()
 
 
 def _adopt(options: argparse.Namespace) -> None:
@@ -143,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--retry-pause", type=float, default=Retries.pause_seconds, help="in seconds")
 
     option = command(_follow, lake, pairs)
-    option("--inbox", required=True)
+    option("--inbox", help="a folder in which other producers put Bronze JSON files")
     option("--every", default=POLL_INTERVAL)
     option("--drain", action="store_true", help="process what has arrived, then stop")
 

@@ -38,7 +38,7 @@ class HourlyPrices(TableSet):
             F.lit(update.number).alias("created_in"),
             F.lit(update.number).alias("changed_in"),
         )
-        days = days_in(history, utc_date("extracted_at"))
+        days = days_in(history, utc_date("extracted_at")) if update.base.number > 0 else []
         merged = (
             hours.unionByName(update.stored("hours", days))
             .groupBy("hour_start", "pair")

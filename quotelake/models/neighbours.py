@@ -97,7 +97,7 @@ def _tiles(buckets: DataFrame, share_size: int) -> DataFrame:
     sizes = buckets.groupBy(*key).agg(F.ceil(F.count("*") / share_size).alias("n_shares"))
     share = F.pmod(F.xxhash64("pair"), F.col("n_shares"))
     return (
-        buckets.join(sizes, key)
+        buckets.join(materialize(sizes), key)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
         .select("pair", *key, F.sort_array(F.array(share, "other")).alias("tile"))
     )

@@ -50,7 +50,11 @@ def pairs_without_file(entries: DataFrame, expected: DataFrame) -> DataFrame:
 
 
 def missing_pairs(manifests: DataFrame, pairs: DataFrame) -> DataFrame:
-    """For every stage and run, the tracked pairs that it handed over no file for."""
+    """For every stage and run, the tracked pairs that it handed over no file for.
+
+    Each expected combination either has an entry or is a result, so the work is linear in the
+    manifests plus the answer.
+    """
     runs = manifests.select("stage", "run_id").distinct()
     run_shares = runs.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(PAIR_SHARES - 1))))
     pair_shares = pairs.select("pair", F.pmod(F.hash("pair"), F.lit(PAIR_SHARES)).alias("share"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,18 @@ def rule_report(objects: DataFrame) -> DataFrame:
     )
 
 
+def key_audit(rows: DataFrame, key: str, required: Sequence[str]) -> DataFrame:
+    """One row that counts a stored table's breaches of the rules that Parquet cannot enforce."""
+    per_key = rows.groupBy(key).agg(
+        F.count("*").alias("n_rows"),
+        (F.count("*") - 1).alias("n_repeated_keys"),
+        F.count_if(any_of(map(F.isnull, [key, *required]))).alias("n_with_null"),
+        F.count_if(F.length("pair") > MAX_PAIR_LENGTH).alias("n_pair_too_long"),
+    )
+    counts = per_key.drop(key).columns
+    return per_key.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+
+
 def consistency_audit(current: DataFrame, history: DataFrame) -> DataFrame:
     """Compare each current quote with the history, telling drift from the effect of a late load."""
     row = F.struct("extracted_at", "id", "price", "volume_24h")
@@ -139,10 +153,11 @@ def clock_lag(quotes: DataFrame, stale_micros: int = SLOT) -> DataFrame:
         F.count_if(lag.isNull()).alias("n_untimed"),
         F.count_if(lag < 0).alias("n_ahead"),
         F.count_if(lag > stale_micros).alias("n_stale"),
-        F.max(lag).alias("longest"),
+        F.max(lag).alias("max_lag_micros"),
     )
     medians = exact_percentiles(lags, "pair", "lag", median_lag_micros=50)
-    return summary.join(medians, "pair", "left").withColumn("max_lag_micros", F.col("longest")).drop("longest")
+    counts = summary.drop("max_lag_micros").columns
+    return summary.join(medians, "pair", "left").select(*counts, "median_lag_micros", "max_lag_micros")
 
 
 def hourly_spreads(quotes: DataFrame) -> DataFrame:

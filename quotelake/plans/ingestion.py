@@ -15,7 +15,7 @@ from quotelake.operators import silver as normalization
 from quotelake.operators.bronze import to_bronze
 from quotelake.plans.defaults import ENDPOINT
 from quotelake.runtime import materialize, new_folder
-from quotelake.sources.inputs import read_table, stage_entries
+from quotelake.sources.inputs import read_objects, read_table, stage_entries
 from quotelake.sources.lake import Bronze, Handover, Silver
 from quotelake.sources.ticker import Endpoint, ReplayTransport, read_ticker
 
@@ -65,7 +65,7 @@ def bronze_json_scan(spark: SparkSession, tables: str, output: str | None = None
 
 def silver_normalize(spark: SparkSession, tables: str) -> DataFrame:
     """Every acceptable Bronze object as a Silver quote, without storing it."""
-    checked = normalization.check_payloads(read_table(spark, tables, "bronze_objects"))
+    checked = normalization.check_payloads(read_objects(spark, tables))
     return normalization.accepted_quotes(checked)
 
 
@@ -87,7 +87,7 @@ def bronze_to_silver(spark: SparkSession, tables: str, output: str | None = None
 
 def invalid_payloads(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Quarantine the Bronze objects that normalization refuses, with reason and raw text."""
-    checked = normalization.check_payloads(read_table(spark, tables, "bronze_objects"))
+    checked = normalization.check_payloads(read_objects(spark, tables))
     columns = ("object_id", "run_id", "pair", "reason", "bad_key", "payload")
     return materialize(normalization.refused(checked).select(*columns), output)
 

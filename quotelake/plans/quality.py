@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.operators import quality as checks
 from quotelake.operators.bronze import key_census
 from quotelake.operators.gold import constraint_violations
 from quotelake.runtime import materialize
-from quotelake.sources.inputs import read_current, read_history, read_table
+from quotelake.sources.inputs import read_current, read_history, read_objects, read_table
 
 
 def quality_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store how many of each pair's Bronze objects break each rule of the later stages."""
-    return materialize(checks.rule_report(read_table(spark, tables, "bronze_objects")), output)
+    return materialize(checks.rule_report(read_objects(spark, tables)), output)
 
 
 def payload_schema_drift(spark: SparkSession, tables: str) -> DataFrame:
     """A census of the keys and value types in raw ticker JSON."""
-    return key_census(read_table(spark, tables, "bronze_objects"))
+    return key_census(read_objects(spark, tables))
 
 
 def gold_constraint_violations(spark: SparkSession, tables: str) -> DataFrame:
@@ -36,6 +37,16 @@ def hourly_spread_stats(spark: SparkSession, tables: str) -> DataFrame:
     return checks.hourly_spreads(read_table(spark, tables, "silver_quotes"))
 
 
+def gold_key_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether the stored Gold tables keep their key, not-null and length rules."""
+    current = checks.key_audit(read_current(spark, tables), "pair", ["price", "updated_at"])
+    required = ["pair", "price", "extracted_at", "inserted_at"]
+    history = checks.key_audit(read_history(spark, tables), "id", required)
+    return current.select(F.lit("current_quotes").alias("table_name"), "*").unionByName(
+        history.withColumn("table_name", F.lit("quote_history"))
+    )
+
+
 def gold_consistency_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Each pair's current quote checked against its history."""
     return checks.consistency_audit(read_current(spark, tables), read_history(spark, tables))

@@ -80,6 +80,20 @@ FROM (
 WHERE polled_at IS NOT NULL GROUP BY ALL
 """
 
+GOLD_KEY_AUDIT = """
+SELECT 'current_quotes' AS table_name, count(*) AS n_rows,
+    count(*) - count(DISTINCT pair) AS n_repeated_keys,
+    count(*) FILTER (pair IS NULL OR price IS NULL OR updated_at IS NULL) AS n_with_null,
+    count(*) FILTER (length(pair) > 20) AS n_pair_too_long
+FROM current_quotes
+UNION ALL
+SELECT 'quote_history', count(*), count(*) - count(DISTINCT id),
+    count(*) FILTER (
+        id IS NULL OR pair IS NULL OR price IS NULL OR extracted_at IS NULL OR inserted_at IS NULL),
+    count(*) FILTER (length(pair) > 20)
+FROM quote_history
+"""
+
 GOLD_CONSISTENCY_AUDIT = """
 WITH loaded AS (SELECT DISTINCT ON (pair) * FROM quote_history ORDER BY id DESC),
 newest AS (SELECT DISTINCT ON (pair) * FROM quote_history ORDER BY extracted_at DESC, id DESC)

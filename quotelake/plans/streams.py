@@ -25,7 +25,7 @@ def incremental_bronze_to_gold(
     """Move Bronze JSON files through Silver into Gold as they arrive, and list the history."""
     output = output or new_folder(spark, "lake")
     lake, pairs = Lake.at(spark, output), read_table(spark, tables, "tracked_pairs")
-    job = partial(follow_bronze, pairs=pairs, silver=lake.silver, gold=lake.gold, clock=lambda: clock)
+    job = partial(follow_bronze, pairs=pairs, lake=lake, clock=lambda: clock)
     replay(read_table(spark, tables, "bronze_objects"), "object_id", output, job, "json")
     return lake.gold.read("history").select(
         F.col("load_seq").alias("object_id"), "pair", "price", "volume_24h", "extracted_at"

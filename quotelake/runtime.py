@@ -48,6 +48,12 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan of few splits before costly work on each row. A large one stays as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 @contextmanager
 def cached(rows: DataFrame):
     """Cache rows while several writes use them; lost blocks are computed again."""

@@ -53,7 +53,10 @@ TABLES = {
             "computed_at": "{instant} NOT NULL",
         },
     ),
-    "published_versions": (("replaces",), {"replaces": "INTEGER NOT NULL", "gold_version": "INTEGER NOT NULL"}),
+    "published_versions": (
+        ("replaces",),
+        {"replaces": "INTEGER NOT NULL", "gold_version": "INTEGER NOT NULL"},
+    ),
 }
 
 # Derby has no zoned timestamps and does not measure text in characters, so there the limit on a

@@ -7,12 +7,18 @@ import uuid
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# By default a file stream ignores a file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 class Folder:
+    """A folder, which need not exist yet; ``address`` is its absolute form."""
+
     def __init__(self, spark: SparkSession, location: str):
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path(location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.address = self._fs.makeQualified(self._path).toString()
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))

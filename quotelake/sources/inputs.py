@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake import schemas
+from quotelake.runtime import on_all_cores
 
 INPUT_SCHEMAS = {
     "tracked_pairs": schemas.TRACKED_PAIRS,
@@ -37,3 +38,8 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_current(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "current_quotes")
+
+
+def read_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """The Bronze objects, for a query that parses their JSON."""
+    return on_all_cores(read_table(spark, folder, "bronze_objects"))

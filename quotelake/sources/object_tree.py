@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import SLOT, parse_iso, period_of
@@ -21,9 +22,17 @@ _NAME_STAMP = r"(?s).*_(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)\.\w+\z"
 def read_bronze_tree(
     spark: SparkSession, root: str, prefix: str = PATH_PREFIX, first_id: int = 1
 ) -> DataFrame:
-    """The JSON files under ``root`` as Bronze objects, each with its exact text."""
+    """The JSON files under ``root`` as Bronze objects, each with its exact text.
+
+    Spark lists all files before it reads them, so take a very large tree in several calls, with
+    a pattern such as ``root/*/2025/12`` for ``root``.
+    """
     files = _tree(spark, "*.json").text(root, wholetext=True)
-    objects = _with_lineage(files, prefix).withColumnRenamed("value", "payload")
+    texts = files.select(_location(), F.col("value").alias("payload"))
+    # A scan passes over files of zero length, but the listing has them.
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    listed = listing.select(_location("uri")).join(texts, "location", "full")
+    objects = _with_lineage(listed.fillna("", "payload"), prefix)
     return _numbered(objects, "object_id", first_id).select(
         "object_id", "run_id", F.col("folder_pair").alias("pair"), "object_path", "payload"
     )
@@ -34,7 +43,8 @@ def read_silver_tree(
 ) -> DataFrame:
     """The Parquet files under ``root`` as Silver quotes. Only a file's first row counts."""
     files = _tree(spark, "*.parquet").schema(_QUOTE_FILE).parquet(root)
-    quotes = _with_lineage(files.where(F.col("_metadata.row_index") == 0), prefix)
+    first_rows = files.where(F.col("_metadata.row_index") == 0).select("*", _location())
+    quotes = _with_lineage(first_rows, prefix)
     return _numbered(quotes, "load_seq", first_id).select(
         "load_seq", "run_id", "object_path", *files.columns
     )
@@ -44,23 +54,27 @@ def _tree(spark: SparkSession, names: str):
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
 
 
+def _location(uri: str = "_metadata.file_path") -> Column:
+    """A file's address, spelled the same whether it comes from a scan or from a listing."""
+    return F.replace(decode_uri(F.col(uri)), F.lit(":///"), F.lit(":/")).alias("location")
+
+
 def _with_lineage(files: DataFrame, prefix: str) -> DataFrame:
-    """Add what a file's place tells: its pair, its path and the run of its poll time."""
-    relative = F.substring_index(decode_uri(F.col("_metadata.file_path")), "/", -5)
+    """Add what a file's place tells: its pair, path and poll time. A name without a time sorts first."""
+    relative = F.substring_index("location", "/", -5)
     named_time = parse_iso(F.regexp_replace(relative, _NAME_STAMP, "$1-$2-$3T$4:$5:$6"))
-    polled_at = F.coalesce(named_time, F.col("_metadata.file_modification_time"))
+    polled_at = F.coalesce(named_time, F.timestamp_seconds(F.lit(0)))
     return files.withColumns(
         {
             "folder_pair": F.substring_index(relative, "/", 1),
             "object_path": F.concat(F.lit(f"{prefix}/"), relative),
             "polled_at": polled_at,
             "run_id": period_of(polled_at, SLOT),
-            "uri": F.col("_metadata.file_path"),
         }
     )
 
 
 def _numbered(files: DataFrame, name: str, first_id: int) -> DataFrame:
     """Number the files in poll order. Their content is stored first, so each is opened once."""
-    counted = with_position(materialize(files), ["polled_at", "uri"])
+    counted = with_position(materialize(files), ["polled_at", "location"])
     return counted.withColumn(name, F.col("position") + (first_id - 1))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotelake.sources.files import Folder
+from quotelake.sources.files import ANY_FILE_AGE, Folder
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -46,7 +46,7 @@ class TableSet:
     """The tables under one root folder; ``schemas`` maps each table's name to its columns."""
 
     def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str]):
-        self.spark, self.root, self.schemas = spark, root.rstrip("/"), schemas
+        self.spark, self.root, self.schemas = spark, Folder(spark, root).address, schemas
         self._commits = Folder(spark, f"{self.root}/commits")
 
     def version(self, number: int | None = None) -> Version:
@@ -69,6 +69,13 @@ class TableSet:
             return empty_table(self.spark, self.schemas[table])
         return self.spark.read.schema(self.schemas[table]).parquet(*folders)
 
+    def batch_stream(self) -> DataFrame:
+        """A stream with one row of (number, batch) for each commit."""
+        commits = self.spark.readStream.option("maxFileAge", ANY_FILE_AGE).json(
+            self._commits.address, "number int, batches array<string>"
+        )
+        return commits.select("number", F.element_at("batches", -1).alias("batch"))
+
     def apply(self, batch: str, write: Callable[[Update], object]) -> bool:
         """Run a batch's writes and commit them. Return False, and do nothing, if it is finished."""
         update = self.begin(batch)
@@ -117,7 +124,7 @@ class Update:
 
     def adopt(self, table: str, location: str) -> DataFrame:
         """Make existing Parquet files a part of a table, in place and without copying them."""
-        self._parts[table][self.batch] = location
+        self._parts[table][self.batch] = Folder(self.tables.spark, location).address
         return self.tables.scan(table, [location])
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:

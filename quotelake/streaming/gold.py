@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.jobs.load import load_quotes
+from quotelake.jobs.run import Lake
 from quotelake.jobs.transform import normalize
 from quotelake.operators.manifests import of_pairs
 from quotelake.sources.gold import Gold
-from quotelake.sources.lake import Silver
 from quotelake.streaming.runner import start_batches
 
 Clock = Callable[[], datetime]
@@ -37,18 +37,35 @@ def follow_bronze(
     objects: DataFrame,
     progress: str,
     pairs: DataFrame,
-    silver: Silver,
-    gold: Gold,
+    lake: Lake,
     clock: Clock = wall_clock,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Move a stream of Bronze objects of the listed pairs through Silver into Gold.
-
-    Each layer commits on its own, so a batch that was cut off between them resumes at Gold.
-    """
+    """Move a stream of Bronze objects of the listed pairs through Silver into Gold."""
 
     def handle(rows: DataFrame, batch: str) -> None:
-        silver.apply(batch, lambda update: normalize(silver, update, of_pairs(rows, pairs)))
-        load_quotes(silver.handover(batch).rows, gold, batch, clock(), any_order=True)
+        _promote(of_pairs(rows, pairs), lake, batch, clock())
 
     return start_batches(objects, handle, progress, every)
+
+
+def follow_extracts(
+    progress: str, pairs: DataFrame, lake: Lake, clock: Clock = wall_clock, every: str | None = None
+) -> StreamingQuery:
+    """Move each batch that the extract stage commits to the lake's Bronze layer on into Gold.
+
+    Following the commits, not the folders, leaves out the files of extracts that failed. A batch
+    keeps its name, so one that the scheduled job has already loaded is not loaded again.
+    """
+
+    def handle(commits: DataFrame, _: str) -> None:
+        for _, batch in sorted(commits.collect()):
+            _promote(of_pairs(lake.bronze.handover(batch).rows, pairs), lake, batch, clock())
+
+    return start_batches(lake.bronze.batch_stream(), handle, progress, every)
+
+
+def _promote(objects: DataFrame, lake: Lake, batch: str, loaded_at: datetime) -> None:
+    """Each layer commits on its own, so a batch that was cut off between them resumes at Gold."""
+    lake.silver.apply(batch, lambda update: normalize(lake.silver, update, objects))
+    load_quotes(lake.silver.handover(batch).rows, lake.gold, batch, loaded_at, any_order=True)

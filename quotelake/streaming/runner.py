@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quotelake.sources.files import ANY_FILE_AGE
+
 POLL_INTERVAL = "15 minutes"
 
 
@@ -20,8 +22,7 @@ class Inbox:
     file_format: str = "parquet"
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        # By default Spark ignores a file that is a week older than the newest one it has seen.
-        options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "mode": "FAILFAST"}
+        options = {"recursiveFileLookup": True, "maxFileAge": ANY_FILE_AGE, "mode": "FAILFAST"}
         return spark.readStream.load(self.folder, self.file_format, self.schema, **options)
 
     def deliver(self, rows: DataFrame) -> None:

@@ -74,7 +74,8 @@ def _time_text(dice) -> str | None:
 
 
 def _body(dice) -> str:
-    members = {key: _mostly(dice, f"{dice.uniform(0, 3):.9f}", BAD_VALUES, 0.05) for key in ("price", "bid", "ask", "volume")}
+    numbers = ("price", "bid", "ask", "volume")
+    members = {key: _mostly(dice, f"{dice.uniform(0, 3):.9f}", BAD_VALUES, 0.05) for key in numbers}
     members |= {
         "trade_id": _mostly(dice, 7, ["8", None, "x", 2**63, 1.5], 0.3),
         "time": _time_text(dice),
@@ -129,7 +130,8 @@ def _history(dice) -> list[tuple]:
             if pair != "FLAT-DALT" and dice.random() > 0.25:
                 price = price**0.8 * math.exp(dice.gauss(0, _mostly(dice, 0.003, [0.04], 0.02)))
             spelled = _mostly(dice, f"{price:.4f}", EXTREMES, 0.0 if pair == "FLAT-DALT" else 0.02)
-            observations.append((pair, Decimal(spelled), _mostly(dice, Decimal(5), [None, Decimal(10)]), instant))
+            volume = _mostly(dice, Decimal(5), [None, Decimal(10)])
+            observations.append((pair, Decimal(spelled), volume, instant))
     for pair in ODD:
         for _ in range(dice.choice([1, 2, 4, 30])):
             volume = dice.choice([None, *map(Decimal, EXTREMES)])

@@ -113,7 +113,8 @@ def test_silver_path_replaces_from_the_last_dot(spark):
 
 
 def test_path_date_needs_the_own_pair_and_a_real_date(spark):
-    paths = ["ticker/A.*/2024/02/29/x", "ticker/A.*/2025/02/29/x", "ticker/ABC/2024/02/29/x", "ticker/A.*/2024/02/29"]
+    tails = ["A.*/2024/02/29/x", "A.*/2025/02/29/x", "ABC/2024/02/29/x", "A.*/2024/02/29"]
+    paths = [f"ticker/{tail}" for tail in tails]
     rows = [(path, "A.*") for path in paths]
     dates = evaluate(spark, naming.path_date("path", "pair"), rows, "path string, pair string")
     assert dates == [date(2024, 2, 29), None, None, None]

@@ -8,6 +8,7 @@ from quotelake.jobs.dashboard import Dashboard
 from quotelake.jobs.hourly import HourlyPrices
 from quotelake.jobs.load import adopt_tables, load_quotes
 from quotelake.operators.gold import gold_records, latest_changes, with_history_ids
+from quotelake.operators.quality import key_audit
 from quotelake.sources.gold import Gold
 from tests.builders import at, history, point, quote, quotes, rows_of
 
@@ -45,10 +46,11 @@ def scenario_step(step: int, first_seq: int) -> list[tuple]:
 @pytest.mark.parametrize(
     "batches, any_order",
     [
-        pytest.param([scenario_step(0, 0) + scenario_step(1, 100) + scenario_step(2, 200)], False, id="one batch"),
-        pytest.param([scenario_step(step, -100 * step) for step in range(3)], False, id="the later batch wins"),
-        pytest.param([scenario_step(step, 100 * step) for step in (2, 0, 1)], True, id="the greater load_seq wins"),
+        ([scenario_step(0, 0) + scenario_step(1, 100) + scenario_step(2, 200)], False),
+        ([scenario_step(step, -100 * step) for step in range(3)], False),
+        ([scenario_step(step, 100 * step) for step in (2, 0, 1)], True),
     ],
+    ids=["one batch", "the later batch wins", "the greater load_seq wins"],
 )
 def test_what_loads_leave_in_gold(spark, gold, batches, any_order):
     for number, batch in enumerate(batches):
@@ -124,9 +126,15 @@ def test_tables_are_adopted_only_into_an_empty_gold(spark, gold, awkward):
         adopt_tables(gold, f"{awkward}/quote_history.parquet")
 
 
+def test_the_key_audit_counts_breaches(spark):
+    rows = history(spark, point(1, "A", 1, 0), point(1, "W" * 21, 1, 0), point(2, None, 1, 0))
+    assert rows_of(key_audit(rows, "id", ["pair"])) == [(3, 1, 1, 1)]
+
+
 def test_backfill_fills_holes_once_and_leaves_the_current_quote(spark, gold):
     load_quotes(quotes(spark, quote(1, "A", 10), quote(2, "A", 30, 30)), gold, "first", at(31))
-    late = quotes(spark, quote(3, "A", 99), quote(4, "A", 19, 15), quote(5, "A", 20, 15), quote(6, "A", 40, 45))
+    offers = [(3, 99, 0), (4, 19, 15), (5, 20, 15), (6, 40, 45)]
+    late = quotes(spark, *(quote(seq, "A", price, minute) for seq, price, minute in offers))
     for name in ("once", "twice"):
         repair.backfill(late, gold, name, at(50))
         assert rows_of(gold.history(), "id", "price") == [(1, 10), (2, 30), (3, 20)]
@@ -140,7 +148,8 @@ def test_removing_copies_restores_the_change(spark, gold):
     for name in ("once", "twice"):
         repair.remove_copies(gold, name)
         assert rows_of(gold.history(), "id") == [(1,), (2,)]
-    assert rows_of(gold.changes(), *CARD) == rows_of(latest_changes(gold.history()), *CARD) == [("A", 2, 1, 100)]
+    for changes in (gold.changes(), latest_changes(gold.history())):
+        assert rows_of(changes, *CARD) == [("A", 2, 1, 100)]
     assert before.count() == 3
 
 

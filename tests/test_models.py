@@ -32,7 +32,8 @@ def true_returns(tables) -> pd.DataFrame:
 
 def returns_table(spark, series: dict):
     rows = [(pair, slot, float(value)) for pair in series for slot, value in enumerate(series[pair])]
-    return table(spark, [row for row in rows if not np.isnan(row[2])], "pair string, slot bigint, log_return double")
+    present = [row for row in rows if not np.isnan(row[2])]
+    return table(spark, present, "pair string, slot bigint, log_return double")
 
 
 def test_ewma_follows_the_recurrence_across_blocks(spark):
@@ -59,9 +60,12 @@ def test_change_quantiles_keep_their_rank_error(spark, tables):
 
 
 def test_distinct_counts_are_close(spark, tables):
-    periods = {"day": "extracted_at::DATE", "week": "date_trunc('week', extracted_at)::DATE", "all": "NULL::DATE"}
+    periods = {"day": "extracted_at", "week": "date_trunc('week', extracted_at)", "all": "NULL"}
     counts = "count(*), count(DISTINCT pair), count(DISTINCT (pair, extracted_at))"
-    parts = [f"SELECT '{name}', {start}, {counts} FROM quote_history GROUP BY ALL" for name, start in periods.items()]
+    parts = [
+        f"SELECT '{name}', {start}::DATE, {counts} FROM quote_history GROUP BY ALL"
+        for name, start in periods.items()
+    ]
     exact = run_sql(" UNION ALL ".join(parts) + " ORDER BY 1, 2", tables).to_pylist()
     for estimate, row in zip(rows_of(risk.approx_distinct_observations(spark, tables)), exact, strict=True):
         truth = tuple(row.values())
@@ -125,14 +129,16 @@ def test_clusters_are_settled_and_tighter_than_quartiles(spark, tables, tmp_path
 
     means = points.groupby(found.cluster_id).mean()
     nearest = means.index[((points.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2).argmin(axis=1)]
-    quartiles = np.concatenate([[n] * len(part) for n, part in enumerate(np.array_split(range(len(points)), 4))])
+    quartiles = np.repeat(range(4), [len(part) for part in np.array_split(range(len(points)), 4)])
     assert set(found.cluster_id) <= {0, 1, 2, 3} and (nearest == found.cluster_id).mean() >= 0.98
     assert scatter(found.cluster_id) <= scatter(quartiles) + 1e-9
-    assert rows_of(BehaviourClusters.load(spark, str(tmp_path)).assign(result.drop("cluster_id"))) == rows_of(result)
+    saved = BehaviourClusters.load(spark, str(tmp_path))
+    assert rows_of(saved.assign(result.drop("cluster_id"))) == rows_of(result)
 
 
 def test_fewer_pairs_than_clusters(spark):
-    features = table(spark, [("A", 0.1, 0.5, 0.0), ("B", 0.2, 0.5, 0.0)], "pair string, " + " double, ".join(FEATURES) + " double")
+    schema = "pair string, mean_abs_return double, zero_share double, jump_share double"
+    features = table(spark, [("A", 0.1, 0.5, 0.0), ("B", 0.2, 0.5, 0.0)], schema)
     assert len(set(rows_of(BehaviourClusters.fit(features).assign(features), "cluster_id"))) == 2
 
 
@@ -170,7 +176,8 @@ def test_regimes_recover_planted_episodes(spark):
     truth = np.repeat([False, True, False, True, False], [200, 60, 300, 90, 150])
     steady = dice.normal(0, 0.001, 500)
     steady[250] = 0.008
-    series = {"switching": dice.normal(0, np.where(truth, 0.004, 0.001)), "steady": steady, "flat": [0] * 50, "new": [0.1]}
+    series = {"steady": steady, "flat": [0] * 50, "new": [0.1]}
+    series["switching"] = dice.normal(0, np.where(truth, 0.004, 0.001))
     episodes = frame(regime_episodes(returns_table(spark, series)).orderBy("pair", "episode"))
     assert episodes.groupby("pair").n_returns.sum().to_dict() == {pair: len(series[pair]) for pair in series}
     others, switching = episodes[episodes.pair != "switching"], episodes[episodes.pair == "switching"]
@@ -182,7 +189,8 @@ def test_regimes_recover_planted_episodes(spark):
 
 def test_episodes_cover_every_return(spark, tables):
     episodes = frame(learning.volatility_regimes(spark, tables))
-    assert episodes.groupby("pair").n_returns.sum().to_dict() == true_returns(tables).groupby("pair").size().to_dict()
+    counts = true_returns(tables).groupby("pair").size()
+    assert episodes.groupby("pair").n_returns.sum().to_dict() == counts.to_dict()
     assert episodes.confidence.between(0.5, 1 + 1e-9).all()
 
 

@@ -17,7 +17,7 @@ def market(spark, prices: dict[str, float], half_spread: float = 0.0):
         return Decimal(f"{value:.8f}")
 
     rows = [
-        (pair, amount(price), amount(price * (1 - half_spread)), amount(price * (1 + half_spread)), None, None, at(0))
+        (pair, *(amount(price * (1 + side * half_spread)) for side in (0, -1, 1)), None, None, at(0))
         for pair, price in prices.items()
     ]
     return table(spark, rows, schemas.CURRENT_QUOTES)
@@ -76,13 +76,15 @@ def test_routes_prefer_fewer_hops_then_the_least_neighbour_then_the_direct_pair(
 def test_components_of_chains_stars_and_rings(spark):
     chain, ring = list(pairwise(range(600))), list(pairwise([*range(1000, 1050), 1000]))
     star = [(2000, leaf) for leaf in range(2001, 2300)]
-    labelled = rows_of(connected_components(table(spark, [*chain, *ring, *star, (3000, 3000)], "a int, b int")))
+    links = table(spark, [*chain, *ring, *star, (3000, 3000)], "a int, b int")
+    labelled = rows_of(connected_components(links))
     assert len(labelled) == 600 + 50 + 300 + 1
-    assert len({(node // 1000, label) for node, label in labelled}) == len({label for _, label in labelled}) == 4
+    assert len({label for _, label in labelled}) == 4
+    assert len({(node // 1000, label) for node, label in labelled}) == 4
 
 
 def test_a_long_loop_is_found_unless_fees_eat_its_gain(spark):
-    ring = dict.fromkeys((f"C{a}-C{b}" for a, b in pairwise([*range(8), 0])), 1.0) | {"C3-C4": 1.01, "LEAF-C0": 5}
+    ring = {f"C{a}-C{b}": 1.0 for a, b in pairwise([*range(8), 0])} | {"C3-C4": 1.01, "LEAF-C0": 5}
     ((route, gain),) = routes_of(arbitrage_loops(market(spark, ring, 0.001)))
     assert route == [f"C{n}" for n in [*range(8), 0]]
     assert gain == pytest.approx(1.01 * 0.999**8 - 1)

@@ -19,7 +19,7 @@ HAND_WRITTEN = [
     " { } \n",
     '{"price": "1", "price": 2, "b": [1, {"c": null}], "d": "x\\"y\\\\", "e": true}',
     '{"pair": "stray", "Pair": 1.50, "extracted_at": null, "n": {"pair": 1}}',
-    '{"pair": 1}',
+    '{"pair": 1, "whole": 2.0, "[s]": "[\\"]", "t": "true"}',
     '{"pair": 1, "n": {"k": 1, "k": 2}}',
     '{"pr\\u0069ce": "{", "": "[", "t": "true", "big": 12345678901234567890.123456789}',
     '{"long": "' + "a\\n" * 30_000 + '"}',
@@ -33,6 +33,7 @@ HAND_WRITTEN = [
     '{"a": "\n, "b": "1"}',
     "{'a': 1}",
     '﻿{"a": 1}',
+    '{"pair": 1}',
     "[{}]",
     "null",
     "",
@@ -82,7 +83,8 @@ def test_setting_members_keeps_everything_else(texts):
     objects = texts.withColumn("members", parse_object("text")).where(F.isnotnull("members"))
     stamped = set_members("text", "members", **{key: F.lit(value) for key, value in stamps.items()})
     for text, result in objects.select("text", stamped).collect():
-        assert json.loads(result) == json.loads(text) | stamps, text
+        found, expected = json.loads(result), json.loads(text) | stamps
+        assert json.dumps(found, sort_keys=True) == json.dumps(expected, sort_keys=True), text
         assert '"stray"' not in result or json.loads(text).get("pair") != "stray", text
 
 
@@ -112,7 +114,8 @@ def test_bronze_holds_each_good_response_with_its_stamps(spark, request, source)
         if body is not None:
             payload = body | {"pair": pair, "extracted_at": time.isoformat()}
             path = f"ticker/{pair}/{time:%Y/%m/%d}/{pair}_{time:%Y%m%dT%H%M%S}.json"
-            expected[row["response_id"]] = (row["run_id"], pair, time.isoformat(), path, payload, len(payload))
+            landed = (row["run_id"], pair, time.isoformat(), path, payload, len(payload))
+            expected[row["response_id"]] = landed
     landed = rows_of(ingestion.extract_to_bronze(spark, tables))
     assert [(row[0], (*row[1:5], json.loads(row[5]), row[6])) for row in landed] == sorted(expected.items())
     assert rows_of(ingestion.bronze_enrich(spark, tables)) == [(*row[:3], *row[4:6]) for row in landed]

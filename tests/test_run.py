@@ -54,7 +54,8 @@ def test_a_failed_stage_is_retried_without_redoing_or_doubling(spark, lake, monk
     layers = (lake.bronze, lake.silver, lake.gold)
     reasons = [rows_of(layer.read("quarantine"), "reason") for layer in layers]
     assert reasons == [[("http_error",)], [("bad_number",)], [("price: out_of_range",)]]
-    assert rows_of(lake.silver.read("skipped")) == rows_of(lake.gold.read("skipped")) == [("DOWN", "no_entry")]
+    for layer in (lake.silver, lake.gold):
+        assert rows_of(layer.read("skipped")) == [("DOWN", "no_entry")]
 
 
 def test_a_stage_gives_up_after_two_retries():
@@ -103,6 +104,15 @@ def test_stages_run_alone_from_the_command_line(spark, lake, tmp_path, command):
     assert rows_of(overview) == [("A-B", 3, 0, 0, 2, 50, 50)]
 
 
+def test_following_extracts_loads_only_what_the_scheduled_job_has_not(spark, lake, tmp_path, command):
+    pairs = pair_list(spark, "A-B")
+    for minute, stages in enumerate([("extract", "transform", "load"), ("extract",)]):
+        transport = ReplayTransport(responses(spark, RECORDED[minute]))
+        run_stages(lake, pairs, ENDPOINT, at(minute), transport, stages, retries=NO_PAUSE)
+    command(f"follow --lake {tmp_path}/lake --pairs A-B --drain")
+    assert rows_of(lake.gold.overview(), "price", "history_rows", "pct_change") == [(3, 2, 50)]
+
+
 def test_an_inbox_is_drained_from_the_command_line(lake, tmp_path, command):
     payload = json.dumps({"price": 4, "extracted_at": at(0).isoformat()})
     line = {"object_id": 1, "run_id": 1, "pair": "A-B", "object_path": "a.json", "payload": payload}

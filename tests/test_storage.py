@@ -90,8 +90,12 @@ def place(root: Path, pair: str, time: str, ending: str) -> Path:
 
 
 def test_a_tree_of_single_objects_is_archived_exactly(spark, tmp_path):
-    # Made-up objects, one of them deliberately cut off.
-    objects = [("Ξ+B-C ", "000000", '{\n "price": "1"\r\n}\n'), ("A-B", "001500", '{"pri'), ("A-B", "003000", "{}")]
+    # Made-up objects, one deliberately cut off and one empty.
+    objects = [
+        ("Ξ+B-C ", "000000", '{\n "price": "1"\r\n}\n'),
+        ("A-B", "001500", '\ufeff{"pri'),
+        ("A-B", "003000", ""),
+    ]
     for pair, time, text in objects:
         place(tmp_path / "tree", pair, time, "json").write_bytes(text.encode())
     paths = [f"ticker/{pair}/2026/08/01/{pair}_20260801T{time}.json" for pair, time, _ in objects]

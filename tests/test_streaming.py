@@ -43,22 +43,24 @@ def test_a_batch_cut_off_between_silver_and_gold_resumes(spark, tmp_path, feed):
         return table(spark, [(n, 1, "A-B", "x", payload if n else "") for n in ids], schemas.BRONZE_OBJECTS)
 
     lake = Lake.at(spark, str(tmp_path))
-    job = partial(follow_bronze, pairs=pair_list(spark, "A-B"), silver=lake.silver, gold=lake.gold)
+    job = partial(follow_bronze, pairs=pair_list(spark, "A-B"), lake=lake)
     feed(job, lake.silver, objects(0, 5), objects(2))
-    assert rows_of(lake.silver.rows(), "load_seq") == rows_of(lake.gold.read("history"), "load_seq") == [(2,), (5,)]
+    for rows in (lake.silver.rows(), lake.gold.read("history")):
+        assert rows_of(rows, "load_seq") == [(2,), (5,)]
     assert rows_of(lake.silver.read("quarantine"), "object_id", "reason") == [(0, "not_json_object")]
 
 
 def test_a_late_row_revises_its_hour_once(spark, tmp_path, feed):
     hourly = HourlyPrices(spark, str(tmp_path))
-    first, late = history(spark, point(1, "A", 4, 30), point(2, "A", 9, 99_000)), history(spark, point(3, "A", 2, 0))
+    first = history(spark, point(1, "A", 4, 30), point(2, "A", 9, 99_000))
+    late = history(spark, point(3, "A", 2, 0))
     feed(partial(market.follow_hourly_prices, table=hourly), hourly, first, late)
     assert rows_of(hourly.stats(), "n_rows", "avg_price", "last_price") == [(1, 9, 9), (2, 3, 4)]
 
 
 def test_trades_are_remembered_across_restarts(spark, tmp_path, feed):
     trades = market.Trades(spark, str(tmp_path))
-    first = quotes(spark, quote(2, "A", 2, trade_id=7), quote(1, "A", 1, trade_id=7), quote(3, "A", 3, trade_id=None))
+    first = quotes(spark, *(quote(n, "A", n, trade_id=trade) for n, trade in [(2, 7), (1, 7), (3, None)]))
     second = quotes(spark, quote(4, "A", 4, trade_id=7), quote(5, "B", 5, trade_id=7))
     feed(partial(market.follow_trades, table=trades), trades, first, second)
     assert rows_of(trades.read("trades"), "pair", "trade_id", "load_seq") == [("A", 7, 1), ("B", 7, 5)]
@@ -75,7 +77,8 @@ def test_a_late_row_alerts_only_as_second_newest(spark, tmp_path, feed):
 def test_a_late_row_joins_two_sessions_across_midnight(spark, tmp_path, feed):
     sessions = polling.PollingSessions(spark, str(tmp_path))
     first = history(spark, *(point(1, "A", 1, minute) for minute in (-2000, 1420, 1470, 1495.001)))
-    feed(partial(polling.follow_sessions, table=sessions), sessions, first, history(spark, point(2, "A", 1, 1445)))
+    late = history(spark, point(2, "A", 1, 1445))
+    feed(partial(polling.follow_sessions, table=sessions), sessions, first, late)
     assert sessions.read("sessions", sessions.version(1)).count() == 4
     assert rows_of(sessions.read("sessions")) == [
         ("A", at(-2000), at(-2000), 1),
