@@ -142,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--timeout", type=float, default=Endpoint.timeout_seconds, help="seconds per request")
     option("--replay", help="a Parquet table of recorded responses that replaces the network")
     option("--stages", nargs="+", choices=STAGES, default=STAGES)
-    option("--strict", action="store_true", help="keep a run with a bad quote out of Gold")
+    option("--strict", action="store_true", help="let one bad payload or quote fail its whole run")
     option("--retry-pause", type=float, default=Retries.pause_seconds, help="in seconds")
 
     option = command(_follow, lake, pairs)

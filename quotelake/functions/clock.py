@@ -62,7 +62,7 @@ def utc_text(instant: ColumnOrName) -> Column:
 def format_iso(instant: ColumnOrName) -> Column:
     """The instant as ``YYYY-MM-DDTHH:MM:SS.ffffff+00:00``, without a fraction that is zero."""
     micros = F.pmod(F.unix_micros(instant), F.lit(SECOND))
-    fraction = F.when(micros != 0, F.format_string(".%06d", micros)).otherwise("")
+    fraction = F.when(micros != 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise("")
     return F.concat(utc_text(instant), fraction, F.lit("+00:00"))
 
 

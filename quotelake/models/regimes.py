@@ -1,9 +1,10 @@
 """Calm and turbulent episodes in each pair's history.
 
 Each pair gets a two-state hidden Markov model (Hamilton 1989) of its slot returns, fitted by
-expectation-maximization. Returns are taken to be Laplace-distributed, whose heavy tails keep a
-single jump from counting as a regime. Spark builds the series and the episodes; only the
-recursion over time runs in NumPy, on many pairs at once.
+expectation-maximization, with Laplace-distributed returns in each state. An unchanged price counts
+as no evidence, or the states of a rarely traded pair would just mean "traded" and "not traded".
+Spark builds the series and the episodes; only the recursion over time runs in NumPy, on many
+pairs at once.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ EM_PASSES = 12
 CELLS_PER_FIT = 500_000  # pairs times slots in one NumPy array
 # Before seeing data, a regime is expected to last 50 slots; this belief weighs like 100 slots.
 PRIOR_STAY, PRIOR_WEIGHT = 0.98, 100.0
-# Keeps a run of unchanged prices from shrinking a state's mean move to nothing.
-MIN_RELATIVE_SCALE = 0.1
+# The most that one return adds to a state's log odds, so that a lone jump is no regime.
+MAX_EVIDENCE = 2.5
+MIN_RELATIVE_SCALE = 0.01
 
 
 def regime_episodes(returns: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def _turbulence(returns: pd.Series) -> pd.Series:
         length = len(series[waiting[0]])
         width = max(CELLS_PER_FIT // length, 1)
         chosen, waiting = waiting[:width], waiting[width:]
-        moves = np.full((length, len(chosen)), np.nan)
+        moves = np.zeros((length, len(chosen)))
         for place, index in enumerate(chosen):
             moves[: len(series[index]), place] = np.abs(series[index])
         probabilities = _fit(moves)
@@ -74,19 +76,20 @@ def _turbulence(returns: pd.Series) -> pd.Series:
 
 
 def _fit(moves: np.ndarray) -> np.ndarray:
-    """Fit one model per column of absolute returns; NaN pads the shorter columns."""
-    seen = ~np.isnan(moves)
-    n = seen.sum(axis=0)
-    moves = np.nan_to_num(moves / np.maximum(np.nanmean(moves, axis=0), 1e-300))
+    """Fit one model per column of absolute returns; zeros pad the shorter columns."""
+    seen = moves > 0
+    n = np.maximum(seen.sum(axis=0), 1)
+    moves = moves / np.maximum(moves.sum(axis=0) / n, 1e-300)
     calm, wild = np.full(len(n), 0.7), np.full(len(n), 2.0)
     stay_calm = stay_wild = np.full(len(n), PRIOR_STAY)
     for _ in range(EM_PASSES):
         log_calm = seen * (-np.log(calm) - moves / calm)
-        log_odds = np.clip(seen * (-np.log(wild) - moves / wild) - log_calm, -50, 50)
-        expected, filtered, smoothed = _smooth(np.exp(log_odds), stay_calm, stay_wild)
-        log_likelihood = (log_calm + np.log1p(expected * np.expm1(log_odds))).sum(axis=0)
+        log_wild = seen * (-np.log(wild) - moves / wild)
+        odds = np.exp(np.clip(log_wild - log_calm, -MAX_EVIDENCE, MAX_EVIDENCE))
+        expected, filtered, smoothed = _smooth(odds, stay_calm, stay_wild)
         wild, stay_wild = _refit_state(moves, seen, expected, filtered, smoothed, stay_wild)
         calm, stay_calm = _refit_state(moves, seen, 1 - expected, 1 - filtered, 1 - smoothed, stay_calm)
+    log_likelihood = np.logaddexp(log_calm + np.log1p(-expected), log_wild + np.log(expected)).sum(axis=0)
     # One state with the mean move of 1 has log-likelihood -n; two cost three more parameters (BIC).
     has_regimes = (log_likelihood + n > 1.5 * np.log(n)) & (wild > calm)
     return smoothed * has_regimes

@@ -19,38 +19,75 @@ from quotelake.runtime import materialize
 
 
 def conversion_routes(current: DataFrame, target: str) -> DataFrame:
-    """Value each currency in ``target`` along its shortest chain of pairs, by breadth-first search.
+    """Value each currency in ``target`` along its shortest chain of pairs.
 
-    Of equally short chains the one through the least neighbour wins, and of two pairs between
-    the same currencies the one that quotes in that neighbour.
+    Of equally short chains the one through the least neighbour wins, and of two pairs between the
+    same currencies the one that quotes in that neighbour. Routes spread out from the target, in
+    each pass from one branching currency to the next, until none improves.
     """
+    walks = _walks_to_next_branch(_conversion_steps(current), target)
+    currencies = walks.select("currency").distinct()
+    routes = currencies.where(F.col("currency") == target).select(
+        "currency",
+        F.lit(0).alias("hops"),
+        F.lit(None).cast("string").alias("next_currency"),
+        F.lit(False).alias("is_spread"),
+        F.lit(1.0).alias("rate"),
+    )
+    # A new offer for the same route wins, since the rate further along it has changed.
+    best = F.min(F.struct("hops", "next_currency", "is_spread", "rate")).alias("best")
+    offer = {"hops": F.col("hops") + F.col("length"), "rate": F.col("worth") * F.col("rate")}
+    while not (frontier := routes.where(~F.col("is_spread"))).isEmpty():
+        reached = frontier.withColumnRenamed("currency", "end").drop("next_currency")
+        offers = walks.join(reached, "end").withColumns(offer).select(*routes.columns)
+        rivals = routes.withColumn("is_spread", F.lit(True)).unionByName(offers)
+        routes = materialize(rivals.groupBy("currency").agg(best).select("currency", "best.*"))
+    return currencies.join(routes.drop("is_spread"), "currency", "left")
+
+
+def _conversion_steps(current: DataFrame) -> DataFrame:
+    """What one unit of each ``currency`` is ``worth`` in each ``next_currency`` that it is paired with."""
     price = F.col("price").cast("double")
     both_ways = F.array(
         record(currency="base", next_currency="quote", inverse=F.lit(False), worth=price),
         record(currency="quote", next_currency="base", inverse=F.lit(True), worth=1 / price),
     )
-    steps = materialize(with_currencies(current.where(price > 0)).select(F.inline(both_ways)))
-    currencies = steps.select("currency").distinct()
-    start = currencies.where(F.col("currency") == target).withColumns(
-        {"hops": F.lit(0), "next_currency": F.lit(None).cast("string"), "rate": F.lit(1.0)}
+    return (
+        with_currencies(current.where(F.col("price") > 0))
+        .select(F.inline(both_ways))
+        .groupBy("currency", "next_currency")
+        .agg(F.min_by("worth", "inverse").alias("worth"))
     )
-    route = F.struct("hops", "next_currency", "inverse", "rate")
-    rings = [materialize(start)]
-    while not rings[-1].isEmpty():
-        frontier = rings[-1].select(F.col("currency").alias("next_currency"), "hops", "rate")
-        offers = steps.join(frontier, "next_currency").withColumns(
-            {"hops": F.col("hops") + 1, "rate": F.col("worth") * F.col("rate")}
-        )
-        # Links go both ways, so a neighbour that is not new lies in one of the last two rings.
-        ring = (
-            offers.unionByName(_union(rings[-2:]), allowMissingColumns=True)
-            .groupBy("currency")
-            .agg(F.min(route).alias("best"), F.every(F.isnotnull("worth")).alias("is_new"))
-            .where("is_new")
-            .select("currency", "best.hops", "best.next_currency", "best.rate")
-        )
-        rings.append(materialize(ring))
-    return currencies.join(_union(rings), "currency", "left")
+
+
+def _walks_to_next_branch(steps: DataFrame, target: str) -> DataFrame:
+    """Carry each step on to its ``end``, through all currencies that leave it no choice.
+
+    Those are the currencies with two neighbours. Joining walks to walks doubles their ``length``,
+    so a chain of a million links takes twenty passes.
+    """
+    passable = (F.count("*") == 2) & (F.col("currency") != target)
+    steps = materialize(steps)
+    degrees = materialize(steps.groupBy("currency").agg(passable.alias("passable")))
+    walks = steps.join(degrees, "currency").withColumns(
+        {"length": F.lit(1), "before_end": F.col("currency"), "end": F.col("next_currency")}
+    )
+    goes_on = (F.col("on.currency") == F.col("end")) & (F.col("on.next_currency") != F.col("before_end"))
+    longer = {
+        "worth": F.col("worth") * F.coalesce("on.worth", F.lit(1.0)),
+        "length": F.col("length") + F.coalesce("on.length", F.lit(0)),
+        "before_end": F.coalesce("on.before_end", "before_end"),
+        "end": F.coalesce("on.end", "end"),
+        "has_grown": F.isnotnull("on"),
+    }
+    n_grown = None
+    while True:
+        onward = walks.where("passable").select(F.struct("*").alias("on"))
+        walks = materialize(walks.join(onward, goes_on, "left").withColumns(longer).drop("on"))
+        n_grown_before, n_grown = n_grown, walks.where("has_grown").count()
+        # If no walk has come to an end, the growing ones circle in rings that lead nowhere.
+        if n_grown in (0, n_grown_before):
+            return walks
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -125,7 +162,8 @@ def arbitrage_loops(current: DataFrame, fee: float = 0.0, min_gain: float = 1e-9
         found.append(step.where(F.isnotnull("closed_by")).select("legs"))
     sources, size = F.col("legs.source"), F.size("legs")
     start = F.array_position(sources, F.array_min(sources)).cast("int")
-    loops = _union(found).select(F.slice(F.concat("legs", "legs"), start, size).alias("legs"))
+    from_least = F.slice(F.concat("legs", "legs"), start, size)
+    loops = reduce(DataFrame.union, found).select(from_least.alias("legs"))
     gain = F.expm1(F.aggregate("legs", F.lit(0.0), lambda so_far, leg: so_far + F.log(leg.rate)))
     return loops.distinct().withColumn("gain", computed_once(gain)).where(F.col("gain") > min_gain)
 
@@ -173,7 +211,3 @@ def _extend_paths(paths: DataFrame, trades: DataFrame, min_gain: float) -> DataF
         .agg(F.max(F.struct(merit, "worth", "legs", "is_new")).alias("best"))
         .select("currency", "closed_by", "best.worth", "best.legs", "best.is_new")
     )
-
-
-def _union(tables: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)

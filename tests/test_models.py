@@ -175,13 +175,14 @@ def test_regimes_recover_planted_episodes(spark):
     dice = np.random.default_rng(0)
     truth = np.repeat([False, True, False, True, False], [200, 60, 300, 90, 150])
     steady = dice.normal(0, 0.001, 500)
-    steady[250] = 0.008
+    steady[250] = 0.05
     series = {"steady": steady, "flat": [0] * 50, "new": [0.1]}
+    series["rarely traded"] = dice.normal(0, 0.01, 500) * (dice.random(500) < 0.2)
     series["switching"] = dice.normal(0, np.where(truth, 0.004, 0.001))
     episodes = frame(regime_episodes(returns_table(spark, series)).orderBy("pair", "episode"))
     assert episodes.groupby("pair").n_returns.sum().to_dict() == {pair: len(series[pair]) for pair in series}
     others, switching = episodes[episodes.pair != "switching"], episodes[episodes.pair == "switching"]
-    assert list(others.regime) == ["calm"] * 3
+    assert list(others.regime) == ["calm"] * 4
     assert list(switching.regime) == ["calm", "turbulent", "calm", "turbulent", "calm"]
     assert list(switching.ended_at)[:-1] == list(switching.started_at)[1:]
     assert (np.repeat(switching.regime == "turbulent", switching.n_returns) == truth).mean() > 0.97

@@ -73,6 +73,23 @@ def test_routes_prefer_fewer_hops_then_the_least_neighbour_then_the_direct_pair(
     ]
 
 
+def test_routes_along_long_chains_and_rings_equal_a_plain_search(spark):
+    dice, prices = random.Random(0), {}
+    ends = [("T", "A", 300), ("T", "A", 300), ("T", "B", 9), ("T", "C", 1), ("C", "D", 1), ("D", "B", 7)]
+    ends += [("C", "c", 1), ("D", "d", 1), ("B", "b", 5), ("B", "B", 6), ("T", "T", 8), ("X", "X", 5)]
+    for number, (first, last, length) in enumerate(ends):
+        for link in pairwise([first, *(f"{99 - number}.{n}" for n in range(length - 1)), last]):
+            prices["-".join(dice.sample(link, 2))] = round(dice.uniform(0.5, 2), 4)
+    worth = conversions((pair, price, price) for pair, price in prices.items())
+    expected = dict.fromkeys((currency for currency, _ in worth), (None, None, None)) | {"T": (0, None, 1)}
+    for hops in range(1, 301):
+        for currency, via in sorted(worth):
+            if expected[currency][0] is None and expected[via][0] == hops - 1:
+                expected[currency] = (hops, via, worth[currency, via] * expected[via][2])
+    found = rows_of(conversion_routes(market(spark, prices), "T"))
+    assert {row[0]: pytest.approx(row[1:]) for row in found} == expected
+
+
 def test_components_of_chains_stars_and_rings(spark):
     chain, ring = list(pairwise(range(600))), list(pairwise([*range(1000, 1050), 1000]))
     star = [(2000, leaf) for leaf in range(2001, 2300)]

@@ -8,7 +8,7 @@ import pytest
 from quotelake import cli, schemas
 from quotelake.jobs.dashboard import Dashboard
 from quotelake.jobs.run import Lake, Retries, account_for_pairs, run_stages
-from quotelake.jobs.transform import transform
+from quotelake.jobs.transform import RefusedPayloadError, transform
 from quotelake.operators.manifests import EmptyHandoverError
 from quotelake.plans.catalog import all_queries
 from quotelake.sources.lake import Handover
@@ -78,6 +78,13 @@ def test_an_empty_handover_stops_the_run_before_it_writes(spark, lake, tmp_path,
     assert {path.name for path in tmp_path.glob("lake/*")} <= {"bronze"}
 
 
+def test_in_strict_mode_a_bad_payload_fails_the_batch(spark, lake):
+    transport = ReplayTransport(responses(spark, *RECORDED))
+    with pytest.raises(RefusedPayloadError, match="A-B_20251227T000000.json: bad_number"):
+        run_stages(lake, pair_list(spark, "A-B"), ENDPOINT, at(20), transport, strict=True, retries=NO_PAUSE)
+    assert lake.silver.rows().isEmpty()
+
+
 def test_a_handover_of_empty_paths_is_skipped_but_no_error(spark, lake):
     entries = table(spark, [("A-B", "")], "pair string, object_path string")
     handover = Handover(entries, table(spark, [], schemas.BRONZE_OBJECTS))

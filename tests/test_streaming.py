@@ -101,5 +101,6 @@ def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
     try:
         query.processAllAvailable()
         assert query.isActive and rows_of(hourly.stats(), "n_rows") == [(1,)]
+        assert hourly.version().batches == [f"{query.id}-0"]
     finally:
         query.stop()
