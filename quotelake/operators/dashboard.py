@@ -11,7 +11,6 @@ from quotelake.functions.clock import MINUTE, micros_between
 from quotelake.functions.columns import TIME_ORDER, earliest, floor_div
 from quotelake.functions.numbers import pct_change
 from quotelake.operators.series import Series, highest, nearest, total
-from quotelake.runtime import materialize
 
 
 def current_prices(current: DataFrame) -> DataFrame:
@@ -86,8 +85,8 @@ def downsample(history: DataFrame, width: int = 200) -> DataFrame:
     )
     return (
         Series.of(points)
-        .join(materialize(spans))
-        .rows.groupBy("pair", pixel.cast("int").alias("pixel"))
+        .join(spans)
+        .groupBy("pair", pixel.cast("int").alias("pixel"))
         .agg(kept.alias("kept"))
         .select("pair", "pixel", F.inline(F.array_distinct("kept")))
         .select("id", "pair", "pixel", "extracted_at", "price")

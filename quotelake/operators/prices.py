@@ -192,8 +192,8 @@ def max_drawdown(history: DataFrame) -> DataFrame:
     time, trough_time = F.col("extracted_at"), F.col("trough_at")
     is_later = (time > trough_time) | ((time == trough_time) & (F.col("id") > F.col("trough_id")))
     return (
-        points.join(materialize(troughs))
-        .rows.where(F.col("price") >= F.col("peak_price"))
+        points.join(troughs)
+        .where(F.col("price") >= F.col("peak_price"))
         .groupBy(*troughs.columns)
         .agg(
             F.min(F.when(F.col("price") == F.col("peak_price"), time)).alias("peak_at"),

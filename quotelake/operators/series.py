@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import TIME_ORDER, ColumnOrName, column
+from quotelake.runtime import materialize
 
 # A key is hot if it has more rows than this, or more than one core's share of the table.
 HOT_ROWS_SETTING = "spark.quotelake.hotKeyRows"
@@ -64,7 +65,7 @@ class Series:
     segmented: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_cut: bool
+    cuts: DataFrame | None  # None if no key is hot
 
     @classmethod
     def of(
@@ -77,19 +78,18 @@ class Series:
         """
         keys, order = tuple(keys), tuple(order)
         cuts, most_cuts = _choose_cuts(rows, keys, order)
-        if not most_cuts:
-            return cls(rows.withColumns({_SEGMENT: F.lit(0), _N_CUTS: F.lit(0)}), keys, order, False)
+        if cuts is None:
+            return cls(rows.withColumns({_SEGMENT: F.lit(0), _N_CUTS: F.lit(0)}), keys, order, None)
         if keys:
             rows = _attach(rows, F.broadcast(cuts), keys, "left")
         else:
             rows = rows.withColumn("_cuts", cuts.scalar())
-        n_cuts = F.coalesce(F.array_size("_cuts"), F.lit(0))
-        rows = rows.withColumns({_SEGMENT: F.lit(0), _N_CUTS: n_cuts})
+        rows = rows.withColumns({_SEGMENT: F.lit(0), _N_CUTS: _count_cuts()})
         # A binary search for the number of cuts at or before the row, one projection per bit.
         for bit in reversed(range(most_cuts.bit_length())):
             passed = F.get("_cuts", F.col(_SEGMENT) + (2**bit - 1)) <= F.struct(*order)
             rows = rows.withColumn(_SEGMENT, F.col(_SEGMENT) + F.when(passed, 2**bit).otherwise(0))
-        return cls(rows.drop("_cuts"), keys, order, True)
+        return cls(rows.drop("_cuts"), keys, order, cuts)
 
     @property
     def rows(self) -> DataFrame:
@@ -114,26 +114,24 @@ class Series:
     def nearby(self, reach: int, **columns: Callable[[WindowSpec], Column]) -> Series:
         """Add window columns that look at most ``reach`` rows back or ahead."""
         rows = self.segmented.withColumn("_borrowed", F.lit(False))
-        if self.is_cut:
+        if self.cuts is not None:
             for forwards in (True, False):
                 rows = rows.unionByName(self._edge_rows(reach, forwards))
         window = self._window(forwards=True)
         rows = rows.withColumns({name: build(window) for name, build in columns.items()})
         return replace(self, segmented=rows.where(~F.col("_borrowed")).drop("_borrowed"))
 
-    def join(self, per_key: DataFrame) -> Series:
-        """Inner-join a table with one row per key, which is repeated for each segment."""
-        keys = list(self.keys)
-        if not self.is_cut:
-            return replace(self, segmented=_attach(self.segmented, per_key, keys))
-        cut_keys = self._cut_rows().select(*keys, _N_CUTS).distinct()
-        segments = F.sequence(F.lit(0), F.coalesce(_N_CUTS, F.lit(0)))
-        per_segment = (
-            per_key.join(F.broadcast(cut_keys), keys, "left")
-            .withColumn(_SEGMENT, F.explode(segments))
-            .drop(_N_CUTS)
-        )
-        return replace(self, segmented=_attach(self.segmented, per_segment, [*keys, _SEGMENT]))
+    def join(self, per_key: DataFrame) -> DataFrame:
+        """Inner-join the rows to a table with one row per key, salted by segment.
+
+        That table is written first, so that Spark knows whether it is small enough to broadcast.
+        """
+        if self.cuts is None:
+            return _attach(self.rows, materialize(per_key), self.keys)
+        segment = F.explode(F.sequence(F.lit(0), _count_cuts()))
+        salted = per_key.join(F.broadcast(self.cuts), list(self.keys), "left").withColumn(_SEGMENT, segment)
+        joined = _attach(self.segmented, materialize(salted.drop("_cuts")), [*self.keys, _SEGMENT])
+        return joined.drop(_SEGMENT, _N_CUTS)
 
     def _cut_rows(self) -> DataFrame:
         return self.segmented.where(F.col(_N_CUTS) > 0)
@@ -161,7 +159,7 @@ class Series:
         rows = self.segmented.withColumns(
             {name: fold.aggregate(fold.value).over(frame) for name, fold in folds.items()}
         )
-        if not self.is_cut:
+        if self.cuts is None:
             return replace(self, segmented=rows)
         combined = {
             name: fold.combine(F.col(name), F.col(f"_carry.{name}")) for name, fold in folds.items()
@@ -198,6 +196,10 @@ def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return Series.of(rows, (), order).so_far(position=total(F.lit(1))).rows
 
 
+def _count_cuts() -> Column:
+    return F.coalesce(F.array_size("_cuts"), F.lit(0))
+
+
 def _attach(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join, without moving the join columns to the front."""
     return rows.join(other, list(on), how).select(*rows.columns, *other.drop(*on).columns)
@@ -215,7 +217,8 @@ def _choose_cuts(rows: DataFrame, keys: tuple, order: tuple) -> tuple[DataFrame
     """The sorted cut positions of each hot key, and the length of the longest such list.
 
     The at most MAX_CUTS positions are fetched and passed on as constants, so that every branch
-    of a plan and every retried task sees the same ones.
+    of a plan and every retried task sees the same ones. The sample and its limit affect only
+    how even the segments are, never which rows they hold in total.
     """
     segment_rows = _segment_rows(rows)
     stride = min(SAMPLES_PER_SEGMENT, segment_rows)

@@ -11,6 +11,10 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs the following aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let a small cached batch have few partitions, and so give few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # One load generates more classes than the default cache holds, and the next needs the same.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

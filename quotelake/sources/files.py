@@ -20,6 +20,11 @@ class Folder:
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.address = self._fs.makeQualified(self._path).toString()
 
+    def create(self) -> str:
+        """Make the folder if it is missing, and return its address."""
+        self._fs.mkdirs(self._path)
+        return self.address
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

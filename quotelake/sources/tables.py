@@ -72,7 +72,7 @@ class TableSet:
     def batch_stream(self) -> DataFrame:
         """A stream with one row of (number, batch) for each commit."""
         commits = self.spark.readStream.option("maxFileAge", ANY_FILE_AGE).json(
-            self._commits.address, "number int, batches array<string>"
+            self._commits.create(), "number int, batches array<string>"
         )
         return commits.select("number", F.element_at("batches", -1).alias("batch"))
 

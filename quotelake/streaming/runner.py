@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.sources.files import ANY_FILE_AGE
+from quotelake.sources.files import ANY_FILE_AGE, Folder
 
 POLL_INTERVAL = "15 minutes"
 
@@ -23,7 +23,8 @@ class Inbox:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         options = {"recursiveFileLookup": True, "maxFileAge": ANY_FILE_AGE, "mode": "FAILFAST"}
-        return spark.readStream.load(self.folder, self.file_format, self.schema, **options)
+        folder = Folder(spark, self.folder).create()
+        return spark.readStream.load(folder, self.file_format, self.schema, **options)
 
     def deliver(self, rows: DataFrame) -> None:
         rows.write.save(self.folder, self.file_format, "append")

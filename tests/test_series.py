@@ -29,7 +29,7 @@ def series(request, setting, rows):
     hot_rows, keys = request.param
     setting(HOT_ROWS_SETTING, hot_rows)
     series = Series.of(rows, keys, ORDER)
-    assert series.is_cut
+    assert series.cuts is not None
     return series
 
 

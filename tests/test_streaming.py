@@ -2,14 +2,17 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.jobs.hourly import HourlyPrices
 from quotelake.jobs.run import Lake
-from quotelake.streaming import market, polling
+from quotelake.plans import streams
+from quotelake.streaming import market, polling, replay
 from quotelake.streaming.gold import follow_bronze
 from quotelake.streaming.runner import Inbox
 from tests.builders import at, history, pair_list, point, quote, quotes, response, responses, rows_of, table
+from tests.comparison import assert_same_table, run_sql, sql_definitions
 
 
 @pytest.fixture
@@ -26,6 +29,7 @@ def feed(spark, tmp_path):
         def drain():
             start(inbox.stream(spark), str(tmp_path / "progress")).awaitTermination()
 
+        drain()
         crashing.commit = commit_and_crash
         for batch in batches:
             inbox.deliver(batch)
@@ -37,6 +41,23 @@ def feed(spark, tmp_path):
     return run
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.streaming_gold_state,
+        streams.stream_hourly_price_stats,
+        streams.stream_polling_sessions,
+        streams.stream_fetch_error_rates,
+    ],
+)
+def test_the_order_of_arrival_does_not_matter(spark, awkward, monkeypatch, query):
+    def scattered_batches(rows, order):
+        return [rows.where(F.floor(F.rand(seed=0) * 3) == number) for number in range(3)]
+
+    monkeypatch.setattr(replay, "consecutive_batches", scattered_batches)
+    assert_same_table(query(spark, awkward).toArrow(), run_sql(sql_definitions()[query.__name__], awkward))
+
+
 def test_a_batch_cut_off_between_silver_and_gold_resumes(spark, tmp_path, feed):
     def objects(*ids):
         payload = '{"price": 1, "extracted_at": "2025-12-27T00:00:00"}'
