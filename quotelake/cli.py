@@ -15,8 +15,9 @@ from quotelake.jobs import repair
 from quotelake.jobs.archive import archive_tree
 from quotelake.jobs.dashboard import Dashboard
 from quotelake.jobs.load import adopt_tables
+from quotelake.jobs.migrate import migrate_bronze, migrate_silver
 from quotelake.jobs.publish import publish
-from quotelake.jobs.run import STAGES, Lake, Retries, batch_name, run_stages
+from quotelake.jobs.run import STAGES, Lake, Retries, batch_name, batch_report, run_stages
 from quotelake.plans import catalog
 from quotelake.session import build_session
 from quotelake.sources.database import Database
@@ -35,8 +36,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Poll the ticker once and move the answers through Bronze and Silver into Gold."""
     spark = build_session()
+    lake = Lake.at(spark, options.lake)
     run_stages(
-        Lake.at(spark, options.lake),
+        lake,
         _pairs(spark, options),
         Endpoint(options.base_url, options.path_template, options.timeout),
         options.clock,
@@ -45,6 +47,7 @@ def _run(options: argparse.Namespace) -> None:
         options.strict,
         Retries(pause_seconds=options.retry_pause),
     )
+    _show_batch(lake, batch_name(options.clock))
 
 
 def _follow(options: argparse.Namespace) -> None:
@@ -65,6 +68,14 @@ def _adopt(options: argparse.Namespace) -> None:
     adopt_tables(Lake.at(build_session(), options.lake).gold, options.history, options.current)
 
 
+def _migrate(options: argparse.Namespace) -> None:
+    """Load pair/year/month/day folders with one file per observation into the lake."""
+    lake, batch = Lake.at(build_session(), options.lake), f"migrate-{options.tree}"
+    migrate = migrate_bronze if options.layer == "bronze" else migrate_silver
+    migrate(lake, options.tree, batch, options.clock)
+    _show_batch(lake, batch)
+
+
 def _backfill(options: argparse.Namespace) -> None:
     """Fill holes in Gold's history from the lake's Silver layer."""
     lake = Lake.at(build_session(), options.lake)
@@ -129,12 +140,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added.add_argument
 
-    lake, clock, pairs = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    lake.add_argument("--lake", required=True, help="the root folder of the layers")
-    clock.add_argument("--clock", type=_instant, default=wall_clock(), help="ISO time; default now")
-    choice = pairs.add_mutually_exclusive_group(required=True)
-    choice.add_argument("--pairs", nargs="+", metavar="PAIR")
-    choice.add_argument("--pairs-table", help="a Parquet table with the column pair")
+    lake, clock, pairs = _shared_options()
 
     option = command(_run, lake, pairs, clock)
     option("--base-url", required=True)
@@ -154,6 +160,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--history")
     option("--current")
 
+    option = command(_migrate, lake, clock)
+    option("--tree", required=True)
+    option("--layer", required=True, choices=["bronze", "silver"], help="what the tree holds")
+
     for action in (_backfill, _deduplicate, _compact, _dashboard):
         command(action, lake, clock)
     command(_publish, lake)("--url", required=True, help="a JDBC address")
@@ -171,12 +181,26 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
+    lake, clock, pairs = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    lake.add_argument("--lake", required=True, help="the root folder of the layers")
+    clock.add_argument("--clock", type=_instant, default=wall_clock(), help="ISO time; default now")
+    choice = pairs.add_mutually_exclusive_group(required=True)
+    choice.add_argument("--pairs", nargs="+", metavar="PAIR")
+    choice.add_argument("--pairs-table", help="a Parquet table with the column pair")
+    return lake, clock, pairs
+
+
 def _pairs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.pairs_table:
         return spark.read.schema(schemas.TRACKED_PAIRS).parquet(options.pairs_table)
     return spark.createDataFrame([(pair,) for pair in options.pairs], schemas.TRACKED_PAIRS)
 
 
+def _show_batch(lake: Lake, batch: str) -> None:
+    batch_report(lake, batch).orderBy("layer", "outcome").show(50, truncate=False)
+
+
 def _instant(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)

@@ -1,7 +1,7 @@
 """Ready-made queries. Each takes ``(spark, tables)`` and returns a DataFrame.
 
-``tables`` is a folder with the source tables as ``NAME.parquet``. A query that stores something
-writes to ``output``, by default a new folder under ``spark.checkpoint.dir``, and returns what it
-reads back from there. Beside each module, a ``*_sql`` module states the same results in DuckDB's
-SQL, as an independent definition for the tests.
+``tables`` is a folder with the source tables as ``NAME.parquet``, or the root of a lake. A query that
+stores something writes to ``output``, by default a new folder under ``spark.checkpoint.dir``, and
+returns what it reads back from there. Beside each module, a ``*_sql`` module states the same results
+in DuckDB's SQL, as an independent definition for the tests.
 """

@@ -1,4 +1,4 @@
-"""The folder of source tables that the ready-made queries read."""
+"""The source tables of the ready-made queries: Parquet tables in a folder, or a lake's layers."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake import schemas
 from quotelake.runtime import on_all_cores
+from quotelake.sources.files import Folder
+from quotelake.sources.gold import Gold
+from quotelake.sources.lake import Bronze, Silver
 
 INPUT_SCHEMAS = {
     "tracked_pairs": schemas.TRACKED_PAIRS,
@@ -17,12 +20,26 @@ INPUT_SCHEMAS = {
     "current_quotes": schemas.CURRENT_QUOTES,
 }
 
+# Where a lake keeps a table: the layer's folder, its class and the method that reads the table.
+_IN_LAKE = {
+    "bronze_objects": ("bronze", Bronze, Bronze.rows),
+    "silver_quotes": ("silver", Silver, Silver.rows),
+    "quote_history": ("gold", Gold, Gold.history),
+    "current_quotes": ("gold", Gold, Gold.current),
+}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``NAME.parquet`` or, if the folder is a lake without one, the layer's own rows."""
+    place = Folder(spark, folder)
+    if name in _IN_LAKE and not place.has(f"{name}.parquet"):
+        subfolder, layer, read = _IN_LAKE[name]
+        if place.has(subfolder):
+            return read(layer(spark, f"{folder}/{subfolder}"))
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(folder, name))
 
 

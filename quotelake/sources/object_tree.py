@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import SLOT, parse_iso, period_of
 from quotelake.functions.naming import PATH_PREFIX
 from quotelake.operators.series import with_position
-from quotelake.runtime import materialize
+from quotelake.operators.silver import AMOUNTS
+from quotelake.runtime import materialize, send_to_workers
 from quotelake.sources.lake import decode_uri
 
-_QUOTE_FILE = (
-    "pair string, price double, bid double, ask double, volume_24h double, trade_id bigint, "
-    "exchange_time string, extracted_at string"
-)
+send_to_workers(__name__)
+
+_QUOTE_COLUMNS = {
+    "pair": "string",
+    "price": "double",
+    "bid": "double",
+    "ask": "double",
+    "volume_24h": "double",
+    "trade_id": "bigint",
+    "exchange_time": "string",
+    "extracted_at": "string",
+}
 _NAME_STAMP = r"(?s).*_(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)\.\w+\z"
 
 
@@ -41,13 +54,32 @@ def read_bronze_tree(
 def read_silver_tree(
     spark: SparkSession, root: str, prefix: str = PATH_PREFIX, first_id: int = 1
 ) -> DataFrame:
-    """The Parquet files under ``root`` as Silver quotes. Only a file's first row counts."""
-    files = _tree(spark, "*.parquet").schema(_QUOTE_FILE).parquet(root)
-    first_rows = files.where(F.col("_metadata.row_index") == 0).select("*", _location())
-    quotes = _with_lineage(first_rows, prefix)
-    return _numbered(quotes, "load_seq", first_id).select(
-        "load_seq", "run_id", "object_path", *files.columns
+    """The Parquet files under ``root`` as Silver quotes. Only a file's first row counts.
+
+    Such files were typed by their one row: a missing time has no type, and a trade id may be text.
+    No single schema reads them all, so each is opened on its own, inside the tasks. An unreadable
+    amount becomes NaN, which a load quarantines.
+    """
+    first_row = F.pandas_udf(_first_rows, "array<string>")("content").alias("texts")
+    files = _tree(spark, "*.parquet").load(root, "binaryFile").select(_location(), first_row)
+    typed = {
+        name: F.col("texts")[place].try_cast(kind)
+        for place, (name, kind) in enumerate(_QUOTE_COLUMNS.items())
+    }
+    quotes = (
+        _with_lineage(files.withColumns(typed).drop("texts"), prefix)
+        .withColumn("pair", F.coalesce("pair", "folder_pair"))
+        .withColumns({name: F.coalesce(name, F.lit(math.nan)) for name in AMOUNTS})
     )
+    return _numbered(quotes, "load_seq", first_id).select("load_seq", "run_id", "object_path", *typed)
+
+
+def _first_rows(contents: pd.Series) -> pd.Series:
+    def as_texts(content: bytes) -> list[str | None]:
+        rows = pq.ParquetFile(pa.BufferReader(content)).read().slice(0, 1).to_pylist() or [{}]
+        return [None if value is None else str(value) for value in map(rows[0].get, _QUOTE_COLUMNS)]
+
+    return contents.map(as_texts)
 
 
 def _tree(spark: SparkSession, names: str):

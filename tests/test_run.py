@@ -7,13 +7,13 @@ import pytest
 
 from quotelake import cli, schemas
 from quotelake.jobs.dashboard import Dashboard
-from quotelake.jobs.run import Lake, Retries, account_for_pairs, run_stages
+from quotelake.jobs.run import Lake, Retries, account_for_pairs, batch_report, run_stages
 from quotelake.jobs.transform import RefusedPayloadError, transform
 from quotelake.operators.manifests import EmptyHandoverError
 from quotelake.plans.catalog import all_queries
 from quotelake.sources.lake import Handover
 from quotelake.sources.ticker import Endpoint, ReplayTransport
-from tests.builders import arrow_table, at, pair_list, response, responses, rows_of, table
+from tests.builders import arrow_table, at, pair_list, quote, response, responses, rows_of, table
 
 ENDPOINT, NO_PAUSE = Endpoint("https://exchange.invalid"), Retries(pause_seconds=0)
 RECORDED = [
@@ -51,9 +51,14 @@ def test_a_failed_stage_is_retried_without_redoing_or_doubling(spark, lake, monk
         ("A-B", 4, 4, 3, 2, 3, 3, 2, 50),
         ("DOWN", 1, 0, 0, 0, None, None, None, None),
     ]
-    layers = (lake.bronze, lake.silver, lake.gold)
-    reasons = [rows_of(layer.read("quarantine"), "reason") for layer in layers]
-    assert reasons == [[("http_error",)], [("bad_number",)], [("price: out_of_range",)]]
+    assert rows_of(batch_report(lake, "20251227T002000")) == [
+        ("bronze", "http_error", 1),
+        ("bronze", "stored", 4),
+        ("gold", "price: out_of_range", 1),
+        ("gold", "stored", 2),
+        ("silver", "bad_number", 1),
+        ("silver", "stored", 3),
+    ]
     for layer in (lake.silver, lake.gold):
         assert rows_of(layer.read("skipped")) == [("DOWN", "no_entry")]
 
@@ -130,6 +135,20 @@ def test_an_inbox_is_drained_from_the_command_line(lake, tmp_path, command):
     assert rows_of(lake.gold.history(), "pair", "price") == [("A-B", 4)]
 
 
+@pytest.mark.parametrize("layer", ["bronze", "silver"])
+def test_a_tree_is_migrated_and_the_lake_answers_queries(spark, tmp_path, command, layer):
+    folder = tmp_path / "tree" / "A-B" / "2025" / "12" / "27"
+    folder.mkdir(parents=True)
+    for minute, price in [(0, 4.0), (15, 5.0)]:
+        name = f"A-B_{at(minute):%Y%m%dT%H%M%S}"
+        payload = {"price": price, "extracted_at": at(minute).isoformat()}
+        (folder / f"{name}.json").write_text(json.dumps(payload))
+        row = arrow_table([quote(0, "A-B", price, minute)], schemas.SILVER_QUOTES)
+        pq.write_table(row, folder / f"{name}.parquet")
+    command(f"migrate --lake {tmp_path}/lake --tree {tmp_path}/tree --layer {layer}")
+    assert rows_of(all_queries()["change_cards"](spark, f"{tmp_path}/lake")) == [("A-B", 25)]
+
+
 def test_queries_are_listed_and_saved_from_the_command_line(awkward, tmp_path, command, capsys):
     command("list")
     assert set(all_queries()) <= set(capsys.readouterr().out.split())

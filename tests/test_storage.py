@@ -1,8 +1,10 @@
 import json
+import math
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
@@ -13,7 +15,7 @@ from quotelake.jobs.archive import archive_tree
 from quotelake.sources.lake import Bronze, Silver
 from quotelake.sources.object_tree import read_bronze_tree, read_silver_tree
 from quotelake.sources.tables import TableSet
-from tests.builders import arrow_table, quote, quotes, rows_of, table
+from tests.builders import quote, quotes, rows_of, table
 
 
 @pytest.fixture
@@ -108,9 +110,17 @@ def test_a_tree_of_single_objects_is_archived_exactly(spark, tmp_path):
     assert runs == [runs[0], runs[0] + 1, runs[0] + 2]
 
 
-def test_only_the_first_row_of_an_imported_silver_file_counts(spark, tmp_path):
-    for time, prices in [("001500", [3, 4]), ("000000", [1, 2])]:
-        rows = arrow_table([quote(0, "A-B", price) for price in prices], schemas.SILVER_QUOTES)
-        content = rows.drop_columns(["load_seq", "run_id", "object_path"])
-        pq.write_table(content, place(tmp_path, "A-B", time, "parquet"))
-    assert rows_of(read_silver_tree(spark, str(tmp_path)), "load_seq", "price") == [(1, 1.0), (2, 3.0)]
+def test_silver_files_give_their_first_row_however_each_was_typed(spark, tmp_path):
+    files = {
+        "001500": {"price": [3.0, 4.0], "trade_id": ["8", "9"], "exchange_time": ["noon", "later"]},
+        "000000": {"price": [0.1], "trade_id": [None], "exchange_time": [None]},
+        "003000": {"price": [math.inf], "trade_id": [2**62], "exchange_time": [""]},
+    }
+    for time, columns in files.items():
+        pq.write_table(pa.table(columns), place(tmp_path, "A-B", time, "parquet"))
+    imported = read_silver_tree(spark, str(tmp_path))
+    assert rows_of(imported, "load_seq", "pair", "price", "trade_id", "exchange_time") == [
+        (1, "A-B", 0.1, None, None),
+        (2, "A-B", 3.0, 8, "noon"),
+        (3, "A-B", math.inf, 2**62, ""),
+    ]
