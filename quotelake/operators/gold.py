@@ -211,6 +211,7 @@ def merge_changes(
             "pair",
             F.when(is_loaded, merged).otherwise(F.col("newest")).alias("newest"),
             F.when(is_loaded, computed_at).otherwise(F.col("computed_at")).alias("computed_at"),
+            is_loaded.alias("recomputed"),
         )
     )
 

@@ -31,10 +31,13 @@ def exact_percentiles(rows: DataFrame, key: str, value: str, **percentiles: int)
         .where(F.col("position_in_bin").between(1, F.col("n_bin")))
     )
     in_bin = Window.partitionBy(key, "percentile").orderBy(value)
+    # Counting first bounds a hot bin before the join. Where the targets are small enough to
+    # broadcast, Spark moves the semi-join below the count, and the other bins are not shuffled.
     reached = (
-        binned.join(targets, [key, "bin"])
-        .groupBy(key, "percentile", "position_in_bin", value)
+        binned.groupBy(key, "bin", value)
         .agg(F.count("*").alias("n"))
+        .join(targets, [key, "bin"], "left_semi")
+        .join(targets, [key, "bin"])
         .withColumn("n_so_far", F.sum("n").over(in_bin))
         .where(F.col("n_so_far") >= F.col("position_in_bin"))
     )

@@ -17,12 +17,14 @@ COMPACTED_THROUGH = "compacted_through"  # the history of later versions lies in
 
 _CHANGE = f"pair string, current_price {PRICE}, previous_price {PRICE}"
 
+# The first three are stored with bookkeeping columns, which the readers of the same names leave out.
 GOLD_TABLES = {
     "history": f"{schemas.QUOTE_HISTORY}, load_seq bigint, run_id bigint, n_copies bigint",
     "current": f"{schemas.CURRENT_QUOTES}, load_seq bigint, merge_action string",
     "changes": (
         f"{_CHANGE}, pct_change decimal(10,4), too_large boolean, computed_at timestamp, "
-        f"newest array<struct<extracted_at timestamp, load_seq bigint, id bigint, price {PRICE}>>"
+        f"newest array<struct<extracted_at timestamp, load_seq bigint, id bigint, price {PRICE}>>, "
+        "recomputed boolean"
     ),
     "quarantine": f"{schemas.SILVER_QUOTES}, reason string",
     "quarantined_changes": f"{_CHANGE}, computed_at timestamp, reason string",
@@ -48,7 +50,8 @@ class Gold(TableSet):
 
     def changes(self, version: Version | None = None) -> DataFrame:
         """The latest change of each pair that has two history rows."""
-        return self.read("changes", version).where(F.col("previous_price").isNotNull()).drop("newest")
+        changes = self.read("changes", version).where(F.isnotnull("previous_price"))
+        return changes.drop("newest", "recomputed")
 
     def overview(self) -> DataFrame:
         """Each current quote with the size of its pair's history and its latest change."""

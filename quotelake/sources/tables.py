@@ -65,9 +65,13 @@ class TableSet:
         return self.scan(table, [stored[name] for name in names])
 
     def scan(self, table: str, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, self.schemas[table])
-        return self.spark.read.schema(self.schemas[table]).parquet(*folders)
+        """Read folders as one table. An adopted one is scanned apart, as it may be partitioned."""
+        schema = self.schemas[table]
+        own = [folder for folder in folders if folder.startswith(f"{self.root}/")]
+        rows = self.spark.read.schema(schema).parquet(*own) if own else empty_table(self.spark, schema)
+        for adopted in sorted(set(folders) - set(own)):
+            rows = rows.union(self.spark.read.schema(schema).parquet(adopted).select(*rows.columns))
+        return rows
 
     def batch_stream(self) -> DataFrame:
         """A stream with one row of (number, batch) for each commit."""
@@ -124,14 +128,13 @@ class Update:
 
     def adopt(self, table: str, location: str) -> DataFrame:
         """Make existing Parquet files a part of a table, in place and without copying them."""
-        self._parts[table][self.batch] = Folder(self.tables.spark, location).address
-        return self.tables.scan(table, [location])
+        return self._add(table, Folder(self.tables.spark, location).address)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Write this batch's part of a table and return the written rows."""
         folder = self.new_folder(table)
         rows.select(*self._columns(table)).write.parquet(folder)
-        return self.adopt(table, folder)
+        return self._add(table, folder)
 
     def replace(self, table: str, rows: DataFrame, parts: list[str] | None = None) -> DataFrame:
         """Write rows in the place of a whole table, or of some of its parts."""
@@ -152,6 +155,10 @@ class Update:
         self.tables.commit(version)
         return version
 
+    def _add(self, table: str, folder: str) -> DataFrame:
+        self._parts[table][self.batch] = folder
+        return self.tables.scan(table, [folder])
+
     def _forget(self, table: str, parts: list[str]) -> None:
         for name in parts:
             self._parts[table].pop(name, None)

@@ -54,7 +54,7 @@ def scenario_step(step: int, first_seq: int) -> list[tuple]:
 )
 def test_what_loads_leave_in_gold(spark, gold, batches, any_order):
     for number, batch in enumerate(batches):
-        load_quotes(quotes(spark, *batch), gold, f"batch {number}", at(number), any_order=any_order)
+        load_quotes(quotes(spark, *batch), gold, f"batch {number}", at(60), any_order=any_order)
     expected = sorted(SCENARIOS.items())
     assert rows_of(gold.current(), "pair", "price") == [(pair, case[1]) for pair, case in expected]
     assert rows_of(gold.changes(), *CARD) == [(pair, *case[2]) for pair, case in expected if case[2]]
@@ -120,6 +120,15 @@ def test_sparse_sequence_numbers_do_not_exhaust_the_ids(spark):
     assert last_id == 2**62 + 4
 
 
+def test_a_partitioned_history_is_adopted_in_place(spark, gold, tmp_path):
+    stored = history(spark, point(7, "A", 1, 0), point(9, "B", 1, 0))
+    stored.write.parquet(f"{tmp_path}/old", partitionBy="pair")
+    adopt_tables(gold, f"{tmp_path}/old")
+    load_quotes(quotes(spark, quote(1, "A", 2, 15)), gold, "first", at(16))
+    assert rows_of(gold.history(), "id", "pair") == [(7, "A"), (9, "B"), (10, "A")]
+    assert rows_of(gold.changes(), *CARD) == [("A", 2, 1, 100)]
+
+
 def test_tables_are_adopted_only_into_an_empty_gold(spark, gold, awkward):
     load_quotes(quotes(spark, quote(1, "A", 1)), gold, "first", at(1))
     with pytest.raises(ValueError, match="already holds"):
