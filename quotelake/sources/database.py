@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,14 @@ PAIR_KEY = ("pair", "pair_length")
 _PAIR = {"pair": "{pair} NOT NULL", "pair_length": "INTEGER NOT NULL"}
 _AMOUNT = "NUMERIC(20, 8)"
 
-# Each table's primary key and columns.
+
+class Table(NamedTuple):
+    key: tuple[str, ...]
+    columns: dict[str, str]
+
+
 TABLES = {
-    "current_quotes": (
+    "current_quotes": Table(
         PAIR_KEY,
         {
             **_PAIR,
@@ -32,7 +38,7 @@ TABLES = {
             "updated_at": "{instant} NOT NULL",
         },
     ),
-    "quote_history": (
+    "quote_history": Table(
         ("id",),
         {
             "id": "BIGINT NOT NULL",
@@ -43,7 +49,7 @@ TABLES = {
             "inserted_at": "{instant} NOT NULL",
         },
     ),
-    "price_changes": (
+    "price_changes": Table(
         PAIR_KEY,
         {
             **_PAIR,
@@ -53,7 +59,7 @@ TABLES = {
             "computed_at": "{instant} NOT NULL",
         },
     ),
-    "published_versions": (
+    "published_versions": Table(
         ("replaces",),
         {"replaces": "INTEGER NOT NULL", "gold_version": "INTEGER NOT NULL"},
     ),
@@ -108,10 +114,12 @@ class Database:
 
     @contextmanager
     def staging_table(self, table: str) -> Iterator[str]:
-        """An empty table with the columns of another but no key, dropped afterwards."""
+        """An empty table with the columns of another but no unique key, dropped afterwards."""
         name = f"staged_{uuid.uuid4().hex}"
         with self.transaction() as execute:
             execute(f"CREATE TABLE {name} AS SELECT * FROM {table} WITH NO DATA")
+            if TABLES[table].key == PAIR_KEY:
+                execute(f"CREATE INDEX {name}_pair ON {name} ({', '.join(PAIR_KEY)})")
         try:
             yield name
         finally:
@@ -120,7 +128,7 @@ class Database:
 
     def insert(self, rows: DataFrame, target: str, like: str) -> None:
         """Write rows from the executors into a table that has the columns of ``like``."""
-        shaped = rows.withColumn("pair_length", F.length("pair")).select(*TABLES[like][1])
+        shaped = rows.withColumn("pair_length", F.length("pair")).select(*TABLES[like].columns)
         options = {"numPartitions": str(self.connections), "batchsize": "10000", **self.properties}
         shaped.write.jdbc(self.url, target, "append", options)
 
