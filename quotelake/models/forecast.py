@@ -9,32 +9,38 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import HOUR, SLOTS_PER_HOUR, period_start
 from quotelake.functions.columns import floor_div
 from quotelake.models.saved import SavedAsJson
 
-# The features besides ``baseline``: the mean volatility over this many hours before.
-SPANS = {"mean_4h": 4, "mean_24h": 24, "mean_ever": -Window.unboundedPreceding}
-FEATURES = ("baseline", *SPANS)
+# Each feature is the mean volatility over this many hours before the one to forecast.
+FEATURES = {"baseline": 1, "mean_4h": 4, "mean_24h": 24, "mean_week": 168}
 FOLDS = 5
 
 
 def forecast_cases(returns: DataFrame) -> DataFrame:
-    """Each complete hour that follows one: its ``actual`` volatility and features from before it."""
+    """The features of each hour that follows a complete one.
+
+    ``actual`` is that hour's volatility. It is null if the hour is incomplete or still to come.
+    """
     by_hour = Window.partitionBy("pair").orderBy("hour")
-    spans = {"baseline": 1, **SPANS}
+
+    def mean_volatility(first: int, last: int) -> Column:
+        return F.avg("volatility").over(by_hour.rangeBetween(first, last))
+
     return (
         returns.groupBy("pair", floor_div("slot", SLOTS_PER_HOUR).alias("hour"))
-        .agg(F.count("*").alias("n"), F.sqrt(F.sum(F.col("log_return") ** 2)).alias("actual"))
+        .agg(F.count("*").alias("n"), F.sqrt(F.sum(F.col("log_return") ** 2)).alias("volatility"))
         .where(F.col("n") == SLOTS_PER_HOUR)
-        .withColumns(
-            {name: F.avg("actual").over(by_hour.rangeBetween(-spans[name], -1)) for name in spans}
+        .select(
+            "pair",
+            period_start(F.col("hour") + 1, HOUR).alias("hour_start"),
+            mean_volatility(1, 1).alias("actual"),
+            *(mean_volatility(1 - hours, 0).alias(name) for name, hours in FEATURES.items()),
         )
-        .where(F.isnotnull("baseline"))
-        .select("pair", period_start("hour", HOUR).alias("hour_start"), "actual", *FEATURES)
     )
 
 
@@ -52,7 +58,8 @@ class VolatilityModel(SavedAsJson):
         """
         terms = [F.lit(1.0), *map(F.col, FEATURES), F.col("actual")]
         products = F.array(*(F.array(*(F.sum(a * b) for b in terms)) for a in terms))
-        folds = cases.groupBy(F.pmod(F.xxhash64("pair"), F.lit(FOLDS))).agg(products.alias("sums"))
+        known = cases.where(F.isnotnull("actual"))
+        folds = known.groupBy(F.pmod(F.xxhash64("pair"), F.lit(FOLDS))).agg(products.alias("sums"))
         moments = [np.array(row.sums) for row in folds.collect()]
         if not moments:
             return cls(0.0, {"baseline": 1.0})

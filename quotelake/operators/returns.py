@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import SLOT, date_of_slot, period_of, period_start
-from quotelake.functions.columns import earliest, floor_div, let, record
+from quotelake.functions.columns import earliest, floor_div
 from quotelake.functions.naming import is_currency_pair, quote_currency
 from quotelake.operators.dashboard import positive_points
 
@@ -140,53 +140,3 @@ def market_index(returns: DataFrame, base_level: float = 100.0) -> DataFrame:
             (base_level * F.exp(F.sum("mean_return").over(so_far))).alias("index_level"),
         )
     )
-
-
-def clipped_bands(returns: DataFrame, sigmas: float = 4.0, min_returns: int = 24) -> DataFrame:
-    """Each pair's range of normal returns, found by removing outliers until none is left.
-
-    The passes run as a fold over the pair's array of returns, so that they cost no further
-    shuffle or job. Every pass but the last removes a return, so the array's length is enough.
-    """
-    kept = F.col("kept")
-    low, high = F.array_min(kept), F.array_max(kept)
-    spread = let(_mean(kept), lambda mean: _stddev(kept, mean))
-
-    def clip(state: Column, _: Column) -> Column:
-        def after(inliers: Column) -> Column:
-            settled = F.size(inliers) == F.size(state.kept)
-            return record(kept=inliers, n_passes=state.n_passes + 1, settled=settled)
-
-        return F.when(state.settled, state).otherwise(let(_inliers(state.kept, sigmas), after))
-
-    final = F.aggregate("returns", record(kept="returns", n_passes=F.lit(0), settled=F.lit(False)), clip)
-    return (
-        return_series(returns, min_returns)
-        .select("pair", F.size("returns").cast("bigint").alias("n_returns"), F.inline(F.array(final)))
-        .select(
-            "pair",
-            "n_returns",
-            (F.col("n_passes") - 1).alias("n_rounds"),
-            F.size(kept).cast("bigint").alias("n_kept"),
-            low.alias("low_return"),
-            high.alias("high_return"),
-            F.when(low == high, 0.0).otherwise(spread).alias("kept_stddev"),
-        )
-    )
-
-
-def _mean(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value) / F.size(values)
-
-
-def _stddev(values: Column, mean: Column) -> Column:
-    squares = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + (value - mean) ** 2)
-    return F.sqrt(squares / F.greatest(F.size(values) - 1, F.lit(1)))
-
-
-def _inliers(values: Column, sigmas: float) -> Column:
-    def around(mean: Column) -> Column:
-        limit = sigmas * _stddev(values, mean)
-        return let(limit, lambda reach: F.filter(values, lambda value: F.abs(value - mean) <= reach))
-
-    return let(_mean(values), around)

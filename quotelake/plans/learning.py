@@ -22,12 +22,12 @@ from quotelake.sources.inputs import read_history, read_table
 def volatility_forecast(
     spark: SparkSession, tables: str, output: str | None = None, clock: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Train on the hours before the clock, save the model, and forecast each hour from then on."""
+    """Train on the hours before the clock, save the model, and test it on each hour from then on."""
     output = output or new_folder(spark, "volatility-model")
     cases = materialize(forecast_cases(slot_returns(read_history(spark, tables))))
     is_past = F.col("hour_start") < F.lit(clock)
     VolatilityModel.fit(cases.where(is_past)).save(spark, output)
-    forecasts = VolatilityModel.load(spark, output).predict(cases.where(~is_past))
+    forecasts = VolatilityModel.load(spark, output).predict(cases.where(~is_past & F.isnotnull("actual")))
     return forecasts.select("pair", "hour_start", "actual", "baseline", "predicted")
 
 

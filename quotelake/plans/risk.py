@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.models.bands import clipped_bands
 from quotelake.operators import returns, sketches
 from quotelake.plans.defaults import LEADING_PAIR
 from quotelake.runtime import materialize
@@ -24,7 +25,7 @@ def ewma_volatility(spark: SparkSession, tables: str) -> DataFrame:
 
 def clipped_return_bands(spark: SparkSession, tables: str) -> DataFrame:
     """Each pair's range of normal moves, after outliers are removed until none is left."""
-    return returns.clipped_bands(returns.slot_returns(read_history(spark, tables), math.inf))
+    return clipped_bands(returns.slot_returns(read_history(spark, tables), math.inf))
 
 
 def benchmark_beta(spark: SparkSession, tables: str, benchmark: str = LEADING_PAIR) -> DataFrame:

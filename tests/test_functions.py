@@ -1,3 +1,5 @@
+"""Column expressions on hand-picked values. The junk texts are made up for the tests."""
+
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from fractions import Fraction

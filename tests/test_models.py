@@ -109,7 +109,8 @@ def test_a_forecast_uses_nothing_from_its_own_hour_or_later(spark):
     unseen = {"same": series["P0"], "shocked": np.concatenate([series["P0"][:200], series["P9"][200:]])}
     forecasts = frame(model.predict(forecast_cases(returns_table(spark, unseen))))
     by_hour = forecasts.pivot(index="hour_start", columns="pair", values="predicted")
-    assert list(by_hour.same == by_hour.shocked) == [True] * 50 + [False] * 49
+    assert list(by_hour.same == by_hour.shocked) == [True] * 50 + [False] * 50
+    assert list(forecasts[forecasts.actual.isna()].hour_start) == [by_hour.index[-1]] * 2
 
 
 def test_clusters_are_settled_and_tighter_than_quartiles(spark, tables, tmp_path):
