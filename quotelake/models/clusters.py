@@ -51,12 +51,7 @@ class BehaviourClusters(SavedAsJson):
         scales = [1 / deviation if deviation else 0.0 for deviation in deviations]
         if n_pairs == 0:
             return cls(scales, [[0.0] * len(FEATURES)])
-        ranked = with_position(features, [FEATURES[0], "pair"])
-        size, remainder = divmod(n_pairs, k)
-        group_ends = [number * size + min(number, remainder) for number in range(1, k + 1)]
-        group = sum((F.col("position") > end).cast("int") for end in group_ends)
-        model = cls(scales, [row.mean for row in _summarize(ranked, group, group)])
-        previous = None
+        previous, model = None, cls(scales, _means_of_equal_groups(features, n_pairs, k))
         while True:
             clusters = _summarize(features, model._nearest(), (previous or model)._nearest())
             if previous and sum(row.n_moved for row in clusters) <= tolerance * n_pairs:
@@ -78,6 +73,14 @@ class BehaviourClusters(SavedAsJson):
         return F.array_min(F.transform(means, choice))["id"]
 
 
+def _means_of_equal_groups(features: DataFrame, n_pairs: int, k: int) -> list[list[float]]:
+    size, remainder = divmod(n_pairs, k)
+    group_ends = [number * size + min(number, remainder) for number in range(1, k + 1)]
+    group = sum((F.col("position") > end).cast("int") for end in group_ends)
+    ranked = with_position(features, ["mean_abs_return", "pair"])
+    return [row.mean for row in _summarize(ranked, group, group)]
+
+
 def _summarize(features: DataFrame, cluster: Column, cluster_before: Column) -> list:
     """One row per cluster: its mean, and how many of its pairs were in another cluster before."""
     clusters = features.groupBy(cluster.alias("cluster")).agg(

@@ -38,24 +38,16 @@ def comoving_pairs(
     """
     moving = return_series(returns, min_returns).where(F.exists("returns", lambda value: value != 0))
     series = materialize(moving.withColumn("content", F.xxhash64("slots", "returns")))
-    # Pairs with the very same returns are interchangeable as neighbours. A few of them take part
-    # in the search, and those few are also the best neighbours that the others can have.
-    ranked = series.withColumn("twin", F.row_number().over(Window.partitionBy("content").orderBy("pair")))
-    delegates = materialize(ranked.where(F.col("twin") <= top + 1).select("pair", "content", "twin"))
-    searched = series.join(delegates, "pair", "left_semi")
-    twins = (
-        series.join(delegates, "pair", "left_anti")
-        .join(delegates.where(F.col("twin") <= top).withColumnRenamed("pair", "neighbour"), "content")
-        .select("pair", "neighbour", F.lit(1.0).alias("similarity"))
-    )
+    delegates, twin_matches = _set_twins_aside(series, top)
+    bits, tables = _hash_shape(delegates.count(), bucket_size, min_similarity, miss_rate)
+    buckets = materialize(_buckets(series.join(delegates, "pair", "left_semi"), bits, tables))
 
     def best_in_tile(members: pd.DataFrame) -> pd.DataFrame:
         return _best_matches(members, top, min_similarity)
 
-    bits, tables = hash_shape(delegates.count(), bucket_size, min_similarity, miss_rate)
     best_first = Window.partitionBy("pair").orderBy(F.desc("similarity"), "neighbour")
     return (
-        _tiles(materialize(_buckets(searched, bits, tables)), 2 * bucket_size)
+        _tiles(buckets, share_size=2 * bucket_size)
         .join(series, "pair")
         .groupBy("table", "bucket", "tile")
         .applyInPandas(best_in_tile, "pair string, neighbour string, similarity double")
@@ -64,11 +56,24 @@ def comoving_pairs(
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= top)
         .drop("rank")
-        .unionByName(twins)
+        .unionByName(twin_matches)
     )
 
 
-def hash_shape(n_pairs: int, bucket_size: int, similarity: float, miss_rate: float) -> tuple[int, int]:
+def _set_twins_aside(series: DataFrame, top: int) -> tuple[DataFrame, DataFrame]:
+    """The pairs that take part in the search, and the finished neighbours of all others.
+
+    Pairs with the very same returns are interchangeable as neighbours. So a few delegates stand in
+    for them, and those are also the best neighbours that the rest can have.
+    """
+    twin = F.row_number().over(Window.partitionBy("content").orderBy("pair")).alias("twin")
+    delegates = materialize(series.select("pair", "content", twin).where(F.col("twin") <= top + 1))
+    neighbours = delegates.where(F.col("twin") <= top).withColumnRenamed("pair", "neighbour")
+    matches = series.join(delegates, "pair", "left_anti").join(neighbours, "content")
+    return delegates, matches.select("pair", "neighbour", F.lit(1.0).alias("similarity"))
+
+
+def _hash_shape(n_pairs: int, bucket_size: int, similarity: float, miss_rate: float) -> tuple[int, int]:
     """The hyperplanes per table that give buckets of the wanted size, and the tables needed."""
     if n_pairs <= bucket_size:
         return 0, 1
@@ -104,6 +109,7 @@ def _tiles(buckets: DataFrame, share_size: int) -> DataFrame:
 
 
 def _best_matches(members: pd.DataFrame, top: int, min_similarity: float) -> pd.DataFrame:
+    """Each member's best others in one tile. Slots are taken in stretches to bound the memory."""
     size = len(members)
     values = np.concatenate([each / np.linalg.norm(each) for each in members["returns"]])
     rows = np.repeat(np.arange(size), members["slots"].map(len))
