@@ -1,20 +1,14 @@
-"""Currencies as a network whose links are the quoted pairs: routes, markets and loops.
-
-Every iteration ends in a written table. That keeps plans short, survives lost executors and
-tells Spark the true size of each side of the next join, so it broadcasts a side only when it is
-small and otherwise splits the hub currencies, which most links touch, as skewed join keys.
-"""
+"""Currencies as a network whose links are the quoted pairs: routes and markets."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import utc_date
-from quotelake.functions.columns import computed_once, record
+from quotelake.functions.columns import record
 from quotelake.operators.currencies import with_currencies
+from quotelake.operators.graph import connected_components, walks_to_next_branch
 from quotelake.runtime import materialize
 
 
@@ -25,7 +19,8 @@ def conversion_routes(current: DataFrame, target: str) -> DataFrame:
     same currencies the one that quotes in that neighbour. Routes spread out from the target, in
     each pass from one branching currency to the next, until none improves.
     """
-    walks = _walks_to_next_branch(_conversion_steps(current), target)
+    walks = walks_to_next_branch(_conversion_steps(current), target)
+    walks = walks.withColumnsRenamed({"node": "currency", "next": "next_currency"})
     currencies = walks.select("currency").distinct()
     routes = currencies.where(F.col("currency") == target).select(
         "currency",
@@ -45,85 +40,6 @@ def conversion_routes(current: DataFrame, target: str) -> DataFrame:
     return currencies.join(routes.drop("is_spread"), "currency", "left")
 
 
-def _conversion_steps(current: DataFrame) -> DataFrame:
-    """What one unit of each ``currency`` is ``worth`` in each ``next_currency`` that it is paired with."""
-    price = F.col("price").cast("double")
-    both_ways = F.array(
-        record(currency="base", next_currency="quote", inverse=F.lit(False), worth=price),
-        record(currency="quote", next_currency="base", inverse=F.lit(True), worth=1 / price),
-    )
-    return (
-        with_currencies(current.where(F.col("price") > 0))
-        .select(F.inline(both_ways))
-        .groupBy("currency", "next_currency")
-        .agg(F.min_by("worth", "inverse").alias("worth"))
-    )
-
-
-def _walks_to_next_branch(steps: DataFrame, target: str) -> DataFrame:
-    """Carry each step on to its ``end``, through all currencies that leave it no choice.
-
-    Those are the currencies with two neighbours. Joining walks to walks doubles their ``length``,
-    so a chain of a million links takes twenty passes.
-    """
-    passable = (F.count("*") == 2) & (F.col("currency") != target)
-    steps = materialize(steps)
-    degrees = materialize(steps.groupBy("currency").agg(passable.alias("passable")))
-    walks = steps.join(degrees, "currency").withColumns(
-        {"length": F.lit(1), "before_end": F.col("currency"), "end": F.col("next_currency")}
-    )
-    goes_on = (F.col("on.currency") == F.col("end")) & (F.col("on.next_currency") != F.col("before_end"))
-    longer = {
-        "worth": F.col("worth") * F.coalesce("on.worth", F.lit(1.0)),
-        "length": F.col("length") + F.coalesce("on.length", F.lit(0)),
-        "before_end": F.coalesce("on.before_end", "before_end"),
-        "end": F.coalesce("on.end", "end"),
-        "has_grown": F.isnotnull("on"),
-    }
-    n_grown = None
-    while True:
-        onward = walks.where("passable").select(F.struct("*").alias("on"))
-        walks = materialize(walks.join(onward, goes_on, "left").withColumns(longer).drop("on"))
-        n_grown_before, n_grown = n_grown, walks.where("has_grown").count()
-        # If no walk has come to an end, the growing ones circle in rings that lead nowhere.
-        if n_grown in (0, n_grown_before):
-            return walks
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Give each ``node`` of the undirected links (a, b) a ``label`` that its whole component shares.
-
-    In each pass every node points to its least neighbour, in an order drawn by hash, and nodes
-    whose pointers lead to the same place merge into one. A star collapses in one pass and a chain
-    shrinks by a constant factor, so passes grow with the logarithm of a component's size.
-    """
-
-    def both_ways(rows: DataFrame) -> DataFrame:
-        ends = F.array(record(node="a", other="b"), record(node="b", other="a"))
-        return rows.select(F.inline(ends))
-
-    def relabel(rows: DataFrame, labels: DataFrame, end: str) -> DataFrame:
-        renamed = labels.select(F.col("node").alias(end), F.col("label").alias("new"))
-        return rows.join(renamed, end, "left").withColumn(end, F.coalesce("new", end)).drop("new")
-
-    merges = []
-    links = materialize(links)
-    while not merges or not links.isEmpty():
-        drawn = record(lot=F.xxhash64("other", F.lit(len(merges))), node="other")
-        pointers = materialize(both_ways(links).groupBy("node").agg(F.min(drawn).alias("first")))
-        onward = pointers.select(F.col("node").alias("via"), F.col("first").alias("second"))
-        labels = materialize(
-            pointers.withColumn("via", F.col("first.node"))
-            .join(onward, "via")
-            .select("node", F.least("first", "second")["node"].alias("label"))
-        )
-        merged = relabel(relabel(links, labels, "a"), labels, "b")
-        links = materialize(merged.where(F.col("a") != F.col("b")).distinct())
-        merges.append(labels)
-    final = reduce(lambda later, earlier: relabel(earlier, later, "label"), reversed(merges))
-    return final.select("node", "label")
-
-
 def daily_markets(history: DataFrame) -> DataFrame:
     """Group each day's currencies into markets, the sets that the day's pairs connect."""
     priced = history.where(F.col("price") > 0).select("pair", utc_date("extracted_at").alias("day"))
@@ -138,76 +54,16 @@ def daily_markets(history: DataFrame) -> DataFrame:
     return members.join(materialize(markets), "label").drop("label")
 
 
-def arbitrage_loops(current: DataFrame, fee: float = 0.0, min_gain: float = 1e-9) -> DataFrame:
-    """Loops of trades, of any length, that end with more money than they began with.
-
-    A trade sells a pair's base at the bid or buys it at the ask, and costs the share ``fee``.
-    Each row is a loop without a repeated currency: its ``legs`` from its least currency on, and
-    the ``gain`` of going around once (0.01 is one percent).
-
-    A market can hold exponentially many such loops, so they are not all listed. This is a
-    Bellman-Ford search in which each currency keeps the best path that ends in it, and a trade
-    that leads back into a path with a profit is reported instead of followed. When it ends, all
-    other trades fit one set of consistent values. So every profitable loop shares a conversion
-    with a reported one, and an empty result proves that there is none.
-    """
-    trades = materialize(_best_trades(current, fee))
-    no_legs = F.array().cast(f"array<{trades.schema.simpleString()}>")
-    paths = trades.select(F.col("source").alias("currency")).distinct()
-    paths = paths.withColumns({"worth": F.lit(0.0), "legs": no_legs, "is_new": F.lit(True)})
-    found = []
-    while not found or not paths.where("is_new").isEmpty():
-        step = materialize(_extend_paths(paths, trades, min_gain))
-        paths = step.where(F.isnull("closed_by"))
-        found.append(step.where(F.isnotnull("closed_by")).select("legs"))
-    sources, size = F.col("legs.source"), F.size("legs")
-    start = F.array_position(sources, F.array_min(sources)).cast("int")
-    from_least = F.slice(F.concat("legs", "legs"), start, size)
-    loops = reduce(DataFrame.union, found).select(from_least.alias("legs"))
-    gain = F.expm1(F.aggregate("legs", F.lit(0.0), lambda so_far, leg: so_far + F.log(leg.rate)))
-    return loops.distinct().withColumn("gain", computed_once(gain)).where(F.col("gain") > min_gain)
-
-
-def _best_trades(current: DataFrame, fee: float) -> DataFrame:
-    """For each conversion from ``source`` to ``target``, the trade with the best rate."""
-    bid, ask = F.col("bid").cast("double"), F.col("ask").cast("double")
-    sides = F.array(
-        record(source="base", target="quote", rate=bid, side=F.lit("sell")),
-        record(source="quote", target="base", rate=F.try_divide(F.lit(1), ask), side=F.lit("buy")),
-    )
-    return (
-        with_currencies(current)
-        .select("pair", F.inline(sides))
-        .where((F.col("rate") > 0) & (F.col("source") != F.col("target")))
-        .groupBy("source", "target")
-        .agg(F.max(record(rate=F.col("rate") * (1 - fee), side="side", pair="pair")).alias("best"))
-        .select("source", "target", "best.*")
-    )
-
-
-def _extend_paths(paths: DataFrame, trades: DataFrame, min_gain: float) -> DataFrame:
-    """Try every trade from the end of each new path, and keep each currency's best path.
-
-    A trade back into its own path gives an extra row with just the loop, marked by ``closed_by``.
-    """
-    entry = F.array_position(F.col("legs.source"), F.col("target")).cast("int")
-    kept_legs = F.slice("legs", F.greatest(entry, F.lit(1)), F.size("legs"))
-    extended = (
-        paths.where("is_new")
-        .join(trades, F.col("currency") == F.col("source"))
-        .select(
-            F.col("target").alias("currency"),
-            (F.col("worth") + F.log("rate")).alias("worth"),
-            F.array_append(kept_legs, F.struct(*trades.columns)).alias("legs"),
-            "is_new",
-            F.when(entry > 0, F.col("source")).alias("closed_by"),
-        )
+def _conversion_steps(current: DataFrame) -> DataFrame:
+    """What one unit of each currency is worth in each currency that it is paired with."""
+    price = F.col("price").cast("double")
+    directions = F.array(
+        record(node="base", next="quote", inverse=F.lit(False), worth=price),
+        record(node="quote", next="base", inverse=F.lit(True), worth=1 / price),
     )
-    # An old path keeps its place against a gain that is mere floating-point noise.
-    merit = F.col("worth") + F.when(F.col("is_new"), 0.0).otherwise(min_gain)
     return (
-        extended.unionByName(paths.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
-        .groupBy("currency", "closed_by")
-        .agg(F.max(F.struct(merit, "worth", "legs", "is_new")).alias("best"))
-        .select("currency", "closed_by", "best.worth", "best.legs", "best.is_new")
+        with_currencies(current.where(F.col("price") > 0))
+        .select(F.inline(directions))
+        .groupBy("node", "next")
+        .agg(F.min_by("worth", "inverse").alias("worth"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators import currencies, network
+from quotelake.operators.arbitrage import arbitrage_loops
 from quotelake.plans.defaults import BRIDGE_COIN, LOCAL_CURRENCY, MAIN_COIN
 from quotelake.sources.inputs import read_current, read_history
 
@@ -40,7 +41,7 @@ def arbitrage_cycles(spark: SparkSession, tables: str, fee: float = 0.0) -> Data
     """Loops of conversions that end with more money than they began with, at current quotes."""
     start = F.col("legs")[0]["source"]
     trades = F.transform("legs", lambda leg: F.concat_ws(" ", leg.side, leg.pair))
-    return network.arbitrage_loops(read_current(spark, tables), fee).select(
+    return arbitrage_loops(read_current(spark, tables), fee).select(
         start.alias("start_currency"),
         F.concat_ws(" > ", start, "legs.target").alias("route"),
         F.array_join(trades, ", ").alias("trades"),

@@ -6,7 +6,9 @@ from itertools import combinations, pairwise
 import pytest
 
 from quotelake import schemas
-from quotelake.operators.network import arbitrage_loops, connected_components, conversion_routes
+from quotelake.operators.arbitrage import arbitrage_loops
+from quotelake.operators.graph import connected_components
+from quotelake.operators.network import conversion_routes
 from quotelake.plans.currencies import arbitrage_cycles
 from tests.builders import at, rows_of, table
 from tests.comparison import run_sql
@@ -108,6 +110,16 @@ def test_a_long_loop_is_found_unless_fees_eat_its_gain(spark):
     assert arbitrage_loops(market(spark, ring, 0.001), fee=0.001).isEmpty()
 
 
+def test_loops_through_long_chains_bare_rings_and_opposite_pairs(spark):
+    long = {f"L{a}-L{b}": 1.0 for a, b in pairwise([*range(400), 0])} | {"L7-L8": 2, "LEAF-L0": 5}
+    bare, opposite = {"A-B": 1, "B-C": 1, "C-A": 0.5}, {"X-Y": 2, "Y-X": 1, "Y-Z": 1}
+    assert sorted(routes_of(arbitrage_loops(market(spark, long | bare | opposite)))) == [
+        (["A", "C", "B", "A"], pytest.approx(1)),
+        ([f"L{n}" for n in [*range(400), 0]], pytest.approx(1)),
+        (["X", "Y", "X"], pytest.approx(1)),
+    ]
+
+
 def test_loops_in_random_markets_are_real_and_cover_all_others(spark):
     dice, prices = random.Random(0), {}
     for island in range(40):
