@@ -89,10 +89,13 @@ FROM {_CURRENT_AFTER_BATCH}
 """
 
 HISTORY_APPEND = f"""
-SELECT load_seq,
-    (SELECT coalesce(max(id), 0) FROM quote_history) + 1 + load_seq - min(load_seq) OVER () AS id,
+SELECT load_seq, CAST(last_id + CASE WHEN max(shift) OVER () < ({2**63 - 1} - last_id) // 10000
+        THEN shift + 1 ELSE row_number() OVER (ORDER BY load_seq) END AS BIGINT) AS id,
     pair, price, volume_24h, extracted_at, {LOAD_CLOCK} AS inserted_at
-FROM {RECORDS}
+FROM (
+    SELECT *, CAST(load_seq AS HUGEINT) - min(load_seq) OVER () AS shift,
+        (SELECT greatest(max(id), 0) FROM quote_history) AS last_id
+    FROM {RECORDS})
 """
 
 HISTORY_IDS = f"SELECT load_seq, pair, id FROM ({HISTORY_APPEND})"

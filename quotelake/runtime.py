@@ -56,9 +56,13 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame):
-    """Cache rows while several writes use them; lost blocks are computed again."""
+    """Cache rows while several writes use them; lost blocks are computed again.
+
+    The cache is filled first, or writes that start together would each compute the rows.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

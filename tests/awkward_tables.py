@@ -117,7 +117,8 @@ def _silver(dice) -> list[tuple]:
         amounts = [_mostly(dice, round(dice.uniform(0.5, 3), 9), DOUBLES, 0.05) for _ in range(4)]
         trade_id = _mostly(dice, dice.randrange(-2, 200), [None])
         place = (number // 8, _path(dice, pair, ".parquet"), pair)
-        rows.append((number, *place, *amounts, trade_id, _time_text(dice), _time_text(dice)))
+        load_seq = number * 6 * 10**15  # spans more than half of the 64-bit range
+        rows.append((load_seq, *place, *amounts, trade_id, _time_text(dice), _time_text(dice)))
     return rows
 
 
