@@ -83,7 +83,8 @@ def card(order: str) -> str:
 
 HAS_NUMBERS = "price IS NOT NULL AND bid IS NOT NULL AND ask IS NOT NULL AND volume_24h IS NOT NULL"
 
-IS_LOADABLE = f"""(length(pair) <= 20
+# DuckDB can answer a range test from a file's statistics, which leave NaN out; hence isfinite.
+IS_LOADABLE = f"""(length(pair) <= 20 AND isfinite(price + bid + ask + volume_24h)
     AND abs(price) < 1e12 AND abs(bid) < 1e12 AND abs(ask) < 1e12 AND abs(volume_24h) < 1e12
     AND {iso("extracted_at")} IS NOT NULL
     AND (exchange_time IS NULL OR {iso("exchange_time")} IS NOT NULL))"""

@@ -48,7 +48,7 @@ GOLD_CONSTRAINT_VIOLATIONS = f"""
 SELECT load_seq, column_name, pair,
     CASE WHEN isfinite(amount) THEN 'out_of_range' ELSE 'not_finite' END AS violation
 FROM (UNPIVOT silver_quotes ON price, bid, ask, volume_24h INTO NAME column_name VALUE amount)
-WHERE NOT abs(amount) < 1e12
+WHERE NOT isfinite(amount) OR abs(amount) >= 1e12
 UNION ALL
 SELECT load_seq, column_name, pair, 'bad_time'
 FROM (UNPIVOT silver_quotes ON exchange_time, extracted_at INTO NAME column_name VALUE spelled)
@@ -76,7 +76,7 @@ SELECT pair, {hour_start("polled_at")} AS hour_start, count(*) AS n_quotes,
 FROM (
     SELECT *, {iso("extracted_at")} AS polled_at,
         CASE WHEN bid <= ask THEN (ask - bid) / ((ask + bid) / 2) * 10000 END AS spread
-    FROM silver_quotes WHERE bid > 0 AND bid < 1e12 AND ask > 0 AND ask < 1e12)
+    FROM silver_quotes WHERE isfinite(bid + ask) AND bid > 0 AND bid < 1e12 AND ask > 0 AND ask < 1e12)
 WHERE polled_at IS NOT NULL GROUP BY ALL
 """
 
