@@ -12,8 +12,11 @@ _TOLERANCE = 1e-3
 _LONGEST_STEP = 1.0
 _RIDGE = 0.01
 
-# Made-up examples without words, half a toxic one in two, keep the intercept finite.
-_PRIOR_TOXIC, _PRIOR_EXAMPLES = 0.5, 2.0
+# Imagined examples without words, half a positive one in two, keep the intercept finite.
+_PRIOR_POSITIVE, _PRIOR_EXAMPLES = 0.5, 2.0
+
+# A column's own odds are taken as if it were in this many more negative examples.
+_DOUBT = 3
 
 
 @dataclass(frozen=True)
@@ -50,13 +53,16 @@ def fit_paired_logistic(
     """The intercept and weights w that minimize log loss + sum of pair_weight * (difference . w)² + L1.
 
     ``examples`` holds only ones. A column's L1 penalty grows with the root of its number of examples,
-    as the pull of noisy labels does. The penalty is then eased for the columns that have overcome it
-    (the adaptive lasso), so that it selects words without weakening them.
+    as the pull of noisy labels does. It is eased for columns that predict the label on their own or
+    have overcome it before (the adaptive lasso), so that it selects words without weakening them.
     """
     descent = _Descent(examples, labels, differences, pair_weights)
-    penalties = sparsity * (1 + np.sqrt(np.bincount(examples.columns, minlength=examples.n_columns)))
+    n_examples = np.bincount(examples.columns, minlength=examples.n_columns)
+    n_positive = np.bincount(examples.columns, labels[examples.rows], examples.n_columns)
+    on_its_own = np.log(np.maximum(n_positive / (n_examples - n_positive + _DOUBT), 1))
     for _ in range(3):
-        descent.settle(penalties / (1 + 3 * np.abs(descent.weights)) ** 2)
+        evidence = np.maximum(on_its_own, np.abs(descent.weights))
+        descent.settle(sparsity * (1 + np.sqrt(n_examples)) / (1 + 3 * evidence) ** 2)
     return float(descent.intercept), descent.weights.tolist()
 
 
@@ -81,7 +87,7 @@ class _Descent:
 
     def _move_intercept(self) -> float:
         chances, prior = _chance(self.log_odds), _chance(self.intercept)
-        slope = (chances - self.labels).sum() + _PRIOR_EXAMPLES * prior - _PRIOR_TOXIC
+        slope = (chances - self.labels).sum() + _PRIOR_EXAMPLES * prior - _PRIOR_POSITIVE
         step = _shortened(-slope / (chances @ (1 - chances) + _PRIOR_EXAMPLES * prior * (1 - prior)))
         self.intercept += step
         self.log_odds += step
