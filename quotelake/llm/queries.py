@@ -8,9 +8,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.functions.columns import computed_once
 from quotelake.llm.bpe import BytePairCodec
+from quotelake.llm.fingerprints import fingerprint, likeness, to_hex
 from quotelake.llm.jaccard import similar_groups
 from quotelake.llm.language_model import score_documents
+from quotelake.llm.licenses import scan_licenses
+from quotelake.llm.mixing import Recipe, plan_mix
+from quotelake.llm.ordering import with_next
+from quotelake.llm.quality import BASE, STANDARD, apply_policy, rule_ledger
 from quotelake.llm.repeats import remaining_bytes, with_repeated_spans
 from quotelake.llm.shingles import Similarity
 from quotelake.llm.text import fold, id_and_text
@@ -18,6 +24,8 @@ from quotelake.llm.toxicity import fit_toxicity
 from quotelake.runtime import on_all_cores
 from quotelake.sources.inputs import table_path
 
+DEFAULT_RECIPE = Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
+
 
 def read_corpus(spark: SparkSession, tables: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(tables, name))
@@ -60,6 +68,27 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     return scores.select("doc_id", fold().eqNullSafe(1).alias("held_out"), *scores.columns[1:])
 
 
+def multiset_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's fingerprint, and how well it tells an edited copy from another document.
+
+    The edit replaces the last quarter of the text by the start of the next document's, by doc_id.
+    """
+    docs = on_all_cores(id_and_text(read_corpus(spark, tables))).withColumn("lanes", fingerprint())
+    docs = with_next(docs, "doc_id", F.struct("text", "lanes"), "next").withColumn("n_chars", F.length("text"))
+    n_replaced = F.floor(F.col("n_chars") / 4).cast("int")
+    edited = F.concat(F.left("text", F.col("n_chars") - n_replaced), F.left("next.text", n_replaced))
+    docs = docs.withColumn("edited", edited).withColumn("edited_lanes", computed_once(fingerprint("edited")))
+    return docs.select(
+        "doc_id",
+        F.col("n_chars").cast("long"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        to_hex("lanes").alias("fingerprint"),
+        to_hex("edited_lanes").alias("edited_fingerprint"),
+        likeness("lanes", "edited_lanes").alias("near_edited"),
+        likeness("lanes", "next.lanes").alias("near_next"),
+    )
+
+
 def repeated_substrings(spark: SparkSession, tables: str) -> DataFrame:
     """What each document loses if every 400-byte string that occurs twice is cut out."""
     spans = F.col("repeated_spans")
@@ -71,3 +100,30 @@ def repeated_substrings(spark: SparkSession, tables: str) -> DataFrame:
         F.size(spans).cast("long").alias("n_spans"),
         F.sha2(remaining_bytes(F.col("text"), spans), 256).alias("kept_sha256"),
     )
+
+
+def license_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """The known licences that each document is, or carries as a paragraph or line."""
+    return scan_licenses(read_corpus(spark, tables))
+
+
+def quality_ledger(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's measurements and failed rules, with the verdicts of the base and standard policies."""
+    verdicts = apply_policy(rule_ledger(read_corpus(spark, tables)), STANDARD).withColumn("base_failed", BASE.rejects())
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return verdicts.select(*first, *(name for name in verdicts.columns if name not in first))
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words the default mix takes of each document, and into which shards."""
+    documents, draws = plan_mix(read_corpus(spark, tables), DEFAULT_RECIPE)
+    uses = draws.groupBy("document").agg(F.sum("size").alias("taken"), F.collect_list("shard").alias("shards"))
+    return documents.join(uses, "document", "left").select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        F.zeroifnull("taken").alias("taken"),
+        "source",
+        F.concat_ws(" ", F.sort_array("shards").cast("array<string>")).alias("shards"),
+    )

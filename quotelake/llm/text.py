@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotelake.functions.columns import ColumnOrName, column
 
@@ -37,3 +41,15 @@ def fold(doc_id: ColumnOrName = "doc_id", n_folds: int = 5) -> Column:
 def indices(count: Column) -> Column:
     """The array 0 .. count - 1, which is empty unless the count is positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
+
+
+def constant(value: list | dict, kind: str) -> Column:
+    """A constant array, map or struct, sent to Spark in one call however large it is."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def constant_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A small table that is part of the plan, so that reading it starts no Python worker."""
+    names = StructType.fromDDL(schema).names
+    records = constant([dict(zip(names, row)) for row in rows], f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(records))

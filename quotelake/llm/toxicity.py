@@ -10,7 +10,7 @@ examples and scores the corpus; only the small fit runs in NumPy.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.columns import ColumnOrName, computed_once
 from quotelake.llm.logistic import SparseRows, fit_paired_logistic
-from quotelake.llm.text import id_and_text, or_empty
+from quotelake.llm.text import constant, id_and_text, or_empty
 from quotelake.llm.workspace import workspace
 
 # Single words that name groups of people. A term is swapped with the others in its row.
@@ -70,7 +70,7 @@ class ToxicityModel:
         log_odds = F.lit(self.intercept)
         if self.weights:
             known = _strings(self.weights)
-            weight_of = F.from_json(F.lit(json.dumps(self.weights)), "map<string, double>")
+            weight_of = constant(self.weights, "map<string, double>")
             found = F.array_intersect(_terms(text), known)
             log_odds = F.aggregate(F.sort_array(found), log_odds, lambda total, word: total + weight_of[word])
         return 1 / (1 + F.exp(-log_odds))
@@ -128,7 +128,7 @@ def counterfactual_pairs(examples: DataFrame, identity_terms: Sequence[Sequence[
     mentions = examples.where(F.arrays_overlap(_terms("text"), identities))
     sentences = mentions.select(F.explode(F.split("text", _SENTENCE_BREAK)).alias("text"))
     sentences = sentences.select(computed_once(_terms("text")).alias("before"))
-    swap = F.explode(F.from_json(F.lit(json.dumps(swaps)), "array<map<string, string>>"))
+    swap = F.explode(constant(swaps, "array<map<string, string>>"))
     pairs = sentences.where(F.arrays_overlap("before", identities)).withColumn("swap", swap)
     after = F.transform("before", lambda word: F.coalesce(F.try_element_at("swap", word), word))
     lost, gained = F.array_except("before", after), F.array_except(after, "before")
@@ -161,6 +161,5 @@ def _terms(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_TERM), 0)
 
 
-def _strings(values) -> Column:
-    """A constant array, sent to Spark in one call however long it is."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+def _strings(values: Iterable[str]) -> Column:
+    return constant(list(values), "array<string>")

@@ -58,3 +58,10 @@ def sample_rows(tables: str, name: str = "documents", columns=("doc_id", "text")
 
 def lower_words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
+
+
+def written(folder, **tables) -> str:
+    """A folder with the given DataFrames as ``NAME.parquet``."""
+    for name, rows in tables.items():
+        pq.write_table(rows.toArrow(), f"{folder}/{name}.parquet")
+    return str(folder)
