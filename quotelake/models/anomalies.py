@@ -1,14 +1,19 @@
 """Scores for how unusual an incoming Silver quote is for its pair.
 
-A quote is described by four measures. For each, a pair's profile holds the median and the 10th
+A quote is described by five measures. For each, a pair's profile holds the median and the 10th
 and 90th percentile, which the outliers themselves barely move. A pair with little data leans on
 the profile of the whole market. A measure's score is its distance from the median in standard
 deviations, as implied by the percentile on its side.
+
+Profiles are a table that can be stored and used for any later batch. Price and volume are compared
+with the last level that looked normal, so a fault stays flagged while it lasts. The allowed move
+grows with the root of the time since then, so a true shift is accepted in the end. A rolling volume
+steps with every large trade and then stays, so its new level is accepted as soon as it repeats.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import SECOND, SLOT, micros_between, period_of
@@ -20,84 +25,56 @@ from quotelake.runtime import materialize
 
 # Each measure, and the least standard deviation it is granted, so that a pair that never moves
 # does not turn its first tick into an alarm.
-MIN_SCALES = {"price_move": 5e-4, "volume_move": 1e-2, "spread": 0.25, "clock_lag": 0.5}
+MIN_SCALES = {"price_move": 5e-4, "volume_move": 1e-2, "spread": 0.25, "clock_lag": 0.5, "off_mid": 1e-2}
 SIGMAS_TO_90TH_PERCENTILE = 1.2816
 MARKET_WEIGHT = 20  # the market's profile counts like this many rows of a pair
-UNUSABLE_SCORE = 1000.0
 
 _LEVELS = {"price_move": "log_price", "volume_move": "log_volume"}
 
 
-def measure_quotes(quotes: DataFrame, history: DataFrame) -> DataFrame:
-    """The measures of each Silver quote and, under a null ``load_seq``, the history's slot moves.
+def learn_profiles(history: DataFrame, quotes: DataFrame) -> DataFrame:
+    """One row per pair, with the count ``n`` and the three percentiles ``at`` of each measure.
 
-    A move is the log ratio to the median of the pair's last three filled slots, so that the good
-    quote after a bad one is not blamed. It shrinks with the root of the time since the last slot.
+    Moves are learned from the history alone. It has no bids, asks or trade times, so the other
+    measures are learned from Silver ``quotes``.
     """
-    logs = {"log_price": F.log(_usable("price")), "log_volume": F.log(_usable("volume_24h"))}
-    incoming = materialize(
-        with_instants(quotes)
-        .withColumns(logs)
-        .select(
-            "load_seq",
-            "pair",
-            *logs,
-            period_of("polled_at", SLOT).alias("slot"),
-            F.asinh(spread_bps(_usable("bid"), _usable("ask"))).alias("spread"),
-            F.asinh(micros_between("traded_at", "polled_at") / SECOND).alias("clock_lag"),
-        )
-    )
-    stored = history.withColumns({**logs, "slot": period_of("extracted_at", SLOT)})
-    timed = incoming.where(F.isnotnull("slot")).unionByName(stored, allowMissingColumns=True)
-    slots = materialize(_slot_levels(timed))
-    moves = {
-        move: (F.col(level) - F.col(f"usual_{level}")) / F.sqrt("slots_passed")
-        for move, level in _LEVELS.items()
-    }
+    passed = F.col("slot") - F.lag("slot").over(by_slot())
+    moves = {move: (F.col(level) - _usual(level)) / F.sqrt(passed) for move, level in _LEVELS.items()}
+    stored = _slot_levels(_stored(history)).withColumns(moves)
     return (
-        incoming.join(slots.drop(*logs), ["pair", "slot"], "left")
-        .unionByName(slots.where("is_stored"), allowMissingColumns=True)
-        .withColumns(moves)
-        .withColumn("is_unusable", any_of(map(F.isnull, ["slot", *logs, "spread"])))
-        .select("load_seq", "pair", *MIN_SCALES, "is_unusable")
-    )
-
-
-def learn_profiles(measures: DataFrame) -> DataFrame:
-    """One row per pair, with the count ``n`` and the three percentiles ``at`` of each measure."""
-    return measures.groupBy("pair").agg(
-        *(
-            record(n=F.count(name), at=F.percentile_approx(name, [0.1, 0.5, 0.9], 500)).alias(name)
-            for name in MIN_SCALES
-        )
+        stored.unionByName(_measured(quotes), allowMissingColumns=True)
+        .groupBy("pair")
+        .agg(*(record(n=F.count(m), at=F.percentile_approx(m, [0.1, 0.5, 0.9], 500)).alias(m) for m in MIN_SCALES))
     )
 
 
-def score_quotes(measures: DataFrame, profiles: DataFrame, threshold: float = 8.0) -> DataFrame:
-    """Score the Silver rows among ``measures``; ``reason`` names what makes a quote an anomaly.
+def score_quotes(quotes: DataFrame, history: DataFrame, profiles: DataFrame, threshold: float = 8.0) -> DataFrame:
+    """Score a batch of Silver quotes. The ``history`` need only reach a few slots before the batch.
 
-    A quote with an unreadable poll time, or an amount that is not positive and storable, is
-    'unusable' and gets the highest score.
+    ``anomaly_score`` is the greatest absolute score, or 0 if nothing can be measured, and ``reason``
+    names its measure. A quote with an unreadable poll time, or an amount that is not positive and
+    storable, is an anomaly whatever its score; rank by ``is_unusable`` first.
     """
-    scores = {f"{name}_score": _deviation(name) for name in MIN_SCALES}
-    worst = F.greatest(
-        record(score=F.col("is_unusable").cast("int") * UNUSABLE_SCORE, measure=F.lit("unusable")),
-        *(record(score=F.abs(f"{name}_score"), measure=F.lit(name)) for name in MIN_SCALES),
-    )
-    is_anomaly = F.col("worst.score") >= threshold
+    incoming, norms = materialize(_measured(quotes)), _norms(quotes.select("pair").distinct(), profiles)
+    levels = _slot_levels(incoming.unionByName(_stored(history), allowMissingColumns=True))
+    slots = materialize(_baselines(levels, norms, threshold))
+    scores = {f"{name}_score": _deviation(F.col(name), name) for name in MIN_SCALES}
+    worst = F.greatest(*(record(score=F.abs(f"{name}_score"), measure=F.lit(name)) for name in MIN_SCALES))
+    reason = F.when(F.col("is_unusable"), "unusable").when(F.col("worst.score") >= threshold, F.col("worst.measure"))
+    is_own_slot = (F.col("pair") == F.col("of_pair")) & F.col("slot").eqNullSafe(F.col("of_slot"))
     return (
-        measures.where(F.isnotnull("load_seq"))
-        .join(profiles.select("pair", F.struct(*MIN_SCALES).alias("own")), "pair", "left")
-        .withColumn("market", _market_profile(profiles))
+        incoming.join(slots.withColumnsRenamed({"pair": "of_pair", "slot": "of_slot"}), is_own_slot, "left")
+        .withColumns({m: _move(F.col(level), F.col("slot"), F.col(f"{m}_from")) for m, level in _LEVELS.items()})
         .withColumns(scores)
-        .withColumn("worst", worst)
+        .withColumns({"worst": worst, "is_unusable": any_of(map(F.isnull, ["slot", *_LEVELS.values(), "spread"]))})
         .select(
             "load_seq",
             "pair",
             *scores,
-            F.col("worst.score").alias("anomaly_score"),
-            is_anomaly.alias("is_anomaly"),
-            F.when(is_anomaly, F.col("worst.measure")).alias("reason"),
+            F.zeroifnull("worst.score").alias("anomaly_score"),
+            "is_unusable",
+            reason.isNotNull().alias("is_anomaly"),
+            reason.alias("reason"),
         )
     )
 
@@ -107,41 +84,103 @@ def _usable(name: str) -> Column:
     return F.when((amount > 0) & (amount < AMOUNT_LIMIT), amount)
 
 
+def _logs() -> list[Column]:
+    return [F.log(_usable("price")).alias("log_price"), F.log(_usable("volume_24h")).alias("log_volume")]
+
+
+def _stored(history: DataFrame) -> DataFrame:
+    slot = period_of("extracted_at", SLOT).alias("slot")
+    return history.select("pair", slot, *_logs(), F.lit(True).alias("is_stored"))
+
+
+def _measured(quotes: DataFrame) -> DataFrame:
+    """Each quote's levels, and the measures that need no other quote."""
+    return with_instants(quotes).select(
+        "load_seq",
+        "pair",
+        period_of("polled_at", SLOT).alias("slot"),
+        *_logs(),
+        F.lit(False).alias("is_stored"),
+        F.asinh(spread_bps(_usable("bid"), _usable("ask"))).alias("spread"),
+        F.asinh(micros_between("traded_at", "polled_at") / SECOND).alias("clock_lag"),
+        F.log(2 * _usable("price") / (_usable("bid") + _usable("ask"))).alias("off_mid"),
+    )
+
+
 def _slot_levels(rows: DataFrame) -> DataFrame:
-    """Per pair and filled slot, the mean log price and volume, and their usual levels before it."""
+    """The median levels of each pair's stored rows in a slot, and those of its incoming ones."""
+    medians = (F.percentile_approx(level, 0.5, 100).alias(level) for level in _LEVELS.values())
+    return rows.groupBy("pair", "slot", "is_stored").agg(*medians)
 
-    def usual(level: str) -> Column:
-        a, b, c = (F.lag(level, k).over(by_slot()) for k in (1, 2, 3))
-        return F.greatest(F.least(a, b), F.least(F.greatest(a, b), c)).alias(f"usual_{level}")
 
-    means = [F.avg(level).alias(level) for level in _LEVELS.values()]
-    slots_passed = F.col("slot") - F.lag("slot").over(by_slot())
-    return (
-        rows.groupBy("pair", "slot")
-        .agg(*means, (F.count("load_seq") == 0).alias("is_stored"))
-        .select("*", *map(usual, _LEVELS.values()), slots_passed.alias("slots_passed"))
+def _usual(level: str) -> Column:
+    """The median of the three slots before, so that the good quote after a bad one is not blamed."""
+    return _median(*(F.lag(level, back).over(by_slot()) for back in (1, 2, 3)))
+
+
+def _median(a: Column, b: Column, c: Column) -> Column:
+    return F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
+
+
+def _baselines(levels: DataFrame, norms: DataFrame, threshold: float) -> DataFrame:
+    """For each incoming slot, the pair's norms and the (level, slot) from which each move is taken.
+
+    A run of incoming slots starts from the median of the three stored slots before it or, for a new
+    pair, from that of its own first three. A run is bounded by the calendar.
+    """
+    in_order = Window.partitionBy("pair").orderBy("slot", "is_stored")
+    starts = {}
+    for move, level in _LEVELS.items():
+        recent = (F.lag(level, back).over(by_slot("is_stored")) for back in range(3))
+        starts[move] = F.when(F.col("is_stored"), record(level=_median(*recent), slot="slot"))
+    own = F.when(~F.col("is_stored"), F.struct("slot", *_LEVELS.values()))
+    runs = (
+        levels.withColumns(starts | {"run": F.count_if("is_stored").over(in_order)})
+        .groupBy("pair", "run")
+        .agg(F.sort_array(F.collect_list(own)).alias("slots"), *(F.max(move).alias(move) for move in _LEVELS))
+        .join(norms, "pair")
     )
+    trails = {f"{move}_from": _trail(move, threshold) for move in _LEVELS}
+    zipped = runs.withColumns(trails).select("pair", "norms", F.inline(F.arrays_zip("slots", *trails)))
+    return zipped.select("pair", "slots.slot", "norms", *trails)
+
+
+def _trail(move: str, threshold: float) -> Column:
+    """The baseline of each of a run's slots. A slot becomes the next baseline only if it looks normal."""
+    level = _LEVELS[move]
+
+    def extend(trail: Column, slot: Column) -> Column:
+        def fits(baseline: Column) -> Column:
+            return F.abs(_deviation(_move(slot[level], slot["slot"], baseline), move)) < threshold
+
+        last, before = F.element_at(trail, -1), F.get("slots", F.size(trail) - 2)
+        is_normal = F.isnotnull(slot[level] + slot["slot"]) & F.coalesce(fits(last), F.lit(True))
+        if move == "volume_move":
+            is_normal |= fits(record(level=before[level], slot=before["slot"]))
+        return F.array_append(trail, F.when(is_normal, record(level=slot[level], slot=slot["slot"])).otherwise(last))
+
+    opening = record(level=_median(*(F.get("slots", n)[level] for n in range(3))), slot=F.array_min("slots.slot") - 2)
+    return F.slice(F.aggregate("slots", F.array(F.coalesce(move, opening)), extend), 1, F.size("slots"))
+
+
+def _move(level: Column, slot: Column, baseline: Column) -> Column:
+    return (level - baseline["level"]) / F.sqrt(slot - baseline["slot"])
 
 
-def _market_profile(profiles: DataFrame) -> Column:
-    """The percentiles of the median pair, which a densely polled pair cannot dominate."""
-    typical = {
-        name: F.array(*(F.percentile_approx(F.col(f"{name}.at")[k], 0.5) for k in range(3)))
-        for name in MIN_SCALES
-    }
-    return profiles.select(record(**typical)).scalar()
+def _norms(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each pair's percentiles, blended with those of the median pair, which no busy pair can dominate."""
+    typical = {m: F.array(*(F.percentile_approx(F.col(f"{m}.at")[k], 0.5) for k in range(3))) for m in MIN_SCALES}
 
+    def blended(name: str) -> Column:
+        n_own = F.zeroifnull(f"{name}.n")
+        own, market = F.coalesce(f"{name}.at", f"market.{name}"), F.col(f"market.{name}")
+        return F.zip_with(own, market, lambda a, b: b + n_own / (n_own + MARKET_WEIGHT) * (a - b))
 
-def _deviation(name: str) -> Column:
-    n_own = F.coalesce(F.col(f"own.{name}.n"), F.lit(0))
-    trust = n_own / (n_own + MARKET_WEIGHT)
+    known = pairs.join(profiles, "pair", "left").withColumn("market", profiles.select(record(**typical)).scalar())
+    return known.select("pair", record(**{name: blended(name) for name in MIN_SCALES}).alias("norms"))
 
-    def blended(index: int) -> Column:
-        own, market = F.col(f"own.{name}.at")[index], F.col(f"market.{name}")[index]
-        return market + trust * (F.coalesce(own, market) - market)
 
-    low, median, high = map(blended, range(3))
-    distance = F.col(name) - median
-    reach = F.when(distance < 0, median - low).otherwise(high - median)
-    score = distance / F.greatest(reach / SIGMAS_TO_90TH_PERCENTILE, F.lit(MIN_SCALES[name]))
-    return F.signum(distance) * F.least(F.abs(score), F.lit(UNUSABLE_SCORE - 1))
+def _deviation(value: Column, name: str) -> Column:
+    low, median, high = (F.col(f"norms.{name}")[index] for index in range(3))
+    reach = F.when(value < median, median - low).otherwise(high - median)
+    return (value - median) / F.greatest(reach / SIGMAS_TO_90TH_PERCENTILE, F.lit(MIN_SCALES[name]))

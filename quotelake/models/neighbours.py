@@ -2,8 +2,10 @@
 
 Comparing every pair with every other is quadratic. Random-hyperplane hashing (Charikar 2002)
 puts similar pairs in the same bucket of at least one of several tables, with a known
-probability, and only bucket mates are compared. Comparisons are matrix products inside a task,
-and a task gives out just each member's best few, so no list of candidate couples is ever built.
+probability. Bucket mates are screened by sketches of 64 bytes, and those that may be similar form a
+cell. The same mates mostly form the same cell in every table, so a whole series travels only to its
+few distinct cells, and not at all without a likely neighbour. Exact comparisons are matrix products
+inside a task, which gives out just each member's best few, so no list of couples is ever built.
 """
 
 from __future__ import annotations
@@ -21,6 +23,10 @@ from quotelake.runtime import materialize, send_to_workers
 send_to_workers(__name__)
 
 SLOTS_PER_PRODUCT = 4096
+MIN_BUCKET_BITS = 4
+SKETCH_BITS = 512
+# A couple passes the screen unless its sketches are this many standard errors too far apart.
+SCREEN_MARGIN = 4
 
 
 def comoving_pairs(
@@ -40,16 +46,22 @@ def comoving_pairs(
     series = materialize(moving.withColumn("content", F.xxhash64("slots", "returns")))
     delegates, twin_matches = _set_twins_aside(series, top)
     bits, tables = _hash_shape(delegates.count(), bucket_size, min_similarity, miss_rate)
-    buckets = materialize(_buckets(series.join(delegates, "pair", "left_semi"), bits, tables))
+    hashed = materialize(_hashed(series.join(delegates, "pair", "left_semi"), bits, tables))
+
+    def cells_in_tile(members: pd.DataFrame) -> pd.DataFrame:
+        return _screen(members, min_similarity)
 
     def best_in_tile(members: pd.DataFrame) -> pd.DataFrame:
         return _best_matches(members, top, min_similarity)
 
+    buckets = hashed.select("pair", "sketch", F.explode("buckets").alias("bucket"))
+    screened = _tiles(buckets, "bucket", 2 * bucket_size).groupBy("bucket", "tile")
+    cells = materialize(screened.applyInPandas(cells_in_tile, "pair string, cell string").distinct())
     best_first = Window.partitionBy("pair").orderBy(F.desc("similarity"), "neighbour")
     return (
-        _tiles(buckets, share_size=2 * bucket_size)
+        _tiles(cells, "cell", 4 * bucket_size)
         .join(series, "pair")
-        .groupBy("table", "bucket", "tile")
+        .groupBy("cell", "tile")
         .applyInPandas(best_in_tile, "pair string, neighbour string, similarity double")
         .groupBy("pair", "neighbour")
         .agg(F.max("similarity").alias("similarity"))
@@ -75,39 +87,53 @@ def _set_twins_aside(series: DataFrame, top: int) -> tuple[DataFrame, DataFrame]
 
 def _hash_shape(n_pairs: int, bucket_size: int, similarity: float, miss_rate: float) -> tuple[int, int]:
     """The hyperplanes per table that give buckets of the wanted size, and the tables needed."""
-    if n_pairs <= bucket_size:
-        return 0, 1
-    bits = math.ceil(math.log2(n_pairs / bucket_size))
+    bits = max((n_pairs // bucket_size).bit_length(), MIN_BUCKET_BITS)
     apart = 1 - (1 - math.acos(similarity) / math.pi) ** bits
     return bits, math.ceil(math.log(miss_rate) / math.log(apart)) if apart > 0 else 1
 
 
-def _buckets(series: DataFrame, bits: int, tables: int) -> DataFrame:
-    """One row per pair and table. A slot's number seeds its coordinate in every hyperplane."""
+def _hashed(series: DataFrame, bits: int, tables: int) -> DataFrame:
+    """Each pair's ``sketch`` and its bucket in each table. A slot's number seeds its place in every plane."""
+    n_planes = SKETCH_BITS + tables * bits
 
-    @F.pandas_udf("array<bigint>")
-    def signatures(slots: pd.Series, returns: pd.Series) -> pd.Series:
+    @F.pandas_udf("sketch binary, buckets array<bigint>")
+    def hashes(slots: pd.Series, returns: pd.Series) -> pd.DataFrame:
         known = np.unique(np.concatenate(slots.to_list()))
         generators = map(np.random.default_rng, known.astype(np.uint64))
-        planes = np.stack([generator.standard_normal(tables * bits) for generator in generators])
-        sides = [values @ planes[np.searchsorted(known, at)] > 0 for at, values in zip(slots, returns)]
-        return pd.Series([side.reshape(tables, bits) @ (1 << np.arange(bits)) for side in sides])
+        planes = np.stack([generator.standard_normal(n_planes, np.float32) for generator in generators])
+        sides = np.stack([values @ planes[np.searchsorted(known, at)] > 0 for at, values in zip(slots, returns)])
+        codes = sides[:, SKETCH_BITS:].reshape(-1, tables, bits) @ (1 << np.arange(bits))
+        sketches = [each.tobytes() for each in np.packbits(sides[:, :SKETCH_BITS], axis=1)]
+        return pd.DataFrame({"sketch": sketches, "buckets": list(np.arange(tables) << bits | codes)})
 
-    return series.select("pair", F.posexplode(signatures("slots", "returns")).alias("table", "bucket"))
+    return series.select("pair", hashes("slots", "returns").alias("hashes")).select("pair", "hashes.*")
 
 
-def _tiles(buckets: DataFrame, share_size: int) -> DataFrame:
-    """Split each crowded bucket into shares, and give every two shares a tile, one task's work."""
-    key = ["table", "bucket"]
-    sizes = buckets.groupBy(*key).agg(F.ceil(F.count("*") / share_size).alias("n_shares"))
+def _tiles(members: DataFrame, group: str, share_size: int) -> DataFrame:
+    """Split each crowded group into shares, and give every two shares a tile, one task's work."""
+    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / share_size).alias("n_shares"))
     share = F.pmod(F.xxhash64("pair"), F.col("n_shares"))
     return (
-        buckets.join(materialize(sizes), key)
+        members.join(materialize(sizes), group)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
-        .select("pair", *key, F.sort_array(F.array(share, "other")).alias("tile"))
+        .select(*members.columns, F.sort_array(F.array(share, "other")).alias("tile"))
     )
 
 
+def _screen(members: pd.DataFrame, min_similarity: float) -> pd.DataFrame:
+    """Connect the members whose sketches are close, and name each group's cell after its least pair."""
+    members = members.sort_values("pair")
+    sides = np.unpackbits(np.frombuffer(b"".join(members["sketch"]), np.uint8)).reshape(-1, SKETCH_BITS)
+    signs, angle = sides.astype(np.float32) * 2 - 1, math.acos(min_similarity) / math.pi
+    widest = angle + SCREEN_MARGIN * math.sqrt(angle * (1 - angle) / SKETCH_BITS)
+    is_close = signs @ signs.T >= (1 - 2 * widest) * SKETCH_BITS
+    least, before = np.arange(len(members), dtype=np.int32), None
+    while not np.array_equal(least, before):
+        least, before = least[np.where(is_close, least, len(least)).min(axis=1)], least
+    names, has_mate = members["pair"].to_numpy(), is_close.sum(axis=1) > 1
+    return pd.DataFrame({"pair": names[has_mate], "cell": names[least[has_mate]]})
+
+
 def _best_matches(members: pd.DataFrame, top: int, min_similarity: float) -> pd.DataFrame:
     """Each member's best others in one tile. Slots are taken in stretches to bound the memory."""
     size = len(members)

@@ -20,23 +20,29 @@ from quotelake.runtime import send_to_workers
 
 send_to_workers(__name__)
 
-EM_PASSES = 12
-CELLS_PER_FIT = 500_000  # pairs times slots in one NumPy array
+# A pair's fit ends when a pass changes none of its parameters by more than this.
+TOLERANCE = 1e-8
+CELLS_PER_FIT = 50_000  # pairs times slots in one NumPy array
 # Before seeing data, a regime is expected to last 50 slots; this belief weighs like 100 slots.
 PRIOR_STAY, PRIOR_WEIGHT = 0.98, 100.0
-# The most that one return adds to a state's log odds, so that a lone jump is no regime.
-MAX_EVIDENCE = 2.5
 MIN_RELATIVE_SCALE = 0.01
 
 
-def regime_episodes(returns: DataFrame) -> DataFrame:
+def regime_episodes(returns: DataFrame, max_evidence: float = 2.5, tolerance: float = TOLERANCE) -> DataFrame:
     """Cut each pair's returns into alternating 'calm' and 'turbulent' episodes.
 
     ``ended_at`` is the end of the last slot, ``volatility`` the root mean squared return, and
     ``confidence`` the mean probability of the named regime. A pair for which two regimes explain
     no more than one has a single calm episode.
+
+    ``max_evidence`` is the most that one return adds to a state's log odds. The default keeps a lone
+    jump from being a regime, and infinity gives the plain model.
     """
-    turbulence = F.pandas_udf(_turbulence, "array<double>")
+
+    @F.pandas_udf("array<double>")
+    def turbulence(series: pd.Series) -> pd.Series:
+        return _turbulence(series.to_list(), max_evidence, tolerance)
+
     is_turbulent = F.col("turbulence") > 0.5
     switches = ~F.lag("regime").over(by_slot()).eqNullSafe(F.col("regime"))
     return (
@@ -57,58 +63,87 @@ def regime_episodes(returns: DataFrame) -> DataFrame:
     )
 
 
-def _turbulence(returns: pd.Series) -> pd.Series:
+def _turbulence(series: list[np.ndarray], max_evidence: float, tolerance: float) -> pd.Series:
     """For each series, the probability of the turbulent state at each step."""
-    series = returns.to_list()
     waiting = sorted(range(len(series)), key=lambda index: -len(series[index]))
     results = [None] * len(series)
     while waiting:
         length = len(series[waiting[0]])
-        width = max(CELLS_PER_FIT // length, 1)
+        n_alike = sum(2 * len(series[index]) > length for index in waiting)
+        width = min(max(CELLS_PER_FIT // length, 1), n_alike)
         chosen, waiting = waiting[:width], waiting[width:]
         moves = np.zeros((length, len(chosen)))
         for place, index in enumerate(chosen):
             moves[: len(series[index]), place] = np.abs(series[index])
-        probabilities = _fit(moves)
+        probabilities = _fit(moves, max_evidence, tolerance)
         for place, index in enumerate(chosen):
             results[index] = probabilities[: len(series[index]), place].copy()
     return pd.Series(results)
 
 
-def _fit(moves: np.ndarray) -> np.ndarray:
-    """Fit one model per column of absolute returns; zeros pad the shorter columns."""
-    seen = moves > 0
-    n = np.maximum(seen.sum(axis=0), 1)
+def _fit(moves: np.ndarray, max_evidence: float, tolerance: float) -> np.ndarray:
+    """Fit one model per column of absolute returns, each until it settles; zeros pad shorter columns.
+
+    Limiting the evidence can make a fit swing instead of settling, so each swing halves its steps.
+    """
+    n = np.maximum((moves > 0).sum(axis=0), 1)
     moves = moves / np.maximum(moves.sum(axis=0) / n, 1e-300)
-    calm, wild = np.full(len(n), 0.7), np.full(len(n), 2.0)
-    stay_calm = stay_wild = np.full(len(n), PRIOR_STAY)
-    for _ in range(EM_PASSES):
-        log_calm = seen * (-np.log(calm) - moves / calm)
-        log_wild = seen * (-np.log(wild) - moves / wild)
-        odds = np.exp(np.clip(log_wild - log_calm, -MAX_EVIDENCE, MAX_EVIDENCE))
-        expected, filtered, smoothed = _smooth(odds, stay_calm, stay_wild)
-        wild, stay_wild = _refit_state(moves, seen, expected, filtered, smoothed, stay_wild)
-        calm, stay_calm = _refit_state(moves, seen, 1 - expected, 1 - filtered, 1 - smoothed, stay_calm)
-    log_likelihood = np.logaddexp(log_calm + np.log1p(-expected), log_wild + np.log(expected)).sum(axis=0)
+    models = np.repeat([[0.7], [PRIOR_STAY], [2.0], [PRIOR_STAY]], len(n), axis=1)
+    unsettled, damping, last_step = np.arange(len(n)), np.ones(len(n)), np.zeros_like(models)
+    while len(unsettled):
+        step = _refit(moves[:, unsettled], models[:, unsettled], max_evidence) - models[:, unsettled]
+        damping[unsettled] /= 1 + ((step * last_step[:, unsettled]).sum(axis=0) < 0)
+        last_step[:, unsettled] = step = step * damping[unsettled]
+        models[:, unsettled] += step
+        unsettled = unsettled[np.abs(step).max(axis=0) > tolerance]
+    calm, _, wild, _ = models
+    expected, _, smoothed = _smooth(moves, models, max_evidence)
+    in_each_state = _log_density(moves, calm) + np.log1p(-expected), _log_density(moves, wild) + np.log(expected)
     # One state with the mean move of 1 has log-likelihood -n; two cost three more parameters (BIC).
-    has_regimes = (log_likelihood + n > 1.5 * np.log(n)) & (wild > calm)
+    has_regimes = (np.logaddexp(*in_each_state).sum(axis=0) + n > 1.5 * np.log(n)) & (wild > calm) & (n > 1)
     return smoothed * has_regimes
 
 
-def _smooth(odds: np.ndarray, stay_calm: np.ndarray, stay_wild: np.ndarray) -> tuple:
+def _log_density(moves: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    return (moves > 0) * (-np.log(scale) - moves / scale)
+
+
+def _refit(moves: np.ndarray, models: np.ndarray, max_evidence: float) -> np.ndarray:
+    """One pass. A model is the calm state's mean move and chance of staying, then the turbulent one's."""
+    chances, seen = _smooth(moves, models, max_evidence), moves > 0
+    calm = _refit_state(moves, seen, *(1 - chance for chance in chances), models[1])
+    return np.array([*calm, *_refit_state(moves, seen, *chances, models[3])])
+
+
+def _smooth(moves: np.ndarray, models: np.ndarray, max_evidence: float) -> tuple:
     """The chance of turbulence at each step given the steps before it, up to it, and all steps."""
-    expected, filtered = np.empty_like(odds), np.empty_like(odds)
-    chance = (1 - stay_calm) / (2 - stay_calm - stay_wild)
-    for step, evidence in enumerate(odds):
-        expected[step] = chance
-        filtered[step] = chance * evidence / (chance * evidence + 1 - chance)
-        chance = filtered[step] * stay_wild + (1 - filtered[step]) * (1 - stay_calm)
-    if_wild = filtered[:-1] * stay_wild / expected[1:]
-    if_calm = filtered[:-1] * (1 - stay_wild) / (1 - expected[1:])
-    smoothed = filtered.copy()
-    for step in reversed(range(len(odds) - 1)):
-        smoothed[step] = if_calm[step] + (if_wild[step] - if_calm[step]) * smoothed[step + 1]
-    return expected, filtered, smoothed
+    calm, stay_calm, wild, stay_wild = models
+    evidence = np.clip(_log_density(moves, wild) - _log_density(moves, calm), -max_evidence, max_evidence)
+    for_wild = 0.5 + 0.5 * np.tanh(evidence / 2)
+    for_calm = 1 - for_wild
+    onward = [stay_wild * for_wild, (1 - stay_calm) * for_calm, (1 - stay_wild) * for_wild, stay_calm * for_calm]
+    odds = _iterates((1 - stay_calm) / (1 - stay_wild), *onward)
+    expected, filtered = odds / (1 + odds), odds * for_wild / (odds * for_wild + for_calm)
+    following = filtered * stay_wild + (1 - filtered) * (1 - stay_calm)
+    if_wild, if_calm = (filtered * stay_wild / following)[::-1], (filtered * (1 - stay_wild) / (1 - following))[::-1]
+    later = _iterates(following[-1], if_wild - if_calm, if_calm, np.zeros_like(odds), np.ones_like(odds))
+    return expected, filtered, (if_calm + (if_wild - if_calm) * later)[::-1]
+
+
+def _iterates(first: np.ndarray, a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndarray:
+    """All x[t] where x[t + 1] = (a[t] x[t] + b[t]) / (c[t] x[t] + d[t]).
+
+    Two such steps make one of the same form, so halving needs few array operations for any length.
+    """
+    if len(a) == 1:
+        return first[None]
+    second = np.minimum(np.arange(1, len(a) + 1, 2), len(a) - 1)
+    (a1, b1, c1, d1), (a2, b2, c2, d2) = ([each[rows] for each in (a, b, c, d)] for rows in (np.s_[::2], second))
+    double = np.array([a2 * a1 + b2 * c1, a2 * b1 + b2 * d1, c2 * a1 + d2 * c1, c2 * b1 + d2 * d1])
+    values = np.empty_like(a)
+    values[::2] = even = _iterates(first, *(double / (double[2] + double[3])))
+    values[1::2] = ((a1 * even + b1) / (c1 * even + d1))[: len(a) // 2]
+    return values
 
 
 def _refit_state(moves, seen, expected, filtered, smoothed, stay) -> tuple:

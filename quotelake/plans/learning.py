@@ -56,6 +56,5 @@ def volatility_regimes(spark: SparkSession, tables: str) -> DataFrame:
 
 def quote_anomaly_scores(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store each pair's profile of normal quotes, and score the waiting Silver rows against it."""
-    quotes = read_table(spark, tables, "silver_quotes")
-    measures = materialize(anomalies.measure_quotes(quotes, read_history(spark, tables)))
-    return anomalies.score_quotes(measures, materialize(anomalies.learn_profiles(measures), output))
+    quotes, history = read_table(spark, tables, "silver_quotes"), read_history(spark, tables)
+    return anomalies.score_quotes(quotes, history, materialize(anomalies.learn_profiles(history, quotes), output))

@@ -172,6 +172,14 @@ def test_comoving_pairs_with_small_buckets_a_crowd_and_twins(spark):
     check_neighbours(rows_of(comoving_pairs(returns, bucket_size=16)), frame(returns))
 
 
+def test_even_a_few_pairs_are_found_by_hashing(spark):
+    """With a miss rate that needs just one table, a search of all couples would still find every one."""
+    dice = np.random.default_rng(0)
+    trends = dice.normal(size=(30, 200))
+    series = {f"{family}-{n}": trends[family] + 0.5 * dice.normal(size=200) for family in range(30) for n in (0, 1)}
+    assert 0 < comoving_pairs(returns_table(spark, series), miss_rate=0.9).count() < 45
+
+
 def test_regimes_recover_planted_episodes(spark):
     dice = np.random.default_rng(0)
     truth = np.repeat([False, True, False, True, False], [200, 60, 300, 90, 150])
@@ -189,6 +197,12 @@ def test_regimes_recover_planted_episodes(spark):
     assert (np.repeat(switching.regime == "turbulent", switching.n_returns) == truth).mean() > 0.97
 
 
+def test_further_passes_change_no_episode(spark, sample_tables):
+    returns = spark.createDataFrame(true_returns(sample_tables)[["pair", "slot", "log_return"]])
+    settled, longer = regime_episodes(returns), regime_episodes(returns, tolerance=1e-11)
+    assert rows_of(settled, "pair", "started_at", "regime") == rows_of(longer, "pair", "started_at", "regime")
+
+
 def test_episodes_cover_every_return(spark, tables):
     episodes = frame(learning.volatility_regimes(spark, tables))
     counts = true_returns(tables).groupby("pair").size()
@@ -196,20 +210,13 @@ def test_episodes_cover_every_return(spark, tables):
     assert episodes.confidence.between(0.5, 1 + 1e-9).all()
 
 
-def test_planted_faults_are_the_anomalies(spark):
+@pytest.fixture(scope="module")
+def reasons_for(spark, tmp_path_factory):
+    """Score quotes 300 to 399 of a random walk, spoiled as given, with a profile stored beforehand."""
     dice = np.random.default_rng(0)
     prices = (100 * np.exp(np.cumsum(dice.normal(0, 0.002, 400)))).round(4)
-    faults = {
-        310: ("price_move", {"price": prices[310] * 10}),
-        330: ("volume_move", {"volume_24h": 30.0}),
-        350: ("spread", {"ask": prices[350] * 1.2}),
-        360: ("spread", {"ask": prices[360] * 0.99}),
-        370: ("clock_lag", {"exchange_time": at(0).isoformat()}),
-        380: ("unusable", {"price": np.nan}),
-        390: ("unusable", {"extracted_at": "never"}),
-    }
 
-    def incoming(n):
+    def incoming(n, spoil=lambda price: {}):
         usual = {
             "price": prices[n],
             "bid": prices[n],
@@ -217,13 +224,48 @@ def test_planted_faults_are_the_anomalies(spark):
             "volume_24h": 1.0,
             "exchange_time": at(15 * n - dice.uniform(0.01, 0.1)).isoformat(),
         }
-        return quote(n, "A-B", minutes=15 * n, **usual | faults.get(n, (None, {}))[1])
+        return quote(n, "A-B", minutes=15 * n, **usual | spoil(prices[n]))
 
     stored = history(spark, *(point(n, "A-B", prices[n], 15 * n) for n in range(300)))
-    measures = anomalies.measure_quotes(quotes(spark, *map(incoming, range(300, 400))), stored)
-    scores = anomalies.score_quotes(measures, anomalies.learn_profiles(measures))
-    reasons = dict(rows_of(scores, "load_seq", "reason"))
-    assert reasons == {n: faults.get(n, (None,))[0] for n in range(300, 400)}
+    folder = f"{tmp_path_factory.mktemp('model')}/profiles"
+    anomalies.learn_profiles(stored, quotes(spark, *map(incoming, range(200, 300)))).write.parquet(folder)
+
+    def score(faults):
+        batch = quotes(spark, *(incoming(n, faults[n]) if n in faults else incoming(n) for n in range(300, 400)))
+        scores = anomalies.score_quotes(batch, stored, spark.read.parquet(folder)).where("is_anomaly")
+        return {row[0]: row[1:] for row in rows_of(scores, "load_seq", "reason", "anomaly_score")}
+
+    return score
+
+
+def test_planted_faults_are_the_anomalies(reasons_for):
+    faults = {
+        310: ("price_move", lambda price: {"price": price * 100}),
+        320: ("price_move", lambda price: {"price": price * 10_000}),
+        330: ("volume_move", lambda price: {"volume_24h": 30.0}),
+        340: ("off_mid", lambda price: {"bid": price * 2, "ask": price * 2.001}),
+        350: ("spread", lambda price: {"ask": price * 1.2}),
+        360: ("spread", lambda price: {"ask": price * 0.99}),
+        370: ("clock_lag", lambda price: {"exchange_time": at(0).isoformat()}),
+        380: ("unusable", lambda price: {"price": np.nan}),
+        390: ("unusable", lambda price: {"extracted_at": "never"}),
+    }
+    found = reasons_for({n: spoil for n, (_, spoil) in faults.items()})
+    assert {n: reason for n, (reason, _) in found.items()} == {n: reason for n, (reason, _) in faults.items()}
+    assert found[320][1] == pytest.approx(2 * found[310][1], rel=0.01) and found[310][1] > 1000
+
+
+def test_a_lasting_fault_stays_flagged_and_the_quotes_after_it_are_not(reasons_for):
+    lasting = dict.fromkeys(range(300, 364), lambda price: {"price": price * 100})
+    assert reasons_for(lasting).keys() == lasting.keys()
+
+
+def test_a_true_shift_of_the_market_is_accepted_after_a_while(reasons_for):
+    def shifted(price):
+        return {"price": price * 1.05, "bid": price * 1.05, "ask": price * 1.0505}
+
+    flagged = reasons_for(dict.fromkeys(range(310, 400), shifted))
+    assert min(flagged) == 310 and max(flagged) < 330
 
 
 def test_every_waiting_quote_gets_a_score_and_few_are_anomalies(spark, sample_tables):
