@@ -1,22 +1,23 @@
 """Loops of trades that end with more money than they began with.
 
-A market can hold exponentially many such loops, so they are not all listed. This is a Bellman-Ford
-search in which each currency keeps the best path that ends in it, and a move that leads back into
-its own path is reported instead of followed. When it ends, all other trades fit one set of consistent
-values. So every profitable loop shares a conversion with a reported one, and an empty result proves
-that there is none.
+Every profitable loop of two or three trades is listed. A market can hold exponentially many longer
+ones, so those are found by a Bellman-Ford search in which each currency keeps the best path that ends
+in it, and a move that leads back into its own path is reported instead of followed. When it ends, all
+other trades fit one set of consistent values. So every profitable loop, of any length, shares a
+conversion with a listed one, and an empty result proves that there is none.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import computed_once, record
-from quotelake.operators.currencies import with_currencies
-from quotelake.operators.graph import both_ways, walks_to_next_branch
+from quotelake.operators.currencies import triangles, with_currencies
+from quotelake.operators.graph import both_ways, split_off_trees, walks_to_next_branch, with_rings_opened
 from quotelake.runtime import materialize
 
 
@@ -27,15 +28,8 @@ def arbitrage_loops(current: DataFrame, fee: float = 0.0, min_gain: float = 1e-9
     row has a loop's ``legs`` from its least currency on, and its ``gain`` (0.01 is one percent).
     """
     trades = materialize(_best_trades(current, fee))
-    moves = materialize(_moves(trades))
-    no_legs = F.array().cast(moves.schema["trades"].dataType)
-    paths = moves.select(F.col("source").alias("currency")).distinct()
-    paths = paths.withColumns({"worth": F.lit(0.0), "legs": no_legs, "is_new": F.lit(True)})
-    found = [_there_and_back(trades)]
-    while not paths.where("is_new").isEmpty():
-        step = materialize(_extend_paths(paths, moves, min_gain))
-        paths = step.where(F.isnull("closed_by"))
-        found.append(step.where(F.isnotnull("closed_by")).select("legs"))
+    core, _ = split_off_trees(both_ways(trades, "source", "target").distinct().withColumn("worth", F.lit(1.0)))
+    found = [_there_and_back(trades), _three_legs(trades, core), *_search(_moves(trades, core), min_gain)]
     sources, size = F.col("legs.source"), F.size("legs")
     start = F.array_position(sources, F.array_min(sources)).cast("int")
     gain = F.expm1(F.aggregate("legs", F.lit(0.0), lambda so_far, leg: so_far + F.log(leg.rate)))
@@ -73,21 +67,40 @@ def _there_and_back(trades: DataFrame) -> DataFrame:
     return links.where(F.size("legs") == 2).select("legs")
 
 
-def _moves(trades: DataFrame) -> DataFrame:
-    """The ``trades`` along each chain that starts at a branching currency, as one move.
+def _three_legs(trades: DataFrame, core: DataFrame) -> DataFrame:
+    """The loops of three trades: every triangle of currencies, in each direction that can be traded."""
+    links = core.where(F.col("node") < F.col("next")).select("node", "next").toDF("base", "quote")
+    both_directions = F.array(record(a="a", b="b", c="c"), record(a="a", b="c", c="b"))
+    loops = triangles(links).select(F.inline(both_directions))
+    for start, end in ("ab", "bc", "ca"):
+        leg = trades.select("source", "target", F.struct("*")).toDF(start, end, start + end)
+        loops = loops.join(leg, [start, end])
+    return loops.select(F.array("ab", "bc", "ca").alias("legs"))
+
+
+def _search(moves: DataFrame, min_gain: float) -> Iterator[DataFrame]:
+    """The loops that each pass of the search closes."""
+    moves = materialize(moves)
+    no_legs = F.array().cast(moves.schema["trades"].dataType)
+    paths = moves.select(F.col("source").alias("currency")).distinct()
+    paths = paths.withColumns({"worth": F.lit(0.0), "legs": no_legs, "is_new": F.lit(True)})
+    while not paths.where("is_new").isEmpty():
+        step = materialize(_extend_paths(paths, moves, min_gain))
+        paths = step.where(F.isnull("closed_by"))
+        yield step.where(F.isnotnull("closed_by")).select("legs")
+
+
+def _moves(trades: DataFrame, core: DataFrame) -> DataFrame:
+    """The ``trades`` along each chain of the core that starts at a branching currency, as one move.
 
-    A loop of three or more trades can take such a chain only as a whole. A ring without a branch
-    has no start, so its trades stay single moves.
+    A loop of three or more trades can take such a chain only as a whole.
     """
-    steps = both_ways(trades, "source", "target").distinct().withColumn("worth", F.lit(1.0))
-    walks = walks_to_next_branch(steps).withColumnsRenamed({"node": "source", "next": "target"})
-    in_ring = F.col("endless")
-    last_link = F.when(in_ring, F.array("source", "target")).otherwise(F.array("before_end", "end"))
+    walks = with_rings_opened(walks_to_next_branch(core)).withColumnsRenamed({"node": "source", "next": "target"})
     in_order = F.sort_array(F.collect_list(record(to_go="length", trade=F.struct(*trades.columns))), False)
-    whole_length = F.max(F.when(in_ring, 1).when(F.col("n_neighbours") > 2, F.col("length")))
+    whole_length = F.max(F.when(F.col("n_neighbours") > 2, F.col("length")))
     return (
         trades.join(walks, ["source", "target"])
-        .groupBy(last_link)
+        .groupBy("before_end", "end")
         .agg(
             in_order["trade"].alias("trades"),
             F.sum(F.log("rate")).alias("log_rate"),

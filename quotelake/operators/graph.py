@@ -61,23 +61,71 @@ def walks_to_next_branch(steps: DataFrame, *stops: str) -> DataFrame:
     )
     is_passable = (F.col("n_neighbours") == 2) & ~F.col("node").isin(*stops)
     goes_on = (F.col("on.node") == F.col("end")) & (F.col("on.next") != F.col("before_end"))
-    longer = {
-        "worth": F.col("worth") * F.coalesce("on.worth", F.lit(1.0)),
-        "length": F.col("length") + F.coalesce("on.length", F.lit(0)),
-        "before_end": F.coalesce("on.before_end", "before_end"),
-        "end": F.coalesce("on.end", "end"),
-        "has_grown": F.isnotnull("on"),
-    }
     n_grown = None
     while True:
         onward = walks.where(is_passable).select(F.struct("*").alias("on"))
-        walks = materialize(walks.join(onward, goes_on, "left").withColumns(longer).drop("on"))
+        joined = walks.join(onward, goes_on, "left")
+        walks = materialize(_extended(joined.withColumn("before_end", F.coalesce("on.before_end", "before_end"))))
         n_grown_before, n_grown = n_grown, walks.where("has_grown").count()
         # If no walk has come to an end in this pass, none ever will.
         if n_grown in (0, n_grown_before):
             return walks.withColumnRenamed("has_grown", "endless")
 
 
+def with_rings_opened(walks: DataFrame) -> DataFrame:
+    """Let the endless walks of each ring end at one of its nodes. They lose their ``worth``.
+
+    That node gets a step to itself, which makes it a branch.
+    """
+    rings = walks.where("endless").select("node", "next")
+    if rings.isEmpty():
+        return walks
+    openings = connected_components(rings.toDF("a", "b")).select("label").distinct().select("label", "label")
+    opened = walks_to_next_branch(rings.union(openings).withColumn("worth", F.lit(None).cast("double")))
+    return walks.where("NOT endless").unionByName(opened)
+
+
+def split_off_trees(steps: DataFrame, *stops: str) -> tuple[DataFrame, DataFrame]:
+    """Divide steps (node, next, worth) into those of the core, and those of the trees that hang on it.
+
+    The core has the links on or between cycles and ``stops``. A node of a tree keeps only its step
+    towards the core, and a part without a core keeps no way to one. Every step must be given once in
+    each direction. Each pass removes whole dead ends, which at least halves the number of leaves.
+    """
+    core, inward = materialize(steps.where(F.col("node") != F.col("next"))), [steps.limit(0)]
+    while True:
+        degrees = core.groupBy(F.col("node").alias("end")).count()
+        leaves = materialize(degrees.where((F.col("count") == 1) & ~F.col("end").isin(*stops)))
+        if leaves.isEmpty():
+            return core, reduce(DataFrame.unionByName, inward)
+        dead_ends = walks_to_next_branch(core, *stops).join(leaves, "end", "left_semi")
+        outward = dead_ends.select("node", "next", F.lit(True).alias("leads_out"))
+        back = outward.toDF("next", "node", "leads_back")
+        marked = materialize(core.join(outward, ["node", "next"], "left").join(back, ["node", "next"], "left"))
+        inward.append(marked.where("leads_out IS NULL AND leads_back").select(*steps.columns))
+        core = marked.where("leads_out IS NULL AND leads_back IS NULL").select(*steps.columns)
+
+
+def walks_to_root(inward: DataFrame) -> DataFrame:
+    """Carry each node's one step (node, next, worth) on to the ``end`` that has none, by doubling."""
+    walks = materialize(inward.withColumns({"length": F.lit(1), "end": F.col("next"), "has_grown": F.lit(True)}))
+    while not walks.where("has_grown").isEmpty():
+        onward = walks.select(F.struct("*").alias("on"))
+        walks = materialize(_extended(walks.join(onward, F.col("on.node") == F.col("end"), "left")))
+    return walks.drop("has_grown")
+
+
+def _extended(walks: DataFrame) -> DataFrame:
+    """Append to each walk the walk ``on``, if it has one."""
+    longer = {
+        "worth": F.col("worth") * F.coalesce("on.worth", F.lit(1.0)),
+        "length": F.col("length") + F.coalesce("on.length", F.lit(0)),
+        "end": F.coalesce("on.end", "end"),
+        "has_grown": F.isnotnull("on"),
+    }
+    return walks.withColumns(longer).drop("on")
+
+
 def _relabel(rows: DataFrame, labels: DataFrame, name: str) -> DataFrame:
     renamed = labels.select(F.col("node").alias(name), F.col("label").alias("new"))
     return rows.join(renamed, name, "left").withColumn(name, F.coalesce("new", name)).drop("new")

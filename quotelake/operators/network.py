@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.clock import utc_date
 from quotelake.functions.columns import record
 from quotelake.operators.currencies import with_currencies
-from quotelake.operators.graph import connected_components, walks_to_next_branch
+from quotelake.operators.graph import connected_components, split_off_trees, walks_to_next_branch, walks_to_root
 from quotelake.runtime import materialize
 
 
@@ -16,28 +16,14 @@ def conversion_routes(current: DataFrame, target: str) -> DataFrame:
     """Value each currency in ``target`` along its shortest chain of pairs.
 
     Of equally short chains the one through the least neighbour wins, and of two pairs between the
-    same currencies the one that quotes in that neighbour. Routes spread out from the target, in
-    each pass from one branching currency to the next, until none improves.
+    same currencies the one that quotes in that neighbour. Most currencies hang on the network's core
+    in trees, where there is only one way to go. Only the core is searched.
     """
-    walks = walks_to_next_branch(_conversion_steps(current), target)
-    walks = walks.withColumnsRenamed({"node": "currency", "next": "next_currency"})
-    currencies = walks.select("currency").distinct()
-    routes = currencies.where(F.col("currency") == target).select(
-        "currency",
-        F.lit(0).alias("hops"),
-        F.lit(None).cast("string").alias("next_currency"),
-        F.lit(False).alias("is_spread"),
-        F.lit(1.0).alias("rate"),
-    )
-    # A new offer for the same route wins, since the rate further along it has changed.
-    best = F.min(F.struct("hops", "next_currency", "is_spread", "rate")).alias("best")
-    offer = {"hops": F.col("hops") + F.col("length"), "rate": F.col("worth") * F.col("rate")}
-    while not (frontier := routes.where(~F.col("is_spread"))).isEmpty():
-        reached = frontier.withColumnRenamed("currency", "end").drop("next_currency")
-        offers = walks.join(reached, "end").withColumns(offer).select(*routes.columns)
-        rivals = routes.withColumn("is_spread", F.lit(True)).unionByName(offers)
-        routes = materialize(rivals.groupBy("currency").agg(best).select("currency", "best.*"))
-    return currencies.join(routes.drop("is_spread"), "currency", "left")
+    steps = materialize(_conversion_steps(current))
+    currencies = steps.select(F.col("node").alias("currency")).distinct()
+    core, inward = split_off_trees(steps, target)
+    routes = _core_routes(core, currencies, target)
+    return currencies.join(routes.unionByName(_continued(walks_to_root(inward), routes)), "currency", "left")
 
 
 def daily_markets(history: DataFrame) -> DataFrame:
@@ -54,6 +40,32 @@ def daily_markets(history: DataFrame) -> DataFrame:
     return members.join(materialize(markets), "label").drop("label")
 
 
+def _core_routes(core: DataFrame, currencies: DataFrame, target: str) -> DataFrame:
+    """Spread routes out from the target, in each pass from one branching currency to the next."""
+    walks = walks_to_next_branch(core, target)
+    routes = currencies.where(F.col("currency") == target).select(
+        "currency",
+        F.lit(0).alias("hops"),
+        F.lit(None).cast("string").alias("next_currency"),
+        F.lit(False).alias("is_spread"),
+        F.lit(1.0).alias("rate"),
+    )
+    # A new offer for the same route wins, since the rate further along it has changed.
+    best = F.min(F.struct("hops", "next_currency", "is_spread", "rate")).alias("best")
+    while not (frontier := routes.where(~F.col("is_spread"))).isEmpty():
+        rivals = routes.withColumn("is_spread", F.lit(True)).unionByName(_continued(walks, frontier))
+        routes = materialize(rivals.groupBy("currency").agg(best).select("currency", "best.*"))
+    return routes.drop("is_spread")
+
+
+def _continued(walks: DataFrame, routes: DataFrame) -> DataFrame:
+    """The route from each walk's start that goes on along the route of its end."""
+    reached = routes.withColumnRenamed("currency", "end").drop("next_currency")
+    whole = {"hops": F.col("hops") + F.col("length"), "rate": F.col("worth") * F.col("rate")}
+    named = walks.withColumnsRenamed({"node": "currency", "next": "next_currency"})
+    return named.join(reached, "end").withColumns(whole).select(*routes.columns)
+
+
 def _conversion_steps(current: DataFrame) -> DataFrame:
     """What one unit of each currency is worth in each currency that it is paired with."""
     price = F.col("price").cast("double")

@@ -6,10 +6,12 @@ from itertools import combinations, pairwise
 import pytest
 
 from quotelake import schemas
+from quotelake.operators import graph, network
 from quotelake.operators.arbitrage import arbitrage_loops
 from quotelake.operators.graph import connected_components
 from quotelake.operators.network import conversion_routes
 from quotelake.plans.currencies import arbitrage_cycles
+from quotelake.runtime import materialize
 from tests.builders import at, rows_of, table
 from tests.comparison import run_sql
 
@@ -47,13 +49,16 @@ def has_profitable_loop(rates) -> bool:
 
 
 def check_loops(routes_and_gains, rates):
-    """Every loop is real and listed once, and without their conversions no loop is left."""
+    """Every loop is real and listed once, no short one is missing, and without their conversions no loop is left."""
     seen = set()
     for route, gain in routes_and_gains:
         assert route[0] == route[-1] == min(route) and len(set(route)) == len(route) - 1
         assert gain > 0 and gain == pytest.approx(math.prod(map(rates.get, pairwise(route))) - 1)
         assert tuple(route) not in seen
         seen.add(tuple(route))
+    short = [(a, b, a) for a, b in rates if a < b]
+    short += [(a, b, c, a) for a, b in rates for start, c in rates if start == b and a < min(b, c)]
+    assert seen >= {route for route in short if math.prod(rates.get(way, 0) for way in pairwise(route)) > 1 + 1e-8}
     used = {way for route in seen for way in pairwise(route)}
     assert bool(seen) == has_profitable_loop(rates)
     assert not has_profitable_loop({way: rate for way, rate in rates.items() if way not in used})
@@ -92,6 +97,18 @@ def test_routes_along_long_chains_and_rings_equal_a_plain_search(spark):
     assert {row[0]: pytest.approx(row[1:]) for row in found} == expected
 
 
+def test_a_long_chain_with_a_leaf_at_every_node_takes_few_passes(spark, monkeypatch):
+    written = []
+    for module in (graph, network):
+        monkeypatch.setattr(module, "materialize", lambda rows: written.append(1) or materialize(rows))
+    prices = {f"C{n + 1}-C{n}": 1.001 for n in range(1000)} | {f"L{n}-C{n}": 2 for n in range(1001)}
+    expected = {f"C{n}": (n, f"C{n - 1}" if n else None, 1.001**n) for n in range(1001)}
+    expected |= {f"L{n}": (n + 1, f"C{n}", 2 * 1.001**n) for n in range(1001)}
+    found = rows_of(conversion_routes(market(spark, prices), "C0"))
+    assert {row[0]: pytest.approx(row[1:]) for row in found} == expected
+    assert len(written) < 50
+
+
 def test_components_of_chains_stars_and_rings(spark):
     chain, ring = list(pairwise(range(600))), list(pairwise([*range(1000, 1050), 1000]))
     star = [(2000, leaf) for leaf in range(2001, 2300)]
@@ -124,7 +141,7 @@ def test_loops_in_random_markets_are_real_and_cover_all_others(spark):
     dice, prices = random.Random(0), {}
     for island in range(40):
         worth = {f"{island}{name}": dice.uniform(0.5, 2) for name in "ABCDEF"}
-        for a, b in dice.sample(list(combinations(worth, 2)), 8):
+        for a, b in dice.sample(list(combinations(worth, 2)), 8 + island % 8):
             prices[f"{a}-{b}"] = worth[a] / worth[b] * dice.gauss(1, 0.001)
     current = market(spark, prices, 0.001)
     check_loops(routes_of(arbitrage_loops(current)), conversions(rows_of(current, "pair", "bid", "ask")))
