@@ -2,6 +2,7 @@
 
 import json
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,11 +84,18 @@ def test_setting_members_keeps_everything_else(texts):
     objects = texts.withColumn("members", parse_object("text")).where(F.isnotnull("members"))
     stamped = set_members("text", "members", **{key: F.lit(value) for key, value in stamps.items()})
     for text, result in objects.select("text", stamped).collect():
-        found, expected = json.loads(result), json.loads(text) | stamps
-        assert json.dumps(found, sort_keys=True) == json.dumps(expected, sort_keys=True), text
+        found, expected = json.loads(result, parse_float=Decimal), json.loads(text, parse_float=Decimal) | stamps
+        assert repr(sorted(found.items())) == repr(sorted(expected.items())), text
         assert '"stray"' not in result or json.loads(text).get("pair") != "stray", text
 
 
+@pytest.mark.parametrize("first", ['"pair": "stray"', '"p\\u0061ir": [1, {"a": ","}]', '"huge": 0'])
+def test_values_beside_a_stray_or_repeated_key_keep_their_exact_text(spark, first):
+    rest = r' "huge":1e400, "tiny" : 1e-400,"long": 12345678901234567890.123456789, "half": ["\ud83d", "😀\",}"] }'
+    objects = table(spark, [(f" {{{first},{rest}\n",)], "text string").withColumn("members", parse_object("text"))
+    assert objects.select(set_members("text", "members", pair=F.lit("A"))).first()[0] == '{"pair":"A",' + rest
+
+
 def test_normalization_tells_absent_from_null_and_junk(spark):
     cases = {
         "{}": (None, None, 0.0),
