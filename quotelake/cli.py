@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,17 +14,26 @@ from quotelake import schemas
 from quotelake.jobs import repair
 from quotelake.jobs.archive import archive_tree
 from quotelake.jobs.dashboard import Dashboard
-from quotelake.jobs.load import adopt_tables
+from quotelake.jobs.load import adopt_tables, load_quotes
 from quotelake.jobs.migrate import migrate_bronze, migrate_silver
 from quotelake.jobs.publish import publish
 from quotelake.jobs.run import STAGES, Lake, Retries, batch_name, batch_report, run_stages
+from quotelake.jobs.transform import replay_quarantine
+from quotelake.jobs.warehouse import import_warehouse
+from quotelake.operators.gold import Feed
 from quotelake.plans import catalog
 from quotelake.session import build_session
-from quotelake.sources.database import Database
-from quotelake.sources.ticker import Endpoint, ReplayTransport
+from quotelake.sources.database import CONNECTIONS, Database
+from quotelake.sources.http_client import HttpClient
+from quotelake.sources.lake import PAIR_GROUPS
+from quotelake.sources.retries import PollRetries
+from quotelake.sources.ticker import Endpoint, HttpTransport, ReplayTransport
 from quotelake.streaming.gold import follow_bronze, follow_extracts, wall_clock
 from quotelake.streaming.runner import POLL_INTERVAL, Inbox
 
+# The options of ``query`` that are passed on to the parameter of the same name.
+_QUERY_PARAMETERS = ("clock", "target", "benchmark", "fee")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -36,16 +45,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Poll the ticker once and move the answers through Bronze and Silver into Gold."""
     spark = build_session()
-    lake = Lake.at(spark, options.lake)
+    lake = Lake.at(spark, options.lake, options.pair_groups)
+    # In strict mode a failed attempt fails its call anyway, so only the whole stage is tried again.
+    live = HttpTransport(options.clock, HttpClient(attempts=1) if options.strict else HttpClient())
     run_stages(
         lake,
         _pairs(spark, options),
         Endpoint(options.base_url, options.path_template, options.timeout),
         options.clock,
-        ReplayTransport(spark.read.parquet(options.replay)) if options.replay else None,
+        ReplayTransport(spark.read.parquet(options.replay)) if options.replay else live,
         [stage for stage in STAGES if stage in options.stages],
         options.strict,
         Retries(pause_seconds=options.retry_pause),
+        Database(spark, options.url, connections=options.connections) if options.url else None,
+        PollRetries(options.poll_retries, timedelta(seconds=options.retry_pause)) if options.poll_retries else None,
     )
     _show_batch(lake, batch_name(options.clock))
 
@@ -80,7 +93,22 @@ def _backfill(options: argparse.Namespace) -> None:
     """Fill holes in Gold's history from the lake's Silver layer."""
     lake = Lake.at(build_session(), options.lake)
     batch = f"backfill-{batch_name(options.clock)}"
-    repair.backfill(lake.silver.rows(), lake.gold, batch, options.clock)
+    repair.backfill(lake.silver.rows_since(options.since), lake.gold, batch, options.clock)
+
+
+def _requeue(options: argparse.Namespace) -> None:
+    """Drop bad bids, asks and volumes from Silver's quarantined objects, and load those that then pass."""
+    lake, batch = Lake.at(build_session(), options.lake), f"requeue-{batch_name(options.clock)}"
+    replay_quarantine(lake.silver, batch)
+    load_quotes(lake.silver.handover(batch).rows, lake.gold, batch, options.clock, feed=Feed(any_order=True))
+    _show_batch(lake, batch)
+
+
+def _import(options: argparse.Namespace) -> None:
+    """Copy a Gold warehouse from its SQL database into the lake, or catch up with what it has gained."""
+    spark = build_session()
+    database = Database(spark, options.url, connections=options.connections)
+    import_warehouse(database, Lake.at(spark, options.lake).gold, f"import-{batch_name(options.clock)}", options.clock)
 
 
 def _deduplicate(options: argparse.Namespace) -> None:
@@ -92,13 +120,22 @@ def _deduplicate(options: argparse.Namespace) -> None:
 def _compact(options: argparse.Namespace) -> None:
     """Merge the small history parts that the loads since the last compaction have left."""
     gold = Lake.at(build_session(), options.lake).gold
-    repair.compact_history(gold, f"compact-{batch_name(options.clock)}")
+    repair.compact_history(gold, f"compact-{batch_name(options.clock)}", options.file_rows)
+
+
+def _obsolete(options: argparse.Namespace) -> None:
+    """List the folders that no recent version of the lake reads, for an expiry job to remove."""
+    spark = build_session()
+    lake = Lake.at(spark, options.lake)
+    for tables in (lake.bronze, lake.silver, lake.gold, Dashboard(spark, f"{options.lake}/dashboard")):
+        for folder in tables.obsolete_folders(options.keep):
+            print(folder)
 
 
 def _publish(options: argparse.Namespace) -> None:
     """Bring a SQL database up to date with Gold, in one transaction."""
     spark = build_session()
-    publish(Lake.at(spark, options.lake).gold, Database(spark, options.url))
+    publish(Lake.at(spark, options.lake).gold, Database(spark, options.url, connections=options.connections))
 
 
 def _dashboard(options: argparse.Namespace) -> None:
@@ -115,7 +152,11 @@ def _archive(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or store all as Parquet."""
-    result = catalog.all_queries()[options.name](build_session(), options.tables)
+    query = catalog.all_queries()[options.name]
+    given = {name: value for name in _QUERY_PARAMETERS if (value := getattr(options, name)) is not None}
+    if unknown := sorted(given.keys() - inspect.signature(query).parameters.keys()):
+        raise SystemExit(f"{options.name} takes no --{unknown[0]}")
+    result = query(build_session(), options.tables, **given)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -140,16 +181,19 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added.add_argument
 
-    lake, clock, pairs = _shared_options()
+    lake, clock, pairs, database = _shared_options()
 
-    option = command(_run, lake, pairs, clock)
+    option = command(_run, lake, pairs, clock, database)
     option("--base-url", required=True)
     option("--path-template", default=Endpoint.path_template)
     option("--timeout", type=float, default=Endpoint.timeout_seconds, help="seconds per request")
     option("--replay", help="a Parquet table of recorded responses that replaces the network")
     option("--stages", nargs="+", choices=STAGES, default=STAGES)
-    option("--strict", action="store_true", help="let one bad payload or quote fail its whole run")
-    option("--retry-pause", type=float, default=Retries.pause_seconds, help="in seconds")
+    option("--strict", action="store_true", help="let one failed pair, bad payload or bad quote fail its run")
+    option("--retry-pause", type=float, default=Retries.pause_seconds, help="seconds before a stage or poll retries")
+    option("--poll-retries", type=int, default=0, help="how often to wait and ask again for pairs that failed")
+    option("--pair-groups", type=int, default=PAIR_GROUPS, help="folders over which a day's pairs are spread")
+    option("--publish", dest="url", help="the JDBC address of a database to bring up to date at the end")
 
     option = command(_follow, lake, pairs)
     option("--inbox", help="a folder in which other producers put Bronze JSON files")
@@ -164,9 +208,13 @@ def _parser() -> argparse.ArgumentParser:
     option("--tree", required=True)
     option("--layer", required=True, choices=["bronze", "silver"], help="what the tree holds")
 
-    for action in (_backfill, _deduplicate, _compact, _dashboard):
+    for action in (_requeue, _deduplicate, _dashboard):
         command(action, lake, clock)
-    command(_publish, lake)("--url", required=True, help="a JDBC address")
+    command(_compact, lake, clock)("--file-rows", type=int, default=repair.FILE_ROWS, help="the target size of a file")
+    command(_import, lake, clock, database)("--url", required=True, help="a JDBC address")
+    command(_backfill, lake, clock)("--since", type=date.fromisoformat, default=date.min, help="the first UTC day")
+    command(_obsolete, lake)("--keep", type=int, default=96, help="how many of the newest versions stay readable")
+    command(_publish, lake, database)("--url", required=True, help="a JDBC address")
 
     option = command(_archive)
     option("--tree", required=True)
@@ -176,19 +224,24 @@ def _parser() -> argparse.ArgumentParser:
     option("name", choices=catalog.all_queries(), metavar="NAME")
     option("--tables", required=True, help="the folder with the source tables")
     option("--save", help="a new folder for the result")
+    option("--clock", type=_instant, help="ISO time, or 'now'")
+    option("--target", help="the currency in which values are given")
+    option("--benchmark", help="the pair with which others are compared")
+    option("--fee", type=float, help="the share that each trade costs")
 
     command(_list)
     return parser
 
 
 def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
-    lake, clock, pairs = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    lake, clock, pairs, database = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     lake.add_argument("--lake", required=True, help="the root folder of the layers")
     clock.add_argument("--clock", type=_instant, default=wall_clock(), help="ISO time; default now")
     choice = pairs.add_mutually_exclusive_group(required=True)
     choice.add_argument("--pairs", nargs="+", metavar="PAIR")
     choice.add_argument("--pairs-table", help="a Parquet table with the column pair")
-    return lake, clock, pairs
+    database.add_argument("--connections", type=int, default=CONNECTIONS, help="parallel writers to the database")
+    return lake, clock, pairs, database
 
 
 def _pairs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -202,7 +255,7 @@ def _show_batch(lake: Lake, batch: str) -> None:
 
 
 def _instant(text: str) -> datetime:
-    parsed = datetime.fromisoformat(text)
+    parsed = wall_clock() if text == "now" else datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 

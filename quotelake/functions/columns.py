@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
@@ -61,3 +62,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def one_row_each(values: dict[str, Column]) -> Column:
     """Generator: one row of (name, value) for each of the named values."""
     return F.explode(F.create_map(*(part for name in values for part in (F.lit(name), values[name]))))
+
+
+def constant(value: list | dict, kind: str) -> Column:
+    """A constant array, map or struct, sent to Spark in one call however large it is."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def last_at_most(ascending: list[int], value: Column) -> Column:
+    """The index of the last number that is at most the value, or else 0, by binary search."""
+    numbers = constant(ascending, "array<long>")
+    steps = constant([1 << bit for bit in reversed(range(len(ascending).bit_length()))], "array<int>")
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(numbers, at + step) <= value, at + step).otherwise(at)
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,8 @@ from quotelake.operators import dashboard as views
 from quotelake.operators.gold import latest_changes
 from quotelake.runtime import concurrently
 from quotelake.schemas import PRICE
-from quotelake.sources.gold import Gold
-from quotelake.sources.tables import TableSet
+from quotelake.sources.gold import HISTORY_REWRITES, Gold, poll_day
+from quotelake.sources.tables import IDENTITY, TableSet, Update, Version
 
 _POINT = f"id bigint, pair string, extracted_at timestamp, price {PRICE}"
 
@@ -28,32 +28,61 @@ DATA_SETS = {
     "freshness": "pair string, updated_at timestamp, minutes_since_update bigint",
 }
 
+# Each pair's last point of each day, from which the next day's series continues.
+_CLOSES = {"closes": _POINT}
+
+# The counters that say which state of which Gold the data sets show.
+_GOLD_IDENTITY, _GOLD_VERSION = "gold_identity", "gold_version"
+
 
 class Dashboard(TableSet):
+    """All six data sets change in one commit. The two series are kept as one part per day."""
+
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, DATA_SETS)
+        super().__init__(spark, root, DATA_SETS | _CLOSES)
 
     def refresh_from(self, gold: Gold, clock: datetime) -> None:
-        """Refresh from one state of Gold, even if loads commit in the meantime."""
-        version = gold.version()
-        self.refresh(gold.current(version), gold.history(version), clock)
+        """Refresh from one state of Gold, even if loads commit in the meantime.
+
+        The days before the earliest poll that was loaded since the last refresh are neither read nor
+        written. The cards come from Gold's change table.
+        """
+        update, new = self.begin(clock.isoformat()), gold.version()
+        since = _first_changed_day(gold, update.counters, new)
+        update.counters |= {_GOLD_IDENTITY: new.counters.get(IDENTITY), _GOLD_VERSION: new.number}
+        self._write(update, gold.current(new), gold.changes(new), gold.history(new, since), since, clock)
 
     def refresh(self, current: DataFrame, history: DataFrame, clock: datetime) -> None:
-        """Replace all six data sets at once."""
+        """Replace all six data sets by those of two plain tables, which cannot say what has changed."""
         update = self.begin(clock.isoformat())
-        builders = {
-            "current_prices": lambda: views.current_prices(current),
-            "price_history": lambda: views.price_points(history),
-            "change_cards": lambda: latest_changes(history),
-            "change_series": lambda: views.change_series(history),
-            "volume_comparison": lambda: views.volume_ranking(current),
-            "freshness": lambda: views.freshness(current, clock),
+        update.counters[_GOLD_VERSION] = 0
+        self._write(update, current, latest_changes(history), history, date.min, clock)
+
+    def _write(
+        self, update: Update, current: DataFrame, changes: DataFrame, recent: DataFrame, since: date, clock: datetime
+    ) -> None:
+        """Replace the four tables of pairs, and the series from a day on by the ``recent`` history."""
+        stored_days = update.base.parts.get("closes", {})
+        days = [day for day in stored_days if since == date.min or day >= since.isoformat()]
+        points = views.price_points(recent)
+        continued = points.unionByName(views.last_points(update.stored("closes", stored_days.keys() - days)))
+        of_pairs = {
+            "current_prices": views.current_prices(current),
+            "change_cards": views.change_cards(changes),
+            "volume_comparison": views.volume_ranking(current),
+            "freshness": views.freshness(current, clock),
+        }
+        of_days = {
+            "price_history": lambda: points,
+            "change_series": lambda: views.change_series(continued).where(poll_day() >= since.isoformat()),
+            "closes": lambda: views.last_points(points, poll_day()),
         }
 
-        def write(name: str) -> None:
-            update.replace(name, builders[name]())
+        def write_days(name: str) -> None:
+            update.replace_days(name, days, of_days[name](), poll_day())
 
-        concurrently(self.spark, *(partial(write, name) for name in builders))
+        writes = [partial(write_days, name) for name in of_days]
+        concurrently(self.spark, *writes, *(partial(update.replace, *data_set) for data_set in of_pairs.items()))
         update.commit()
 
     def overview(self) -> DataFrame:
@@ -79,3 +108,13 @@ class Dashboard(TableSet):
                 "peak_change",
             )
         )
+
+
+def _first_changed_day(gold: Gold, shown: dict[str, int], new: Version) -> date:
+    """The first day whose history may differ from what is shown. A repair may have changed any."""
+    if not shown.get(_GOLD_VERSION) or shown[_GOLD_IDENTITY] != new.counters.get(IDENTITY):
+        return date.min
+    old = gold.version(shown[_GOLD_VERSION])
+    if old.counters.get(HISTORY_REWRITES) != new.counters.get(HISTORY_REWRITES):
+        return date.min
+    return gold.history_added(old, new).agg(F.min(poll_day())).first()[0] or date.max

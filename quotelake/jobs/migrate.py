@@ -1,25 +1,65 @@
-"""Take over a lake that has one file per observation, in ``{pair}/YYYY/MM/DD/`` folders."""
+"""Take over a lake that has one file per observation, in ``{pair}/YYYY/MM/DD/`` folders.
+
+A large tree can be taken in several calls. Each continues the numbering of the one before.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from quotelake.jobs.load import load_quotes
 from quotelake.jobs.run import Lake
-from quotelake.jobs.transform import normalize
-from quotelake.sources.object_tree import read_bronze_tree, read_silver_tree
+from quotelake.jobs.transform import NOT_FIRST_ROW, normalize
+from quotelake.operators.gold import Feed
+from quotelake.runtime import materialize
+from quotelake.sources.object_tree import QUOTE_COLUMNS, read_bronze_tree, read_silver_tree
+from quotelake.sources.tables import Update
+
+# The counter in which a layer keeps the last number that a migration has used.
+LAST_MIGRATED = "last_migrated"
+
+_MIGRATION = Feed("migration")
 
 
 def migrate_bronze(lake: Lake, tree: str, batch: str, loaded_at: datetime) -> None:
     """Copy a tree of JSON objects into Bronze, and derive Silver and Gold from them."""
     bronze, silver = lake.bronze, lake.silver
-    bronze.store(read_bronze_tree(bronze.spark, tree, bronze.path_prefix), batch)
+
+    def write(update: Update) -> None:
+        bronze.write(update, _read_numbered(read_bronze_tree, tree, lake, update))
+
+    bronze.apply(batch, write)
     silver.apply(batch, lambda update: normalize(silver, update, bronze.handover(batch).rows))
-    load_quotes(silver.handover(batch).rows, lake.gold, batch, loaded_at)
+    load_quotes(silver.handover(batch).rows, lake.gold, batch, loaded_at, feed=_MIGRATION)
 
 
 def migrate_silver(lake: Lake, tree: str, batch: str, loaded_at: datetime) -> None:
-    """Copy a tree of single-quote Parquet files into Silver, and load them into Gold."""
-    silver = lake.silver
-    silver.store(read_silver_tree(silver.spark, tree, silver.path_prefix), batch)
-    load_quotes(silver.handover(batch).rows, lake.gold, batch, loaded_at)
+    """Copy a tree of single-quote Parquet files into Silver, and load them into Gold.
+
+    A file stands for its first row. Any further rows are quarantined, as JSON.
+    """
+    silver, is_first = lake.silver, F.col("row_index") == 0
+
+    def write(update: Update) -> None:
+        rows = _read_numbered(read_silver_tree, tree, lake, update)
+        silver.write(update, rows.where(is_first).drop("row_index"))
+        refusal = {
+            "object_id": F.col("load_seq"),
+            "payload": F.to_json(F.struct(*QUOTE_COLUMNS)),
+            "reason": F.lit(NOT_FIRST_ROW),
+            "bad_key": F.lit(None),
+        }
+        update.append("quarantine", rows.where(~is_first).withColumns(refusal))
+
+    silver.apply(batch, write)
+    load_quotes(silver.handover(batch).rows, lake.gold, batch, loaded_at, feed=_MIGRATION)
+
+
+def _read_numbered(read_tree, tree: str, lake: Lake, update: Update) -> DataFrame:
+    last = max(layer.version().counters.get(LAST_MIGRATED, 0) for layer in (lake.bronze, lake.silver))
+    rows = materialize(read_tree(update.tables.spark, tree, update.tables.path_prefix, last + 1))
+    update.counters[LAST_MIGRATED] = last + rows.count()
+    return rows

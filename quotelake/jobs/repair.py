@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import math
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotelake.functions.columns import TIME_ORDER
 from quotelake.jobs.load import extend_history, rebuild_changes
 from quotelake.operators import gold as rules
 from quotelake.runtime import materialize
-from quotelake.sources.gold import COMPACTED_THROUGH, HISTORY_REWRITES, Gold
-from quotelake.sources.tables import Update
+from quotelake.sources.gold import COMPACTED_THROUGH, HISTORY_REWRITES, Gold, poll_day
+from quotelake.sources.tables import Update, by_day
+
+FILE_ROWS = 4_000_000
 
 
 def backfill(quotes: DataFrame, gold: Gold, batch: str, loaded_at: datetime) -> None:
@@ -23,7 +27,8 @@ def backfill(quotes: DataFrame, gold: Gold, batch: str, loaded_at: datetime) ->
 
     def write(update: Update) -> None:
         late = materialize(rules.late_records(rules.gold_records(quotes), update.stored("changes")))
-        missing = materialize(rules.not_in_history(late, update.stored("history")))
+        first_day = late.agg(F.min(poll_day())).first()[0] or date.max
+        missing = materialize(rules.not_in_history(late, gold.history(update.base, first_day)))
         extend_history(update, missing, loaded_at)
 
     gold.apply(batch, write)
@@ -37,26 +42,28 @@ def remove_copies(gold: Gold, batch: str) -> None:
     """
 
     def write(update: Update) -> None:
-        repaired = rules.without_copies(update.stored("history").drop("n_copies"))
-        rebuild_changes(update, update.replace("history", repaired))
+        repaired = by_day(rules.without_copies(update.stored("history")), poll_day())
+        rebuild_changes(update, update.replace("history", repaired, day=poll_day()))
         update.counters[HISTORY_REWRITES] = update.counters.get(HISTORY_REWRITES, 0) + 1
         update.counters[COMPACTED_THROUGH] = update.number
 
     gold.apply(batch, write)
 
 
-def compact_history(gold: Gold, batch: str) -> None:
-    """Merge the parts loaded since the last compaction into one, sorted by pair and time.
+def compact_history(gold: Gold, batch: str, file_rows: int = FILE_ROWS) -> None:
+    """Merge the parts loaded since the last compaction into one, sorted by day, pair and time.
 
     Every load adds a part, so this is worth running about daily. The sort order lets a filter on
-    a pair skip nearly all of the files.
+    a pair skip nearly all of the files. A file gets about ``file_rows`` rows, or what its day has.
+    ``Gold.obsolete_folders`` names the replaced parts once no reader needs them.
     """
 
     def write(update: Update) -> None:
         recent = update.base.batches[update.counters.get(COMPACTED_THROUGH, 0) :]
-        order = ("pair", *TIME_ORDER)
-        rows = update.stored("history", recent).repartitionByRange(*order)
-        update.replace("history", rows.sortWithinPartitions(*order), recent)
+        order = ("day", "pair", *TIME_ORDER)
+        rows = update.stored("history", recent).withColumn("day", poll_day())
+        rows = rows.repartitionByRange(max(math.ceil(rows.count() / file_rows), 1), *order)
+        update.replace("history", rows.sortWithinPartitions(*order), recent, F.col("day"))
         update.counters[COMPACTED_THROUGH] = update.number
 
     gold.apply(batch, write)

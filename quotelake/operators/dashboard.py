@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import MINUTE, micros_between
 from quotelake.functions.columns import TIME_ORDER, earliest, floor_div
 from quotelake.functions.numbers import pct_change
-from quotelake.operators.series import Series, highest, nearest, total
+from quotelake.operators.ranks import with_rank
+from quotelake.operators.series import Series, nearest
 
 
 def current_prices(current: DataFrame) -> DataFrame:
@@ -32,6 +33,17 @@ def change_series(history: DataFrame) -> DataFrame:
     return series.rows.withColumn("pct_change", pct_change("price", "previous_price"))
 
 
+def change_cards(changes: DataFrame) -> DataFrame:
+    """Each pair's latest change from its two prices, so also one that is too large for Gold to store."""
+    return changes.select("pair", pct_change("current_price", "previous_price").alias("pct_change"))
+
+
+def last_points(points: DataFrame, *periods: Column) -> DataFrame:
+    """Each pair's last point, or its last in each period."""
+    last = F.max(F.struct(*TIME_ORDER, "price")).alias("last")
+    return points.groupBy("pair", *periods).agg(last).select("pair", "last.*")
+
+
 def sharpest_moves(history: DataFrame, top: int = 10) -> DataFrame:
     """Each pair's greatest changes from one positive price to the next; ties go to the earlier."""
     size = F.abs("pct_change")
@@ -47,16 +59,7 @@ def sharpest_moves(history: DataFrame, top: int = 10) -> DataFrame:
 
 def volume_ranking(current: DataFrame) -> DataFrame:
     """Rank the pairs by 24-hour volume. Equal volumes share a rank; a null volume has none."""
-    volumes = current.select("pair", "volume_24h")
-    known = volumes.where(F.isnotnull("volume_24h")).withColumn("place", -F.col("volume_24h"))
-    opens_rank = ~F.col("volume_above").eqNullSafe(F.col("volume_24h"))
-    ranked = (
-        Series.of(known, keys=(), order=("place", "pair"))
-        .before(n_above=total(F.lit(1)), volume_above=nearest("volume_24h"))
-        .so_far(volume_rank=highest(F.when(opens_rank, F.coalesce("n_above", F.lit(0)) + 1)))
-        .rows.select("pair", "volume_24h", "volume_rank")
-    )
-    return ranked.unionByName(volumes.where(F.isnull("volume_24h")), allowMissingColumns=True)
+    return with_rank(current.select("pair", "volume_24h"), "volume_24h", "volume_rank")
 
 
 def freshness(current: DataFrame, clock: datetime) -> DataFrame:

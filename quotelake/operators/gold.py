@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,15 +12,29 @@ from pyspark.sql import functions as F
 from quotelake.functions.clock import parse_iso
 from quotelake.functions.columns import TIME_ORDER, computed_once, one_row_each
 from quotelake.functions.numbers import AMOUNT_LIMIT, CHANGE_LIMIT, is_finite, pct_change
-from quotelake.operators.series import with_position
+from quotelake.operators.ranks import numbered_by
 from quotelake.operators.silver import AMOUNTS
 from quotelake.schemas import PRICE
 
 MAX_PAIR_LENGTH = 20
-MAX_ID = 2**63 - 1
 OBSERVATION = ["pair", "extracted_at"]
 
 
+@dataclass(frozen=True)
+class Feed:
+    """Where a batch comes from. Each feed numbers its ``load_seq`` in its own way.
+
+    A batch counts as loaded after all that were committed before it. With ``any_order``, the feed's
+    own batches may overtake each other, and ``load_seq`` decides between those.
+    """
+
+    name: str = "ticker"
+    any_order: bool = False
+
+    def shares_sequence(self, stored_feed: str) -> Column:
+        return F.lit(self.any_order) & F.col(stored_feed).eqNullSafe(self.name)
+
+
 def _violations() -> dict[str, Column]:
     """For each Silver column, the name of the rule that its value breaks, or null."""
 
@@ -98,21 +113,10 @@ def run_verdicts(checked: DataFrame) -> DataFrame:
 
 
 def with_history_ids(records: DataFrame, last_id: int | None) -> tuple[DataFrame, int]:
-    """Add ids above ``last_id`` that rise with ``load_seq``; also return the greatest.
-
-    Shifting ``load_seq`` needs no shuffle and gives the same ids when a task is retried. It
-    keeps the gaps, though, so a batch that would use up more than a ten-thousandth of the
-    remaining ids is numbered consecutively instead.
-    """
+    """Add consecutive ids above ``last_id``, in the order of ``load_seq``; also return the greatest."""
     last_id = max(last_id or 0, 0)
-    low, high, n_rows = records.agg(F.min("load_seq"), F.max("load_seq"), F.count("*")).first()
-    if n_rows == 0:
-        return records.withColumn("id", F.col("load_seq")), last_id
-    if high - low < (MAX_ID - last_id) // 10_000:
-        shifted = F.col("load_seq") - F.lit(low) + F.lit(last_id + 1)
-        return records.withColumn("id", shifted), last_id + 1 + high - low
-    counted = with_position(records, ["load_seq"]).withColumn("id", F.col("position") + last_id)
-    return counted.drop("position"), last_id + n_rows
+    counted, n_rows = numbered_by(records, "load_seq")
+    return counted.withColumn("id", F.col("position") + last_id).drop("position"), last_id + n_rows
 
 
 def last_per_pair(records: DataFrame) -> DataFrame:
@@ -151,17 +155,16 @@ def latest_changes(history: DataFrame) -> DataFrame:
     )
 
 
-def merge_current(stored: DataFrame, records: DataFrame, any_order: bool = False) -> DataFrame:
+def merge_current(stored: DataFrame, records: DataFrame, feed: Feed = Feed()) -> DataFrame:
     """The current table after a batch: a pair's last loaded record replaces its whole row.
 
-    There is no guard on the quote's own time. With ``any_order``, batches may overtake each other
-    and a stored row with a greater ``load_seq`` stays. ``merge_action`` says what happened.
+    There is no guard on the quote's own time. ``merge_action`` says what happened.
     """
     values = stored.drop("pair", "merge_action").columns
     old = stored.select("pair", F.struct(*values).alias("old"))
-    new = last_per_pair(records.select("pair", *values))
+    new = last_per_pair(records.withColumn("feed", F.lit(feed.name)).select("pair", *values))
     new = new.select("pair", F.struct(*values).alias("new"))
-    overtaken = F.lit(any_order) & (F.col("old.load_seq") > F.col("new.load_seq"))
+    overtaken = feed.shares_sequence("old.feed") & (F.col("old.load_seq") > F.col("new.load_seq"))
     keep = F.col("new").isNull() | overtaken
     action = F.when(keep, "kept").when(F.col("old").isNull(), "inserted").otherwise("updated")
     return (
@@ -194,15 +197,13 @@ def with_change(pairs: DataFrame) -> DataFrame:
     )
 
 
-def merge_changes(
-    stored: DataFrame, appended: DataFrame, computed_at: datetime, any_order: bool = False
-) -> DataFrame:
+def merge_changes(stored: DataFrame, appended: DataFrame, computed_at: datetime, feed: Feed = Feed()) -> DataFrame:
     """The change table after rows were appended to the history. Other pairs keep their values."""
-    known = F.coalesce("newest", F.array())
-    if not any_order:
-        # Without a load_seq, stored rows sort before the batch's rows of the same instant.
-        no_seq = F.lit(None).cast("bigint")
-        known = F.transform(known, lambda row: row.withField("load_seq", no_seq))
+    # Without a load_seq, stored rows sort before the batch's rows of the same instant.
+    known = F.transform(
+        F.coalesce("newest", F.array()),
+        lambda row: row.withField("load_seq", F.when(feed.shares_sequence("feed"), row["load_seq"])),
+    )
     is_loaded = F.col("loaded").isNotNull()
     merged = F.slice(F.sort_array(F.concat(known, "loaded"), False), 1, 2)
     loaded = newest_rows(appended).withColumnRenamed("newest", "loaded")
@@ -211,20 +212,18 @@ def merge_changes(
             "pair",
             F.when(is_loaded, merged).otherwise(F.col("newest")).alias("newest"),
             F.when(is_loaded, computed_at).otherwise(F.col("computed_at")).alias("computed_at"),
+            F.when(is_loaded, feed.name).otherwise(F.col("feed")).alias("feed"),
             is_loaded.alias("recomputed"),
         )
     )
 
 
 def without_copies(history: DataFrame) -> DataFrame:
-    """Keep the first load of each observation, and count how often it was loaded."""
+    """Keep the first load of each observation, and add up the loads that its rows stand for."""
     content = [*OBSERVATION, "price", "volume_24h"]
-    of_first_load = [F.min_by(name, "id").alias(name) for name in history.drop(*content).columns]
-    return (
-        history.groupBy(*content)
-        .agg(*of_first_load, F.count("*").alias("n_copies"))
-        .select(*history.columns, "n_copies")
-    )
+    of_first_load = [F.min_by(name, "id").alias(name) for name in history.drop(*content, "n_copies").columns]
+    n_copies = F.sum(F.coalesce("n_copies", F.lit(1))).alias("n_copies")
+    return history.groupBy(*content).agg(*of_first_load, n_copies).select(*history.columns)
 
 
 def late_records(records: DataFrame, changes: DataFrame) -> DataFrame:
@@ -241,7 +240,5 @@ def late_records(records: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def not_in_history(records: DataFrame, history: DataFrame) -> DataFrame:
-    """The records whose pair and instant are not stored. Older history is not shuffled."""
-    since = records.select(F.min("extracted_at")).scalar()
-    stored = history.where(F.col("extracted_at") >= since).select(*OBSERVATION).distinct()
-    return records.join(stored, OBSERVATION, "left_anti")
+    """The records whose pair and instant are not stored."""
+    return records.join(history.select(*OBSERVATION).distinct(), OBSERVATION, "left_anti")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import (
+    MINUTE,
     SLOT,
     SLOTS_PER_DAY,
     date_of_day,
@@ -72,6 +75,37 @@ def filled_slots(history: DataFrame) -> DataFrame:
     return history.groupBy("pair", slot).agg(F.count("*").alias("n_rows"))
 
 
+def pair_health(
+    pairs: DataFrame,
+    requests: DataFrame,
+    landed: DataFrame,
+    history: DataFrame,
+    clock: datetime,
+    stale_minutes: int = 30,
+) -> DataFrame:
+    """For each listed pair: runs that it failed or missed, its loaded polls and the age of the newest.
+
+    A pair misses a run in which others landed and it did not.
+    """
+    failures = failed_runs(requests).groupBy("pair").agg(F.count("*").alias("failed_runs"))
+    landings = landed.groupBy("pair").agg(F.count_distinct("run_id").alias("landed_runs"))
+    points = history.groupBy("pair").agg(
+        F.count("*").alias("n_points"),
+        F.count_distinct(period_of("extracted_at", SLOT)).alias("filled_slots"),
+        floor_div(micros_between(F.max("extracted_at"), F.lit(clock)), MINUTE).alias("minutes_since_poll"),
+    )
+    report = pairs.select("pair").distinct()
+    for tally in (failures, landings, points):
+        report = report.join(tally, "pair", "left")
+    return report.fillna(0, ["failed_runs", "landed_runs", "n_points", "filled_slots"]).select(
+        "pair",
+        "failed_runs",
+        (landed.select(F.count_distinct("run_id")).scalar() - F.col("landed_runs")).alias("missing_runs"),
+        *points.drop("pair").columns,
+        F.coalesce(F.col("minutes_since_poll") > stale_minutes, F.lit(True)).alias("is_stale"),
+    )
+
+
 def polling_gaps(history: DataFrame) -> DataFrame:
     """The stretches of empty slots between two filled slots of a pair."""
     first_empty = F.lag("slot").over(Window.partitionBy("pair").orderBy("slot")) + 1

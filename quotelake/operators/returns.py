@@ -16,6 +16,7 @@ from quotelake.functions.clock import SLOT, date_of_slot, period_of, period_star
 from quotelake.functions.columns import earliest, floor_div
 from quotelake.functions.naming import is_currency_pair, quote_currency
 from quotelake.operators.dashboard import positive_points
+from quotelake.runtime import materialize
 
 # A log return beyond this, within a quarter hour, is taken for a bad tick.
 MAX_RETURN = 0.3
@@ -102,7 +103,8 @@ def ewma_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
 def beta_against(returns: DataFrame, benchmark: str, min_slots: int = 24) -> DataFrame:
     """Each pair's beta and correlation to the benchmark pair, over the slots that they share."""
     own, lead = F.col("log_return"), F.col("lead")
-    leader = returns.where(F.col("pair") == benchmark).select("slot", own.alias("lead"))
+    # Once the benchmark's returns are stored, Spark knows that they are few and need no shuffle join.
+    leader = materialize(returns.where(F.col("pair") == benchmark).select("slot", own.alias("lead")))
     lead_varies, own_varies = F.min(lead) < F.max(lead), F.min(own) < F.max(own)
     covariance = F.covar_pop(own, lead)
     beta = F.when(own_varies, F.try_divide(covariance, F.var_pop(lead))).otherwise(0.0)

@@ -216,16 +216,15 @@ def _segment_rows(rows: DataFrame) -> int:
 def _choose_cuts(rows: DataFrame, keys: tuple, order: tuple) -> tuple[DataFrame | None, int]:
     """The sorted cut positions of each hot key, and the length of the longest such list.
 
-    The at most MAX_CUTS positions are fetched and passed on as constants, so that every branch
-    of a plan and every retried task sees the same ones. The sample and its limit affect only
-    how even the segments are, never which rows they hold in total.
+    The sample is sized to give at most about MAX_CUTS positions. They are fetched and passed on as
+    constants, so that every branch of a plan and every retried task sees the same ones. The sample
+    affects only how even the segments are, never which rows they hold in total.
     """
     segment_rows = _segment_rows(rows)
     stride = min(SAMPLES_PER_SEGMENT, segment_rows)
     cuts = (
         rows.select(*keys, *order)
         .sample(stride / segment_rows, seed=0)
-        .limit(MAX_CUTS * stride)
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_rank") % stride == 0)
         .groupBy(*keys)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.columns import computed_once, record
+from quotelake.functions.columns import computed_once, let, record
 from quotelake.functions.naming import silver_path
 from quotelake.functions.numbers import parse_integer, parse_number
-from quotelake.functions.payload import member, parse_object
+from quotelake.functions.payload import drop_members, member, parse_object
 
 # The payload's number keys, in the order in which they are checked, and their Silver columns.
 NUMBER_KEYS = {"price": "price", "bid": "bid", "ask": "ask", "volume": "volume_24h"}
@@ -71,6 +73,16 @@ def refused(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull())
 
 
+def without_bad_numbers(payload: Column, keys: Sequence[str] = ("bid", "ask", "volume")) -> Column:
+    """A repair: the payload without those of the keys whose number is unusable, so that they count as 0."""
+
+    def repaired(members: Column) -> Column:
+        bad = F.array_compact(F.array(*(F.when(F.isnull(parse_number(member(members, key))), key) for key in keys)))
+        return drop_members(payload, members, bad)
+
+    return let(parse_object(payload), repaired)
+
+
 def first_row_per_file(quotes: DataFrame) -> DataFrame:
     """Each file's first row, valid or not, and the number of other rows in the file."""
     row = F.struct(*quotes.drop("object_path", "run_id").columns)

@@ -91,6 +91,14 @@ IS_LOADABLE = f"""(length(pair) <= 20 AND isfinite(price + bid + ask + volume_24
 
 RECORDS = loadable("silver_quotes")
 
+TRACKED_RESPONSES = f"(SELECT DISTINCT * FROM ticker_responses WHERE {IS_TRACKED})"
+
+LANDED = f"(SELECT * FROM {parsed(TRACKED_RESPONSES, 'body')} WHERE http_status < 400 AND doc IS NOT NULL)"
+
+LOADED = loadable(f"""(
+    SELECT * REPLACE (strftime(timezone('UTC', extracted_at), '%Y-%m-%dT%H:%M:%S.%f') AS extracted_at)
+    FROM {LANDED} WHERE {HAS_NUMBERS})""")
+
 POSITIVE_HISTORY = "(SELECT * FROM quote_history WHERE price > 0)"
 
 SLOT_PRICES = f"""(SELECT pair, {period("extracted_at", SLOT)} AS slot,

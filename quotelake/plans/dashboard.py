@@ -15,7 +15,7 @@ from quotelake.operators.manifests import of_pairs
 from quotelake.operators.snapshots import daily_snapshots
 from quotelake.plans.defaults import DASHBOARD_CLOCK
 from quotelake.runtime import new_folder
-from quotelake.sources.inputs import read_current, read_history, read_table
+from quotelake.sources.inputs import read_changes, read_current, read_history, read_table
 
 
 def latest_price_change(spark: SparkSession, tables: str) -> DataFrame:
@@ -24,8 +24,8 @@ def latest_price_change(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def change_cards(spark: SparkSession, tables: str) -> DataFrame:
-    """The one figure on each pair's change card."""
-    return latest_price_change(spark, tables).select("pair", "pct_change")
+    """The one figure on each pair's change card, from the stored change table where there is one."""
+    return views.change_cards(read_changes(spark, tables))
 
 
 def last_two_prices(spark: SparkSession, tables: str) -> DataFrame:

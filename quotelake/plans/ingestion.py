@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.functions.clock import parse_iso
 from quotelake.functions.naming import bronze_path, silver_path
 from quotelake.functions.payload import count_keys, member, parse_object
 from quotelake.jobs import archive
 from quotelake.jobs.extract import extract
-from quotelake.jobs.transform import transform
+from quotelake.jobs.transform import normalize, replay_quarantine, transform
 from quotelake.operators import manifests
 from quotelake.operators import silver as normalization
-from quotelake.operators.bronze import to_bronze
+from quotelake.operators.bronze import CALL, to_bronze
 from quotelake.plans.defaults import ENDPOINT
 from quotelake.runtime import materialize, new_folder
 from quotelake.sources.inputs import read_objects, read_table, stage_entries
 from quotelake.sources.lake import Bronze, Handover, Silver
+from quotelake.sources.retries import PollRetries
 from quotelake.sources.ticker import Endpoint, ReplayTransport, read_ticker
 
 
@@ -41,10 +43,7 @@ def lake_paths(spark: SparkSession, tables: str) -> DataFrame:
 
 def extract_to_bronze(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Land the tracked pairs' recorded responses in Bronze, and list what was written."""
-    bronze = Bronze(spark, output or new_folder(spark, "bronze"))
-    transport = ReplayTransport(read_table(spark, tables, "ticker_responses"))
-    extract(read_table(spark, tables, "tracked_pairs"), ENDPOINT, transport, bronze, "recorded")
-    objects = bronze.rows().withColumn("members", parse_object("payload"))
+    objects = _extracted(spark, tables, output).rows().withColumn("members", parse_object("payload"))
     return objects.select(
         F.col("object_id").alias("response_id"),
         "run_id",
@@ -56,6 +55,26 @@ def extract_to_bronze(spark: SparkSession, tables: str, output: str | None = Non
     )
 
 
+def extract_with_retries(
+    spark: SparkSession, tables: str, output: str | None = None, retries: PollRetries = PollRetries()
+) -> DataFrame:
+    """Try each failed poll twice more, five minutes apart, and show which answer landed in Bronze."""
+    bronze = _extracted(spark, tables, output, retries=retries)
+    stamped_at = parse_iso(member("members", "extracted_at")).alias("extracted_at")
+    landed = bronze.rows().withColumn("members", parse_object("payload")).select("object_id", stamped_at)
+    polls = bronze.read("polls").join(landed, F.col("response_id") == F.col("object_id"), "left")
+    return polls.withColumn("response_id", F.col("object_id")).drop("last_error", "object_id")
+
+
+def strict_extract(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Extract so that one failed request fails its whole call, and count what each call handed over."""
+    bronze = _extracted(spark, tables, output, strict=True)
+    stamped_at = parse_iso(member("members", "extracted_at")).alias("extracted_at")
+    landed = bronze.rows().withColumn("members", parse_object("payload")).groupBy("run_id", stamped_at)
+    handed_over = landed.agg(F.count("*").alias("n_handed_over"))
+    return bronze.read("calls").join(handed_over, CALL, "left").fillna(0, "n_handed_over")
+
+
 def bronze_json_scan(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Import the Bronze objects into a lake of JSON files, and read them back unchanged."""
     bronze = Bronze(spark, output or new_folder(spark, "bronze"))
@@ -92,15 +111,25 @@ def invalid_payloads(spark: SparkSession, tables: str, output: str | None = None
     return materialize(normalization.refused(checked).select(*columns), output)
 
 
+def quarantine_replay(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Normalize Bronze, drop bad bids, asks and volumes from the refused objects, and show which then pass."""
+    silver = Silver(spark, output or new_folder(spark, "silver"))
+    silver.apply("backlog", lambda update: normalize(silver, update, read_objects(spark, tables)))
+    replay_quarantine(silver, "replay")
+    amounts = normalization.AMOUNTS
+    recovered = silver.handover("replay").rows.select("load_seq", "pair", F.lit("recovered"), *amounts)
+    waiting = silver.read("quarantine").select("object_id", "pair", F.lit("quarantined").alias("outcome"))
+    return recovered.toDF(*waiting.columns, *amounts).unionByName(waiting, allowMissingColumns=True)
+
+
 def silver_parquet_scan(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Import the Silver quotes into a lake of Parquet files, and read them back unchanged."""
     return _imported_silver(spark, tables, output).rows()
 
 
 def batch_manifest(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Import the Silver quotes into a lake, and sum up its manifest by pair and date."""
-    manifest = _imported_silver(spark, tables, output).manifest()
-    return manifest.groupBy("pair", "quote_date").agg(F.sum("n_rows").alias("n_rows"))
+    """Import the Silver quotes into a lake, and list which file holds each pair's rows of each date."""
+    return _imported_silver(spark, tables, output).manifest()
 
 
 def first_row_per_file(spark: SparkSession, tables: str) -> DataFrame:
@@ -132,6 +161,13 @@ def _replayed_ticker(spark: SparkSession, tables: str, endpoint: Endpoint) -> Da
     return read_ticker(read_table(spark, tables, "tracked_pairs"), endpoint, transport)
 
 
+def _extracted(spark: SparkSession, tables: str, output: str | None, **mode) -> Bronze:
+    bronze = Bronze(spark, output or new_folder(spark, "bronze"))
+    transport = ReplayTransport(read_table(spark, tables, "ticker_responses"))
+    extract(read_table(spark, tables, "tracked_pairs"), ENDPOINT, transport, bronze, "recorded", **mode)
+    return bronze
+
+
 def _imported_silver(spark: SparkSession, tables: str, output: str | None) -> Silver:
     silver = Silver(spark, output or new_folder(spark, "silver"))
     silver.store(read_table(spark, tables, "silver_quotes"), "imported")

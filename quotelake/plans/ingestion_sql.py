@@ -1,6 +1,6 @@
 """SQL definitions of the ingestion queries."""
 
-from quotelake.plans.common_sql import HAS_NUMBERS, IS_TRACKED, as_object, parsed
+from quotelake.plans.common_sql import HAS_NUMBERS, IS_TRACKED, TRACKED_RESPONSES, as_object, parsed
 
 _PATH_DATE = r"""CASE WHEN starts_with(object_path, 'ticker/' || pair || '/') THEN TRY_CAST(
     regexp_extract(object_path[length(pair) + 9:], '^(\d{4}/\d\d/\d\d)/', 1) AS DATE) END"""
@@ -14,6 +14,39 @@ SELECT response_id, pair, extracted_at,
 FROM (SELECT DISTINCT * FROM ticker_responses) WHERE {IS_TRACKED}
 """
 
+_REQUESTS = f"(SELECT * FROM {TRACKED_RESPONSES} JOIN ({TICKER_SOURCE}) USING (response_id, pair, extracted_at))"
+
+EXTRACT_WITH_RETRIES = f"""
+WITH answers AS (
+    SELECT * FROM {_REQUESTS}
+    QUALIFY row_number() OVER (PARTITION BY run_id, pair, attempt, extracted_at ORDER BY response_id DESC) = 1)
+SELECT poll.run_id, poll.pair, poll.extracted_at AS due_at, coalesce(min(good.attempt), 3) AS n_tries,
+    CASE WHEN count(good.attempt) = 0 THEN 'gave_up' WHEN n_tries = 1 THEN 'first_try' ELSE 'recovered' END AS outcome,
+    arg_min(good.response_id, good.attempt) AS response_id, min(good.extracted_at) AS extracted_at
+FROM answers poll LEFT JOIN (SELECT * FROM answers WHERE outcome = 'ok' AND attempt BETWEEN 1 AND 3) good
+    ON good.run_id = poll.run_id AND good.pair = poll.pair
+    AND good.extracted_at - to_minutes(5 * (good.attempt - 1)) = poll.extracted_at
+WHERE poll.attempt = 1 GROUP BY poll.run_id, poll.pair, poll.extracted_at
+"""
+
+STRICT_EXTRACT = f"""
+SELECT run_id, extracted_at, CASE WHEN n_errors > 0 THEN 'failed' ELSE 'landed' END AS outcome, n_requests, n_errors,
+    first_error, first_error_pair, CASE WHEN n_errors > 0 THEN 0 ELSE n_requests END AS n_handed_over
+FROM (
+    SELECT run_id, extracted_at, count(*) AS n_requests, count(*) FILTER (outcome <> 'ok') AS n_errors,
+        arg_min(outcome, response_id) FILTER (outcome <> 'ok') AS first_error,
+        arg_min(pair, response_id) FILTER (outcome <> 'ok') AS first_error_pair
+    FROM {_REQUESTS} GROUP BY ALL)
+"""
+
+QUARANTINE_REPLAY = f"""
+SELECT object_id, pair, CASE WHEN price IS NULL THEN 'quarantined' ELSE 'recovered' END AS outcome, price,
+    CASE WHEN price IS NOT NULL THEN coalesce(bid, 0) END AS bid,
+    CASE WHEN price IS NOT NULL THEN coalesce(ask, 0) END AS ask,
+    CASE WHEN price IS NOT NULL THEN coalesce(volume_24h, 0) END AS volume_24h
+FROM (SELECT * FROM {parsed("bronze_objects")} WHERE NOT ({HAS_NUMBERS}))
+"""
+
 LAKE_PATHS = """
 SELECT response_id, pair, extracted_at, stem || '.json' AS bronze_path,
     stem || '.parquet' AS silver_path
@@ -58,10 +91,6 @@ FROM (
     FROM {parsed("bronze_objects")} WHERE NOT ({HAS_NUMBERS}))
 """
 
-BATCH_MANIFEST = f"""
-SELECT pair, {_PATH_DATE} AS quote_date, count(*) AS n_rows FROM silver_quotes GROUP BY ALL
-"""
-
 FIRST_ROW_PER_FILE = """
 SELECT object_path, load_seq, pair, price, bid, ask, volume_24h, trade_id, exchange_time,
     extracted_at, count(*) OVER (PARTITION BY object_path) - 1 AS n_ignored

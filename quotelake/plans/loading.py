@@ -2,30 +2,29 @@
 
 from __future__ import annotations
 
-from contextlib import nullcontext
-from datetime import datetime
+from collections.abc import Iterable
+from contextlib import suppress
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.numbers import exact_sum
 from quotelake.jobs import load as steps
 from quotelake.jobs import repair
 from quotelake.jobs.hourly import HourlyPrices
 from quotelake.jobs.publish import publish
-from quotelake.jobs.run import Lake, Retries, account_for_pairs, run_stages
+from quotelake.jobs.run import FailedPollError, Lake, Retries, account_for_pairs, run_stages
 from quotelake.operators import gold as rules
-from quotelake.operators.manifests import named_in, require_entries
+from quotelake.operators.manifests import EmptyHandoverError, named_in, require_entries
 from quotelake.plans.defaults import ENDPOINT, LOAD_CLOCK
 from quotelake.runtime import materialize, new_folder
-from quotelake.sources.database import Database, in_process_database
+from quotelake.sources.database import Database, session_database
 from quotelake.sources.gold import Gold
 from quotelake.sources.inputs import read_table, stage_entries, table_path
 from quotelake.sources.lake import Handover
 from quotelake.sources.ticker import ReplayTransport
 from quotelake.streaming.replay import consecutive_batches
 
-DATABASE_URL_SETTING = "spark.quotelake.databaseUrl"
 BATCH = "backlog"
 
 
@@ -40,6 +39,26 @@ def ticker_to_gold(
     return account_for_pairs(lake, pairs)
 
 
+def ticker_to_database(
+    spark: SparkSession, tables: str, output: str | None = None, clock: datetime = LOAD_CLOCK
+) -> DataFrame:
+    """A drill of the whole job: three runs that end in the SQL database, whose first publish breaks off.
+
+    Shows each pair as the database has it. The setting ``spark.quotelake.databaseUrl`` names the database.
+    """
+    lake, pairs = Lake.at(spark, output or new_folder(spark, "lake")), read_table(spark, tables, "tracked_pairs")
+    calls = consecutive_batches(read_table(spark, tables, "ticker_responses"), "response_id")
+    with session_database(spark) as database:
+        database.create_missing_tables()
+        shaky = _FailingOnce(spark, database.url, database.properties, database.connections)
+        for number, recorded in enumerate(calls):
+            started, transport = clock + number * timedelta(minutes=15), ReplayTransport(recorded)
+            with suppress(EmptyHandoverError, FailedPollError):  # the schedule goes on after a run without quotes
+                run_stages(lake, pairs, ENDPOINT, started, transport, retries=Retries(pause_seconds=0), database=shaky)
+        columns = ("pair", "price", "bid", "ask", "volume_24h", "history_rows", "pct_change")
+        return materialize(_as_published(database).select(*columns))
+
+
 def silver_to_gold(
     spark: SparkSession, tables: str, output: str | None = None, clock: datetime = LOAD_CLOCK
 ) -> DataFrame:
@@ -66,13 +85,7 @@ def replay_safe_load(
     steps.append_history(gold.begin("second"), rules.gold_records(second), clock)
     for name, batch in [("second", second), ("third", third), ("first", first)]:
         steps.load_quotes(batch, gold, name, clock)
-    totals = gold.history().groupBy("pair").agg(
-        F.count("*").alias("history_rows"),
-        exact_sum("price").alias("price_sum"),
-        F.max("extracted_at").alias("newest_at"),
-    )
-    prices = gold.current().select("pair", "price")
-    return totals.join(prices, "pair", "full").fillna(0, ["history_rows", "price_sum"])
+    return gold.totals().select("pair", "history_rows", "price_sum", "newest_at", "price")
 
 
 def strict_run_load(
@@ -91,29 +104,16 @@ def gold_database_publish(
     """Load Silver, publish Gold to a SQL database, and show each pair as the database has it.
 
     The setting ``spark.quotelake.databaseUrl`` names the database. Without it, a local session
-    uses one in its own process.
+    uses one in its own process. A database that another Gold has published to is refused.
     """
-    url = spark.conf.get(DATABASE_URL_SETTING, None)
-    with nullcontext(Database(spark, url)) if url else in_process_database(spark) as database:
+    with session_database(spark) as database:
         gold = _gold(spark, tables, output, current=True)
         publish(gold, database)
         steps.load_quotes(_quotes(spark, tables), gold, BATCH, clock)
         publish(gold, database)
-        counts = database.read("quote_history").groupBy("pair").agg(F.count("*").alias("n"))
-        return materialize(
-            database.read("current_quotes")
-            .join(counts, "pair", "left")
-            .join(database.read("price_changes"), "pair", "left")
-            .select(
-                "pair",
-                "price",
-                "volume_24h",
-                "updated_at",
-                F.coalesce("n", F.lit(0)).alias("history_rows"),
-                F.isnotnull("computed_at").alias("has_change"),
-                "pct_change",
-            )
-        )
+        has_change = F.isnotnull("computed_at").alias("has_change")
+        columns = ("pair", "price", "volume_24h", "updated_at", "history_rows", has_change, "pct_change")
+        return materialize(_as_published(database).select(*columns))
 
 
 def current_quote_upsert(
@@ -122,7 +122,7 @@ def current_quote_upsert(
     """Merge Silver into the stored current quotes, where a pair's last loaded row wins."""
     gold = _gold(spark, tables, output, current=True)
     gold.apply(BATCH, lambda update: steps.upsert_current(update, _records(spark, tables), clock))
-    return gold.read("current").drop("load_seq")
+    return gold.read("current").drop("load_seq", "feed")
 
 
 def history_append(
@@ -186,6 +186,24 @@ def history_ids(spark: SparkSession, tables: str) -> DataFrame:
     return rules.with_history_ids(_records(spark, tables), last_id)[0].select("load_seq", "pair", "id")
 
 
+class _FailingOnce(Database):
+    """A database whose first publish is rolled back just before it would commit."""
+
+    has_failed = False
+
+    def apply(self, statements: Iterable[str]) -> None:
+        last = [] if self.has_failed else ["DELIBERATELY NOT SQL"]
+        self.has_failed = True
+        super().apply([*statements, *last])
+
+
+def _as_published(database: Database) -> DataFrame:
+    """Each current quote in the database, with its number of history rows and its change."""
+    counts = database.read("quote_history").groupBy("pair").agg(F.count("*").alias("history_rows"))
+    pairs = database.read("current_quotes").join(counts, "pair", "left").fillna(0, "history_rows")
+    return pairs.join(database.read("price_changes"), "pair", "left")
+
+
 def _quotes(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "silver_quotes")
 

@@ -5,6 +5,7 @@ from quotelake.plans.common_sql import (
     IS_LOADABLE,
     IS_TRACKED,
     LOAD_CLOCK,
+    LOADED,
     RECORDS,
     card,
     hour_start,
@@ -44,6 +45,14 @@ SELECT pair,
 FROM (SELECT DISTINCT pair FROM tracked_pairs) listed LEFT JOIN gold USING (pair)
 """
 
+TICKER_TO_DATABASE = f"""
+SELECT pair, last.*, history_rows, {_CHANGE} AS pct_change
+FROM (
+    SELECT pair, arg_max(struct_pack(price, bid, ask, volume_24h), response_id) AS last,
+        count(*) AS history_rows, {card("response_id")}
+    FROM {LOADED} GROUP BY pair)
+"""
+
 SILVER_TO_GOLD = f"""
 WITH entries AS (SELECT * FROM stage_manifests WHERE stage = 'silver' AND object_path <> ''),
 batch AS (
@@ -89,13 +98,9 @@ FROM {_CURRENT_AFTER_BATCH}
 """
 
 HISTORY_APPEND = f"""
-SELECT load_seq, CAST(last_id + CASE WHEN max(shift) OVER () < ({2**63 - 1} - last_id) // 10000
-        THEN shift + 1 ELSE row_number() OVER (ORDER BY load_seq) END AS BIGINT) AS id,
+SELECT load_seq, (SELECT greatest(max(id), 0) FROM quote_history) + row_number() OVER (ORDER BY load_seq) AS id,
     pair, price, volume_24h, extracted_at, {LOAD_CLOCK} AS inserted_at
-FROM (
-    SELECT *, CAST(load_seq AS HUGEINT) - min(load_seq) OVER () AS shift,
-        (SELECT greatest(max(id), 0) FROM quote_history) AS last_id
-    FROM {RECORDS})
+FROM {RECORDS}
 """
 
 HISTORY_IDS = f"SELECT load_seq, pair, id FROM ({HISTORY_APPEND})"

@@ -2,10 +2,37 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.jobs.run import FailedPollError, Lake, Retries, run_stages
 from quotelake.operators import manifests, monitoring
-from quotelake.sources.inputs import read_current, read_history, read_table
+from quotelake.operators.manifests import EmptyHandoverError
+from quotelake.plans.defaults import ENDPOINT, LOAD_CLOCK
+from quotelake.runtime import new_folder
+from quotelake.sources.inputs import is_lake_without, read_current, read_history, read_requests, read_table
+from quotelake.sources.ticker import ReplayTransport
+
+
+def lake_health_report(
+    spark: SparkSession, tables: str, output: str | None = None, clock: datetime = LOAD_CLOCK
+) -> DataFrame:
+    """Each tracked pair's failed and missed runs, coverage and freshness, from a lake alone.
+
+    If ``tables`` is a lake, it is only read. Otherwise its recorded responses are first run into a new one.
+    """
+    if is_lake_without(spark, tables, "ticker_responses"):
+        lake = Lake.at(spark, tables)
+    else:
+        lake, pairs = Lake.at(spark, output or new_folder(spark, "lake")), read_table(spark, tables, "tracked_pairs")
+        transport = ReplayTransport(read_table(spark, tables, "ticker_responses"))
+        with suppress(EmptyHandoverError, FailedPollError):  # the report is there to show such a run
+            run_stages(lake, pairs, ENDPOINT, clock, transport, retries=Retries(times=0))
+    bronze = lake.bronze
+    landed = bronze.read("answered")
+    return monitoring.pair_health(bronze.read("tracked"), bronze.requests(), landed, lake.gold.history(), clock)
 
 
 def empty_handover_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -33,13 +60,13 @@ def stale_pair_alerts(spark: SparkSession, tables: str) -> DataFrame:
         read_current(spark, tables),
         read_table(spark, tables, "silver_quotes"),
         read_table(spark, tables, "bronze_objects"),
-        read_table(spark, tables, "ticker_responses"),
+        read_requests(spark, tables),
     )
 
 
 def failed_run_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """The runs in which a pair could not be fetched even after retries."""
-    return monitoring.failed_runs(read_table(spark, tables, "ticker_responses"))
+    return monitoring.failed_runs(read_requests(spark, tables))
 
 
 def polling_gaps(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,6 +1,15 @@
 """SQL definitions of the checks on the jobs."""
 
-from quotelake.plans.common_sql import IS_TRACKED, SLOT, instant, period, utc_date
+from quotelake.plans.common_sql import (
+    IS_TRACKED,
+    LANDED,
+    LOAD_CLOCK,
+    LOADED,
+    SLOT,
+    instant,
+    period,
+    utc_date,
+)
 
 _STORED = """(
     SELECT 'bronze' AS stage, run_id, pair, object_path FROM bronze_objects
@@ -91,3 +100,18 @@ FROM (
     FROM (SELECT *, epoch_us(inserted_at) - epoch_us(extracted_at) AS delay FROM quote_history)
     GROUP BY ALL)
 """
+
+LAKE_HEALTH_REPORT = f"""
+WITH landed AS (SELECT DISTINCT run_id, pair FROM {LANDED}),
+failed AS (SELECT run_id, pair FROM ticker_responses GROUP BY ALL HAVING count(*) FILTER (http_status < 400) = 0),
+points AS (
+    SELECT pair, count(*) AS n, count(DISTINCT {period("extracted_at", SLOT)}) AS n_slots,
+        CAST(floor((epoch_us({LOAD_CLOCK}) - epoch_us(max(extracted_at))) / 6e7) AS BIGINT) AS minutes_since_poll
+    FROM {LOADED} GROUP BY pair)
+SELECT pair, (SELECT count(*) FROM failed WHERE pair = listed.pair) AS failed_runs,
+    (SELECT count(*) FROM (SELECT run_id FROM landed EXCEPT SELECT run_id FROM landed WHERE pair = listed.pair))
+        AS missing_runs,
+    coalesce(n, 0) AS n_points, coalesce(n_slots, 0) AS filled_slots, minutes_since_poll,
+    coalesce(minutes_since_poll > 30, true) AS is_stale
+FROM (SELECT DISTINCT pair FROM tracked_pairs) listed LEFT JOIN points USING (pair)
+"""

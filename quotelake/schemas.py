@@ -4,11 +4,13 @@ PRICE = "decimal(20,8)"
 
 TRACKED_PAIRS = "pair string"
 
-TICKER_RESPONSES = (
+TICKER_REQUESTS = (
     "response_id bigint, run_id bigint, pair string, attempt int, extracted_at timestamp, "
-    "http_status int, elapsed_ms int, body string"
+    "http_status int, elapsed_ms int"
 )
 
+TICKER_RESPONSES = f"{TICKER_REQUESTS}, body string"
+
 BRONZE_OBJECTS = "object_id bigint, run_id bigint, pair string, object_path string, payload string"
 
 SILVER_QUOTES = (

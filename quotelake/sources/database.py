@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, suppress
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, nullcontext, suppress
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -13,10 +14,13 @@ from pyspark.sql import functions as F
 
 from quotelake.runtime import is_local
 
-# Some databases ignore trailing spaces when they compare text. Keying on the pair and its
-# length keeps 'A-B' and 'A-B ' apart everywhere.
-PAIR_KEY = ("pair", "pair_length")
-_PAIR = {"pair": "{pair} NOT NULL", "pair_length": "INTEGER NOT NULL"}
+CONNECTIONS = 4
+URL_SETTING = "spark.quotelake.databaseUrl"
+CONNECTIONS_SETTING = "spark.quotelake.databaseConnections"
+LOGIN_VARIABLES = {"user": "QUOTELAKE_DB_USER", "password": "QUOTELAKE_DB_PASSWORD"}
+
+PAIR_KEY = ("pair",)
+_PAIR = {"pair": "{pair} NOT NULL"}
 _AMOUNT = "NUMERIC(20, 8)"
 
 
@@ -24,6 +28,12 @@ class Table(NamedTuple):
     key: tuple[str, ...]
     columns: dict[str, str]
 
+    def keyed_by_length(self) -> Table:
+        """The same table, but telling 'A-B' from 'A-B ' even where text is compared with padding."""
+        if self.key != PAIR_KEY:
+            return self
+        return Table((*PAIR_KEY, "pair_length"), self.columns | {"pair_length": "INTEGER NOT NULL"})
+
 
 TABLES = {
     "current_quotes": Table(
@@ -61,7 +71,7 @@ TABLES = {
     ),
     "published_versions": Table(
         ("replaces",),
-        {"replaces": "INTEGER NOT NULL", "gold_version": "INTEGER NOT NULL"},
+        {"replaces": "INTEGER NOT NULL", "gold_version": "INTEGER NOT NULL", "gold_identity": "BIGINT NOT NULL"},
     ),
 }
 
@@ -70,20 +80,26 @@ TABLES = {
 _DERBY_TYPES = {"pair": "VARCHAR(255)", "instant": "TIMESTAMP"}
 _STANDARD_TYPES = {"pair": "VARCHAR(20)", "instant": "TIMESTAMP WITH TIME ZONE"}
 
+# These databases ignore trailing spaces when they compare text.
+_PADDING = ("jdbc:db2:", "jdbc:derby:", "jdbc:mariadb:", "jdbc:mysql:", "jdbc:sqlserver:")
+
 
 class Database:
-    """A JDBC address. ``properties`` holds such options as the user name and password."""
+    """A JDBC address. User and password come from the environment, unless ``properties`` has them."""
 
     def __init__(
         self,
         spark: SparkSession,
         url: str,
         properties: dict[str, str] | None = None,
-        connections: int = 4,
+        connections: int = CONNECTIONS,
     ):
         self.spark, self.url, self.connections = spark, url, connections
-        self.properties = properties or {}
+        login = {name: os.environ[variable] for name, variable in LOGIN_VARIABLES.items() if variable in os.environ}
+        self.properties = login | (properties or {})
         self._types = _DERBY_TYPES if url.startswith("jdbc:derby:") else _STANDARD_TYPES
+        pads = url.startswith(_PADDING)
+        self.tables = {name: table.keyed_by_length() if pads else table for name, table in TABLES.items()}
 
     @contextmanager
     def transaction(self) -> Iterator[Callable[[str], object]]:
@@ -97,6 +113,12 @@ class Database:
                 connection.rollback()
                 raise
 
+    def apply(self, statements: Iterable[str]) -> None:
+        """Run statements as one transaction."""
+        with self.transaction() as execute:
+            for statement in statements:
+                execute(statement)
+
     def integer(self, query: str) -> int:
         """The single value of a query, 0 for null."""
         with self._connection() as connection:
@@ -105,7 +127,7 @@ class Database:
             return result.getLong(1)
 
     def create_missing_tables(self) -> None:
-        for table, (key, columns) in TABLES.items():
+        for table, (key, columns) in self.tables.items():
             if not self._has_table(table):
                 definitions = ", ".join(f"{name} {kind}" for name, kind in columns.items())
                 body = f"{definitions.format(**self._types)}, PRIMARY KEY ({', '.join(key)})"
@@ -119,7 +141,7 @@ class Database:
         with self.transaction() as execute:
             execute(f"CREATE TABLE {name} AS SELECT * FROM {table} WITH NO DATA")
             if TABLES[table].key == PAIR_KEY:
-                execute(f"CREATE INDEX {name}_pair ON {name} ({', '.join(PAIR_KEY)})")
+                execute(f"CREATE INDEX {name}_pair ON {name} ({', '.join(self.tables[table].key)})")
         try:
             yield name
         finally:
@@ -128,21 +150,27 @@ class Database:
 
     def insert(self, rows: DataFrame, target: str, like: str) -> None:
         """Write rows from the executors into a table that has the columns of ``like``."""
-        shaped = rows.withColumn("pair_length", F.length("pair")).select(*TABLES[like].columns)
+        shaped = rows.withColumn("pair_length", F.length("pair")).select(*self.tables[like].columns)
         options = {"numPartitions": str(self.connections), "batchsize": "10000", **self.properties}
         shaped.write.jdbc(self.url, target, "append", options)
 
-    def read(self, table: str) -> DataFrame:
-        """One of the tables. The history is read in parallel, by ranges of ids."""
-        ranges = {}
+    def read(self, table: str, after_id: int | None = None) -> DataFrame:
+        """One of the tables. The history, all or after an id, is read in parallel by ranges of ids.
+
+        Every range ends at what is the greatest id now, so rows that arrive meanwhile leave no hole.
+        """
+        reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=table, fetchsize=10_000)
         if table == "quote_history":
-            ranges = {
-                "column": "id",
-                "lowerBound": self.integer(f"SELECT MIN(id) FROM {table}"),
-                "upperBound": self.integer(f"SELECT MAX(id) FROM {table}"),
-                "numPartitions": self.connections,
-            }
-        rows = self.spark.read.jdbc(self.url, table, properties=self.properties, **ranges)
+            first = self.integer(f"SELECT MIN(id) FROM {table}") if after_id is None else after_id + 1
+            last = self.integer(f"SELECT MAX(id) FROM {table}")
+            reader = reader.options(
+                dbtable=f"(SELECT * FROM {table} WHERE id BETWEEN {first} AND {last}) wanted",
+                partitionColumn="id",
+                lowerBound=min(first, last),
+                upperBound=last,
+                numPartitions=self.connections,
+            )
+        rows = reader.options(**self.properties).load()
         return rows.toDF(*(name.lower() for name in rows.columns)).drop("pair_length")
 
     def _has_table(self, table: str) -> bool:
@@ -164,6 +192,15 @@ class Database:
             connection.close()
 
 
+@contextmanager
+def session_database(spark: SparkSession) -> Iterator[Database]:
+    """The database that the session's settings name, or else one in its own process."""
+    url = spark.conf.get(URL_SETTING, None)
+    with nullcontext(Database(spark, url)) if url else in_process_database(spark) as database:
+        database.connections = int(spark.conf.get(CONNECTIONS_SETTING, str(CONNECTIONS)))
+        yield database
+
+
 @contextmanager
 def in_process_database(spark: SparkSession) -> Iterator[Database]:
     """A throwaway Derby database in the session's own memory. It opens no port."""

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
+from quotelake.functions.clock import utc_date
+from quotelake.functions.numbers import exact_sum
 from quotelake.schemas import PRICE
 from quotelake.sources.lake import SKIPPED_PAIRS
 from quotelake.sources.tables import TableSet, Version
@@ -20,11 +24,11 @@ _CHANGE = f"pair string, current_price {PRICE}, previous_price {PRICE}"
 # The first three are stored with bookkeeping columns, which the readers of the same names leave out.
 GOLD_TABLES = {
     "history": f"{schemas.QUOTE_HISTORY}, load_seq bigint, run_id bigint, n_copies bigint",
-    "current": f"{schemas.CURRENT_QUOTES}, load_seq bigint, merge_action string",
+    "current": f"{schemas.CURRENT_QUOTES}, load_seq bigint, feed string, merge_action string",
     "changes": (
         f"{_CHANGE}, pct_change decimal(10,4), too_large boolean, computed_at timestamp, "
         f"newest array<struct<extracted_at timestamp, load_seq bigint, id bigint, price {PRICE}>>, "
-        "recomputed boolean"
+        "feed string, recomputed boolean"
     ),
     "quarantine": f"{schemas.SILVER_QUOTES}, reason string",
     "quarantined_changes": f"{_CHANGE}, computed_at timestamp, reason string",
@@ -36,22 +40,35 @@ GOLD_TABLES = {
 }
 
 
+def poll_day() -> Column:
+    """The day in whose folders a history row is stored."""
+    return utc_date("extracted_at")
+
+
 class Gold(TableSet):
     """Pass one ``version()`` to several readers to see all tables in the same state."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, GOLD_TABLES)
 
-    def history(self, version: Version | None = None) -> DataFrame:
-        return self.read("history", version).drop("load_seq", "run_id", "n_copies")
+    def history(self, version: Version | None = None, since: date = date.min) -> DataFrame:
+        """The rows polled on a UTC day or later, by default all. Older days' files are not opened."""
+        rows = self.read("history", version, since=since).drop("load_seq", "run_id", "n_copies")
+        return rows if since == date.min else rows.where(poll_day() >= since.isoformat())
+
+    def history_added(self, old: Version, new: Version) -> DataFrame:
+        """The rows loaded between two versions. A compacted part can also hold older ones."""
+        rows = self.read("history", new, new.batches[old.number :])
+        last_id = old.counters.get(LAST_ID)
+        return rows if last_id is None else rows.where(F.col("id") > last_id)
 
     def current(self, version: Version | None = None) -> DataFrame:
-        return self.read("current", version).drop("load_seq", "merge_action")
+        return self.read("current", version).drop("load_seq", "feed", "merge_action")
 
     def changes(self, version: Version | None = None) -> DataFrame:
         """The latest change of each pair that has two history rows."""
         changes = self.read("changes", version).where(F.isnotnull("previous_price"))
-        return changes.drop("newest", "recomputed")
+        return changes.drop("newest", "feed", "recomputed")
 
     def overview(self) -> DataFrame:
         """Each current quote with the size of its pair's history and its latest change."""
@@ -64,3 +81,15 @@ class Gold(TableSet):
             .join(changes.select("pair", "current_price", "previous_price", "pct_change"), "pair", "left")
             .fillna(0, "history_rows")
         )
+
+    def totals(self) -> DataFrame:
+        """Each pair of either table with its current row and checksums of its history, to compare two stores."""
+        version = self.version()
+        sums = self.history(version).groupBy("pair").agg(
+            F.count("*").alias("history_rows"),
+            exact_sum("price").alias("price_sum"),
+            F.max("id").alias("last_id"),
+            F.max("extracted_at").alias("newest_at"),
+        )
+        pairs = self.current(version).join(sums, "pair", "full").fillna(0, ["history_rows", "price_sum"])
+        return pairs.join(self.changes(version).select("pair", "pct_change"), "pair", "left")

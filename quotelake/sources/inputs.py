@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake import schemas
+from quotelake.operators.gold import latest_changes
+from quotelake.operators.manifests import stored_entries
 from quotelake.runtime import on_all_cores
 from quotelake.sources.files import Folder
 from quotelake.sources.gold import Gold
@@ -20,13 +22,16 @@ INPUT_SCHEMAS = {
     "current_quotes": schemas.CURRENT_QUOTES,
 }
 
-# Where a lake keeps a table: the layer's folder, its class and the method that reads the table.
+# How a lake's three layers supply a table.
 _IN_LAKE = {
-    "bronze_objects": ("bronze", Bronze, Bronze.rows),
-    "silver_quotes": ("silver", Silver, Silver.rows),
-    "quote_history": ("gold", Gold, Gold.history),
-    "current_quotes": ("gold", Gold, Gold.current),
+    "tracked_pairs": lambda bronze, silver, gold: bronze.read("tracked"),
+    "bronze_objects": lambda bronze, silver, gold: bronze.rows(),
+    "silver_quotes": lambda bronze, silver, gold: silver.rows(),
+    "stage_manifests": lambda bronze, silver, gold: stored_entries(bronze=bronze.rows(), silver=silver.rows()),
+    "quote_history": lambda bronze, silver, gold: gold.history(),
+    "current_quotes": lambda bronze, silver, gold: gold.current(),
 }
+_LAYERS = {"bronze": Bronze, "silver": Silver, "gold": Gold}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -34,15 +39,28 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``NAME.parquet`` or, if the folder is a lake without one, the layer's own rows."""
-    place = Folder(spark, folder)
-    if name in _IN_LAKE and not place.has(f"{name}.parquet"):
-        subfolder, layer, read = _IN_LAKE[name]
-        if place.has(subfolder):
-            return read(layer(spark, f"{folder}/{subfolder}"))
+    """The table ``NAME.parquet`` or, if the folder is a lake without one, the layers' own rows."""
+    if name in _IN_LAKE and is_lake_without(spark, folder, name):
+        return _IN_LAKE[name](*(layer(spark, f"{folder}/{subfolder}") for subfolder, layer in _LAYERS.items()))
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The recorded responses without their bodies; in a lake, the requests of its own extracts."""
+    if is_lake_without(spark, folder, "ticker_responses"):
+        return Bronze(spark, f"{folder}/bronze").requests()
+    return read_table(spark, folder, "ticker_responses").drop("body")
+
+
+def read_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pair's two newest prices. A lake has them stored; plain tables need a pass over the history."""
+    if is_lake_without(spark, folder, "quote_history"):
+        changes = Gold(spark, f"{folder}/gold").changes()
+    else:
+        changes = latest_changes(read_history(spark, folder))
+    return changes.select("pair", "current_price", "previous_price")
+
+
 def stage_entries(spark: SparkSession, folder: str, stage: str) -> DataFrame:
     """The manifest entries that one stage handed over."""
     manifests = read_table(spark, folder, "stage_manifests")
@@ -60,3 +78,9 @@ def read_current(spark: SparkSession, folder: str) -> DataFrame:
 def read_objects(spark: SparkSession, folder: str) -> DataFrame:
     """The Bronze objects, for a query that parses their JSON."""
     return on_all_cores(read_table(spark, folder, "bronze_objects"))
+
+
+def is_lake_without(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder has a lake's layers and no table ``NAME.parquet``."""
+    place = Folder(spark, folder)
+    return not place.has(f"{name}.parquet") and any(map(place.has, _LAYERS))

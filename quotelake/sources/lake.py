@@ -9,6 +9,7 @@ only those.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ class Layer(TableSet):
     file_format: str
     row_schema: str
     quarantine_schema: str
+    more_tables: dict[str, str] = {}
 
     def __init__(
         self,
@@ -49,7 +51,7 @@ class Layer(TableSet):
             "quarantine": self.quarantine_schema,
             "skipped": SKIPPED_PAIRS,
         }
-        super().__init__(spark, root, tables)
+        super().__init__(spark, root, tables | self.more_tables)
         self.pair_groups, self.path_prefix = pair_groups, path_prefix
 
     def write(self, update: Update, rows: DataFrame) -> None:
@@ -89,6 +91,10 @@ class Layer(TableSet):
             return empty_table(self.spark, self.row_schema)
         return self.spark.read.load(files, self.file_format, self.row_schema, mode="FAILFAST")
 
+    def rows_since(self, day: date) -> DataFrame:
+        """The rows of a UTC day and later ones, and those without a date. No other file is opened."""
+        return self.rows(self.manifest().where(F.isnull("quote_date") | (F.col("quote_date") >= day.isoformat())))
+
     def handover(self, batch: str) -> Handover:
         manifest = self.manifest(batch)
         return Handover(manifest, self.rows(manifest))
@@ -99,11 +105,33 @@ class Layer(TableSet):
 
 
 class Bronze(Layer):
-    """JSON lines. Each line wraps one raw object as text, so even a broken one is kept exactly."""
+    """JSON lines. Each line wraps one raw object as text, so even a broken one is kept exactly.
+
+    For monitoring, ``answered`` lists the requests that landed and ``tracked`` the pairs last asked for.
+    A strict extract also keeps its ``calls``, and a retrying one its ``polls``.
+    """
 
     file_format = "json"
     row_schema = schemas.BRONZE_OBJECTS
     quarantine_schema = f"{schemas.TICKER_RESPONSES}, url string, reason string"
+    more_tables = {
+        "answered": schemas.TICKER_REQUESTS,
+        "tracked": schemas.TRACKED_PAIRS,
+        "calls": (
+            "run_id bigint, extracted_at timestamp, outcome string, n_requests bigint, n_errors bigint, "
+            "first_error string, first_error_pair string"
+        ),
+        "polls": (
+            "run_id bigint, pair string, due_at timestamp, n_tries int, outcome string, "
+            "response_id bigint, last_error string"
+        ),
+    }
+
+    def requests(self) -> DataFrame:
+        """Every request that an extract has sent, good or failed, without its body."""
+        version = self.version()
+        answered = self.read("answered", version)
+        return answered.union(self.read("quarantine", version).select(*answered.columns))
 
 
 class Silver(Layer):

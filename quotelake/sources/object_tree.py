@@ -19,7 +19,7 @@ from quotelake.sources.lake import decode_uri
 
 send_to_workers(__name__)
 
-_QUOTE_COLUMNS = {
+QUOTE_COLUMNS = {
     "pair": "string",
     "price": "double",
     "bid": "double",
@@ -54,30 +54,33 @@ def read_bronze_tree(
 def read_silver_tree(
     spark: SparkSession, root: str, prefix: str = PATH_PREFIX, first_id: int = 1
 ) -> DataFrame:
-    """The Parquet files under ``root`` as Silver quotes. Only a file's first row counts.
+    """The Parquet files under ``root`` as Silver quotes, each with its ``row_index`` in its file.
 
     Such files were typed by their one row: a missing time has no type, and a trade id may be text.
     No single schema reads them all, so each is opened on its own, inside the tasks. An unreadable
     amount becomes NaN, which a load quarantines.
     """
-    first_row = F.pandas_udf(_first_rows, "array<string>")("content").alias("texts")
-    files = _tree(spark, "*.parquet").load(root, "binaryFile").select(_location(), first_row)
+    each_row = F.posexplode(F.pandas_udf(_rows_as_texts, "array<array<string>>")("content"))
+    files = _tree(spark, "*.parquet").load(root, "binaryFile").select(_location(), each_row.alias("row_index", "texts"))
     typed = {
         name: F.col("texts")[place].try_cast(kind)
-        for place, (name, kind) in enumerate(_QUOTE_COLUMNS.items())
+        for place, (name, kind) in enumerate(QUOTE_COLUMNS.items())
     }
     quotes = (
         _with_lineage(files.withColumns(typed).drop("texts"), prefix)
         .withColumn("pair", F.coalesce("pair", "folder_pair"))
         .withColumns({name: F.coalesce(name, F.lit(math.nan)) for name in AMOUNTS})
     )
-    return _numbered(quotes, "load_seq", first_id).select("load_seq", "run_id", "object_path", *typed)
+    numbered = _numbered(quotes, "load_seq", first_id, "row_index")
+    return numbered.select("load_seq", "run_id", "object_path", *typed, "row_index")
 
 
-def _first_rows(contents: pd.Series) -> pd.Series:
-    def as_texts(content: bytes) -> list[str | None]:
-        rows = pq.ParquetFile(pa.BufferReader(content)).read().slice(0, 1).to_pylist() or [{}]
-        return [None if value is None else str(value) for value in map(rows[0].get, _QUOTE_COLUMNS)]
+def _rows_as_texts(contents: pd.Series) -> pd.Series:
+    """Each file's rows. A file without any gives one of nulls, so that it is accounted for."""
+
+    def as_texts(content: bytes) -> list[list[str | None]]:
+        rows = pq.ParquetFile(pa.BufferReader(content)).read().to_pylist() or [{}]
+        return [[None if value is None else str(value) for value in map(row.get, QUOTE_COLUMNS)] for row in rows]
 
     return contents.map(as_texts)
 
@@ -106,7 +109,7 @@ def _with_lineage(files: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def _numbered(files: DataFrame, name: str, first_id: int) -> DataFrame:
+def _numbered(files: DataFrame, name: str, first_id: int, *within_file: str) -> DataFrame:
     """Number the files in poll order. Their content is stored first, so each is opened once."""
-    counted = with_position(materialize(files), ["polled_at", "location"])
+    counted = with_position(materialize(files), ["polled_at", "location", *within_file])
     return counted.withColumn(name, F.col("position") + (first_id - 1))

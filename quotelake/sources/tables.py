@@ -1,10 +1,10 @@
 """Parquet tables that change together, once per batch.
 
 Spark cannot update Parquet in place or write two tables in one transaction. So a job writes
-its output to new folders and then lists the folders that make up each table in one small commit
-file. Readers follow the newest commit: they never see half a batch, an interrupted job leaves
-nothing visible, and a repeated batch is recognized by its name. Nothing is overwritten or
-deleted. Each set of tables expects one writer at a time.
+its output to new folders and then names the parts that it adds and drops in one small commit
+file. Readers follow the commits: they never see half a batch, an interrupted job leaves
+nothing visible, and a repeated batch is recognized by its name. Nothing that was committed is
+overwritten or deleted. Each set of tables expects one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,15 @@ from pyspark.sql.types import StructType
 
 from quotelake.sources.files import ANY_FILE_AGE, Folder
 
+# A random number, drawn for the first commit, that tells this set of tables from any other.
+IDENTITY = "identity"
+
+# Commits are also copied into bundles of at least this many, so that a reader opens few files.
+BUNDLE_COMMITS = 16
+
+_DAY_FOLDER = "/day="
+_UNDATED = "all"
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to be empty."""
@@ -32,15 +42,37 @@ def days_in(rows: DataFrame, day: Column) -> list[str]:
     return [row[0] for row in rows.select(day.cast("string")).distinct().collect()]
 
 
+@dataclass(frozen=True)
+class Commit:
+    """The content of a commit file: what one batch changed."""
+
+    number: int
+    batch: str
+    added: dict[str, dict[str, list[str]]]  # table -> part -> folders
+    dropped: dict[str, list[str]]  # table -> parts
+    counters: dict[str, int]
+
+
 @dataclass(frozen=True)
 class Version:
-    """The content of a commit file."""
+    """What the commits up to a number add up to."""
 
     number: int = 0
     batches: list[str] = field(default_factory=list)
-    parts: dict[str, dict[str, str]] = field(default_factory=dict)  # table -> part -> folder
+    parts: dict[str, dict[str, list[str]]] = field(default_factory=dict)
     counters: dict[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def after(cls, commits: list[Commit]) -> Version:
+        parts = {}
+        for commit in commits:
+            for table, names in commit.dropped.items():
+                for name in names:
+                    del parts[table][name]
+            for table, added in commit.added.items():
+                parts.setdefault(table, {}).update(added)
+        return cls(len(commits), [each.batch for each in commits], parts, commits[-1].counters if commits else {})
+
 
 class TableSet:
     """The tables under one root folder; ``schemas`` maps each table's name to its columns."""
@@ -48,37 +80,38 @@ class TableSet:
     def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str]):
         self.spark, self.root, self.schemas = spark, Folder(spark, root).address, schemas
         self._commits = Folder(spark, f"{self.root}/commits")
+        self._bundles = Folder(spark, f"{self.root}/bundles")
 
     def version(self, number: int | None = None) -> Version:
         """A committed version, by default the newest. Version 0 has empty tables."""
-        number = self._newest_number() if number is None else number
-        if number == 0:
-            return Version()
-        return Version(**json.loads(self._commits.read_text(_commit_name(number))))
+        return Version.after(self._log(0, self._newest_number() if number is None else number))
 
     def read(
-        self, table: str, version: Version | None = None, parts: Iterable[str] | None = None
+        self, table: str, version: Version | None = None, parts: Iterable[str] | None = None, since: date = date.min
     ) -> DataFrame:
-        """A table, or some of its parts. The result stays valid while later batches commit."""
+        """A table, or some of its parts. The result stays valid while later batches commit.
+
+        Folders of days before ``since`` are not opened. Undated ones may still give older rows.
+        """
         stored = (version or self.version()).parts.get(table, {})
         names = stored if parts is None else [name for name in parts if name in stored]
-        return self.scan(table, [stored[name] for name in names])
+        folders = [folder for name in names for folder in stored[name]]
+        return self.scan(table, [folder for folder in folders if not self._is_before(folder, since)])
 
     def scan(self, table: str, folders: list[str]) -> DataFrame:
         """Read folders as one table. An adopted one is scanned apart, as it may be partitioned."""
         schema = self.schemas[table]
-        own = [folder for folder in folders if folder.startswith(f"{self.root}/")]
-        rows = self.spark.read.schema(schema).parquet(*own) if own else empty_table(self.spark, schema)
+        own = list(filter(self._is_own, folders))
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*own) if own else empty_table(self.spark, schema)
         for adopted in sorted(set(folders) - set(own)):
             rows = rows.union(self.spark.read.schema(schema).parquet(adopted).select(*rows.columns))
         return rows
 
     def batch_stream(self) -> DataFrame:
         """A stream with one row of (number, batch) for each commit."""
-        commits = self.spark.readStream.option("maxFileAge", ANY_FILE_AGE).json(
-            self._commits.create(), "number int, batches array<string>"
-        )
-        return commits.select("number", F.element_at("batches", -1).alias("batch"))
+        reader = self.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+        return reader.json(self._commits.create(), "number int, batch string")
 
     def apply(self, batch: str, write: Callable[[Update], object]) -> bool:
         """Run a batch's writes and commit them. Return False, and do nothing, if it is finished."""
@@ -92,9 +125,39 @@ class TableSet:
     def begin(self, batch: str) -> Update:
         return Update(self, self.version(), batch)
 
-    def commit(self, version: Version) -> None:
-        """Publish a version; raises FileExistsError if another writer was faster."""
-        self._commits.create_text(_commit_name(version.number), json.dumps(asdict(version)))
+    def commit(self, commit: Commit) -> None:
+        """Publish a batch; raises FileExistsError if another writer was faster."""
+        name = _commit_name(commit.number)
+        self._commits.create_text(name, json.dumps(asdict(commit)))
+        if span := _bundle_span(commit.number):
+            bundle = self._log(commit.number - span, commit.number)
+            self._bundles.create_text(name, json.dumps([asdict(each) for each in bundle]))
+
+    def obsolete_folders(self, kept_versions: int) -> list[str]:
+        """The own folders that none of the newest versions reads, for an expiry job to remove."""
+        commits = self._log(0, self._newest_number() - max(kept_versions, 1) + 1)
+        written = {folder for commit in commits for folder in _folders_in(commit.added)}
+        return sorted(filter(self._is_own, written - _folders_in(Version.after(commits).parts)))
+
+    def _is_own(self, folder: str) -> bool:
+        return folder.startswith(f"{self.root}/") and _DAY_FOLDER in folder
+
+    def _is_before(self, folder: str, day: date) -> bool:
+        name = folder.rpartition(_DAY_FOLDER)[2]
+        return self._is_own(folder) and day > date.min and name != _UNDATED and name < day.isoformat()
+
+    def _log(self, after: int, through: int) -> list[Commit]:
+        """The commits between two numbers. Where a crash has left a bundle out, they are read singly."""
+        records = []
+        while through > after:
+            name = _commit_name(through)
+            if _bundle_span(through) and self._bundles.has(name):
+                read = json.loads(self._bundles.read_text(name))
+            else:
+                read = [json.loads(self._commits.read_text(name))]
+            records[:0] = read
+            through -= len(read)
+        return [Commit(**record) for record in records]
 
     def _newest_number(self) -> int:
         """Commits are numbered without gaps, so a few probes replace listing them all."""
@@ -116,8 +179,8 @@ class Update:
     def __init__(self, tables: TableSet, base: Version, batch: str):
         self.tables, self.base, self.batch = tables, base, batch
         self.number = base.number + 1
-        self.counters = dict(base.counters)
-        self._parts = {table: dict(base.parts.get(table, {})) for table in tables.schemas}
+        self.counters = {IDENTITY: uuid.uuid4().int >> 65} | base.counters
+        self._added, self._dropped = {}, {}
 
     def stored(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
         """A table as it was before this batch."""
@@ -126,46 +189,65 @@ class Update:
     def new_folder(self, table: str) -> str:
         return f"{self.tables.root}/{table}/{self.number:08d}-{uuid.uuid4().hex[:12]}"
 
-    def adopt(self, table: str, location: str) -> DataFrame:
+    def adopt(self, table: str, *locations: str) -> DataFrame:
         """Make existing Parquet files a part of a table, in place and without copying them."""
-        return self._add(table, Folder(self.tables.spark, location).address)
+        return self._add(table, [Folder(self.tables.spark, location).address for location in locations])
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write this batch's part of a table and return the written rows."""
-        folder = self.new_folder(table)
-        rows.select(*self._columns(table)).write.parquet(folder)
-        return self._add(table, folder)
+    def append(self, table: str, rows: DataFrame, day: Column | None = None) -> DataFrame:
+        """Write this batch's part of a table, in a folder for each ``day``, and return the written rows.
+
+        Without rows there is no part.
+        """
+        return self._add(table, self._write(table, rows, F.lit(_UNDATED) if day is None else day))
 
-    def replace(self, table: str, rows: DataFrame, parts: list[str] | None = None) -> DataFrame:
+    def replace(
+        self, table: str, rows: DataFrame, parts: list[str] | None = None, day: Column | None = None
+    ) -> DataFrame:
         """Write rows in the place of a whole table, or of some of its parts."""
-        self._forget(table, list(self._parts[table]) if parts is None else parts)
-        return self.append(table, rows)
+        self._drop(table, parts)
+        return self.append(table, rows, day)
 
     def replace_days(self, table: str, days: list[str], rows: DataFrame, day: Column) -> None:
         """In a table with one part per day, put ``rows`` in the place of the given days."""
+        self._drop(table, days)
+        for folder in self._write(table, by_day(rows, day), day):
+            self._added.setdefault(table, {})[folder.rpartition(_DAY_FOLDER)[2]] = [folder]
+
+    def commit(self) -> None:
+        self.tables.commit(Commit(self.number, self.batch, self._added, self._dropped, self.counters))
+
+    def _write(self, table: str, rows: DataFrame, day: Column) -> list[str]:
+        """Write to a new folder and name its daily folders. If there are none, it is removed again."""
         folder = self.new_folder(table)
-        by_day = rows.select(*self._columns(table), day.alias("day")).hint("rebalance", "day")
-        by_day.write.partitionBy("day").parquet(folder)
-        self._forget(table, days)
-        for name in Folder(self.tables.spark, folder).subfolders():
-            self._parts[table][name.removeprefix("day=")] = f"{folder}/{name}"
-
-    def commit(self) -> Version:
-        version = Version(self.number, [*self.base.batches, self.batch], self._parts, self.counters)
-        self.tables.commit(version)
-        return version
-
-    def _add(self, table: str, folder: str) -> DataFrame:
-        self._parts[table][self.batch] = folder
-        return self.tables.scan(table, [folder])
-
-    def _forget(self, table: str, parts: list[str]) -> None:
-        for name in parts:
-            self._parts[table].pop(name, None)
-
-    def _columns(self, table: str) -> list[Column]:
-        schema = StructType.fromDDL(self.tables.schemas[table])
-        return [F.col(each.name).cast(each.dataType) for each in schema]
+        columns = [F.col(each.name).cast(each.dataType) for each in StructType.fromDDL(self.tables.schemas[table])]
+        rows.select(*columns, day.alias("day")).write.partitionBy("day").parquet(folder)
+        written = Folder(self.tables.spark, folder)
+        if not (days := written.subfolders()):
+            written.remove()
+        return [f"{folder}/{name}" for name in sorted(days)]
+
+    def _add(self, table: str, folders: list[str]) -> DataFrame:
+        if folders:
+            self._added.setdefault(table, {})[self.batch] = folders
+        return self.tables.scan(table, folders)
+
+    def _drop(self, table: str, parts: list[str] | None) -> None:
+        stored = self.base.parts.get(table, {}).keys()
+        self._dropped[table] = sorted(stored if parts is None else stored & parts)
+
+
+def by_day(rows: DataFrame, day: Column) -> DataFrame:
+    """Arrange rows so that each day's folder gets few files of an even size."""
+    return rows.withColumn("_day", day).hint("rebalance", "_day").drop("_day")
+
+
+def _folders_in(parts: dict[str, dict[str, list[str]]]) -> set[str]:
+    return {folder for table in parts.values() for folders in table.values() for folder in folders}
+
+
+def _bundle_span(number: int) -> int:
+    """How many commits the bundle that ends with this one holds: the number's lowest binary digit, or 0."""
+    return number & -number if number % BUNDLE_COMMITS == 0 else 0
 
 
 def _commit_name(number: int) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotelake.jobs.load import load_quotes
 from quotelake.jobs.run import Lake
 from quotelake.jobs.transform import normalize
+from quotelake.operators.gold import Feed
 from quotelake.operators.manifests import of_pairs
 from quotelake.sources.gold import Gold
 from quotelake.streaming.runner import start_batches
@@ -28,7 +29,7 @@ def follow_silver(
     """Load a stream of Silver quotes. How it is split into batches does not change the result."""
 
     def handle(rows: DataFrame, batch: str) -> None:
-        load_quotes(rows, gold, batch, clock(), any_order=True)
+        load_quotes(rows, gold, batch, clock(), feed=Feed(progress, any_order=True))
 
     return start_batches(quotes, handle, progress, every)
 
@@ -44,7 +45,7 @@ def follow_bronze(
     """Move a stream of Bronze objects of the listed pairs through Silver into Gold."""
 
     def handle(rows: DataFrame, batch: str) -> None:
-        _promote(of_pairs(rows, pairs), lake, batch, clock())
+        _promote(of_pairs(rows, pairs), lake, batch, clock(), Feed(progress, any_order=True))
 
     return start_batches(objects, handle, progress, every)
 
@@ -60,12 +61,12 @@ def follow_extracts(
 
     def handle(commits: DataFrame, _: str) -> None:
         for _, batch in sorted(commits.collect()):
-            _promote(of_pairs(lake.bronze.handover(batch).rows, pairs), lake, batch, clock())
+            _promote(of_pairs(lake.bronze.handover(batch).rows, pairs), lake, batch, clock(), Feed(any_order=True))
 
     return start_batches(lake.bronze.batch_stream(), handle, progress, every)
 
 
-def _promote(objects: DataFrame, lake: Lake, batch: str, loaded_at: datetime) -> None:
+def _promote(objects: DataFrame, lake: Lake, batch: str, loaded_at: datetime, feed: Feed) -> None:
     """Each layer commits on its own, so a batch that was cut off between them resumes at Gold."""
     lake.silver.apply(batch, lambda update: normalize(lake.silver, update, objects))
-    load_quotes(lake.silver.handover(batch).rows, lake.gold, batch, loaded_at, any_order=True)
+    load_quotes(lake.silver.handover(batch).rows, lake.gold, batch, loaded_at, feed=feed)

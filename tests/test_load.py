@@ -7,7 +7,8 @@ from quotelake.jobs import load, repair
 from quotelake.jobs.dashboard import Dashboard
 from quotelake.jobs.hourly import HourlyPrices
 from quotelake.jobs.load import adopt_tables, load_quotes
-from quotelake.operators.gold import gold_records, latest_changes, with_history_ids
+from quotelake.operators.dashboard import change_series
+from quotelake.operators.gold import Feed, gold_records, latest_changes, with_history_ids
 from quotelake.operators.quality import key_audit
 from quotelake.sources.gold import Gold
 from tests.builders import at, history, point, quote, quotes, rows_of
@@ -54,7 +55,7 @@ def scenario_step(step: int, first_seq: int) -> list[tuple]:
 )
 def test_what_loads_leave_in_gold(spark, gold, batches, any_order):
     for number, batch in enumerate(batches):
-        load_quotes(quotes(spark, *batch), gold, f"batch {number}", at(60), any_order=any_order)
+        load_quotes(quotes(spark, *batch), gold, f"batch {number}", at(60), feed=Feed(any_order=any_order))
     expected = sorted(SCENARIOS.items())
     assert rows_of(gold.current(), "pair", "price") == [(pair, case[1]) for pair, case in expected]
     assert rows_of(gold.changes(), *CARD) == [(pair, *case[2]) for pair, case in expected if case[2]]
@@ -62,6 +63,13 @@ def test_what_loads_leave_in_gold(spark, gold, batches, any_order):
     assert rows_of(gold.read("quarantined_changes"), "pair") == [("too large",)]
 
 
+def test_sequence_numbers_are_compared_only_within_a_feed(spark, gold):
+    load_quotes(quotes(spark, quote(2**61, "A", 10), quote(2**61 + 1, "tie", 10)), gold, "poll", at(1))
+    inbox = quotes(spark, quote(1, "A", 20, 15), quote(2, "tie", 20))
+    load_quotes(inbox, gold, "inbox", at(16), feed=Feed("inbox", any_order=True))
+    assert rows_of(gold.overview(), "price", "current_price", "previous_price") == [(20, 20, 10)] * 2
+
+
 def test_a_null_replaces_a_value_and_other_pairs_keep_their_rows(spark, gold):
     first = [quote(1, "A", 1), quote(2, "B", 1), quote(3, "B", 2)]
     load_quotes(quotes(spark, *first), gold, "first", at(1))
@@ -112,8 +120,8 @@ def test_a_crash_after_the_history_write_leaves_nothing_and_is_retried_once(spar
     assert rows_of(gold.overview(), "history_rows", "pct_change", "updated_at") == [(2, 100, at(25))]
 
 
-def test_sparse_sequence_numbers_do_not_exhaust_the_ids(spark):
-    sequence = [-(2**63), -1, 5, 2**63 - 1]
+@pytest.mark.parametrize("sequence", [[1, 50, 900, 901], [-(2**63), -1, 5, 2**63 - 1]])
+def test_ids_are_consecutive_however_sparse_the_sequence(spark, sequence):
     records = gold_records(quotes(spark, *(quote(number, "A", 1) for number in sequence)))
     numbered, last_id = with_history_ids(records, 2**62)
     assert rows_of(numbered, "load_seq", "id") == list(zip(sequence, range(2**62 + 1, 2**62 + 5)))
@@ -156,7 +164,7 @@ def test_removing_copies_restores_the_change(spark, gold):
     before = gold.history()
     for name in ("once", "twice"):
         repair.remove_copies(gold, name)
-        assert rows_of(gold.history(), "id") == [(1,), (2,)]
+        assert rows_of(gold.read("history"), "id", "n_copies") == [(1, 1), (2, 2)]
     for changes in (gold.changes(), latest_changes(gold.history())):
         assert rows_of(changes, *CARD) == [("A", 2, 1, 100)]
     assert before.count() == 3
@@ -172,6 +180,27 @@ def test_compaction_merges_only_the_new_parts(spark, gold):
     assert rows_of(gold.history(), "id", "pair") == [(1, "a"), (2, "b"), (3, "c")]
 
 
+def test_compaction_keeps_every_row_in_files_of_the_target_size(spark, gold):
+    for load_number in range(3):
+        batch = (quote(n, f"P{n}", n, 1440 * (n % 2) + load_number) for n in range(40))
+        load_quotes(quotes(spark, *batch), gold, str(load_number), at(1500))
+    before = rows_of(gold.history())
+    for batch in ("once", "twice"):
+        repair.compact_history(gold, batch, file_rows=30)
+        assert rows_of(gold.history()) == before and len(gold.history().inputFiles()) in (4, 5)
+    assert sum("/history/" in folder for folder in gold.obsolete_folders(kept_versions=2)) == 6
+    assert not any("/history/" in folder for folder in gold.obsolete_folders(kept_versions=3))
+
+
+def test_a_first_day_prunes_the_files_of_the_history_also_after_compaction(spark, gold):
+    load_quotes(quotes(spark, quote(1, "A", 1, 1439.99), quote(2, "A", 2, 1440)), gold, "first", at(1441))
+    assert gold.version().parts.keys() == {"history", "current", "changes"}
+    for _ in range(2):
+        recent = gold.history(since=at(1440).date())
+        assert rows_of(recent, "id") == [(2,)] and all("day=2025-12-28" in name for name in recent.inputFiles())
+        repair.compact_history(gold, "compact")
+
+
 def test_an_hourly_merge_rewrites_only_its_days_and_counts_once(spark, tmp_path):
     hourly = HourlyPrices(spark, str(tmp_path))
     hourly.merge(history(spark, point(1, "A", 1, 30), point(2, "A", 5, 1440)), "first")
@@ -193,3 +222,23 @@ def test_a_dashboard_refresh_replaces_the_old_data_sets(spark, gold, tmp_path):
         dashboard.refresh_from(gold, at(10 * number))
     assert rows_of(dashboard.overview()) == [("A", 2, 3, 18, 2, 100, 100)]
     assert dashboard.read("price_history").count() == 2
+
+
+def test_a_refresh_leaves_older_days_untouched_and_equals_a_full_one(spark, gold, tmp_path):
+    dashboard, day = Dashboard(spark, str(tmp_path / "dashboard")), 1440
+    first = [quote(1, "A", 1), quote(2, "A", 1), quote(3, "A", 4, 3 * day), quote(4, "B", 5), quote(5, "B", 6, 3 * day)]
+    load_quotes(quotes(spark, *first), gold, "first", at(4 * day))
+    steps = [
+        lambda: None,
+        lambda: load_quotes(quotes(spark, quote(6, "A", 2, 2 * day)), gold, "late", at(4 * day)),
+        lambda: None,
+        lambda: repair.remove_copies(gold, "repair"),
+    ]
+    oldest_parts = []
+    for step in steps:
+        step()
+        dashboard.refresh_from(gold, at(4 * day))
+        assert rows_of(dashboard.read("change_series")) == rows_of(change_series(gold.history()))
+        assert dashboard.read("price_history").count() == gold.history().count()
+        oldest_parts.append(dashboard.version().parts["change_series"]["2025-12-27"])
+    assert oldest_parts[0] == oldest_parts[1] == oldest_parts[2] != oldest_parts[3]

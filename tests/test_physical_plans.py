@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from quotelake.operators.manifests import of_pairs
 from quotelake.plans.catalog import all_queries
 
 
@@ -53,3 +54,16 @@ def test_a_hot_pair_is_shuffled_by_segment(plan_of, name):
     plan = plan_of(name)
     assert "_segment" in shuffles(plan)[0]
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_a_hot_pair_is_split_in_the_pair_filter_when_nothing_is_broadcast(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.shuffle.partitions", 32)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    pair = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).cast("string").alias("pair")
+    rows = spark.range(0, 150_000, numPartitions=16).select(pair, F.xxhash64("id").alias("payload"))
+    kept = of_pairs(rows, spark.range(5000).select(F.col("id").cast("string").alias("pair")))
+    sizes = [row[1] for row in kept.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("payload")).collect()]
+    assert sum(sizes) == 150_000 and max(sizes) < 15_000

@@ -3,8 +3,9 @@ from py4j.protocol import Py4JJavaError
 
 from quotelake.jobs import repair
 from quotelake.jobs.load import load_quotes
-from quotelake.jobs.publish import publish
-from quotelake.sources.database import in_process_database
+from quotelake.jobs.publish import ForeignDatabaseError, publish
+from quotelake.jobs.warehouse import import_warehouse
+from quotelake.sources.database import Database, in_process_database
 from quotelake.sources.gold import Gold
 from tests.builders import at, quote, quotes, rows_of
 
@@ -66,3 +67,39 @@ def test_rows_staged_twice_by_a_repeated_task_arrive_once(gold, database, monkey
     monkeypatch.setattr(database, "insert", lambda rows, *target: insert(rows.union(rows), *target))
     publish(gold, database)
     assert in_database(database) == in_gold(gold)
+
+
+def test_another_lake_cannot_publish_to_the_same_database(spark, gold, database, tmp_path):
+    other = Gold(spark, str(tmp_path / "other"))
+    other.apply("first", lambda update: None)
+    publish(gold, database)
+    with pytest.raises(ForeignDatabaseError):
+        publish(other, database)
+
+
+def test_only_databases_that_pad_text_get_the_length_in_their_key(spark, database):
+    assert database.tables["current_quotes"].key == ("pair", "pair_length")
+    standard = Database(spark, "jdbc:postgresql://quotes.invalid/gold").tables["current_quotes"]
+    assert standard.key == ("pair",) and "pair_length" not in standard.columns
+
+
+def test_the_login_comes_from_the_environment(spark, monkeypatch):
+    # These credentials are made up for the test.
+    monkeypatch.setenv("QUOTELAKE_DB_USER", "reader")
+    monkeypatch.setenv("QUOTELAKE_DB_PASSWORD", "not-a-secret")
+    assert Database(spark, "jdbc:none:").properties == {"user": "reader", "password": "not-a-secret"}
+
+
+def test_an_import_fetches_only_new_rows_and_later_loads_continue_its_ids(spark, gold, database, tmp_path):
+    copy = Gold(spark, str(tmp_path / "copy"))
+    publish(gold, database)
+    import_warehouse(database, copy, "first", at(20))
+    load_quotes(quotes(spark, quote(20, "A-B ", 9, 30)), gold, "second", at(35))
+    publish(gold, database)
+    for batch, n_fetched in [("second", 1), ("third", 0)]:
+        import_warehouse(database, copy, batch, at(35))
+        assert in_gold(copy) == in_gold(gold) and copy.read("history", parts=[batch]).count() == n_fetched
+    load_quotes(quotes(spark, quote(1, "NEW", 1)), copy, "own", at(40))
+    assert rows_of(copy.read("history", parts=["own"]), "id") == [(14,)]
+    with pytest.raises(ValueError, match="loads of its own"):
+        import_warehouse(database, copy, "fourth", at(45))

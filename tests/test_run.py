@@ -7,10 +7,20 @@ import pytest
 
 from quotelake import cli, schemas
 from quotelake.jobs.dashboard import Dashboard
-from quotelake.jobs.run import Lake, Retries, account_for_pairs, batch_report, run_stages
+from quotelake.jobs.migrate import migrate_silver
+from quotelake.jobs.run import (
+    FailedCallError,
+    FailedPollError,
+    Lake,
+    Retries,
+    account_for_pairs,
+    batch_report,
+    run_stages,
+)
 from quotelake.jobs.transform import RefusedPayloadError, transform
 from quotelake.operators.manifests import EmptyHandoverError
 from quotelake.plans.catalog import all_queries
+from quotelake.sources.database import in_process_database
 from quotelake.sources.lake import Handover
 from quotelake.sources.ticker import Endpoint, ReplayTransport
 from tests.builders import arrow_table, at, pair_list, quote, response, responses, rows_of, table
@@ -79,10 +89,41 @@ def test_a_stage_gives_up_after_two_retries():
 def test_an_empty_handover_stops_the_run_before_it_writes(spark, lake, tmp_path, stages):
     transport = ReplayTransport(responses(spark, *RECORDED))
     with pytest.raises(EmptyHandoverError):
-        run_stages(lake, pair_list(spark, "DOWN"), ENDPOINT, at(20), transport, stages, retries=NO_PAUSE)
+        run_stages(lake, pair_list(spark, "NEVER-ASKED"), ENDPOINT, at(20), transport, stages, retries=NO_PAUSE)
     assert {path.name for path in tmp_path.glob("lake/*")} <= {"bronze"}
 
 
+def test_an_outage_fails_the_extract_and_the_same_clock_can_run_again(spark, lake):
+    pairs, outage = pair_list(spark, "A-B"), ReplayTransport(responses(spark, response(1, "A-B", None, None)))
+    with pytest.raises(FailedPollError):
+        run_stages(lake, pairs, ENDPOINT, at(20), outage, retries=NO_PAUSE)
+    assert rows_of(lake.bronze.read("quarantine"), "reason") == [("timeout",)] * 3
+    with in_process_database(spark) as database:
+        recovered = ReplayTransport(responses(spark, RECORDED[0]))
+        run_stages(lake, pairs, ENDPOINT, at(20), recovered, retries=NO_PAUSE, database=database)
+        assert rows_of(database.read("current_quotes"), "pair", "price") == [("A-B", 2)]
+
+
+def test_in_strict_mode_a_failed_call_hands_nothing_over_and_stops_the_run(spark, lake):
+    pairs, transport = pair_list(spark, "A-B", "DOWN"), ReplayTransport(responses(spark, *RECORDED))
+    with pytest.raises(FailedCallError, match="DOWN: http_error"):
+        run_stages(lake, pairs, ENDPOINT, at(20), transport, strict=True, retries=NO_PAUSE)
+    assert rows_of(lake.bronze.rows(), "object_id") == [(2,)] and lake.silver.version().number == 0
+    assert rows_of(lake.bronze.read("quarantine"), "reason") == [("failed_call",)] * 3 + [("http_error",)]
+
+
+def test_repaired_objects_leave_the_quarantine_and_load_once(spark, lake, tmp_path, command):
+    bodies = ['{"price": 1, "bid": "7,25", "ask": 3, "volume": null}', '{"price": null, "bid": "x"}', '{"price": 2}']
+    transport = ReplayTransport(responses(spark, *(response(n, "A-B", body) for n, body in enumerate(bodies))))
+    run_stages(lake, pair_list(spark, "A-B"), ENDPOINT, at(0), transport, retries=NO_PAUSE)
+    for minute in (10, 20):
+        command(f"requeue --lake {tmp_path}/lake --clock 2025-12-27T00:{minute}")
+        assert rows_of(lake.silver.rows(), "load_seq", "bid", "ask", "volume_24h") == [(0, 0, 3, 0), (2, 0, 0, 0)]
+        ((reason, payload),) = rows_of(lake.silver.read("quarantine"), "reason", "payload")
+        assert reason == "null_number" and payload.endswith(bodies[1][1:])
+    assert rows_of(lake.gold.overview(), "price", "history_rows") == [(2, 2)]
+
+
 def test_in_strict_mode_a_bad_payload_fails_the_batch(spark, lake):
     transport = ReplayTransport(responses(spark, *RECORDED))
     with pytest.raises(RefusedPayloadError, match="A-B_20251227T000000.json: bad_number"):
@@ -116,6 +157,26 @@ def test_stages_run_alone_from_the_command_line(spark, lake, tmp_path, command):
     assert rows_of(overview) == [("A-B", 3, 0, 0, 2, 50, 50)]
 
 
+def test_dashboard_and_monitoring_queries_read_what_a_run_wrote(spark, lake, tmp_path, command):
+    def query(name):
+        return all_queries()[name](spark, f"{tmp_path}/lake")
+
+    transport = ReplayTransport(responses(spark, *RECORDED))
+    run_stages(lake, pair_list(spark, "A-B", "DOWN"), ENDPOINT, at(20), transport, retries=NO_PAUSE)
+    assert rows_of(query("price_history"), "pair", "price") == [("A-B", 2), ("A-B", 3)]
+    assert rows_of(query("missing_pairs"), "stage", "pair") == [("bronze", "DOWN"), ("silver", "DOWN")]
+    assert rows_of(query("stale_pair_alerts"), "pair") == [("DOWN",)]
+    assert rows_of(query("failed_run_alerts"), "run_id") == [(1,)]
+    assert ("A-B",) in rows_of(query("daily_slot_coverage"), "pair")
+    health = all_queries()["lake_health_report"](spark, f"{tmp_path}/lake", clock=at(45.99))
+    assert rows_of(health) == [("A-B", 0, 0, 2, 2, 30, False), ("DOWN", 1, 1, 0, 0, None, True)]
+    assert all("/gold/changes/" in name for name in query("change_cards").inputFiles())
+    command(f"query pair_freshness --tables {tmp_path}/lake --clock 2025-12-27T01:00 --save {tmp_path}/ages")
+    assert pq.read_table(tmp_path / "ages")["minutes_since_update"].to_pylist() == [40]
+    with pytest.raises(SystemExit, match="takes no --target"):
+        command(f"query pair_freshness --tables {tmp_path}/lake --target A")
+
+
 def test_following_extracts_loads_only_what_the_scheduled_job_has_not(spark, lake, tmp_path, command):
     pairs = pair_list(spark, "A-B")
     for minute, stages in enumerate([("extract", "transform", "load"), ("extract",)]):
@@ -149,6 +210,18 @@ def test_a_tree_is_migrated_and_the_lake_answers_queries(spark, tmp_path, comman
     assert rows_of(all_queries()["change_cards"](spark, f"{tmp_path}/lake")) == [("A-B", 25)]
 
 
+def test_migrations_continue_the_numbering_and_account_for_every_row(lake, tmp_path):
+    for month, prices in [("11", [1, 99]), ("12", [2])]:
+        folder = tmp_path / "tree" / "A-B" / "2025" / month / "27"
+        folder.mkdir(parents=True)
+        rows = arrow_table([quote(0, "A-B", price) for price in prices], schemas.SILVER_QUOTES)
+        pq.write_table(rows, folder / f"A-B_2025{month}27T000000.parquet")
+        migrate_silver(lake, f"{tmp_path}/tree/*/2025/{month}", month, at(0))
+    assert rows_of(lake.silver.rows(), "load_seq", "price") == [(1, 1), (3, 2)]
+    ((number, reason, payload),) = rows_of(lake.silver.read("quarantine"), "object_id", "reason", "payload")
+    assert (number, reason, json.loads(payload)["price"]) == (2, "not_first_row", 99)
+
+
 def test_queries_are_listed_and_saved_from_the_command_line(awkward, tmp_path, command, capsys):
     command("list")
     assert set(all_queries()) <= set(capsys.readouterr().out.split())

@@ -39,4 +39,4 @@ def test_query(name, tables, results):
     elif name in DEFINITIONS:
         assert_same_table(results[name].result(), run_sql(DEFINITIONS[name], tables))
     else:
-        assert results[name].result().num_rows == 0 or has_input
+        assert (results[name].result().num_rows > 0) == has_input

@@ -1,5 +1,6 @@
 import json
 import math
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 
 from quotelake import runtime, schemas
 from quotelake.jobs.archive import archive_tree
+from quotelake.plans.ingestion import batch_manifest
+from quotelake.sources.files import Folder
 from quotelake.sources.lake import Bronze, Silver
 from quotelake.sources.object_tree import read_bronze_tree, read_silver_tree
-from quotelake.sources.tables import TableSet
+from quotelake.sources.tables import Commit, TableSet
 from tests.builders import quote, quotes, rows_of, table
 
 
@@ -46,6 +49,25 @@ def test_each_batch_name_is_applied_once(tables):
     assert applied == list(range(1, 12))
 
 
+def test_commits_stay_small_and_a_reader_opens_few_of_a_thousand(spark, tables, tmp_path, monkeypatch):
+    for number in range(1, 1001):
+        added = {table: {f"batch {number}": [f"{tables.root}/{table}/{number}/day=all"]} for table in tables.schemas}
+        tables.commit(Commit(number, f"batch {number}", added, {"state": [f"batch {number - 1}"][: number - 1]}, {}))
+    tables.apply("last", lambda update: update.append("log", spark.range(1)))
+    assert max(path.stat().st_size for path in tmp_path.glob("commits/*.json")) < 600
+    opened, read_text = [], Folder.read_text
+    monkeypatch.setattr(Folder, "read_text", lambda folder, name: opened.append(name) or read_text(folder, name))
+    version = tables.version()
+    assert (len(version.parts["log"]), list(version.parts["state"])) == (1001, ["batch 1000"]) and len(opened) < 20
+    assert tables.version(37).batches == [f"batch {number}" for number in range(1, 38)]
+    assert tables.obsolete_folders(kept_versions=999) == [f"{tables.root}/state/{n}/day=all" for n in (1, 2)]
+
+
+def test_an_empty_write_leaves_no_part_and_no_folder(spark, tables, tmp_path):
+    tables.apply("first", lambda update: update.append("log", spark.range(5).where("id > 9")))
+    assert tables.version().parts == {} and not list(tmp_path.glob("log/*"))
+
+
 def test_the_slower_of_two_writers_fails(tables):
     fast, slow = tables.begin("fast"), tables.begin("slow")
     fast.commit()
@@ -73,6 +95,21 @@ def test_the_manifest_finds_one_pairs_files(spark, tmp_path):
     assert in_file.where(F.col("pair") == "P7-Q").count() == 5 and in_file.count() < 100
 
 
+def test_the_manifest_query_names_what_each_file_holds(spark, awkward, tmp_path):
+    entries = rows_of(batch_manifest(spark, awkward, str(tmp_path)), "object_path", "pair", "n_rows")
+    pairs = {f"file:{path}": pq.ParquetFile(path).read()["pair"] for path in tmp_path.glob("data/**/*.parquet")}
+    held = Counter((path, pair) for path in pairs for pair in pairs[path].to_pylist())
+    assert {entry[:2]: entry[2] for entry in entries} == held
+    assert held.total() == pq.read_table(f"{awkward}/silver_quotes.parquet").num_rows
+
+
+def test_a_first_day_prunes_the_files_of_a_layer(spark, tmp_path):
+    silver, next_day = Silver(spark, str(tmp_path)), "ticker/A/2025/12/28/A_20251228T000000.parquet"
+    silver.store(quotes(spark, quote(1, "A", 1), quote(2, "A", 2, object_path=next_day)), "first")
+    recent = silver.rows_since(date(2025, 12, 28))
+    assert rows_of(recent, "load_seq") == [(2,)] and len(recent.inputFiles()) == 1
+
+
 def test_only_files_in_the_manifest_are_read(spark, tmp_path):
     bronze = Bronze(spark, str(tmp_path))
     bronze.store(table(spark, [(1, 1, "A-B", "x", "{}")], schemas.BRONZE_OBJECTS), "first")
@@ -110,7 +147,7 @@ def test_a_tree_of_single_objects_is_archived_exactly(spark, tmp_path):
     assert runs == [runs[0], runs[0] + 1, runs[0] + 2]
 
 
-def test_silver_files_give_their_first_row_however_each_was_typed(spark, tmp_path):
+def test_silver_files_give_their_rows_however_each_was_typed(spark, tmp_path):
     files = {
         "001500": {"price": [3.0, 4.0], "trade_id": ["8", "9"], "exchange_time": ["noon", "later"]},
         "000000": {"price": [0.1], "trade_id": [None], "exchange_time": [None]},
@@ -119,8 +156,9 @@ def test_silver_files_give_their_first_row_however_each_was_typed(spark, tmp_pat
     for time, columns in files.items():
         pq.write_table(pa.table(columns), place(tmp_path, "A-B", time, "parquet"))
     imported = read_silver_tree(spark, str(tmp_path))
-    assert rows_of(imported, "load_seq", "pair", "price", "trade_id", "exchange_time") == [
-        (1, "A-B", 0.1, None, None),
-        (2, "A-B", 3.0, 8, "noon"),
-        (3, "A-B", math.inf, 2**62, ""),
+    assert rows_of(imported, "load_seq", "row_index", "pair", "price", "trade_id", "exchange_time") == [
+        (1, 0, "A-B", 0.1, None, None),
+        (2, 0, "A-B", 3.0, 8, "noon"),
+        (3, 1, "A-B", 4.0, 9, "later"),
+        (4, 0, "A-B", math.inf, 2**62, ""),
     ]
