@@ -32,6 +32,10 @@ class Folder:
         entries = self._fs.listStatus(self._path)
         return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
+    def size(self) -> int:
+        """The bytes of all files in it."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def remove(self) -> None:
         """Delete the folder with its content. Only for one that the running job has just made."""
         self._fs.delete(self._path, True)
