@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import in_slices, offsets
 from quotelake.llm.text import id_and_text
-from quotelake.runtime import on_all_cores, send_to_workers
+from quotelake.runtime import send_to_workers
 
 send_to_workers(__name__)
 
@@ -61,7 +61,7 @@ class BytePairCodec:
     def encode(self, docs: DataFrame) -> DataFrame:
         """(doc_id, token_ids) for each row. An empty text has no ids; invalid UTF-8 becomes U+FFFD."""
         model, pattern = docs.sparkSession.sparkContext.broadcast(self.model), self.pattern
-        texts = on_all_cores(id_and_text(docs)).withColumn("text", F.make_valid_utf8("text"))
+        texts = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
         schema = "doc_id long, token_ids array<int>"
         return texts.mapInArrow(lambda batches: _encode(model.value, pattern, batches), schema)
 

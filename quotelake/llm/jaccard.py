@@ -27,7 +27,7 @@ from quotelake.llm.shingles import SETS, SKETCHES, Similarity, set_batches, sket
 from quotelake.llm.text import id_and_text, indices, or_empty
 from quotelake.llm.workspace import Store, workspace
 from quotelake.operators.graph import connected_components
-from quotelake.runtime import materialize, on_all_cores, send_to_workers
+from quotelake.runtime import materialize, send_to_workers
 
 send_to_workers(__name__)
 
@@ -105,7 +105,7 @@ class _Search:
     ):
         self.block_shingles, self.store = block_shingles, store
         self.link_block = _block_linker(similarity, every_link)
-        texts = on_all_cores(id_and_text(docs, _row_hash().alias("row_hash")))
+        texts = id_and_text(docs, _row_hash().alias("row_hash"))
         self.sketches = store(texts.mapInArrow(partial(sketch_batches, similarity), SKETCHES))
         self.cells = store(_cells(self.sketches, store))
         needed = texts.join(self.cells, "row_hash", "left_semi").select("text")

@@ -25,7 +25,7 @@ from quotelake.llm.arrays import in_slices, number_words, offsets, run_starts
 from quotelake.llm.automaton import END, Automaton, ngram_keys
 from quotelake.llm.text import id_and_text
 from quotelake.llm.workspace import workspace
-from quotelake.runtime import materialize, on_all_cores, send_to_workers
+from quotelake.runtime import materialize, send_to_workers
 
 send_to_workers(__name__)
 
@@ -61,7 +61,7 @@ def score_documents(
     """
     if order < 1 or prior <= 0:
         raise ValueError("the order and the prior must be positive")
-    texts = on_all_cores(id_and_text(docs, F.coalesce(F.lit(is_training), F.lit(False)).alias("is_training")))
+    texts = id_and_text(docs, F.coalesce(F.lit(is_training), F.lit(False)).alias("is_training"))
     with workspace(docs.sparkSession, "language-model") as store:
         blocks = texts.mapInArrow(partial(_tokenize, block_bytes), _BLOCKS)
         blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from quotelake.functions.columns import ColumnOrName, computed_once, let, record
 from quotelake.llm.license_texts import known_texts
 from quotelake.llm.text import constant_table, id_and_text, or_empty
-from quotelake.runtime import on_all_cores
 
 # Spellings that mean the same in a licence, in lower case, each with the form that stands for it.
 SPELLINGS = {
@@ -59,7 +58,7 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     canonical text, the first by name counts. A text without significant words matches nothing.
     """
     known = _digests(default_catalogue(docs.sparkSession) if catalogue is None else catalogue)
-    texts = on_all_cores(id_and_text(docs)).select("doc_id", computed_once(_canonical_lines("text")).alias("lines"))
+    texts = id_and_text(docs).select("doc_id", computed_once(_canonical_lines("text")).alias("lines"))
     units = texts.select("doc_id", computed_once(F.xxhash64("lines")).alias("layout"), "lines")
     units = units.select("doc_id", "layout", F.posexplode(_unit_digests(F.col("lines"))).alias("unit", "digest"))
     is_whole = F.col("unit") == 0

@@ -30,7 +30,7 @@ from quotelake.llm.ordering import with_total_before
 from quotelake.llm.splitting_tree import split_quotas
 from quotelake.llm.text import constant_table, digest, indices, words
 from quotelake.llm.workspace import Store, workspace
-from quotelake.runtime import materialize, on_all_cores
+from quotelake.runtime import materialize
 
 # One row per source is collected and broadcast, so a table with more sources is refused.
 MAX_SOURCES = 100_000
@@ -75,7 +75,7 @@ class Mix(NamedTuple):
 def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     """Decide which document goes where, reading the texts only to count their words."""
     size = F.size(words()).cast("long").alias("size")
-    sized = on_all_cores(docs).select(_row_key().alias("row_key"), "doc_id", F.col("source").cast("string"), size)
+    sized = docs.select(_row_key().alias("row_key"), "doc_id", F.col("source").cast("string"), size)
     with workspace(docs.sparkSession, "mixing") as store:
         sized = store(sized.withColumn("copy", F.monotonically_increasing_id()))
         sources = F.broadcast(_sources(sized, recipe).withColumnRenamed("source", "name"))

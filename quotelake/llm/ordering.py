@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.columns import ColumnOrName, record
-from quotelake.llm.text import constant
+from quotelake.functions.columns import ColumnOrName, constant, last_at_most, record
 from quotelake.llm.workspace import Store
 
 # The first key of each range is part of the plan.
@@ -47,15 +46,7 @@ def with_next(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
     own = record(range="own", is_lent=F.lit(False))
     lent = record(range=F.pmod(F.col("own") - 1, F.lit(len(firsts))), is_lent=F.lit(True))
     places = F.when(F.col("sort_key") == bounds[F.col("own")], F.array(own, lent)).otherwise(F.array(own))
-    placed = keyed.withColumn("own", _last_at_most(bounds, len(firsts), F.col("sort_key")))
+    placed = keyed.withColumn("own", last_at_most(firsts, F.col("sort_key")))
     placed = placed.select("*", F.inline(places))
     following = F.lead(value).over(Window.partitionBy("range").orderBy("is_lent", "sort_key", value))
     return placed.withColumn(name, following).where("NOT is_lent").drop("sort_key", "own", "range", "is_lent")
-
-
-def _last_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """The index of the last element that is at most the value, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda at, step: F.when(F.get(ascending, at + step) <= value, at + step).otherwise(at)
-    )

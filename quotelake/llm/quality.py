@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.columns import computed_once, let, record
 from quotelake.llm.text import id_and_text, indices, words
-from quotelake.runtime import on_all_cores
 
 WINDOW_WORDS = 5
 
@@ -70,7 +69,7 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
     five-word windows that the text has more than once, the first time included.
     """
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
-    split = on_all_cores(id_and_text(docs)).select("*", F.inline(F.array(record(words=words(), lines=lines))))
+    split = id_and_text(docs).select("*", F.inline(F.array(record(words=words(), lines=lines))))
     measures = {name: value.cast("long") for name, value in _measurements().items()}
     measured = split.select("doc_id", computed_once(record(**measures)).alias("all")).select("doc_id", "all.*")
     bits = sum(F.expr(fails).cast("long") * bit_of(rule) for rule, fails in RULES.items())

@@ -21,14 +21,19 @@ from quotelake.llm.repeats import remaining_bytes, with_repeated_spans
 from quotelake.llm.shingles import Similarity
 from quotelake.llm.text import fold, id_and_text
 from quotelake.llm.toxicity import fit_toxicity
-from quotelake.runtime import on_all_cores
+from quotelake.sources.files import Folder
 from quotelake.sources.inputs import table_path
 
 DEFAULT_RECIPE = Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
+SMALL_BYTES_PER_CORE = 8 << 20
 
 
 def read_corpus(spark: SparkSession, tables: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(table_path(tables, name))
+    """A source table. A small one in few files is spread over all cores, since work on text is costly."""
+    path, cores = table_path(tables, name), spark.sparkContext.defaultParallelism
+    rows = spark.read.parquet(path)
+    is_small = len(rows.inputFiles()) < cores and Folder(spark, path).size() < cores * SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows
 
 
 def default_codec(tokenizers: str | None = None) -> BytePairCodec:
@@ -47,7 +52,7 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_corpus(spark, tables)
     model = fit_toxicity(docs, read_corpus(spark, tables, "labels").where(fold() != 0))
     held_out = fold().eqNullSafe(0).alias("held_out")
-    scores = on_all_cores(id_and_text(docs)).select("doc_id", held_out, model.probability().alias("score"))
+    scores = id_and_text(docs).select("doc_id", held_out, model.probability().alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -73,7 +78,7 @@ def multiset_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
 
     The edit replaces the last quarter of the text by the start of the next document's, by doc_id.
     """
-    docs = on_all_cores(id_and_text(read_corpus(spark, tables))).withColumn("lanes", fingerprint())
+    docs = id_and_text(read_corpus(spark, tables)).withColumn("lanes", fingerprint())
     docs = with_next(docs, "doc_id", F.struct("text", "lanes"), "next").withColumn("n_chars", F.length("text"))
     n_replaced = F.floor(F.col("n_chars") / 4).cast("int")
     edited = F.concat(F.left("text", F.col("n_chars") - n_replaced), F.left("next.text", n_replaced))

@@ -19,7 +19,7 @@ from quotelake.functions.columns import computed_once, floor_div, let, record
 from quotelake.llm.ordering import with_total_before
 from quotelake.llm.text import digest, indices, or_empty
 from quotelake.llm.workspace import Store, workspace
-from quotelake.runtime import materialize, on_all_cores
+from quotelake.runtime import materialize
 
 TURN_TEMPLATE = "<|%s|>\n%s\n<|end|>\n"
 
@@ -60,7 +60,7 @@ def format_conversations(linked: DataFrame, turns_per_part: int = 256, template:
 def _parse(messages: DataFrame) -> DataFrame:
     """Each distinct message with its key, its own text and the hashes of its passages at all levels."""
     role = F.coalesce("role", F.lit("unknown")).alias("role")
-    rows = on_all_cores(messages.select("channel", F.col("position").cast("long"), role, or_empty().alias("text")))
+    rows = messages.select("channel", F.col("position").cast("long"), role, or_empty().alias("text"))
     rows = rows.withColumn("lines", computed_once(_lines(F.col("text"))))
     own_lines = F.filter("lines", lambda line: line["level"] == 0)["body"]
     parsed = rows.select(

@@ -27,7 +27,7 @@ from quotelake.llm.arrays import in_slices, offsets, run_starts
 from quotelake.llm.suffix_array import MAX_SHARD_BYTES, repeated_windows
 from quotelake.llm.text import digest, or_empty
 from quotelake.llm.workspace import Store, workspace
-from quotelake.runtime import materialize, on_all_cores, send_to_workers
+from quotelake.runtime import materialize, send_to_workers
 
 send_to_workers(__name__)
 
@@ -50,7 +50,7 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = 400, sharding: Shardin
     if not 2 <= min_bytes <= MAX_SHARD_BYTES - PIECE_WINDOWS - sharding.shard_bytes:
         raise ValueError("a window needs two bytes, and must fit a suffix array beside a whole shard")
     data = or_empty().cast("binary")
-    texts = on_all_cores(docs.select(data.alias("data")).where(F.length("data") >= min_bytes))
+    texts = docs.select(data.alias("data")).where(F.length("data") >= min_bytes)
     texts = texts.select(digest("data").alias("key"), "data", F.lit(1).cast("long").alias("copies"))
     anchor_lengths = sorted({max(min_bytes // 4, 1), min_bytes - min_bytes // 8, min_bytes})
     with workspace(docs.sparkSession, "repeats") as store:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotelake.functions.columns import ColumnOrName, column
+from quotelake.functions.columns import ColumnOrName, column, constant
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -43,11 +42,6 @@ def indices(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
-def constant(value: list | dict, kind: str) -> Column:
-    """A constant array, map or struct, sent to Spark in one call however large it is."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
-
-
 def constant_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A small table that is part of the plan, so that reading it starts no Python worker."""
     names = StructType.fromDDL(schema).names

@@ -9,18 +9,18 @@ examples and scores the corpus; only the small fit runs in NumPy.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.columns import ColumnOrName, computed_once
+from quotelake.functions.columns import ColumnOrName, computed_once, constant
 from quotelake.llm.logistic import SparseRows, fit_paired_logistic
-from quotelake.llm.text import constant, id_and_text, or_empty
+from quotelake.llm.text import id_and_text, or_empty
 from quotelake.llm.workspace import workspace
+from quotelake.models.saved import SavedAsJson
 
 # Single words that name groups of people. A term is swapped with the others in its row.
 IDENTITY_TERMS = (
@@ -59,7 +59,7 @@ class Training:
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityModel(SavedAsJson):
     """The log-odds of a text are the intercept plus the weights of the distinct words in it."""
 
     intercept: float
@@ -75,13 +75,6 @@ class ToxicityModel:
             log_odds = F.aggregate(F.sort_array(found), log_odds, lambda total, word: total + weight_of[word])
         return 1 / (1 + F.exp(-log_odds))
 
-    def to_json(self) -> str:
-        return json.dumps(asdict(self))
-
-    @classmethod
-    def from_json(cls, text: str) -> ToxicityModel:
-        return cls(**json.loads(text))
-
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the documents that ``labels`` (doc_id, toxic 0 or 1) covers; only texts are inputs.

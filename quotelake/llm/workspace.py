@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.runtime import materialize, new_folder
+from quotelake.sources.files import Folder
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -30,5 +31,4 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
         yield lambda rows: materialize(rows, f"{folder}/{next(numbers)}")
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, released_before)
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        Folder(spark, folder).remove()

@@ -35,13 +35,14 @@ def test_terms_are_swapped_sentence_by_sentence(spark):
     assert sorted(map(tuple, pairs)) == expected
 
 
-def test_odd_rows_and_labels_and_an_insult_at_the_end_of_a_long_text(spark):
+def test_odd_rows_and_labels_and_an_insult_at_the_end_of_a_long_text(spark, tmp_path):
     # The insults are made up for the test.
     rng = random.Random(6)
     rows = [(number, prose(rng, 10) + " moron" * (number < 20)) for number in range(200)] + odd_rows()
     marks = [(number, int(0 <= number < 20)) for number in range(-9, 200)] + [(None, 1), (0, None), (-8, 1), (999, 1)]
     model = fit_toxicity(table(spark, rows), spark.createDataFrame(marks, LABELS), Training(max_examples=150))
-    assert ToxicityModel.from_json(model.to_json()) == model
+    model.save(spark, str(tmp_path))
+    assert ToxicityModel.load(spark, str(tmp_path)) == model
     docs = table(spark, [*rows, (500, prose(rng, 50_000) + " moron")])
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns
