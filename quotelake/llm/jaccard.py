@@ -103,7 +103,7 @@ class _Search:
     def __init__(
         self, docs: DataFrame, similarity: Similarity, block_shingles: int, store: Store, every_link: bool
     ):
-        self.block_shingles, self.store = block_shingles, store
+        self.similarity, self.block_shingles, self.store = similarity, block_shingles, store
         self.link_block = _block_linker(similarity, every_link)
         texts = id_and_text(docs, _row_hash().alias("row_hash"))
         self.sketches = store(texts.mapInArrow(partial(sketch_batches, similarity), SKETCHES))
@@ -118,7 +118,8 @@ class _Search:
         group of near copies in linear time. Only the sets that remain outside the cell's largest
         component, the strays, are then searched for in all of its blocks. So no link is missed.
         """
-        sizes = self.store(self.cells.groupBy("cell").agg(self._n_blocks().alias("n_blocks")))
+        smallest = F.min("n_shingles").alias("smallest")
+        sizes = self.store(self.cells.groupBy("cell").agg(self._n_blocks().alias("n_blocks"), smallest))
         dealt = self.cells.join(sizes, "cell").withColumn("row", _each(F.least("n_blocks", F.lit(2))))
         dealt = dealt.withColumns({"column": _block("n_blocks", "row"), "label": F.col("set_key")})
         links = self.store(self._links(_in_role(dealt, is_query=True, is_indexed=True)))
@@ -126,7 +127,7 @@ class _Search:
         crowded = sizes.where(F.col("n_blocks") > 1)
         if crowded.isEmpty():
             return labels
-        members = self.store(_labelled(self.cells.join(crowded, "cell", "left_semi"), labels))
+        members = self.store(_labelled(self._linkable(self.cells.join(crowded, "cell")), labels))
         counts = members.groupBy("cell", "label").count()
         largest = counts.groupBy("cell").agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
         members = members.join(self.store(largest), "cell")
@@ -145,6 +146,19 @@ class _Search:
         indexed = _in_role(indexed.withColumn("row", _each("n_rows")), is_indexed=True)
         return self._links(queries.unionByName(indexed))
 
+    def _linkable(self, members: DataFrame) -> DataFrame:
+        """Leave out the sets that share too few shingles with all others together to be similar to one.
+
+        In a large group of copies these are the heavily edited ones, which would all be strays.
+        """
+        uses = self.sets.join(members, "set_key", "left_semi").select("set_key", F.explode("shingles").alias("shingle"))
+        holders = uses.groupBy("shingle").agg(F.count("*").alias("n_holders"), F.first("set_key").alias("set_key"))
+        unshared = holders.where(F.col("n_holders") == 1).groupBy("set_key").agg(F.count("*").alias("n_own"))
+        top, bottom = self.similarity.threshold.as_integer_ratio()
+        reach = F.col("n_shingles") - F.zeroifnull("n_own")
+        can_link = reach * (top + bottom) >= (F.col("n_shingles") + F.greatest("smallest", reach)) * top
+        return members.join(unshared, "set_key", "left").where(can_link).select(*self.cells.columns)
+
     def _links(self, dealt: DataFrame) -> DataFrame:
         blocks = dealt.join(self.sets, "set_key").groupBy("cell", "row", "column")
         return blocks.applyInArrow(self.link_block, "a binary, b binary")
@@ -179,7 +193,7 @@ def _cells(sketches: DataFrame, store: Store) -> DataFrame:
 
 def _block_linker(similarity: Similarity, every_link: bool):
     def link_block(block: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(each, np.uint64) for each in block["shingles"].to_pylist()]
+        sets = [each.values.to_numpy() for each in block["shingles"]]
         groups = block["label"].combine_chunks().dictionary_encode().indices.to_numpy()
         is_query, is_indexed = block["is_query"].to_numpy(), block["is_indexed"].to_numpy()
         found = find_links(sets, is_query, is_indexed, groups, similarity, every_link)

@@ -26,7 +26,7 @@ SKETCHES = (
     "doc_id long, row_hash long, n_shingles long, set_key binary, "
     "bands array<struct<size_class: int, n_shared: int, signatures: array<long>>>"
 )
-SETS = "set_key binary, shingles binary"
+SETS = "set_key binary, shingles array<long>"
 
 _BAND = pa.struct({"size_class": pa.int32(), "n_shared": pa.int32(), "signatures": pa.list_(pa.int64())})
 _SLICE_BYTES = 2 << 20
@@ -110,7 +110,8 @@ def set_batches(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> It
     """Texts as ``SETS``."""
     for batch in in_slices(batches, "text", _SLICE_BYTES):
         sets = shingle_sets(batch["text"], similarity.shingle_words)
-        yield pa.record_batch({"set_key": _set_keys(sets), "shingles": [each.tobytes() for each in sets]})
+        shingles = pa.array([each.view(np.int64) for each in sets], pa.list_(pa.int64()))
+        yield pa.record_batch({"set_key": _set_keys(sets), "shingles": shingles})
 
 
 def _set_keys(sets: list[np.ndarray]) -> pa.Array:
