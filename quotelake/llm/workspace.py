@@ -13,22 +13,31 @@ from quotelake.sources.files import Folder
 
 Store = Callable[[DataFrame], DataFrame]
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS = {
+    # The tables survive lost executors, so a step's shuffle files can go as soon as it ends.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Split a hot join key even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """Give a function that writes rows to the shared folder and returns the written table.
 
-    The tables survive lost executors, so each step's shuffle files are released as soon as the step
-    ends. They all lie in one folder that is made here and removed at the end of the block. A result
-    must therefore be written elsewhere, with ``materialize``, before the block ends.
+    All tables lie in one folder that is made here and removed at the end of the block. A result must
+    therefore be written elsewhere, with ``materialize``, before the block ends.
     """
     folder, numbers = new_folder(spark, purpose), count()
-    released_before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    before = {name: spark.conf.get(name) for name in _SETTINGS}
+    _configure(spark, _SETTINGS)
     try:
         yield lambda rows: materialize(rows, f"{folder}/{next(numbers)}")
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, released_before)
+        _configure(spark, before)
         Folder(spark, folder).remove()
+
+
+def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
