@@ -24,24 +24,22 @@ def start_first_sightings(
 ) -> StreamingQuery:
     """Hand on each key's first row once; within a batch, the first is the least by ``order``.
 
-    ``dropDuplicates`` would keep an arbitrary row and shuffle every copy. This aggregation
-    reduces copies before the shuffle and knows a new key by having seen it at just one batch time.
-    ``handle`` returns whether it has read the rows; it need not for a batch that it already has.
+    ``dropDuplicates`` would keep an arbitrary row and shuffle every copy. Here an aggregation that
+    remembers only keys and batch times marks the new keys, and their rows are picked from the batch.
+    Both steps reduce copies before they shuffle. ``handle`` returns whether it has read the rows; it
+    need not for a batch that it already has.
     """
 
     def handle_and_remember(rows: DataFrame, batch: str) -> None:
-        if not handle(rows, batch):
+        firsts = rows.groupBy(*key).agg(F.max("is_new").alias("is_new"), F.min_by("row", f"row.{order}").alias("row"))
+        if not handle(firsts.where("is_new").select(*key, "row.*"), batch):
             # The state advances only when a batch is computed.
             rows.write.format("noop").mode("append").save()
 
-    sightings = (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*key)
-        .agg(
-            F.min_by(F.struct(*stream.drop(*key).columns), order).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-    )
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    marks = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*key).agg(is_new)
+    arrivals = stream.select(*key, F.struct(*stream.drop(*key).columns).alias("row"))
+    sightings = marks.unionByName(arrivals, allowMissingColumns=True)
     # Keys are never forgotten, so unless the session chooses a store they are kept off the heap.
     # A query copies the session's settings when it starts.
     settings = stream.sparkSession.conf
@@ -49,8 +47,7 @@ def start_first_sightings(
     if not is_chosen:
         settings.set(_PROVIDER_SETTING, _ROCKSDB)
     try:
-        new_rows = sightings.where("is_new").select(*key, "first.*")
-        return start_batches(new_rows, handle_and_remember, progress, every, output_mode="update")
+        return start_batches(sightings, handle_and_remember, progress, every, output_mode="update")
     finally:
         if not is_chosen:
             settings.unset(_PROVIDER_SETTING)
