@@ -26,6 +26,9 @@ TURN_TEMPLATE = "<|%s|>\n%s\n<|end|>\n"
 _QUOTE_MARKS = r"^[ \t]*>[ \t>]*"
 _ATTRIBUTION = r"(?i)\b(?:wrote|writes|schrieb|a écrit|escribió)\s*:\s*$"
 
+# A word counts in its line and in its paragraph. A match of the whole quote must outweigh both.
+_WHOLE_WEIGHT = 3
+
 
 def link_replies(messages: DataFrame) -> DataFrame:
     """One row per message, placed in its conversation.
@@ -95,17 +98,18 @@ def _lines(text: Column) -> Column:
 
 
 def _passages(lines: Column, scope: Column) -> Column:
-    """The distinct (level, hash, size) of all lines and paragraphs.
+    """The distinct (level, hash, size) of all lines and paragraphs, the whole message and its whole quote.
 
     A paragraph is a run of lines with words at one level. It matches a quote that was wrapped anew,
-    while single lines match a quote that was trimmed.
+    while single lines match a quote that was trimmed. A whole quote includes the deeper levels, so it
+    tells apart messages that say the same in answer to different ones.
     """
 
     def normalize(line: Column) -> Column:
         plain = F.trim(F.regexp_replace(F.lower(line["body"]), r"[^\p{L}\p{N}]+", " "))
         return record(level=F.when(line["body"].rlike(r"[\p{L}\p{N}]"), line["level"]), words=plain)
 
-    def with_paragraphs(plain: Column) -> Column:
+    def all_passages(plain: Column) -> Column:
         def is_start(place: Column) -> Column:
             return ~plain[place]["level"].eqNullSafe(F.get(plain, place - 1)["level"])
 
@@ -116,18 +120,24 @@ def _passages(lines: Column, scope: Column) -> Column:
 
             return F.transform(starts, paragraph)
 
-        return F.concat(plain, let(F.filter(indices(F.size(plain)), is_start), paragraphs))
+        def whole(level: int) -> Column:
+            words = F.array_join(F.filter(plain, lambda line: line["level"] >= level)["words"], " ")
+            return record(level=F.when(F.array_contains(plain["level"], level), level), words=words)
+
+        parts = F.concat(plain, let(F.filter(indices(F.size(plain)), is_start), paragraphs))
+        return F.concat(hashed(parts, 1), hashed(F.array(whole(0), whole(1)), _WHOLE_WEIGHT))
+
+    def hashed(passages: Column, weight: int) -> Column:
+        def entry(passage: Column) -> Column:
+            words = passage["words"]
+            return record(level=passage["level"], hash=digest(F.concat(scope, words)), size=F.length(words) * weight)
 
-    def hashed(passage: Column) -> Column:
-        return record(
-            level=passage["level"], hash=digest(F.concat(scope, passage["words"])), size=F.length(passage["words"])
-        )
+        return F.transform(F.filter(passages, lambda passage: F.isnotnull(passage["level"])), entry)
 
     def distinct(ordered: Column) -> Column:
         return F.filter(ordered, lambda passage, place: ~passage.eqNullSafe(F.get(ordered, place - 1)))
 
-    passages = F.filter(let(F.transform(lines, normalize), with_paragraphs), lambda each: F.isnotnull(each["level"]))
-    return let(F.sort_array(F.transform(passages, hashed)), distinct)
+    return let(F.sort_array(let(F.transform(lines, normalize), all_passages)), distinct)
 
 
 def _parents(parsed: DataFrame, store: Store) -> DataFrame:

@@ -58,6 +58,14 @@ def test_a_random_forest_with_a_long_chain_and_a_much_answered_message(spark):
     assert sorted(row.positions for row in format_conversations(linked).collect()) == expected
 
 
+def test_deeper_quotes_tell_equal_messages_apart(spark):
+    texts = ["Tea?"]
+    for own in ["Yes please, thank you.", "Milk?", "Yes please, thank you.", "Here."]:
+        texts.append(f"{own}\n{quoted(texts[-1])}")
+    linked = link_replies(messages(spark, [("c", number, "user", text) for number, text in enumerate(texts)]))
+    assert [row.reply_to for row in linked.orderBy("position").collect()] == [None, 0, 1, 2, 3]
+
+
 def test_nulls_ties_repeated_rows_and_long_texts(spark):
     long = "\n".join(f"line {number}" for number in range(20_000))
     rows = [(None, None, None, "first"), (None, 1, "a", "> first"), (None, 1, "a", "> first"), (None, 2, "a", None)]
