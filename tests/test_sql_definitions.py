@@ -32,11 +32,13 @@ def results(spark, tables, request):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(name, tables, results):
+def test_query(name, tables, results, awkward):
     has_input = run_sql("FROM quote_history LIMIT 1", tables).num_rows > 0
     if name in NEED_A_HANDOVER and not has_input:
         assert isinstance(results[name].exception(), EmptyHandoverError)
     elif name in DEFINITIONS:
         assert_same_table(results[name].result(), run_sql(DEFINITIONS[name], tables))
     else:
-        assert (results[name].result().num_rows > 0) == has_input
+        # No two pairs of the awkward tables move alike.
+        has_answer = has_input and (name, tables) != ("approx_comoving_pairs", awkward)
+        assert (results[name].result().num_rows > 0) == has_answer
