@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.columns import computed_once, record
 from quotelake.operators.currencies import triangles, with_currencies
-from quotelake.operators.graph import both_ways, split_off_trees, walks_to_next_branch, with_rings_opened
+from quotelake.operators.graph import both_ways, split_off_trees, with_rings_opened
 from quotelake.runtime import materialize
 
 
@@ -95,7 +95,7 @@ def _moves(trades: DataFrame, core: DataFrame) -> DataFrame:
 
     A loop of three or more trades can take such a chain only as a whole.
     """
-    walks = with_rings_opened(walks_to_next_branch(core)).withColumnsRenamed({"node": "source", "next": "target"})
+    walks = with_rings_opened(core).withColumnsRenamed({"node": "source", "next": "target"})
     in_order = F.sort_array(F.collect_list(record(to_go="length", trade=F.struct(*trades.columns))), False)
     whole_length = F.max(F.when(F.col("n_neighbours") > 2, F.col("length")))
     return (

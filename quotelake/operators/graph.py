@@ -86,20 +86,19 @@ def with_rings_opened(walks: DataFrame) -> DataFrame:
 
 
 def split_off_trees(steps: DataFrame, *stops: str) -> tuple[DataFrame, DataFrame]:
-    """Divide steps (node, next, worth) into those of the core, and those of the trees that hang on it.
+    """From steps (node, next, worth): the core's ``walks_to_next_branch``, and the steps of its trees.
 
     The core has the links on or between cycles and ``stops``. A node of a tree keeps only its step
     towards the core, and a part without a core keeps no way to one. Every step must be given once in
     each direction. Each pass removes whole dead ends, which at least halves the number of leaves.
     """
-    core, inward = materialize(steps.where(F.col("node") != F.col("next"))), [steps.limit(0)]
+    core, inward = steps.where(F.col("node") != F.col("next")), [steps.limit(0)]
     while True:
-        degrees = core.groupBy(F.col("node").alias("end")).count()
-        leaves = materialize(degrees.where((F.col("count") == 1) & ~F.col("end").isin(*stops)))
+        walks = walks_to_next_branch(core, *stops)
+        leaves = walks.where((F.col("n_neighbours") == 1) & ~F.col("node").isin(*stops)).select("node").toDF("end")
         if leaves.isEmpty():
-            return core, reduce(DataFrame.unionByName, inward)
-        dead_ends = walks_to_next_branch(core, *stops).join(leaves, "end", "left_semi")
-        outward = dead_ends.select("node", "next", F.lit(True).alias("leads_out"))
+            return walks, reduce(DataFrame.unionByName, inward)
+        outward = walks.join(leaves, "end", "left_semi").select("node", "next", F.lit(True).alias("leads_out"))
         back = outward.toDF("next", "node", "leads_back")
         marked = materialize(core.join(outward, ["node", "next"], "left").join(back, ["node", "next"], "left"))
         inward.append(marked.where("leads_out IS NULL AND leads_back").select(*steps.columns))

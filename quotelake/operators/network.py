@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.clock import utc_date
 from quotelake.functions.columns import record
 from quotelake.operators.currencies import with_currencies
-from quotelake.operators.graph import connected_components, split_off_trees, walks_to_next_branch, walks_to_root
+from quotelake.operators.graph import connected_components, split_off_trees, walks_to_root
 from quotelake.runtime import materialize
 
 
@@ -40,9 +40,8 @@ def daily_markets(history: DataFrame) -> DataFrame:
     return members.join(materialize(markets), "label").drop("label")
 
 
-def _core_routes(core: DataFrame, currencies: DataFrame, target: str) -> DataFrame:
+def _core_routes(walks: DataFrame, currencies: DataFrame, target: str) -> DataFrame:
     """Spread routes out from the target, in each pass from one branching currency to the next."""
-    walks = walks_to_next_branch(core, target)
     routes = currencies.where(F.col("currency") == target).select(
         "currency",
         F.lit(0).alias("hops"),
