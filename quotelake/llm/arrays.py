@@ -23,6 +23,8 @@ def in_slices(batches: Iterable[pa.RecordBatch], name: str, size: int) -> Iterat
         length = pc.list_value_length if pa.types.is_nested(batch[name].type) else pc.binary_length
         for first, end in pairwise(cut_points(length(batch[name]).fill_null(0).to_numpy(), size)):
             yield batch.slice(first, end - first)
+    # Workers outlive their tasks, and an idle one should not hold on to its peak memory.
+    pa.default_memory_pool().release_unused()
 
 
 def cut_points(sizes: np.ndarray, size: int) -> list[int]:

@@ -37,6 +37,8 @@ MAX_VOCABULARY_BYTES = 64 << 20
 _LETTER_OF_BYTE = {byte: 0x100 + byte for byte in range(256)}
 _BYTE_OF_LETTER = {letter: byte for byte, letter in _LETTER_OF_BYTE.items()}
 
+_ENCODED = "doc_id long, token_ids array<int>"
+_DECODED = f"{_ENCODED}, decoded binary"
 _SLICE_SIZE = 2 << 20
 
 
@@ -61,9 +63,7 @@ class BytePairCodec:
     def encode(self, docs: DataFrame) -> DataFrame:
         """(doc_id, token_ids) for each row. An empty text has no ids; invalid UTF-8 becomes U+FFFD."""
         model, pattern = docs.sparkSession.sparkContext.broadcast(self.model), self.pattern
-        texts = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
-        schema = "doc_id long, token_ids array<int>"
-        return texts.mapInArrow(lambda batches: _encode(model.value, pattern, batches), schema)
+        return _valid_texts(docs).mapInArrow(lambda batches: _encode(model.value, pattern, batches), _ENCODED)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """(doc_id, token_ids, decoded) for each row.
@@ -73,8 +73,16 @@ class BytePairCodec:
         """
         model = encoded.sparkSession.sparkContext.broadcast(self.model)
         ids = encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
-        schema = "doc_id long, token_ids array<int>, decoded binary"
-        return ids.mapInArrow(lambda batches: _decode(model.value, batches), schema)
+        return ids.mapInArrow(lambda batches: _decode(model.value, batches), _DECODED)
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """The same as ``decode(encode(docs))``, with one Python worker per task in place of two."""
+        model, pattern = docs.sparkSession.sparkContext.broadcast(self.model), self.pattern
+
+        def both_ways(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _decode(model.value, _encode(model.value, pattern, batches))
+
+        return _valid_texts(docs).mapInArrow(both_ways, _DECODED)
 
 
 def serialize_model(tokens: list[bytes]) -> bytes:
@@ -98,6 +106,10 @@ def serialize_model(tokens: list[bytes]) -> bytes:
     return b"".join([*pieces, piece("<unk>", 0.0, unknown), _field(2, trainer_spec), _field(3, normalizer_spec)])
 
 
+def _valid_texts(docs: DataFrame) -> DataFrame:
+    return id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
 def _encode(model: bytes, pattern: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Split the texts, encode each distinct pre-token of a slice once, and put the ids in order."""
     processor, splitter = sentencepiece.SentencePieceProcessor(model_proto=model), regex.compile(pattern)

@@ -58,8 +58,7 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode each document: its number of tokens, and digests of the ids and the bytes."""
-    codec = default_codec(tokenizers)
-    return codec.decode(codec.encode(read_corpus(spark, tables))).select(
+    return default_codec(tokenizers).round_trip(read_corpus(spark, tables)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

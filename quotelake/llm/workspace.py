@@ -18,6 +18,8 @@ _SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Texts are wide, so the default batch of 10,000 rows would be large on both sides of a Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
