@@ -78,10 +78,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the row with the least doc_id of each group, with all its columns. Repeated rows stay once."""
     heads = _groups(docs, similarity, block_shingles).where(F.col("row_hash") == F.col("head.row_hash"))
-    rows = docs.select(_row_hash().alias("key"), F.struct("*").alias("row"))
-    is_head = (F.col("key") == F.col("row_hash")) & F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
-    kept = rows.join(heads.select("row_hash", "doc_id"), is_head, "left_semi")
-    return kept.groupBy("key", "row.doc_id").agg(F.first("row").alias("row")).select("row.*")
+    key = record(row_hash=_row_hash(), doc_id=F.col("doc_id").cast("long"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    kept = rows.join(heads.select(F.struct("row_hash", "doc_id").alias("key")), "key", "left_semi")
+    return kept.dropDuplicates(["key"]).select("row.*")
 
 
 def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
