@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import constant, last_at_most
 
-# One row per bucket is broadcast.
+# One row per bucket is fetched or broadcast.
 MAX_BUCKETS = 10_000
 
 # Amounts below 10^12 fall into fewer than MAX_BUCKETS buckets, each about 1 % wide.
@@ -17,28 +19,24 @@ _BUCKETS_PER_E_FOLD = 100
 def numbered_by(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
     """Add each row's ``position``, from 1, by a unique integer column; also return the number of rows.
 
-    One pass finds the count and approximate quantiles. These only decide which task numbers which rows.
+    The buckets lie between approximate quantiles, which only decide which task numbers which rows.
     """
     n_buckets = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
     shares = constant([number / n_buckets for number in range(n_buckets)], "array<double>")
-    n_rows, quantiles = rows.agg(F.count("*"), F.percentile_approx(key, shares, 10 * n_buckets)).first()
+    quantiles = rows.agg(F.percentile_approx(key, shares, 10 * n_buckets)).first()[0]
     bucketed = rows.withColumn("_bucket", last_at_most(quantiles or [0], F.col(key)))
+    sizes = dict(bucketed.groupBy("_bucket").count().collect())
+    before = constant([0, *accumulate(sizes.get(number, 0) for number in range(n_buckets))], "array<long>")
     within = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
-    counted = _with_rows_before(bucketed, F.lit(1)).withColumn("position", F.col("_before") + within)
-    return counted.select(*rows.columns, "position"), n_rows
+    return bucketed.withColumn("position", before[F.col("_bucket")] + within).drop("_bucket"), sum(sizes.values())
 
 
 def with_rank(rows: DataFrame, amount: str, name: str) -> DataFrame:
     """Add each row's rank, 1 for the greatest amount. Equal amounts share a rank, and null has none."""
     bucket = F.floor(-F.asinh(F.col(amount).cast("double")) * _BUCKETS_PER_E_FOLD)
     amounts = rows.where(F.isnotnull(amount)).groupBy(amount).count().withColumn("_bucket", bucket)
-    through = F.sum("count").over(Window.partitionBy("_bucket").orderBy(F.desc(amount)))
-    rank = (F.col("_before") + through - F.col("count") + 1).alias(name)
-    ranks = _with_rows_before(amounts, F.col("count")).select(amount, rank)
+    sizes = amounts.groupBy("_bucket").agg(F.sum("count").alias("size"))
+    offsets = sizes.select("_bucket", (F.sum("size").over(Window.orderBy("_bucket")) - F.col("size")).alias("before"))
+    within = F.sum("count").over(Window.partitionBy("_bucket").orderBy(F.desc(amount))) - F.col("count")
+    ranks = amounts.join(F.broadcast(offsets), "_bucket").select(amount, (F.col("before") + within + 1).alias(name))
     return rows.join(ranks, amount, "left").select(*rows.columns, name)
-
-
-def _with_rows_before(bucketed: DataFrame, weight: Column) -> DataFrame:
-    sizes = bucketed.groupBy("_bucket").agg(F.sum(weight).alias("_size"))
-    before = F.sum("_size").over(Window.orderBy("_bucket")) - F.col("_size")
-    return bucketed.join(F.broadcast(sizes.select("_bucket", before.alias("_before"))), "_bucket")
