@@ -44,6 +44,19 @@ class SimilarSets(NamedTuple):
     members: DataFrame
     links: DataFrame
 
+    def link_counts(self) -> DataFrame:
+        """The members with ``n_links``, the number of other rows that each is similar to, copies included.
+
+        Copies are counted per set, so their pairs are never listed. A row without words has no links.
+        """
+        sizes = self.members.where(F.col("n_shingles") > 0).groupBy("set_key").count()
+        both_ways = F.array(record(own="a", set_key="b"), record(own="b", set_key="a"))
+        partners = self.links.select(F.inline(both_ways)).join(sizes, "set_key").select("own", "count")
+        copies = sizes.withColumn("count", F.col("count") - 1)
+        totals = materialize(copies.union(partners).groupBy("set_key").agg(F.sum("count").alias("n_links")))
+        counted = self.members.join(totals, "set_key", "left")
+        return counted.select(*self.members.columns, F.zeroifnull("n_links").alias("n_links"))
+
 
 def similar_sets(
     docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES, block_shingles: int = BLOCK_SHINGLES

@@ -94,6 +94,13 @@ def test_every_link_between_sets_is_listed_once(spark):
     assert found == Counter((len(a), len(b)) for a, b in brute_force(rows, Similarity())[0])
 
 
+def test_links_are_counted_per_row_with_copies_but_not_through_chains(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (2, "D c b a"), (3, "a b c d e"), (4, "a b c d e f"), (None, "z")]
+    counted = similar_sets(table(spark, rows + [(5, None), (6, "")]), Similarity(1, 0.8)).link_counts()
+    expected = [(1, 3), (1, 3), (2, 3), (3, 4), (4, 1), (None, 0), (5, 0), (6, 0)]
+    assert Counter(counted.select("doc_id", "n_links").collect()) == Counter(expected)
+
+
 def test_a_similarity_of_exactly_the_threshold_links_and_one_whole_row_stays(spark):
     rows = [(7, "a b c d e"), (3, "A b c d"), (5, "p q r s t u"), (6, "p q r s"), (8, None), (9, "")]
     docs = table(spark, rows + [(5, "p q r s t u"), (None, "z"), (None, "q p r s")])
