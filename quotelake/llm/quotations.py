@@ -40,12 +40,12 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """
     with workspace(messages.sparkSession, "quotations") as store:
         parsed = store(_parse(messages))
-        replies = parsed.select("message", "position").join(_parents(parsed, store), "message", "left")
+        replies = _once_each(parsed.select("message", "position")).join(_parents(parsed, store), "message", "left")
         order = ["depth", "reply_to", "position", "message"]
         placed = with_total_before(_rooted(replies, store), "root", order, F.lit(1), "reply_order", store)
-        linked = parsed.join(placed.drop("position"), "message").withColumn("conversation", F.hex("root"))
+        linked = _once_each(parsed.drop("passages")).join(placed.drop("position"), "message")
         names = "channel position role text quote_levels reply_to conversation depth reply_order".split()
-        return materialize(linked.select(*names))
+        return materialize(linked.withColumn("conversation", F.hex("root")).select(*names))
 
 
 def format_conversations(linked: DataFrame, turns_per_part: int = 256, template: str = TURN_TEMPLATE) -> DataFrame:
@@ -61,12 +61,12 @@ def format_conversations(linked: DataFrame, turns_per_part: int = 256, template:
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """Each distinct message with its key, its own text and the hashes of its passages at all levels."""
+    """Each row with its message's key, its own text and the hashes of its passages at all levels."""
     role = F.coalesce("role", F.lit("unknown")).alias("role")
     rows = messages.select("channel", F.col("position").cast("long"), role, or_empty().alias("text"))
     rows = rows.withColumn("lines", computed_once(_lines(F.col("text"))))
     own_lines = F.filter("lines", lambda line: line["level"] == 0)["body"]
-    parsed = rows.select(
+    return rows.select(
         digest(F.to_json(F.struct("channel", "position", "role", "text"))).alias("message"),
         "channel",
         "position",
@@ -75,7 +75,11 @@ def _parse(messages: DataFrame) -> DataFrame:
         F.array_max("lines.level").alias("quote_levels"),
         _passages(F.col("lines"), F.to_json(F.struct("channel"))).alias("passages"),
     )
-    return parsed.dropDuplicates(["message"])
+
+
+def _once_each(rows: DataFrame) -> DataFrame:
+    """Drop repeated rows just before a join on their key, so that both share one shuffle."""
+    return rows.dropDuplicates(["message"])
 
 
 def _lines(text: Column) -> Column:
@@ -141,7 +145,10 @@ def _passages(lines: Column, scope: Column) -> Column:
 
 
 def _parents(parsed: DataFrame, store: Store) -> DataFrame:
-    """(message, parent, reply_to). A passage has one source, so a common one multiplies no rows."""
+    """(message, parent, reply_to). A passage has one source, so a common one multiplies no rows.
+
+    A repeated row multiplies all amounts of its message alike, which leaves the choice as it is.
+    """
     passages = parsed.select("message", "position", F.inline("passages"))
     first = F.min(F.struct("position", "message")).alias("source")
     sources = store(passages.where(F.col("level") == 0).groupBy("hash").agg(first))
@@ -153,13 +160,16 @@ def _parents(parsed: DataFrame, store: Store) -> DataFrame:
 
 
 def _rooted(replies: DataFrame, store: Store) -> DataFrame:
-    """Add each message's ``root`` and ``depth``. Every pass doubles how far up its pointer reaches."""
+    """Add each message's ``root`` and ``depth``. Every pass doubles how far up its pointer reaches.
+
+    A pass writes only the messages that were still open, so one deep thread does not rewrite all others.
+    """
     is_reply = F.isnotnull("parent")
     start = {"root": F.coalesce("parent", "message"), "depth": is_reply.cast("long"), "is_open": is_reply}
-    rows = store(replies.withColumns(start).drop("parent"))
+    rows = moved = store(replies.withColumns(start).drop("parent"))
     further = {"root": F.col("up.root"), "depth": F.col("depth") + F.col("up.depth"), "is_open": F.col("up.is_open")}
-    while not rows.where("is_open").isEmpty():
+    while not moved.where("is_open").isEmpty():
         above = rows.select(F.col("message").alias("root"), F.struct(*further).alias("up"))
-        moved = rows.where("is_open").join(above, "root").withColumns(further).drop("up")
-        rows = store(rows.where("NOT is_open").unionByName(moved).hint("rebalance"))
+        moved = store(moved.where("is_open").join(above, "root").withColumns(further).drop("up"))
+        rows = rows.where("NOT is_open").unionByName(moved)
     return rows.drop("is_open")
