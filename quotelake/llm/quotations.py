@@ -170,6 +170,6 @@ def _rooted(replies: DataFrame, store: Store) -> DataFrame:
     further = {"root": F.col("up.root"), "depth": F.col("depth") + F.col("up.depth"), "is_open": F.col("up.is_open")}
     while not moved.where("is_open").isEmpty():
         above = rows.select(F.col("message").alias("root"), F.struct(*further).alias("up"))
-        moved = store(moved.where("is_open").join(above, "root").withColumns(further).drop("up"))
+        moved = store(moved.where("is_open").join(above, "root").withColumns(further).drop("up").hint("rebalance"))
         rows = rows.where("NOT is_open").unionByName(moved)
     return rows.drop("is_open")
