@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,14 +22,30 @@ def with_total_before(
     The table is cut into even ranges. A row's total is that within its range, plus that of the
     group's earlier ranges. Rows that tie get consecutive totals in any order.
     """
+    parts = _aggregated_before(rows, group, order, F.sum, amount, store)
+    return parts.withColumn(name, F.zeroifnull("carried") + F.zeroifnull("within")).drop("carried", "within")
+
+
+def with_greatest_before(
+    rows: DataFrame, group: str, order: Sequence[str], value: ColumnOrName, name: str, store: Store
+) -> DataFrame:
+    """Like ``with_total_before``, but add the greatest ``value`` of the earlier rows, or null if none has one."""
+    parts = _aggregated_before(rows, group, order, F.max, value, store)
+    return parts.withColumn(name, F.greatest("carried", "within")).drop("carried", "within")
+
+
+def _aggregated_before(
+    rows: DataFrame, group: str, order: Sequence[str], aggregate: Callable, value: ColumnOrName, store: Store
+) -> DataFrame:
+    """Add the aggregate of the earlier rows ``within`` a row's range, and that ``carried`` from earlier ranges."""
     # The bounds of the ranges come from a sample, so the outcome is stored for both readers to agree.
     ranged = store(rows.repartitionByRange(group, *order).withColumn("range", F.spark_partition_id()))
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    sums = ranged.groupBy(group, "range").agg(F.sum(amount).alias("sum"))
-    carried = F.sum("sum").over(earlier.partitionBy(group).orderBy("range"))
-    within = F.sum(amount).over(earlier.partitionBy(group, "range").orderBy(*order))
-    joined = ranged.join(sums.select(group, "range", carried.alias("carried")), [group, "range"])
-    return joined.withColumn(name, F.zeroifnull("carried") + F.zeroifnull(within)).drop("range", "carried")
+    parts = ranged.groupBy(group, "range").agg(aggregate(value).alias("part"))
+    carried = aggregate("part").over(earlier.partitionBy(group).orderBy("range"))
+    within = aggregate(value).over(earlier.partitionBy(group, "range").orderBy(*order))
+    joined = ranged.join(parts.select(group, "range", carried.alias("carried")), [group, "range"])
+    return joined.withColumn("within", within).drop("range")
 
 
 def with_next(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 A message table has ``channel`` (a list or board; quotes link only within it), ``position`` (the order
 of sending, an integer), ``role`` and ``text``. A line's quote level is its number of leading ``>``.
-Quoted passages are matched, by the hash of their lower-case words, to the channel's first message that
-wrote them. A message replies to the source of its shallowest matched quote; of several, to the one
-that it quotes most, then to the latest. A message without one starts a conversation.
+Quotes are matched by the hash of their lower-case words, and every earlier message of the channel is a
+candidate. A message replies to the latest one that it quotes whole, nested quotes included as deep as it
+keeps them. Failing that, it replies to the one that wrote most of its shallowest matched quote; of several,
+to the one that carries most of its deeper quotes, then to the latest. A message without a matched quote
+starts a conversation.
 
 A null channel is a channel of its own and a null position comes first. A null text is empty, and a null
 role is "unknown". Repeated rows are one message. Messages at the same position never answer each other.
@@ -12,11 +14,11 @@ role is "unknown". Repeated rows are one message. Messages at the same position
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import computed_once, floor_div, let, record
-from quotelake.llm.ordering import with_total_before
+from quotelake.llm.ordering import with_greatest_before, with_total_before
 from quotelake.llm.text import digest, indices, or_empty
 from quotelake.llm.workspace import Store, workspace
 from quotelake.runtime import materialize
@@ -26,8 +28,8 @@ TURN_TEMPLATE = "<|%s|>\n%s\n<|end|>\n"
 _QUOTE_MARKS = r"^[ \t]*>[ \t>]*"
 _ATTRIBUTION = r"(?i)\b(?:wrote|writes|schrieb|a écrit|escribió)\s*:\s*$"
 
-# A word counts in its line and in its paragraph. A match of the whole quote must outweigh both.
-_WHOLE_WEIGHT = 3
+# More than all deeper quotes of a message can weigh, so that they only break ties.
+_SHALLOWEST_WEIGHT = 1 << 32
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
         replies = _once_each(parsed.select("message", "position")).join(_parents(parsed, store), "message", "left")
         order = ["depth", "reply_to", "position", "message"]
         placed = with_total_before(_rooted(replies, store), "root", order, F.lit(1), "reply_order", store)
-        linked = _once_each(parsed.drop("passages")).join(placed.drop("position"), "message")
+        linked = _once_each(parsed.drop("passages", "wholes", "whole_quote")).join(placed.drop("position"), "message")
         names = "channel position role text quote_levels reply_to conversation depth reply_order".split()
         return materialize(linked.withColumn("conversation", F.hex("root")).select(*names))
 
@@ -73,7 +75,7 @@ def _parse(messages: DataFrame) -> DataFrame:
         "role",
         F.btrim(F.array_join(own_lines, "\n"), F.lit(" \t\n")).alias("text"),
         F.array_max("lines.level").alias("quote_levels"),
-        _passages(F.col("lines"), F.to_json(F.struct("channel"))).alias("passages"),
+        F.inline(F.array(_hashes(F.col("lines"), F.to_json(F.struct("channel"))))),
     )
 
 
@@ -101,19 +103,21 @@ def _lines(text: Column) -> Column:
     return let(F.transform(F.split(text, r"\r?\n"), parse), without_attributions)
 
 
-def _passages(lines: Column, scope: Column) -> Column:
-    """The distinct (level, hash, size) of all lines and paragraphs, the whole message and its whole quote.
+def _hashes(lines: Column, scope: Column) -> Column:
+    """What a message is matched by: (passages, wholes, whole_quote).
 
-    A paragraph is a run of lines with words at one level. It matches a quote that was wrapped anew,
-    while single lines match a quote that was trimmed. A whole quote includes the deeper levels, so it
-    tells apart messages that say the same in answer to different ones.
+    ``passages`` are the distinct (level, hash, size) of all lines, paragraphs and levels. A paragraph is a
+    run of lines with words at one level. It matches a quote that was wrapped anew, while single lines
+    match a quote that was trimmed. ``wholes`` hash the message down to each of its levels. A reply's
+    ``whole_quote`` equals one of them however many levels it keeps, which tells apart messages that say
+    the same in answer to different ones.
     """
 
     def normalize(line: Column) -> Column:
         plain = F.trim(F.regexp_replace(F.lower(line["body"]), r"[^\p{L}\p{N}]+", " "))
         return record(level=F.when(line["body"].rlike(r"[\p{L}\p{N}]"), line["level"]), words=plain)
 
-    def all_passages(plain: Column) -> Column:
+    def all_hashes(plain: Column) -> Column:
         def is_start(place: Column) -> Column:
             return ~plain[place]["level"].eqNullSafe(F.get(plain, place - 1)["level"])
 
@@ -124,39 +128,118 @@ def _passages(lines: Column, scope: Column) -> Column:
 
             return F.transform(starts, paragraph)
 
-        def whole(level: int) -> Column:
-            words = F.array_join(F.filter(plain, lambda line: line["level"] >= level)["words"], " ")
-            return record(level=F.when(F.array_contains(plain["level"], level), level), words=words)
+        def layer(level: Column) -> Column:
+            own = F.filter(plain, lambda line: line["level"] == level)
+            return record(level=level, words=F.array_join(own["words"], " "))
 
-        parts = F.concat(plain, let(F.filter(indices(F.size(plain)), is_start), paragraphs))
-        return F.concat(hashed(parts, 1), hashed(F.array(whole(0), whole(1)), _WHOLE_WEIGHT))
+        def with_layers(layers: Column) -> Column:
+            parts = hashed(F.concat(plain, let(F.filter(indices(F.size(plain)), is_start), paragraphs)))
+            quoted = F.filter(layers, lambda entry: entry["level"] > 0)
+            return record(
+                passages=let(F.sort_array(F.concat(parts, layers)), distinct),
+                wholes=F.transform(layers, lambda _, place: whole(F.slice(layers, 1, place + 1), 0)),
+                whole_quote=F.when(F.size(quoted) > 0, whole(quoted, 1)),
+            )
 
-    def hashed(passages: Column, weight: int) -> Column:
+        levels = F.sort_array(F.array_distinct(F.filter(plain["level"], F.isnotnull)))
+        return let(hashed(F.transform(levels, layer)), with_layers)
+
+    def hashed(passages: Column) -> Column:
         def entry(passage: Column) -> Column:
             words = passage["words"]
-            return record(level=passage["level"], hash=digest(F.concat(scope, words)), size=F.length(words) * weight)
+            return record(level=passage["level"], hash=digest(F.concat(scope, words)), size=F.length(words))
 
         return F.transform(F.filter(passages, lambda passage: F.isnotnull(passage["level"])), entry)
 
+    def whole(layers: Column, top: int) -> Column:
+        named = F.transform(layers, lambda entry: F.concat_ws(":", entry["level"] - top, F.hex(entry["hash"])))
+        return digest(F.array_join(named, " "))
+
     def distinct(ordered: Column) -> Column:
         return F.filter(ordered, lambda passage, place: ~passage.eqNullSafe(F.get(ordered, place - 1)))
 
-    return let(F.sort_array(let(F.transform(lines, normalize), all_passages)), distinct)
+    return let(F.transform(lines, normalize), all_hashes)
 
 
 def _parents(parsed: DataFrame, store: Store) -> DataFrame:
-    """(message, parent, reply_to). A passage has one source, so a common one multiplies no rows.
+    """(message, parent, reply_to), by the whole quote or else by its passages."""
+    parsed = parsed.withColumn("source", F.struct("position", "message"))
+    quoting = parsed.where(F.isnotnull("whole_quote"))
+    quotes = quoting.select("message", "position", F.col("whole_quote").alias("key"))
+    holders = parsed.select("source", F.explode("wholes").alias("key"))
+    links = _with_latest_source(quotes, holders, store).select("message", "source")
+    unmatched = store(quoting.select("message").join(links, "message", "left_anti"))
+    if not unmatched.isEmpty():
+        edited = quoting.join(unmatched, "message", "left_semi")
+        links = links.unionByName(_most_quoted(*_shared_passages(edited, parsed, store), store))
+    parent, reply_to = F.col("source.message").alias("parent"), F.col("source.position").alias("reply_to")
+    return _once_each(links).select("message", parent, reply_to)
+
+
+def _is_earlier(source: str = "source") -> Column:
+    return F.struct(f"{source}.position") < F.struct("position")
+
+
+def _with_latest_source(quotes: DataFrame, holders: DataFrame, store: Store) -> DataFrame:
+    """The quotes whose ``key`` an earlier message holds, with the latest such ``source`` and ``n_holders``.
+
+    This is an as-of join, so a common key multiplies no rows. Only keys that are held again after they
+    were quoted need sorting.
+    """
+    lasts = holders.groupBy("key").agg(F.max("source").alias("source"), F.count("*").alias("n_holders"))
+    matched = store(quotes.join(lasts, "key"))
+    overtaken = matched.where(~_is_earlier()).drop("source")
+    if overtaken.isEmpty():
+        return matched
+    held = holders.join(overtaken.select("key").distinct(), "key", "left_semi")
+    held = held.select("key", "source.position", F.col("source").alias("holder"))
+    # A quote's null holder sorts it before the holders at its own position.
+    events = overtaken.unionByName(held, allowMissingColumns=True)
+    events = with_greatest_before(events, "key", ["position", "holder", "message"], "holder", "source", store)
+    found = store(events.where(F.isnull("holder") & F.isnotnull("source")).drop("holder"))
+    return matched.where(_is_earlier()).unionByName(found)
+
+
+def _shared_passages(quoting: DataFrame, parsed: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Quotes (message, position, key, weight) from their shallowest matched level on, and holders (key, source).
+
+    A key is a passage's hash with the level that it has in the message answered.
+    """
+    quotes = quoting.select("message", "position", F.inline("passages")).where(F.col("level") > 0)
+    quotes = store(quotes.distinct())
+    holders = parsed.select("source", F.inline("passages")).drop("size")
+    holders = store(holders.join(quotes.select("hash").distinct(), "hash", "left_semi").distinct())
+    firsts = holders.where(F.col("level") == 0).groupBy("hash").agg(F.min("source").alias("first"))
+    tops = quotes.join(firsts, "hash").where(_is_earlier("first")).groupBy("message").agg(F.min("level").alias("top"))
+    below, size = F.col("level") - F.col("top"), F.col("size").cast("long")
+    weight = F.when(below == 0, size * _SHALLOWEST_WEIGHT).otherwise(size)
+    quotes = quotes.join(tops, "message").where(below >= 0)
+    return (
+        quotes.select("message", "position", record(hash="hash", level=below).alias("key"), weight.alias("weight")),
+        holders.select(F.struct("hash", "level").alias("key"), "source"),
+    )
+
+
+def _most_quoted(quotes: DataFrame, holders: DataFrame, store: Store) -> DataFrame:
+    """(message, source): of all earlier messages the one that holds most weight, and of several the latest.
 
-    A repeated row multiplies all amounts of its message alike, which leaves the choice as it is.
+    The latest holders give a leader. A message's commonest passages, as many as together cannot beat the
+    leader, need not list their holders: a better source also holds one of the rarer ones.
     """
-    passages = parsed.select("message", "position", F.inline("passages"))
-    first = F.min(F.struct("position", "message")).alias("source")
-    sources = store(passages.where(F.col("level") == 0).groupBy("hash").agg(first))
-    quotes = passages.where(F.col("level") > 0).join(sources, "hash")
-    quotes = quotes.where(F.struct("source.position") < F.struct("position"))
-    amounts = quotes.groupBy("message", "level", "source").agg(F.sum("size").alias("size"))
-    best = F.max(record(shallowness=-F.col("level"), size="size", source="source"))["source"]
-    return amounts.groupBy("message").agg(best["message"].alias("parent"), best["position"].alias("reply_to"))
+    amount = record(weight=F.sum("weight").over(Window.partitionBy("message", "source")), source="source")
+    so_far = Window.partitionBy("message").orderBy(F.desc("n_holders"), "key")
+    reach = record(weight=F.sum("weight").over(so_far), source=F.min("source").over(so_far))
+    quotes = _with_latest_source(quotes, holders, store).withColumn("amount", amount)
+    quotes = quotes.withColumn("leader", F.max("amount").over(Window.partitionBy("message")))
+    quotes = quotes.withColumn("is_rare", reach > F.col("leader"))
+    quotes = store(quotes.select("message", "position", "key", "weight", "leader", "is_rare"))
+    rare = quotes.where("is_rare").join(holders, "key").where(_is_earlier())
+    rare = store(rare.select("message", "source", "weight"))
+    candidates = rare.drop("weight").unionByName(quotes.select("message", "leader.source")).distinct()
+    common = quotes.where("NOT is_rare").join(candidates, "message").join(holders, ["key", "source"], "left_semi")
+    held = rare.unionByName(common.select(*rare.columns))
+    amounts = held.groupBy("message", "source").agg(F.sum("weight").alias("weight"))
+    return amounts.groupBy("message").agg(F.max(F.struct("weight", "source"))["source"].alias("source"))
 
 
 def _rooted(replies: DataFrame, store: Store) -> DataFrame:

@@ -66,6 +66,34 @@ def test_deeper_quotes_tell_equal_messages_apart(spark):
     assert [row.reply_to for row in linked.orderBy("position").collect()] == [None, 0, 1, 2, 3]
 
 
+def test_repeated_messages_are_told_apart_by_quotes_cut_at_any_depth_or_trimmed(spark):
+    threads = {
+        "latest": ["Go on", "Go on", "> Go on\nFine", "Go on"],
+        "cut": [">>> x\n>> a\n> b\nYes", ">>> x\n>> c\n> b\nYes", ">>> a\n>> b\n> Yes\nFine"],
+        "trimmed": ["> a\nYes", "> b\n> c\nYes", "> d\nYes", ">> b\n> Yes\nFine"],
+        "middle": ["a", "c", "a\nb\nc", "a\nd", "c\ne", "> a\n> c\nFine"],
+    }
+    rows = [(name, number, "user", text) for name, texts in threads.items() for number, text in enumerate(texts)]
+    found = link_replies(messages(spark, rows)).where("text = 'Fine'").select("channel", "reply_to").collect()
+    assert dict(found) == {"latest": 1, "cut": 0, "trimmed": 1, "middle": 2}
+
+
+def test_edited_quotes_of_common_lines_agree_with_comparing_all_pairs(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rng = random.Random(9)
+    lines = [letter * rng.randint(1, 3) for letter in "abcdefghijkl"]
+    own, quotes = ([set(rng.sample(lines, rng.randint(1, 4))) for _ in range(120)] for _ in range(2))
+    rows, expected = [], []
+    for number in range(120):
+        text = "".join(f"> {line}\n> snip\n" for line in quotes[number])
+        rows.append(("c", number // 2, f"{number:03}", text + "".join(f"{line}\nand\n" for line in own[number])))
+        amounts = [(sum(map(len, own[other] & quotes[number])), other // 2) for other in range(number // 2 * 2)]
+        amount, position = max(amounts, default=(0, None))
+        expected.append(position if amount else None)
+    linked = link_replies(messages(spark, rows + rows[::7]))
+    assert [row.reply_to for row in linked.orderBy("role").collect()] == expected
+
+
 def test_nulls_ties_repeated_rows_and_long_texts(spark):
     long = "\n".join(f"line {number}" for number in range(20_000))
     rows = [(None, None, None, "first"), (None, 1, "a", "> first"), (None, 1, "a", "> first"), (None, 2, "a", None)]
