@@ -45,14 +45,13 @@ _SENTENCE_BREAK = r"[.!?\n]+"
 class Training:
     """Settings of the fit.
 
-    ``max_examples`` labelled documents are drawn by hash, and the ``max_words`` words that tell most
-    about their labels are considered. The two bound all that leaves the executors. ``pairing`` is the
+    ``max_examples`` labelled documents are drawn by hash, which bounds all that leaves the executors.
+    Every word that tells about their labels is considered, and the L1 penalty selects. ``pairing`` is the
     weight of the counterfactual penalty against the loss per example, and 0 turns it off. A higher
     ``sparsity`` asks for more evidence before a word gets a weight.
     """
 
     max_examples: int = 30_000
-    max_words: int = 2_000
     pairing: float = 1.0
     sparsity: float = 0.85
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -85,7 +84,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     with workspace(docs.sparkSession, "toxicity") as store:
         examples = store(_examples(docs, labels, training.max_examples))
         identities = [term for row in training.identity_terms for term in row]
-        vocabulary = sorted({*_telling_words(examples, training.max_words), *identities, _NO_GROUP})
+        vocabulary = sorted({*_telling_words(examples), *identities, _NO_GROUP})
         known = _strings(vocabulary)
         rows = examples.select("label", F.array_intersect(_terms("text"), known).alias("words"), "key")
         rows = rows.toArrow().sort_by("key")
@@ -140,14 +139,14 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return one_each.groupBy("text").agg(F.avg("label").alias("label"), F.min("doc_id").alias("key"))
 
 
-def _telling_words(examples: DataFrame, max_words: int) -> list[str]:
-    """The words whose documents are toxic most clearly more often than all, by a z-score."""
+def _telling_words(examples: DataFrame) -> list[str]:
+    """All words whose documents are toxic clearly more often than all, by a z-score."""
     rate = examples.agg(F.avg("label")).first()[0] or 0.0
     uses = examples.select("label", F.explode(F.array_distinct(_terms("text"))).alias("word"))
     excess = F.sum(F.col("label") - rate) / F.sqrt(F.count("*"))
     words = uses.groupBy("word").agg(F.round(excess, 9).alias("excess"), F.sum("label").alias("n_toxic"))
     telling = words.where((F.col("n_toxic") > 1) & (F.col("excess") > 2 * (rate * (1 - rate)) ** 0.5))
-    return [row.word for row in telling.orderBy(F.desc("excess"), "word").limit(max_words).collect()]
+    return [row.word for row in telling.select("word").collect()]
 
 
 def _terms(text: ColumnOrName) -> Column:

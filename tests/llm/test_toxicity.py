@@ -49,6 +49,16 @@ def test_odd_rows_and_labels_and_an_insult_at_the_end_of_a_long_text(spark, tmp_
     assert Counter(row[:2] for row in kept.collect()) == Counter(rows[20:])
 
 
+def test_the_rarest_of_thousands_of_insults_still_counts(spark):
+    # The insults are made up for the test.
+    insults = [f"insult{number}" for number in range(2_100)] * 6 + ["rarest"] * 5
+    texts = insults + ["hello"] * 15_000
+    labels = spark.createDataFrame([(number, int(number < len(insults))) for number in range(len(texts))], LABELS)
+    model = fit_toxicity(table(spark, [(number, f"{text} {number}") for number, text in enumerate(texts)]), labels)
+    rarest, clean = scores(spark, model, ["rarest", "hello"])
+    assert model.weights.keys() == set(insults) and rarest > 0.5 > clean
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity(table(spark, []), spark.createDataFrame([], LABELS))
     assert scores(spark, model, [None, "", "anything"]) == pytest.approx([0.25] * 3, abs=1e-3)
