@@ -17,7 +17,8 @@ from quotelake.llm.repeats import drop_repeats
 from quotelake.llm.toxicity import drop_toxic, fit_toxicity
 from quotelake.runtime import materialize
 
-# About fifty words, the customary length from which a repeated passage is taken to be copied.
+# A repeated passage is customarily taken to be copied if it has over fifty words, or as many bytes as those fill.
+REPEAT_WORDS = 51
 REPEAT_BYTES = 250
 
 
@@ -33,7 +34,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that still occur twice, and bring ``n_chars`` up to date."""
-    return drop_repeats(docs, REPEAT_BYTES).withColumn("n_chars", F.length("text").cast("long"))
+    kept = drop_repeats(docs, REPEAT_BYTES, min_words=REPEAT_WORDS)
+    return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,9 @@ Comparing every shard with every other would be quadratic, so Spark first brings
 equal. Passages whose anchor (see ``anchors``) occurs once cannot hold a repeat. The others are dealt
 to families by their anchor, and tasks search whole families with suffix arrays (see
 ``suffix_array``), on the real bytes. A family too large for a task is dealt again by longer anchors.
+
+With ``min_words``, a run of that many whole words is a window too, however few bytes it has. Words are
+parted by ASCII white space. The runs that are shorter than ``min_bytes`` are compared by their digests.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +35,8 @@ from quotelake.runtime import materialize, send_to_workers
 
 send_to_workers(__name__)
 
+_SLICE_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class Sharding:
@@ -45,27 +51,35 @@ class Sharding:
     popular_copies: int = 256
 
 
-def with_repeated_spans(docs: DataFrame, min_bytes: int = 400, sharding: Sharding = Sharding()) -> DataFrame:
+def with_repeated_spans(
+    docs: DataFrame, min_bytes: int = 400, sharding: Sharding = Sharding(), min_words: int | None = None
+) -> DataFrame:
     """Add ``repeated_spans``: the maximal runs (start, end) of repeated bytes, ascending, end excluded."""
     if not 2 <= min_bytes <= MAX_SHARD_BYTES - PIECE_WINDOWS - sharding.shard_bytes:
         raise ValueError("a window needs two bytes, and must fit a suffix array beside a whole shard")
+    if min_words is not None and min_words < 1:
+        raise ValueError("a window needs a word")
     data = or_empty().cast("binary")
-    texts = docs.select(data.alias("data")).where(F.length("data") >= min_bytes)
-    texts = texts.select(digest("data").alias("key"), "data", F.lit(1).cast("long").alias("copies"))
+    texts = docs.select(digest(data).alias("key"), data.alias("data"), F.lit(1).cast("long").alias("copies"))
     anchor_lengths = sorted({max(min_bytes // 4, 1), min_bytes - min_bytes // 8, min_bytes})
     with workspace(docs.sparkSession, "repeats") as store:
-        spans = materialize(_maximal_spans(_repeats(texts, min_bytes, anchor_lengths, sharding, store)))
+        found = _repeats(texts.where(F.length("data") >= min_bytes), min_bytes, anchor_lengths, sharding, store)
+        if min_words:
+            found = found.unionByName(_short_repeats(texts, min_bytes, min_words, store))
+        spans = materialize(_maximal_spans(found))
     rows = docs.select(digest(data).alias("key"), F.struct("*").alias("row")).join(spans, "key", "left")
     row = F.col("row").withField("repeated_spans", F.coalesce("spans", F.array()))
     return rows.select(row.alias("row")).select("row.*")
 
 
-def drop_repeats(docs: DataFrame, min_bytes: int = 400, sharding: Sharding = Sharding()) -> DataFrame:
+def drop_repeats(
+    docs: DataFrame, min_bytes: int = 400, sharding: Sharding = Sharding(), min_words: int | None = None
+) -> DataFrame:
     """Cut the repeated spans out of ``text``, and drop the rows that this leaves without a word.
 
     A character that a span covers in part is cut too. Rows without repeats stay exactly as they are.
     """
-    rows = with_repeated_spans(docs.select("text", F.struct("*").alias("original")), min_bytes, sharding)
+    rows = with_repeated_spans(docs.select("text", F.struct("*").alias("original")), min_bytes, sharding, min_words)
     is_clean = F.size("repeated_spans") == 0
     rest = remaining_bytes(F.col("text"), F.col("repeated_spans"), whole_characters=True).cast("string")
     rows = rows.withColumn("text", F.when(is_clean, F.col("text")).otherwise(rest))
@@ -122,6 +136,31 @@ def _repeats(
     return placed.select("key", *((F.col(edge) + F.col("offset")).alias(edge) for edge in ("start", "end")))
 
 
+def _short_repeats(texts: DataFrame, window: int, n_words: int, store: Store) -> DataFrame:
+    """Spans (key, start, end) of the repeated runs of ``n_words`` words that are shorter than a window."""
+
+    def short_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "data", _SLICE_BYTES):
+            text = b" ".join([b"", *batch["data"].to_pylist(), b""])
+            bounds = offsets(pc.binary_length(batch["data"]).to_numpy().astype(np.int64) + 1) + 1
+            data = np.frombuffer(text, np.uint8)
+            is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+            starts, ends = (np.flatnonzero(np.diff(is_space)) + 1).reshape(-1, 2).T
+            ends = ends[n_words - 1 :]
+            short = np.flatnonzero(ends - starts[: len(ends)] < window)
+            for at in range(0, len(short), PIECE_WINDOWS):
+                firsts, lasts = (edges[short[at : at + PIECE_WINDOWS]] for edges in (starts, ends))
+                rows = bounds.searchsorted(firsts, "right") - 1
+                spans = {"key": batch["key"].take(rows), "start": firsts - bounds[rows], "end": lasts - bounds[rows]}
+                spans["run"] = [text[first:last] for first, last in zip(firsts, lasts)]
+                yield pa.record_batch(spans).filter(lasts < bounds[rows + 1])
+
+    runs = texts.mapInArrow(short_runs, "key binary, start long, end long, run binary")
+    runs = store(runs.withColumn("run", digest("run")))
+    repeated = runs.groupBy("run").count().where(F.col("count") > 1)
+    return runs.join(repeated, "run", "left_semi").drop("run")
+
+
 def _shared_pieces(
     texts: DataFrame, window: int, anchor_bytes: int, popular_copies: int, store: Store
 ) -> DataFrame:

@@ -43,6 +43,16 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     assert Counter((row.doc_id, row.decoded_sha256) for row in results[4]) == digests
 
 
+def test_a_passage_of_over_fifty_words_is_cut_however_short_they_are(spark, tmp_path):
+    rng = random.Random(12)
+    copied, fifty, single = (" ".join(rng.choices("abcdefgé", k=n_words)) for n_words in (51, 50, 70))
+    kept = [(3, f"five {fifty} six"), (4, f"seven {fifty} eight"), (5, single), (6, None)]
+    kept += [(doc_id, "x y z " * 10) for doc_id in range(7, 11)]
+    docs = table(spark, [(0, f"öne {copied} two"), (1, f"three\n{copied}\nfour"), (2, copied), *kept])
+    found = corpus_pipeline.remove_repeated_passages(spark, docs.coalesce(1), str(tmp_path))
+    assert sorted(found.select("doc_id", "text").collect()) == [(0, "öne  two"), (1, "three\n\nfour"), *kept]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, source_tables(spark, tmp_path, []))
     assert result.columns == ["doc_id", "token_ids", "n_tokens", "decoded_sha256"] and result.isEmpty()
