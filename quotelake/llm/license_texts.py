@@ -91,6 +91,32 @@ WORDINGS = {
     "MIT": _MIT,
 }
 
+# The SHA-256 of ``canonical_text`` of long licences, as Debian ships them in /usr/share/common-licenses. Further
+# entries are without the appendix on how to apply the licence and, for Apache, with its copyright line filled in.
+# A GNU licence's own text does not grant later versions; only a notice does.
+FULL_TEXT_DIGESTS = (
+    ("Apache-2.0", "7fccd86e93aa42ebe058b76253c8deb568ee65d2a6368b250e74fea74e919dcc"),
+    ("Apache-2.0", "24ba171ebbbd6eca7b8e3ff38b568cbcf55acee49ca31ff39168122f6ddc98fe"),
+    ("Apache-2.0", "f213b407df637bc294997de205aecfc82e06a5e4ef6d75893ec348ca26dd13c2"),
+    ("Artistic-1.0-Perl", "b06eda62b7e0c69e6f8a5960610095b69349654af941a79eca834edcd5e64e49"),
+    ("CC0-1.0", "888ab175b43ed137ae3c3f8f32a1f0e1677fe31f7a9f09890c39b11b1934ad6c"),
+    ("GFDL-1.2-only", "11b443626816c538e555b7fb60eaba9f2a83a9ecb67ad4a1663e07c118b8e550"),
+    ("GFDL-1.3-only", "cc84a6c6a2b84e8cde0619ed37d987e1a9b39e53ddcaf34f4735e2138dfe6e4a"),
+    ("GPL-1.0-only", "07b6d65f3e28ea018e854dd3a7e34e4cb953377a10617a5f157b3bbe963aeb8f"),
+    ("GPL-1.0-only", "8779beee967ecd6ba7edd9e3c1f997470b1a2e73d9a5873e9f077a85b1e41497"),
+    ("GPL-2.0-only", "b7e010ddf51e1a709760f2fef3a4ac5acfd14a0d622e37af3f3252baff38d220"),
+    ("GPL-2.0-only", "7314c07a2d29e5446bcf514fee47b5f438deff8b1eed122fa2ee257c02b47bb7"),
+    ("GPL-3.0-only", "819b06c3996f37850917e7a4bd9811c4ff2e4e1b9fa0722a8cfb495eab6588cf"),
+    ("GPL-3.0-only", "8c24ccf35998bd73317aa0801f6e6cbd865514baf55f246a48a8e890d1abc3d1"),
+    ("LGPL-2.0-only", "515d9244f594c64765c484008a5d5ec19537e854ed69339b22909e67f5ed0774"),
+    ("LGPL-2.0-only", "60a57d5c27c9e17b09b270fac9dc922bcf9e4d0e88247b5e4953eea523993c29"),
+    ("LGPL-2.1-only", "13087aae38e6a2eb04ef3096e7776ae0675ebf204b93a2b7d9dd0d04e66c4686"),
+    ("LGPL-2.1-only", "fc956b94c2648213f33a6d97d5d091ed6f082bac4e64a8f1ef02e9643a7a502c"),
+    ("LGPL-3.0-only", "cb8c0f424bdd5c42a0b18285893829d988e9fb9a00d0cd604a59ebe8da7eeb45"),
+    ("MPL-1.1", "16081ee9a65186f454426c45c57a9975d16e58534051db8dad1cf32de973647f"),
+    ("MPL-2.0", "a1fecca9decc66bec1acc5ba543c84f771a1a051fe4356cae41b714468bfc759"),
+)
+
 # What one-line notices call each licence.
 NAMES = {
     "AGPL-3.0-only": ("GNU Affero General Public License, version 3", "AGPLv3"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import ColumnOrName, computed_once, let, record
-from quotelake.llm.license_texts import known_texts
+from quotelake.llm.license_texts import FULL_TEXT_DIGESTS, known_texts
 from quotelake.llm.text import constant_table, id_and_text, or_empty
 
 # Spellings that mean the same in a licence, in lower case, each with the form that stands for it.
@@ -47,8 +47,10 @@ def canonical_text(text: ColumnOrName = "text") -> Column:
 
 
 def default_catalogue(spark: SparkSession) -> DataFrame:
-    """The built-in texts, about a thousand rows (license, text)."""
-    return constant_table(spark, known_texts(), "license string, text string")
+    """The built-in licences, about a thousand rows (license, text, digest). Long ones have only a digest."""
+    texts = constant_table(spark, known_texts(), "license string, text string")
+    digests = constant_table(spark, FULL_TEXT_DIGESTS, "license string, digest string")
+    return texts.unionByName(digests, allowMissingColumns=True)
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -56,6 +58,7 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     ``catalogue`` (license, text) replaces the built-in one. Where two of its licences have the same
     canonical text, the first by name counts. A text without significant words matches nothing.
+    In an optional column ``digest``, a row may give its text's ``canonical_sha256`` instead of the text.
     """
     known = _digests(default_catalogue(docs.sparkSession) if catalogue is None else catalogue)
     texts = id_and_text(docs).select("doc_id", computed_once(_canonical_lines("text")).alias("lines"))
@@ -74,7 +77,10 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
 def _digests(catalogue: DataFrame) -> DataFrame:
     texts = catalogue.select("license", computed_once(canonical_text()).alias("text")).where(F.col("text") != "")
-    return texts.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("license").alias("license"))
+    digests = texts.select("license", F.sha2("text", 256).alias("digest"))
+    if "digest" in catalogue.columns:
+        digests = digests.union(catalogue.select("license", "digest").dropna())
+    return digests.groupBy("digest").agg(F.min("license").alias("license"))
 
 
 def _canonical_lines(text: ColumnOrName) -> Column:

@@ -1,5 +1,8 @@
 import textwrap
 from collections import Counter
+from pathlib import Path
+
+import pytest
 
 from quotelake.llm.license_texts import RIGHTS_RESERVED, WORDINGS, known_texts
 from quotelake.llm.licenses import canonical_text, scan_licenses
@@ -32,6 +35,19 @@ def test_layout_holder_and_spelling_do_not_matter_but_a_changed_word_does(spark)
     assert scanned(spark, texts) == [(name, [name]) for name in WORDINGS] + [(None, [])]
 
 
+def test_long_licences_are_known_by_their_full_text(spark):
+    names = {"GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only", "LGPL-3": "LGPL-3.0-only"}
+    names |= {name: name for name in ("CC0-1.0", "MPL-2.0", "Apache-2.0")}
+    paths = [Path("/usr/share/common-licenses", name) for name in names]
+    if not all(path.exists() for path in paths):
+        pytest.skip("this system ships no licence texts")
+    *others, apache = (path.read_text() for path in paths)
+    # The holder and the changed word are made up for the test.
+    filled_in = apache.replace("[yyyy] [name of copyright owner]", "2024 Made-up Ltd")
+    texts = [*others, apache, apache.partition("APPENDIX")[0], filled_in, apache.replace("perpetual", "temporary")]
+    assert [whole for whole, _ in scanned(spark, texts)] == [*names.values(), "Apache-2.0", "Apache-2.0", None]
+
+
 def test_notices_are_found_as_lines_and_paragraphs_but_not_as_mentions(spark):
     texts = [
         f"Intro.\n{WORDINGS['GPL-3.0-or-later']}\nMore.\nReleased under the MIT licence\nThe end.",
