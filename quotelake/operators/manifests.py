@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ENTRY = ["run_id", "pair", "object_path"]
-# Each run is compared with the pair list in this many shares, so no task holds all of the list.
+# Each run is compared with the pair list in at least this many shares, so no task holds all of the list.
 PAIR_SHARES = 256
+# One task compares about this many entries and expected combinations at most.
+ROWS_PER_TASK = 1_000_000
 
 
 class EmptyHandoverError(ValueError):
@@ -35,14 +38,19 @@ def named_in(rows: DataFrame, entries: DataFrame) -> DataFrame:
     return rows.join(with_file(entries), ENTRY, "left_semi").select(*rows.columns)
 
 
-def pairs_without_file(entries: DataFrame, expected: DataFrame) -> DataFrame:
-    """The distinct rows of ``expected`` that have 'no_entry' or only an 'empty_path'."""
+def pairs_without_file(entries: DataFrame, expected: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    """The distinct rows of ``expected`` that have 'no_entry' or only an 'empty_path'.
+
+    With ``n_tasks``, the rows are dealt to that many tasks before any are grouped, so a task's memory
+    depends neither on the size of the input's splits nor on the session's number of shuffle partitions.
+    """
     key = expected.columns
     listed = entries.select(*key, (F.col("object_path") != "").alias("has_file"))
+    rows = expected.withColumn("expected", F.lit(True)).unionByName(listed, allowMissingColumns=True)
+    if n_tasks:
+        rows = rows.repartition(n_tasks, *key)
     return (
-        expected.withColumn("expected", F.lit(True))
-        .unionByName(listed, allowMissingColumns=True)
-        .groupBy(*key)
+        rows.groupBy(*key)
         .agg(F.max("expected").alias("expected"), F.max("has_file").alias("has_file"))
         .where(F.col("expected") & ~F.col("has_file").eqNullSafe(True))
         .select(*key, F.nvl2("has_file", F.lit("empty_path"), F.lit("no_entry")).alias("reason"))
@@ -53,13 +61,19 @@ def missing_pairs(manifests: DataFrame, pairs: DataFrame) -> DataFrame:
     """For every stage and run, the tracked pairs that it handed over no file for.
 
     Each expected combination either has an entry or is a result, so the work is linear in the
-    manifests plus the answer.
+    manifests plus the answer. Runs and pairs are both short lists, and Spark would combine them all
+    in one task. So they are counted first, and the number of tasks follows their product.
     """
-    runs = manifests.select("stage", "run_id").distinct()
-    run_shares = runs.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(PAIR_SHARES - 1))))
-    pair_shares = pairs.select("pair", F.pmod(F.hash("pair"), F.lit(PAIR_SHARES)).alias("share"))
-    expected = run_shares.join(pair_shares, "share").drop("share")
-    return pairs_without_file(manifests, expected)
+    runs = manifests.groupBy("stage", "run_id").count()
+    n_runs, n_entries = runs.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    n_rows = n_runs * pairs.count() + n_entries
+    n_tasks = max(math.ceil(n_rows / ROWS_PER_TASK), pairs.sparkSession.sparkContext.defaultParallelism)
+    n_shares = max(PAIR_SHARES, n_tasks)
+    run_shares = runs.select("stage", "run_id", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))).alias("share"))
+    pair_shares = pairs.select("pair", F.pmod(F.hash("pair"), F.lit(n_shares)).alias("share"))
+    # Both sides are dealt out, since Spark may broadcast either.
+    expected = run_shares.repartition(n_tasks, "share").join(pair_shares.repartition(n_tasks, "share"), "share")
+    return pairs_without_file(manifests, expected.drop("share"), n_tasks)
 
 
 def stored_entries(**tables: DataFrame) -> DataFrame:

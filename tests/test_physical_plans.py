@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.operators.manifests import of_pairs
+from quotelake.operators import manifests
+from quotelake.operators.manifests import of_pairs, pairs_without_file
 from quotelake.plans.catalog import all_queries
 
 
@@ -67,3 +68,35 @@ def test_a_hot_pair_is_split_in_the_pair_filter_when_nothing_is_broadcast(spark,
     kept = of_pairs(rows, spark.range(5000).select(F.col("id").cast("string").alias("pair")))
     sizes = [row[1] for row in kept.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("payload")).collect()]
     assert sum(sizes) == 150_000 and max(sizes) < 15_000
+
+
+def task_sizes(rows) -> list[int]:
+    return rows.rdd.glom().map(len).collect()
+
+
+@pytest.fixture
+def sparse_handovers(spark):
+    """Forty runs that each list one of a thousand tracked pairs. Either table is a single split."""
+    pair = F.col("id").cast("string").alias("pair")
+    entry = F.lit("bronze").alias("stage"), F.col("id").alias("run_id"), pair, F.lit("a.json").alias("object_path")
+    return spark.range(40, numPartitions=1).select(*entry), spark.range(1000, numPartitions=1).select(pair)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_no_task_combines_all_runs_with_all_pairs(sparse_handovers, setting, monkeypatch, broadcast_limit):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    sizes = []
+
+    def watched(entries, expected, *rest):
+        sizes.extend(task_sizes(expected))
+        return pairs_without_file(entries, expected, *rest)
+
+    monkeypatch.setattr(manifests, "pairs_without_file", watched)
+    assert manifests.missing_pairs(*sparse_handovers).count() == 40 * 999
+    assert sum(sizes) == 40_000 and max(sizes) < 10_000
+
+
+def test_more_missing_pairs_take_more_tasks_and_not_larger_ones(sparse_handovers, monkeypatch):
+    monkeypatch.setattr(manifests, "ROWS_PER_TASK", 2000)
+    sizes = task_sizes(manifests.missing_pairs(*sparse_handovers))
+    assert sum(sizes) == 40 * 999 and max(sizes) < 2500
