@@ -5,15 +5,20 @@ puts similar pairs in the same bucket of at least one of several tables, with a
 probability. Bucket mates are screened by sketches of 64 bytes, and those that may be similar form a
 cell. The same mates mostly form the same cell in every table, so a whole series travels only to its
 few distinct cells, and not at all without a likely neighbour. Exact comparisons are matrix products
-inside a task, which gives out just each member's best few, so no list of couples is ever built.
+of a fixed size inside a task, which keeps just each member's best few from one to the next, so neither
+a list nor a whole matrix of couples is ever built.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +27,7 @@ from quotelake.runtime import materialize, send_to_workers
 
 send_to_workers(__name__)
 
+MEMBERS_PER_PRODUCT = 512
 SLOTS_PER_PRODUCT = 4096
 MIN_BUCKET_BITS = 4
 SKETCH_BITS = 512
@@ -51,7 +57,7 @@ def comoving_pairs(
     def cells_in_tile(members: pd.DataFrame) -> pd.DataFrame:
         return _screen(members, min_similarity)
 
-    def best_in_tile(members: pd.DataFrame) -> pd.DataFrame:
+    def best_in_tile(members: pa.Table) -> pa.Table:
         return _best_matches(members, top, min_similarity)
 
     buckets = hashed.select("pair", "sketch", F.explode("buckets").alias("bucket"))
@@ -62,7 +68,7 @@ def comoving_pairs(
         _tiles(cells, "cell", 4 * bucket_size)
         .join(series, "pair")
         .groupBy("cell", "tile")
-        .applyInPandas(best_in_tile, "pair string, neighbour string, similarity double")
+        .applyInArrow(best_in_tile, "pair string, neighbour string, similarity double")
         .groupBy("pair", "neighbour")
         .agg(F.max("similarity").alias("similarity"))
         .withColumn("rank", F.row_number().over(best_first))
@@ -95,18 +101,31 @@ def _hash_shape(n_pairs: int, bucket_size: int, similarity: float, miss_rate: fl
 def _hashed(series: DataFrame, bits: int, tables: int) -> DataFrame:
     """Each pair's ``sketch`` and its bucket in each table. A slot's number seeds its place in every plane."""
     n_planes = SKETCH_BITS + tables * bits
+    first_buckets, bit_values = np.arange(tables) << bits, 1 << np.arange(bits)
 
-    @F.pandas_udf("sketch binary, buckets array<bigint>")
-    def hashes(slots: pd.Series, returns: pd.Series) -> pd.DataFrame:
-        known = np.unique(np.concatenate(slots.to_list()))
-        generators = map(np.random.default_rng, known.astype(np.uint64))
-        planes = np.stack([generator.standard_normal(n_planes, np.float32) for generator in generators])
-        sides = np.stack([values @ planes[np.searchsorted(known, at)] > 0 for at, values in zip(slots, returns)])
-        codes = sides[:, SKETCH_BITS:].reshape(-1, tables, bits) @ (1 << np.arange(bits))
-        sketches = [each.tobytes() for each in np.packbits(sides[:, :SKETCH_BITS], axis=1)]
-        return pd.DataFrame({"sketch": sketches, "buckets": list(np.arange(tables) << bits | codes)})
+    def hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = _distinct_slots(batch)
+            generators = map(np.random.default_rng, known.astype(np.uint64))
+            planes = np.stack([generator.standard_normal(n_planes, np.float32) for generator in generators])
+            sketches, buckets = [], []
+            for at, values in _series_views(batch):
+                sides = values @ planes[known.searchsorted(at)] > 0
+                sketches.append(np.packbits(sides[:SKETCH_BITS]).tobytes())
+                buckets.append(first_buckets | sides[SKETCH_BITS:].reshape(tables, bits) @ bit_values)
+            yield pa.record_batch({"pair": batch["pair"], "sketch": sketches, "buckets": buckets})
 
-    return series.select("pair", hashes("slots", "returns").alias("hashes")).select("pair", "hashes.*")
+    rows = series.select("pair", "slots", "returns")
+    return rows.mapInArrow(hashes, "pair string, sketch binary, buckets array<bigint>")
+
+
+def _distinct_slots(members: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.sort(pc.unique(pc.list_flatten(members["slots"])).to_numpy())
+
+
+def _series_views(members: pa.RecordBatch | pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each member's slots and returns, without copying them."""
+    return [(at.values.to_numpy(), own.values.to_numpy()) for at, own in zip(members["slots"], members["returns"])]
 
 
 def _tiles(members: DataFrame, group: str, share_size: int) -> DataFrame:
@@ -134,21 +153,48 @@ def _screen(members: pd.DataFrame, min_similarity: float) -> pd.DataFrame:
     return pd.DataFrame({"pair": names[has_mate], "cell": names[least[has_mate]]})
 
 
-def _best_matches(members: pd.DataFrame, top: int, min_similarity: float) -> pd.DataFrame:
-    """Each member's best others in one tile. Slots are taken in stretches to bound the memory."""
-    size = len(members)
-    values = np.concatenate([each / np.linalg.norm(each) for each in members["returns"]])
-    rows = np.repeat(np.arange(size), members["slots"].map(len))
-    columns, slots = pd.factorize(np.concatenate(members["slots"].to_list()))
-    cosines = np.zeros((size, size))
-    for start in range(0, len(slots), SLOTS_PER_PRODUCT):
-        inside = (columns >= start) & (columns < start + SLOTS_PER_PRODUCT)
-        block = np.zeros((size, min(SLOTS_PER_PRODUCT, len(slots) - start)))
-        block[rows[inside], columns[inside] - start] = values[inside]
-        cosines += block @ block.T
-    np.fill_diagonal(cosines, -np.inf)
-    best = np.argsort(-cosines, axis=1)[:, :top]
-    member, place = np.nonzero(np.take_along_axis(cosines, best, axis=1) >= min_similarity)
-    names, match = members["pair"].to_numpy(), best[member, place]
-    similarity = np.minimum(cosines[member, match], 1.0)
-    return pd.DataFrame({"pair": names[member], "neighbour": names[match], "similarity": similarity})
+def _best_matches(members: pa.Table, top: int, min_similarity: float) -> pa.Table:
+    """Each member's best others in one tile."""
+    best, matches = np.full((len(members), top), -np.inf), np.zeros((len(members), top), np.int64)
+    for rows, columns, cosines in _cosine_blocks(members):
+        scores = np.hstack([cosines, best[rows]])
+        others = np.hstack([np.broadcast_to(columns, cosines.shape), matches[rows]])
+        kept = np.argsort(-scores, axis=1)[:, :top]
+        best[rows], matches[rows] = np.take_along_axis(scores, kept, axis=1), np.take_along_axis(others, kept, axis=1)
+    member, place = np.nonzero(best >= min_similarity)
+    names, match = members["pair"], matches[member, place]
+    similarity = np.minimum(best[member, place], 1.0)
+    return pa.table({"pair": names.take(member), "neighbour": names.take(match), "similarity": similarity})
+
+
+def _cosine_blocks(members: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The cosines of all members with all others, in blocks (rows, columns, cosines).
+
+    Both members and slots are taken in stretches to bound the memory.
+    """
+    series = _series_views(members)
+    stretches = _stretches(_distinct_slots(members), SLOTS_PER_PRODUCT)
+    for rows, columns in combinations_with_replacement(_stretches(np.arange(len(series)), MEMBERS_PER_PRODUCT), 2):
+        cosines = np.zeros((len(rows), len(columns)))
+        for slots in stretches:
+            left = _unit_vectors([series[row] for row in rows], slots)
+            right = left if rows is columns else _unit_vectors([series[column] for column in columns], slots)
+            cosines += left @ right.T
+        if rows is columns:
+            np.fill_diagonal(cosines, -np.inf)
+        else:
+            yield columns, rows, cosines.T
+        yield rows, columns, cosines
+
+
+def _stretches(values: np.ndarray, length: int) -> list[np.ndarray]:
+    return [values[start : start + length] for start in range(0, len(values), length)]
+
+
+def _unit_vectors(series: list[tuple[np.ndarray, np.ndarray]], slots: np.ndarray) -> np.ndarray:
+    """One stretch of slots of each series, as a dense row. The whole series is scaled to length 1."""
+    block = np.zeros((len(series), len(slots)))
+    for row, (at, values) in zip(block, series):
+        inside = slice(at.searchsorted(slots[0]), at.searchsorted(slots[-1], "right"))
+        row[slots.searchsorted(at[inside])] = values[inside] / np.linalg.norm(values)
+    return block

@@ -1,10 +1,13 @@
 """Estimates and models against brute force, planted structure and held-out data."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from quotelake.models import anomalies
+from quotelake.models import anomalies, neighbours
 from quotelake.models.clusters import FEATURES, BehaviourClusters
 from quotelake.models.forecast import VolatilityModel, forecast_cases
 from quotelake.models.neighbours import comoving_pairs
@@ -172,6 +175,47 @@ def test_comoving_pairs_with_small_buckets_a_crowd_and_twins(spark):
     check_neighbours(rows_of(comoving_pairs(returns, bucket_size=16)), frame(returns))
 
 
+def crowded_tile(n_members: int, n_slots: int):
+    """Gappy series that follow one trend, and their true neighbours as {(pair, neighbour): similarity}."""
+    dice = np.random.default_rng(0)
+    vectors = dice.normal(size=n_slots) + 0.6 * dice.normal(size=(n_members, n_slots))
+    vectors *= dice.random(vectors.shape) < 0.8
+    series = {"slots": [np.flatnonzero(row) * 3 for row in vectors], "returns": [row[row != 0] for row in vectors]}
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = {}
+    for member, unit in enumerate(units):
+        cosines = units @ unit
+        best = [other for other in np.argsort(-cosines)[1:6] if cosines[other] >= 0.7]
+        expected |= {(str(member), str(other)): cosines[other] for other in best}
+    tile = pa.table({"pair": list(map(str, range(n_members)))} | series)
+    return pa.Table.from_batches(tile.to_batches(max_chunksize=n_members // 3)), expected
+
+
+def similarities(found: pa.Table) -> dict:
+    return {(row["pair"], row["neighbour"]): row["similarity"] for row in found.to_pylist()}
+
+
+def test_a_full_tile_is_compared_exactly_in_little_memory():
+    tile, expected = crowded_tile(4096, 100)
+    tracemalloc.start()
+    try:
+        found = neighbours._best_matches(tile, 5, 0.7)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 32 << 20
+    assert len(found) == len(expected) and similarities(found) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("n_members, n_slots", [(1, 100), (3, 7), (16, 1), (49, 59)])
+def test_the_size_of_the_products_changes_no_neighbour(monkeypatch, n_members, n_slots):
+    monkeypatch.setattr(neighbours, "MEMBERS_PER_PRODUCT", n_members)
+    monkeypatch.setattr(neighbours, "SLOTS_PER_PRODUCT", n_slots)
+    tile, expected = crowded_tile(50, 60)
+    found = neighbours._best_matches(tile, 5, 0.7)
+    assert len(found) == len(expected) > 0 and similarities(found) == pytest.approx(expected)
+
+
 def test_even_a_few_pairs_are_found_by_hashing(spark):
     """With a miss rate that needs just one table, a search of all couples would still find every one."""
     dice = np.random.default_rng(0)
