@@ -12,15 +12,11 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.jaccard import drop_near_duplicates
 from quotelake.llm.mixing import mix_sources
-from quotelake.llm.queries import DEFAULT_RECIPE, default_codec, read_corpus
+from quotelake.llm.queries import DEFAULT_RECIPE, REPEAT_BYTES, REPEAT_WORDS, default_codec, read_corpus
 from quotelake.llm.repeats import drop_repeats
 from quotelake.llm.toxicity import drop_toxic, fit_toxicity
 from quotelake.runtime import materialize
 
-# A repeated passage is customarily taken to be copied if it has over fifty words, or as many bytes as those fill.
-REPEAT_WORDS = 51
-REPEAT_BYTES = 250
-
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that has learned from the labelled documents of the source tables."""

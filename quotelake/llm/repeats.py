@@ -55,21 +55,33 @@ def with_repeated_spans(
     docs: DataFrame, min_bytes: int = 400, sharding: Sharding = Sharding(), min_words: int | None = None
 ) -> DataFrame:
     """Add ``repeated_spans``: the maximal runs (start, end) of repeated bytes, ascending, end excluded."""
+    spans = find_repeats(docs, min_bytes, sharding, min_words)
+    rows = docs.select(text_key(), F.struct("*").alias("row")).join(spans, "key", "left")
+    row = F.col("row").withField("repeated_spans", F.coalesce("spans", F.array()))
+    return rows.select(row.alias("row")).select("row.*")
+
+
+def find_repeats(
+    docs: DataFrame, min_bytes: int = 400, sharding: Sharding = Sharding(), min_words: int | None = None
+) -> DataFrame:
+    """One row per distinct text that has repeated bytes: its ``key`` (see ``text_key``) and its ``spans``."""
     if not 2 <= min_bytes <= MAX_SHARD_BYTES - PIECE_WINDOWS - sharding.shard_bytes:
         raise ValueError("a window needs two bytes, and must fit a suffix array beside a whole shard")
     if min_words is not None and min_words < 1:
         raise ValueError("a window needs a word")
     data = or_empty().cast("binary")
-    texts = docs.select(digest(data).alias("key"), data.alias("data"), F.lit(1).cast("long").alias("copies"))
+    texts = docs.select(text_key(), data.alias("data"), F.lit(1).cast("long").alias("copies"))
     anchor_lengths = sorted({max(min_bytes // 4, 1), min_bytes - min_bytes // 8, min_bytes})
     with workspace(docs.sparkSession, "repeats") as store:
         found = _repeats(texts.where(F.length("data") >= min_bytes), min_bytes, anchor_lengths, sharding, store)
         if min_words:
             found = found.unionByName(_short_repeats(texts, min_bytes, min_words, store))
-        spans = materialize(_maximal_spans(found))
-    rows = docs.select(digest(data).alias("key"), F.struct("*").alias("row")).join(spans, "key", "left")
-    row = F.col("row").withField("repeated_spans", F.coalesce("spans", F.array()))
-    return rows.select(row.alias("row")).select("row.*")
+        return materialize(_maximal_spans(found))
+
+
+def text_key() -> Column:
+    """The column ``key``, by which a row is joined to the repeats of its ``text``."""
+    return digest(or_empty().cast("binary")).alias("key")
 
 
 def drop_repeats(
@@ -157,8 +169,9 @@ def _short_repeats(texts: DataFrame, window: int, n_words: int, store: Store) ->
 
     runs = texts.mapInArrow(short_runs, "key binary, start long, end long, run binary")
     runs = store(runs.withColumn("run", digest("run")))
-    repeated = runs.groupBy("run").count().where(F.col("count") > 1)
-    return runs.join(repeated, "run", "left_semi").drop("run")
+    # Spark splits a very common run over tasks only if both sides of the join are plain tables.
+    repeated = store(runs.groupBy("run").count().where(F.col("count") > 1).select("run"))
+    return runs.join(repeated, "run", "left_semi").drop("run").distinct()
 
 
 def _shared_pieces(

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from quotelake.llm.queries import repeated_substrings
 from quotelake.llm.repeats import Sharding, drop_repeats, with_repeated_spans
 from quotelake.llm.suffix_array import common_prefixes, repeated_windows, suffix_array
-from tests.llm.corpora import edited, odd_rows, prose, sample_rows, table
+from tests.llm.corpora import edited, odd_rows, prose, sample_rows, table, written
 
 few_bytes = st.sampled_from([0, 1, 255])
 
@@ -81,9 +82,33 @@ def test_an_empty_table_has_no_spans(spark):
     assert with_repeated_spans(table(spark, [])).collect() == []
 
 
+def brute_force_report(rows):
+    """For each row: what the 400-byte cut does to it, then the bytes and runs in repeats of 51 words or 250 bytes."""
+    runs = []
+    for data in ((text or "").encode() for _, text in rows):
+        words = [word.span() for word in re.finditer(rb"\S+", data)]
+        runs.append([(hash(data[start:end]), start, end) for (start, _), (_, end) in zip(words, words[50:])])
+    counts = Counter(run for own in runs for run, _, _ in own)
+    for own, (doc_id, data, cut, spans), (_, _, copied, _) in zip(runs, brute_force(rows, 400), brute_force(rows, 250)):
+        for run, start, end in own:
+            if counts[run] > 1:
+                copied[start:end] = True
+        passages = copied.sum(), np.diff(copied, prepend=False, append=False).sum() // 2
+        yield doc_id, len(data), cut.sum(), len(spans), hashlib.sha256(data[~cut]).hexdigest(), *passages
+
+
 def test_the_query_equals_brute_force(spark, sample_tables):
-    expected = {
-        (doc_id, len(data), covered.sum(), len(spans), hashlib.sha256(data[~covered]).hexdigest())
-        for doc_id, data, covered, spans in brute_force(sample_rows(sample_tables), 400)
-    }
+    expected = set(brute_force_report(sample_rows(sample_tables)))
     assert {tuple(row) for row in repeated_substrings(spark, sample_tables).collect()} == expected
+
+
+def test_the_query_reports_copied_passages_that_are_too_short_to_be_cut(spark, tmp_path):
+    rng = random.Random(3)
+    usual, terse, fifty = prose(rng, 55), prose(rng, 51, vocabulary=10), prose(rng, 50, vocabulary=10)
+    passages = [usual, usual, terse, terse, fifty, fifty]
+    rows = [(number, f"{number} {passage} {number}") for number, passage in enumerate(passages)] + odd_rows()
+    found = repeated_substrings(spark, written(tmp_path, documents=table(spark, rows))).collect()
+    assert Counter(map(tuple, found)) == Counter(brute_force_report(rows))
+    by_id = {row.doc_id: (row.n_removed, row.n_passage_bytes, row.n_passages) for row in found}
+    expected = [(0, len(usual) + 2, 1)] * 2 + [(0, len(terse), 1)] * 2 + [(0, 0, 0)] * 2
+    assert [by_id[number] for number in range(6)] == expected
