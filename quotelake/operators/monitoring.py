lake_health_report: gather each pair's figures in one aggregation

Symptom: The report read the landed requests once per figure, and sorted and joined four tables on pair.
Evidence: At 10 times sf0.1 the table of answered requests was scanned three times, and the three sort-merge joins made the run's largest task.
Fix: Grouping sets count the runs per pair and in all in one pass, and a union with one grouping replaces the joins. A null pair still matches nothing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1068 -> 948 s, shuffle 1.37 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 19.79 -> 13.22 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 3010 -> 2847 s, shuffle 8.37 -> 8.40 GB, spill 0.07 -> 0.00 GB, read 116.49 -> 77.72 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1004 -> 921 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 19.32 -> 13.01 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 241 -> 218 MB.

@@ -87,20 +87,26 @@ def pair_health(
 
     A pair misses a run in which others landed and it did not.
     """
-    failures = failed_runs(requests).groupBy("pair").agg(F.count("*").alias("failed_runs"))
-    landings = landed.groupBy("pair").agg(F.count_distinct("run_id").alias("landed_runs"))
+    failures = failed_runs(requests).select("pair", F.lit(1).alias("failed_runs"))
+    # One pass counts each pair's runs and, in a row without a pair, all runs. That total is the greatest count.
+    runs = landed.groupingSets([["run_id", "pair"], ["run_id"]], "run_id", "pair").agg(F.grouping_id().alias("level"))
+    landings = runs.groupBy("level", "pair").agg(F.count("run_id").alias("landed_runs")).drop("level")
+    all_runs = landings.select(F.zeroifnull(F.max("landed_runs"))).scalar()
     points = history.groupBy("pair").agg(
         F.count("*").alias("n_points"),
         F.count_distinct(period_of("extracted_at", SLOT)).alias("filled_slots"),
         floor_div(micros_between(F.max("extracted_at"), F.lit(clock)), MINUTE).alias("minutes_since_poll"),
     )
-    report = pairs.select("pair").distinct()
+    tallies = pairs.select("pair", F.lit(True).alias("listed"))
     for tally in (failures, landings, points):
-        report = report.join(tally, "pair", "left")
+        tallies = tallies.unionByName(tally, allowMissingColumns=True)
+    figures = tallies.drop("pair", "listed").columns
+    sums = [F.sum(F.when(F.isnotnull("pair"), F.col(name))).alias(name) for name in figures]
+    report = tallies.groupBy("pair").agg(F.max("listed").alias("listed"), *sums).where("listed")
     return report.fillna(0, ["failed_runs", "landed_runs", "n_points", "filled_slots"]).select(
         "pair",
         "failed_runs",
-        (landed.select(F.count_distinct("run_id")).scalar() - F.col("landed_runs")).alias("missing_runs"),
+        (all_runs - F.col("landed_runs")).alias("missing_runs"),
         *points.drop("pair").columns,
         F.coalesce(F.col("minutes_since_poll") > stale_minutes, F.lit(True)).alias("is_stale"),
     )

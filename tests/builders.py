@@ -42,6 +42,12 @@ def rows_of(frame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def counting_reads(frame):
+    """The same rows, and an accumulator that counts each time that one of them is read."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+    return frame.rdd.map(lambda row: reads.add(1) or row).toDF(frame.schema), reads
+
+
 def pair_list(spark, *pairs: str):
     return table(spark, [(pair,) for pair in pairs], schemas.TRACKED_PAIRS)
 
