ticker_to_gold: read less of each stage's cached batch

Symptom: Extract, transform and load read their cached batches more often, and wider, than their writes need.
Evidence: At 10 times sf0.1, three of 14 cache scans only filled a cache, and over half of the Silver and Gold caches was raw text that only the quarantine stores.
Fix: The first action that a stage needs anyway fills its cache, and the cache keeps that text for refused rows only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1065 -> 899 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 19.69 -> 13.16 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 3315 -> 2735 s, shuffle 7.57 -> 7.57 GB, spill 0.07 -> 0.00 GB, read 115.94 -> 77.26 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1054 -> 1014 s, shuffle 1.20 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 19.24 -> 12.93 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -73,6 +73,11 @@ def refused(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull())
 
 
+def kept_if_refused(checked: DataFrame, *names: str) -> DataFrame:
+    """Make columns that only the quarantine needs null in the good rows, so that a cache need not hold them."""
+    return checked.withColumns({name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in names})
+
+
 def without_bad_numbers(payload: Column, keys: Sequence[str] = ("bid", "ask", "volume")) -> Column:
     """A repair: the payload without those of the keys whose number is unusable, so that they count as 0."""
 

@@ -7,6 +7,7 @@ import pytest
 
 from quotelake import cli, schemas
 from quotelake.jobs.dashboard import Dashboard
+from quotelake.jobs.load import load_quotes
 from quotelake.jobs.migrate import migrate_silver
 from quotelake.jobs.run import (
     FailedCallError,
@@ -17,13 +18,24 @@ from quotelake.jobs.run import (
     batch_report,
     run_stages,
 )
-from quotelake.jobs.transform import RefusedPayloadError, transform
+from quotelake.jobs.transform import RefusedPayloadError, normalize, transform
 from quotelake.operators.manifests import EmptyHandoverError
 from quotelake.plans.catalog import all_queries
 from quotelake.sources.database import in_process_database
 from quotelake.sources.lake import Handover
 from quotelake.sources.ticker import Endpoint, ReplayTransport
-from tests.builders import arrow_table, at, pair_list, quote, response, responses, rows_of, table
+from tests.builders import (
+    arrow_table,
+    at,
+    counting_reads,
+    pair_list,
+    quote,
+    quotes,
+    response,
+    responses,
+    rows_of,
+    table,
+)
 
 ENDPOINT, NO_PAUSE = Endpoint("https://exchange.invalid"), Retries(pause_seconds=0)
 RECORDED = [
@@ -73,6 +85,43 @@ def test_a_failed_stage_is_retried_without_redoing_or_doubling(spark, lake, monk
         assert rows_of(layer.read("skipped")) == [("DOWN", "no_entry")]
 
 
+def test_a_cache_takes_no_pass_of_its_own_and_holds_raw_text_only_if_refused(spark, lake, monkeypatch):
+    frame, caches, counted_a_cache = type(spark.range(0)), [], []
+    persist, count = frame.persist, frame.count
+    monkeypatch.setattr(frame, "persist", lambda rows: caches.append(rows) or persist(rows))
+    monkeypatch.setattr(frame, "count", lambda rows: counted_a_cache.append(rows.is_cached) or count(rows))
+    transport = ReplayTransport(responses(spark, *RECORDED))
+    run_stages(lake, pair_list(spark, "A-B"), ENDPOINT, at(20), transport, retries=NO_PAUSE)
+    assert not any(counted_a_cache)
+    _, objects, checked = caches
+    assert rows_of(objects.where("payload IS NOT NULL"), "object_id") == [(3,)]
+    assert rows_of(checked.where("object_path IS NOT NULL"), "load_seq") == [(4,)]
+
+
+def test_odd_objects_are_read_once_and_quarantined_whole(spark, lake):
+    good = [(1, 1, "A-B", "a.json", '{"price": 2}')] * 2 + [(2, None, None, None, "{}")]
+    bad = [(3, 1, "A-B", "b.json", None), (4, 1, None, "", ""), (4, 1, None, "", "")]
+    objects, reads = counting_reads(table(spark, good + bad, schemas.BRONZE_OBJECTS))
+    lake.silver.apply("first", lambda update: normalize(lake.silver, update, objects))
+    assert reads.value == 6
+    assert rows_of(lake.silver.rows(), "load_seq", "pair", "price") == [(1, "A-B", 2), (1, "A-B", 2), (2, None, 0)]
+    assert rows_of(lake.silver.read("quarantine")) == [(*row, "not_json_object", None) for row in bad]
+
+
+def test_odd_quotes_are_read_once_and_quarantined_whole(spark, lake):
+    good = [quote(1, "A-B", 2, 15)] * 2 + [quote(2, None, 3, exchange_time=None)]
+    undated, unreadable = quote(3, "A-B", 4, extracted_at=None), quote(4, "A-B", 5, exchange_time="")
+    batch, reads = counting_reads(quotes(spark, *good, undated, unreadable))
+    load_quotes(batch, lake.gold, "first", at(20))
+    assert reads.value == 5
+    assert rows_of(lake.gold.history(), "id", "extracted_at") == [(1, at(15)), (2, at(15)), (3, at(0))]
+    assert rows_of(lake.gold.current(), "pair", "exchange_time") == [(None, None), ("A-B", at(15))]
+    assert rows_of(lake.gold.read("quarantine")) == [
+        (*undated, "extracted_at: missing"),
+        (*unreadable, "exchange_time: bad_time"),
+    ]
+
+
 def test_a_stage_gives_up_after_two_retries():
     attempts = []
 
